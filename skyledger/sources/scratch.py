@@ -1,0 +1,61 @@
+"""Scratch space in the cluster's shared folder, for results that must outlive the executors that made them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# Marks what this process made, which is all that it may ever remove.
+PROCESS_TOKEN = uuid.uuid4().hex[:12]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    return context.getCheckpointDir()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/skyledger-{PROCESS_TOKEN}"
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as a path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in this process's scratch space, which is removed when the application ends."""
+    root = _own_folder(spark)
+    file_system, path = hadoop_path(spark, root)
+    if not file_system.exists(path):
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, which cuts their lineage and survives the loss of executors."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the few actions in this block. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
