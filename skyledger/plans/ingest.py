@@ -26,5 +26,5 @@ def _land(warehouse: Warehouse, documents: DataFrame, batch_ids: Collection[str]
     """Documents replace those of the same name and no others, so a failed refetch loses nothing."""
     with audited(warehouse, "ingest", batch_ids) as attempt:
         landing = warehouse.table(tables.LANDING)
-        landing.upsert(documents, ["file_name"])
+        landing.upsert(documents, ["file_name"], within=batch_ids)
         attempt.record(rows_per_batch(landing.read(batch_ids)), rows_processed=F.col("row_count"))

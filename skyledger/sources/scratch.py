@@ -46,16 +46,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and survives the loss of executors."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the few actions in this block. What an executor loses is computed again."""
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, so that an endless stream leaves none behind."""
+    folder = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield rows.persist()
+        yield _write_and_reopen(rows, folder)
     finally:
-        rows.unpersist()
+        file_system, path = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(path, True)
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of
 from skyledger.schema import Layout, ddl
-from skyledger.sources.scratch import PROCESS_TOKEN, cached, hadoop_path, scratch_folder
+from skyledger.sources.scratch import PROCESS_TOKEN, hadoop_path, scratch_folder, temporary_table
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -120,12 +120,16 @@ class Table:
             partition = f"PARTITION ({level.name} = {_quoted(value or _EMPTY_PARTITION)})"
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of the stored rows with the same keys. The keys must determine the partition."""
-        if not self.partitions():
+    def upsert(self, rows: DataFrame, keys: Sequence[str], within: Collection[str] | None = None) -> None:
+        """Put `rows` in place of the stored rows with the same keys. The keys must determine the partition.
+
+        `within` may name the partitions in which the rows can fall; if all are new, this is a plain write.
+        """
+        existing = self.partitions()
+        if existing.isdisjoint(existing if within is None else within):
             self.overwrite(rows)
             return
-        with cached(rows.select(*self.spec.columns)) as arriving:
+        with temporary_table(rows.select(*self.spec.columns)) as arriving:
             stored = self.read(self.partitions_of(arriving))
             taken = arriving.select(*keys).distinct()
             same_key = all_of(stored[key].eqNullSafe(taken[key]) for key in keys)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.conversion import is_sound, read_fields
 from skyledger.operators.documents import batch_files, flatten, is_usable_response
 from skyledger.schema import FLAT_ROW, READING, ddl
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed
@@ -42,7 +42,9 @@ def absorb_responses(warehouse: Warehouse, responses: DataFrame, epoch: int) ->
     """One increment of `load_readings`."""
     readings = warehouse.table(tables.READINGS)
     flat = flatten(responses.where(is_usable_response()).withColumn("content", F.col("body")))
-    with cached(flat.withColumn("is_sound", is_sound())) as judged:
+    # Only the bodies bound for the quarantine are needed again.
+    flat = flat.withColumn("is_sound", is_sound()).withColumn("body", F.when(~F.col("is_sound"), F.col("body")))
+    with temporary_table(flat) as judged:
         rejected = judged.where(~F.col("is_sound")).withColumn("epoch", F.lit(epoch))
         warehouse.table(tables.REJECTED_RESPONSES).overwrite(rejected)
         sound = read_fields(judged.where("is_sound")).withColumnRenamed("last_updated", "observed_at").select(*READING)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.clock import hours
 from skyledger.operators.readings import by_city_hour, city_hours, timed_rows, with_region
 from skyledger.schema import WEATHER_FIELDS
-from skyledger.sources.scratch import cached
+from skyledger.sources.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed
@@ -52,7 +52,7 @@ def absorb_into_periods(warehouse: Warehouse, places: DataFrame, rows: DataFrame
         F.lit(epoch).alias("epoch"),
     )
     by_city = contributions.groupBy("city", "period_start").agg(*_period_totals())
-    with cached(with_region(by_city, places).groupBy(*_REGION_PERIOD).agg(*_period_totals())) as arriving:
+    with temporary_table(with_region(by_city, places).groupBy(*_REGION_PERIOD).agg(*_period_totals())) as arriving:
         stored = table.read(table.partitions_of(arriving))
         missing = arriving.join(stored.where(F.col("epoch") >= epoch), _REGION_PERIOD, "left_anti")
         table.overwrite(stored.unionByName(missing).groupBy(*_REGION_PERIOD).agg(*_period_totals()))
