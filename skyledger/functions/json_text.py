@@ -1,4 +1,9 @@
-"""Strict tests and faithful parsing of JSON held in a text column, all inside the JVM."""
+"""Strict tests and faithful parsing of JSON held in a text column, all inside the JVM.
+
+Spark's parser stops after the first value and overlooks whatever follows it. So a text is tested by parsing it as
+the first element of an array whose second is a seal made from the text's own hash. The seal comes out second and
+last only if the text was exactly one whole value.
+"""
 
 import re
 from collections.abc import Iterable
@@ -7,39 +12,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL_MEMBER = "skyledger_seal"
 
 
 def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
-def is_valid_json(text: Column) -> Column:
-    """True if the text is exactly one strict JSON value; false for null.
+def opens_array(text: Column) -> Column:
+    return text.rlike(r"\A\s*+\[")
 
-    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first
-    element of an array whose second is the text's own hash: that comes out second and last only if the text
-    was one whole value.
-    """
+
+def is_valid_json(text: Column) -> Column:
+    """True if the text is exactly one strict JSON value of any type; false for null."""
     seal = F.xxhash64(text).cast("string")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    return _ends_with_seal(elements, seal)
 
 
-def opens_array(text: Column) -> Column:
-    return text.rlike(r"\A\s*+\[")
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one strict JSON object; false for null."""
+    return text.rlike(r"\A\s*+\{") & _is_whole_object(text)
 
 
-def opens_object(text: Column) -> Column:
-    return text.rlike(r"\A\s*+\{")
+def is_filled_object(text: Column) -> Column:
+    """True if the text is exactly one strict JSON object with at least one member; false for null."""
+    return text.rlike(r'\A\s*+\{\s*+"') & _is_whole_object(text)
 
 
-def opens_filled_object(text: Column) -> Column:
-    """Of valid JSON, whether it is an object with at least one member."""
-    return text.rlike(r'\A\s*+\{\s*+"')
+def _is_whole_object(text: Column) -> Column:
+    """Much faster than `is_valid_json`, as the parser skips over the members instead of copying them."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_MEMBER}":"'), seal, F.lit('"}]'))
+    return _ends_with_seal(F.from_json(sealed, f"array<struct<{_SEAL_MEMBER}: string>>", _STRICT)[_SEAL_MEMBER], seal)
 
 
-def is_json_object(text: Column) -> Column:
-    return opens_object(text) & is_valid_json(text)
+def _ends_with_seal(elements: Column, seal: Column) -> Column:
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+
+
+def on_one_line(json: Column) -> Column:
+    """Valid JSON without its line breaks, which it can only have between tokens."""
+    return F.replace(F.replace(json, F.lit("\n")), F.lit("\r"))
+
+
+def with_member(json_object: Column, name: str, json_value: Column) -> Column:
+    """A non-empty JSON object with one more member, whose value is given as JSON text and is not parsed."""
+    return F.concat(F.left(json_object, F.length(json_object) - 1), F.lit(f',"{name}":'), json_value, F.lit("}"))
 
 
 def quote_numbers(json: Column, members: Iterable[str]) -> Column:

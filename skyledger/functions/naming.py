@@ -1,5 +1,6 @@
 """How batches, landed documents and quality reports are named."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ BATCH_ID = "%04d%02d%02d_%02d%02d%02d"
 BATCH_SUFFIX_PATTERN = r"_(\d{8}_\d{6})\.json\z"
 REPORT_NAME = "invalid_records_%Y-%m-%d_%H-%M-%S.csv"
 
+_BATCH_ID_PARTS = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
+_DAY_LENGTH = len("yyyyMMdd")
+
 
 def slug(city_key: Column) -> Column:
     return F.replace(F.lower(city_key), F.lit(" "), F.lit("_"))
@@ -31,9 +35,20 @@ def batch_id_at(time: Column) -> Column:
     return F.format_string(BATCH_ID, *(part(time) for part in parts))
 
 
+def batch_start(batch_id: Column) -> Column:
+    """The time that a batch id spells; null if it spells none."""
+    spelt = F.regexp_replace(batch_id, _BATCH_ID_PARTS, "$1-$2-$3 $4:$5:$6")
+    return F.when(batch_id.rlike(_BATCH_ID_PARTS), spelt.try_cast("timestamp_ntz"))
+
+
 def batch_day(batch_id: Column) -> Column:
     """The yyyyMMdd part of a batch id."""
-    return F.substring(batch_id, 1, 8)
+    return F.substring(batch_id, 1, _DAY_LENGTH)
+
+
+def batch_days(batch_ids: Iterable[str]) -> set[str]:
+    """The yyyyMMdd parts of batch ids that are given as parameters."""
+    return {batch_id[:_DAY_LENGTH] for batch_id in batch_ids}
 
 
 def report_name(written_at: datetime) -> str:

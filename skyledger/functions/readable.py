@@ -4,6 +4,7 @@ Spark's casts alone accept too much (`12f`, `NaN`, `2024-03`, `now`), so each st
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from skyledger.schema import Kind
 NUMBER_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 TIME_PATTERN = r"\A\s*+(?!0000)\d{4}-\d\d?+-\d\d?+(?:[ T]\d\d?+:\d\d?+(?::\d\d?+(?:\.\d++)?+)?+)?+\s*+\z"
 
+# The spelling that nearly every number has. It is too short to overflow, so it is readable without being converted.
+_PLAIN_NUMBER = r"-?+\d{1,9}+(?:\.\d++)?+"
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -44,3 +47,16 @@ def read_as(text: Column, kind: Kind) -> Column:
 def is_unreadable(text: Column, kind: Kind) -> Column:
     """True where there is text, even empty text, but no value of this kind in it."""
     return text.isNotNull() & read_as(text, kind).isNull()
+
+
+def any_unreadable(texts: Sequence[Column], kind: Kind) -> Column:
+    """Whether any of several texts of one kind is unreadable. Never null.
+
+    Looping over an array keeps the generated code small enough for the JVM to compile, and one match clears a
+    whole row of plain numbers.
+    """
+    found = F.exists(F.array(*texts), lambda text: is_unreadable(text, kind))
+    if kind not in (Kind.NUMBER, Kind.WHOLE):
+        return found
+    all_plain = rf"\A{_PLAIN_NUMBER}(?:;{_PLAIN_NUMBER}){{{len(texts) - 1}}}\z"
+    return ~F.array_join(F.array(*texts), ";", null_replacement="0").rlike(all_plain) & found

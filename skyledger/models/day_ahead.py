@@ -5,6 +5,7 @@ The forecast carries the latest departure forward, and the band widens as that k
 city's hourly means, whose number is bounded by the calendar and not by the city's rows.
 """
 
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
@@ -12,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOURS_PER_DAY, hour_start
+from skyledger.functions.clock import HOURS_PER_DAY, first_hour_of, hour_start
 from skyledger.models.temperature import hourly_series
+from skyledger.sources.scratch import materialize
 
 # What is assumed before a city's own hours say otherwise, and how many hours that assumption counts as.
 _PRIOR_SD_C = 4.0
@@ -28,8 +30,36 @@ _FORECAST = "city string, hour bigint, lead_hours bigint, forecast_c double, sd_
 
 def forecast_bands(history: DataFrame, coverage: float = 0.9) -> DataFrame:
     """For the day after each city's last hour: `forecast_c`, and bounds meant to hold `coverage` of the outcomes."""
+    return _bands(hourly_series(history), coverage)
+
+
+def backtest(history: DataFrame, cutoff: date, coverage: float = 0.9) -> DataFrame:
+    """Forecast from the hours before `cutoff`, and judge the forecasts by lead time against what followed.
+
+    `unchanged_error_c` is the mean error of simply expecting the last temperature, which the model has to beat.
+    """
+    hourly = materialize(hourly_series(history))
+    past = hourly.where(F.col("hour") < first_hour_of(cutoff))
+    outcomes = hourly.select("city", hour_start(F.col("hour")).alias("target_hour"), "temp_c")
+    actual = F.col("temp_c")
+    return (
+        _bands(past, coverage)
+        .join(past.groupBy("city").agg(F.max_by("temp_c", "hour").alias("last_c")), "city")
+        .join(outcomes, ["city", "target_hour"])
+        .groupBy("lead_hours")
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(F.abs(actual - F.col("forecast_c"))).alias("mean_error_c"),
+            F.avg(F.abs(actual - F.col("last_c"))).alias("unchanged_error_c"),
+            F.avg(actual.between(F.col("lower_c"), F.col("upper_c")).cast("int")).alias("share_in_band"),
+            F.avg(F.col("upper_c") - F.col("lower_c")).alias("mean_band_width_c"),
+        )
+    )
+
+
+def _bands(hourly: DataFrame, coverage: float) -> DataFrame:
     margin = F.col("sd_c") * NormalDist().inv_cdf((1 + coverage) / 2)
-    forecasts = hourly_series(history).groupBy("city").applyInArrow(_forecast_city, _FORECAST)
+    forecasts = hourly.groupBy("city").applyInArrow(_forecast_city, _FORECAST)
     return forecasts.select(
         "city",
         hour_start(F.col("hour")).alias("target_hour"),

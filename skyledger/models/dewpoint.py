@@ -5,11 +5,11 @@ where the two are equal, so the regression needs no intercept.
 """
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.models.linear import LinearModel
-from skyledger.operators.conversion import read_fields
+from skyledger.operators.conversion import field_texts, is_sound, read_fields
 from skyledger.operators.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE_C, has_possible_temperature
 
 FEATURES = ("dryness", "dryness_squared", "warm_dryness")
@@ -22,7 +22,7 @@ def usable_rows(flat: DataFrame) -> DataFrame:
     """The flat rows with a possible temperature and humidity, with their values and the model's features."""
     dryness = -F.log(F.greatest("humidity", F.lit(1)) / 100)
     return (
-        read_fields(flat.select(*_LABELS, *_VALUES), _VALUES)
+        read_fields(flat, _VALUES)
         .where(has_possible_temperature() & F.col("humidity").between(*HUMIDITY_RANGE))
         .withColumns(dict(zip(FEATURES, (dryness, dryness * dryness, dryness * F.col("temperature_c")))))
     )
@@ -35,12 +35,24 @@ def train(usable: DataFrame) -> LinearModel:
     return LinearModel.fit(regression, examples, FEATURES, F.col("temperature_c") - F.col("dewpoint_c"))
 
 
-def estimate(usable: DataFrame, model: LinearModel) -> DataFrame:
-    return usable.select(*_LABELS, *_VALUES, (F.col("temperature_c") - model.score()).alias("estimate_c"))
+def estimate(model: LinearModel) -> Column:
+    """The model's dew point for a usable row."""
+    return F.col("temperature_c") - model.score()
 
 
 def impute(flat: DataFrame, train_before: str) -> DataFrame:
     """Learn from the batches whose id sorts before `train_before`, and estimate for every row not learned from."""
     usable = usable_rows(flat)
     is_example = (F.col("batch_id") < train_before) & F.col("dewpoint_c").isNotNull()
-    return estimate(usable.where(~is_example), train(usable.where(is_example)))
+    model = train(usable.where(is_example))
+    return usable.where(~is_example).select(*_LABELS, *_VALUES, estimate(model).alias("estimate_c"))
+
+
+def complete(flat: DataFrame) -> DataFrame:
+    """The distinct rows whose only fault is a missing dew point, typed, with an estimate to one decimal in its place.
+
+    The model is learned from the rows that have a dew point.
+    """
+    otherwise_sound = flat.where(F.isnull("dewpoint_c") & is_sound(field_texts(without=["dewpoint_c"])))
+    incomplete = read_fields(usable_rows(otherwise_sound.distinct()))
+    return incomplete.withColumn("dewpoint_c", F.round(estimate(train(usable_rows(flat))), 1)).select(*flat.columns)

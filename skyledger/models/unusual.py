@@ -51,7 +51,8 @@ def train(history: DataFrame, alarm_rate: float = 0.001) -> ReadingModel:
 def score(rows: DataFrame, model: ReadingModel) -> DataFrame:
     """Add each row's `score`, whether it `is_unusual`, and the `suspect_measure` that the others explain worst."""
     precision = np.linalg.inv(model.covariance)
-    centred = {f"_x{i}": F.col(f"_x{i}") - mean for i, mean in enumerate(model.centre.tolist())}
+    # A missing measure counts as a usual one.
+    centred = {f"_x{i}": F.zeroifnull(F.col(f"_x{i}") - mean) for i, mean in enumerate(model.centre.tolist())}
     # Scaled, the i-th of these is the error made in predicting the i-th feature from all the others.
     misfits = {
         f"_misfit{i}": F.expr(" + ".join(f"_x{j} * {weight:.17e}" for j, weight in enumerate(weights)))

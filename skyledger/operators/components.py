@@ -8,6 +8,7 @@ neighbours are only ever aggregated, never collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.groups import look_up
 from skyledger.sources.scratch import materialize
 
 
@@ -31,13 +32,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return look_up(links, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_lowest_neighbours(links), "high")
+    joined = look_up(links, _lowest_neighbours(links), ["high"], "inner")
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -1,14 +1,14 @@
 """From flat rows of text to typed rows, and the repairs that make more of them readable."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import time_literal
 from skyledger.functions.logic import all_of, any_of, label_list
-from skyledger.functions.readable import read_as, read_time
-from skyledger.schema import EARLIEST_TIME, FIELD_NAMES, KINDS, MEASURES, TIMES, TYPED_FIELDS
+from skyledger.functions.readable import any_unreadable, read_as, read_time
+from skyledger.schema import EARLIEST_TIME, FIELD_NAMES, KINDS, MEASURES, TIMES, TYPED_FIELDS, Kind
 
 _DECIMAL_COMMA = (r"\A(-?\d++),(\d++)\z", "$1.$2")
 _DAY_FIRST = (r"\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z", "$3-$2-$1 $4")
@@ -29,15 +29,24 @@ def cast_with_failures(flat: DataFrame) -> DataFrame:
     return read_fields(flat.withColumns(present)).withColumn("unreadable_fields", lost).drop(*present)
 
 
-def is_sound(texts: dict[str, Column] | None = None) -> Column:
-    """Whether every field of a flat row is there and readable, and neither time is ancient. Never null.
+def field_texts(without: Collection[str] = ()) -> dict[str, Column]:
+    """The fields of a flat row by name."""
+    return {name: F.col(name) for name in FIELD_NAMES if name not in without}
 
-    `texts` gives other texts to judge in place of some of the row's own.
-    """
-    texts = {name: F.col(name) for name in FIELD_NAMES} | (texts or {})
-    recent = ((read_time(texts[name]) >= time_literal(EARLIEST_TIME)).eqNullSafe(True) for name in TIMES)
-    readable = (read_as(text, KINDS[name]).isNotNull() for name, text in texts.items() if name not in TIMES)
-    return all_of(readable) & all_of(recent)
+
+def has_unreadable_measure(texts: Mapping[str, Column]) -> Column:
+    """Whether any of these fields is a measure that is there but cannot be read. Never null."""
+    return any_of(
+        any_unreadable([text for name, text in texts.items() if KINDS[name] is kind], kind)
+        for kind in (Kind.NUMBER, Kind.WHOLE)
+    )
+
+
+def is_sound(texts: Mapping[str, Column]) -> Column:
+    """Whether all these fields are there and readable, and neither time is ancient. Never null."""
+    complete = F.forall(F.array(*texts.values()), F.isnotnull)
+    recent = all_of((read_time(texts[name]) >= time_literal(EARLIEST_TIME)).eqNullSafe(True) for name in TIMES)
+    return complete & recent & ~has_unreadable_measure(texts)
 
 
 def _needs_repair() -> dict[str, Column]:
@@ -50,7 +59,7 @@ def _repaired_texts() -> dict[str, Column]:
 
 def is_recoverable() -> Column:
     """Whether a flat row's only faults are decimal commas and day-first dates, and it has some. Never null."""
-    return any_of(_needs_repair().values()) & is_sound(_repaired_texts())
+    return any_of(_needs_repair().values()) & is_sound(field_texts() | _repaired_texts())
 
 
 def repair(flat: DataFrame) -> DataFrame:

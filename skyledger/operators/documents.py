@@ -1,44 +1,30 @@
-"""From the provider's responses to landed documents, and from documents to flat rows."""
+"""From the provider's responses to documents, and from documents to flat rows. Only `latest_documents` shuffles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from skyledger.functions import json_text
 from skyledger.functions.naming import batch_of_document, document_name
 from skyledger.operators.groups import greatest_per_key
-from skyledger.schema import FIELDS
+from skyledger.schema import DOCUMENT, FIELDS
 
 FIRST_ERROR_STATUS = 400
 
-
-def _nested(paths: list[list[str]]) -> StructType:
-    """The struct that has a string at each of these paths."""
-    struct = StructType()
-    for member in dict.fromkeys(path[0] for path in paths):
-        below = [path[1:] for path in paths if path[0] == member and path[1:]]
-        struct.add(member, _nested(below) if below else StringType())
-    return struct
-
-
-# Leaves are declared as text: a typed leaf would turn a bad value into null before the quality rules saw it.
-DOCUMENT_SCHEMA = _nested([field.path.split(".") for field in FIELDS])
 _LEAF_NAMES = [field.path.rpartition(".")[2] for field in FIELDS]
 
 
 def is_usable_response() -> Column:
     """Whether the request succeeded and its body is a JSON object with something in it. Never null."""
-    body = F.col("body")
     answered = F.col("http_status").isNotNull() & (F.col("http_status") < FIRST_ERROR_STATUS)
-    return answered & json_text.opens_filled_object(body) & json_text.is_valid_json(body)
+    return answered & json_text.is_filled_object(F.col("body"))
 
 
 def latest_documents(responses: DataFrame) -> DataFrame:
-    """One document per location and batch: the body of the last usable response."""
+    """One `document` per location and batch: the body of the last usable response."""
     documents = responses.where(is_usable_response()).select(
         document_name(F.col("city_key"), F.col("batch_id")).alias("file_name"),
         F.col("requested_at").alias("modified_at"),
-        F.col("body").alias("content"),
+        F.col("body").alias("document"),
         "request_id",
         "batch_id",
     )
@@ -55,32 +41,76 @@ def batch_files(files: DataFrame) -> DataFrame:
     return with_batch_id(files).where(F.col("batch_id").isNotNull())
 
 
-def leaves(document: Column) -> list[Column]:
-    """The observation's fields out of a struct of DOCUMENT_SCHEMA."""
-    columns = []
-    for field in FIELDS:
-        leaf = document
-        for member in field.path.split("."):
-            leaf = leaf[member]
-        columns.append(leaf.alias(field.name))
-    return columns
+def sort_out_objects(files: DataFrame) -> DataFrame:
+    """Replace `content` by `document` where it is one JSON object, and by `other_text` where it is anything else."""
+    content = F.col("content")
+    return (
+        files.withColumn("document", F.when(json_text.is_json_object(content), content))
+        .withColumn("other_text", F.when(F.col("document").isNull(), content))
+        .drop("content")
+    )
+
+
+def flatten(files: DataFrame) -> DataFrame:
+    """Like `flatten_parsed`, for JSON that is held as text in `content`. Works on streams too."""
+    document = F.from_json(json_text.quote_numbers(F.col("document"), _LEAF_NAMES), DOCUMENT)
+    return flatten_parsed(sort_out_objects(files).withColumn("document", document))
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """Replace the JSON in `content` by the observation's fields, as text and exactly as written.
+def flatten_parsed(files: DataFrame) -> DataFrame:
+    """Replace a file's parsed `document`, or its `other_text`, by the observation's fields, exactly as written.
 
-    An object gives one row, an array one per element and a blank document none. Anything else gives one row of
-    nulls, so that the quality check sees that a document was damaged. No shuffle; works on streams too.
+    An object gives one row, an array one per element and a blank file none. Anything else gives one row of nulls,
+    so that the quality check sees that a document was damaged.
     """
-    kept = [name for name in documents.columns if name != "content"]
+    text = F.col("other_text")
+    elements = json_text.array_elements(json_text.quote_numbers(text, _LEAF_NAMES))
+    documents = (
+        F.when(text.isNull(), F.array("document"))
+        .when(json_text.is_blank(text), F.array())
+        .when(_is_json_array(text), F.transform(elements, lambda element: F.from_json(element, DOCUMENT)))
+        .otherwise(F.array(F.lit(None)))
+    )
+    return _one_row_per_document(files, documents, dropping=("document", "other_text"))
+
+
+def flatten_responses(responses: DataFrame) -> DataFrame:
+    """The usable responses with the observation's fields added. Numbers keep their values but not their spelling."""
+    return _one_row_per_document(responses.where(is_usable_response()), F.array(F.from_json("body", DOCUMENT)))
+
+
+def triage(files: DataFrame) -> DataFrame:
+    """Add each file's `batch_id`, its `verdict` and, if it holds one object, the number of `missing_fields`."""
     content = F.col("content")
-    sound = F.when(json_text.is_valid_json(content), json_text.quote_numbers(content, _LEAF_NAMES))
-    elements = F.when(json_text.opens_array(content), json_text.array_elements(content)).otherwise(F.array(content))
+    unfit = (
+        F.when(F.col("batch_id").isNull(), "stray")
+        .when(json_text.is_json_object(content), None)
+        .when(json_text.is_blank(content), "blank")
+        .when(_is_json_array(content), "array")
+        .otherwise("corrupt")
+    )
+    is_object = F.col("verdict").isNull()
+    missing = sum(leaf.isNull().cast("int") for leaf in _leaves("document"))
+    completeness = F.when(F.col("missing_fields") > 0, "incomplete").otherwise("complete")
     return (
-        documents.where(~json_text.is_blank(content))
-        .withColumn("content", sound)
-        .select(*kept, F.explode(elements).alias("element"))
-        # A generator keeps the optimizer from copying the parse into later filters, once for each field.
-        .select(*kept, F.explode(F.array(F.from_json("element", DOCUMENT_SCHEMA))).alias("document"))
-        .select(*leaves(F.col("document")), *kept)
+        with_batch_id(files)
+        .withColumn("verdict", unfit)
+        .withColumn("document", F.when(is_object, F.from_json(content, DOCUMENT)))
+        .withColumn("missing_fields", F.when(is_object, missing))
+        .withColumn("verdict", F.coalesce("verdict", completeness))
+        .drop("document")
     )
+
+
+def _is_json_array(text: Column) -> Column:
+    return json_text.opens_array(text) & json_text.is_valid_json(text)
+
+
+def _one_row_per_document(rows: DataFrame, documents: Column, dropping: tuple[str, ...] = ()) -> DataFrame:
+    """The generator also keeps the optimizer from copying a parse into later filters, once for each field."""
+    kept = [name for name in rows.columns if name not in dropping]
+    return rows.select(*kept, F.explode(documents).alias("parsed")).select(*_leaves("parsed"), *kept)
+
+
+def _leaves(document: str) -> list[Column]:
+    return [F.col(f"{document}.{field.path}").alias(field.name) for field in FIELDS]

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import labels
+from skyledger.functions.logic import all_of, labels
 
 # The longest range that one input row is expanded to in place.
 RANGE_PIECE = 10_000
@@ -25,13 +25,23 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in by], 1).drop("ranking")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Give each row the other columns of the row of `table` that has its keys, nulls being equal.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of a join come straight from a shuffle,
+    and an aggregate by the join's own keys does not. A null-safe join has keys of its own, so it always qualifies.
+    """
+    their_keys = {key: f"_their_{key}" for key in keys}
+    same_keys = all_of(F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in their_keys.items())
+    return rows.join(table.withColumnsRenamed(their_keys), same_keys, how).drop(*their_keys.values())
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Give each row aggregates of its group, whose keys must not be null.
+    """Give each row aggregates of its group. `rows` is read twice, so materialize it if it is costly.
 
-    A window would send a whole group to one task. Here groups are combined before the shuffle, and adaptive
-    execution splits a hot key in the join.
+    A window would send a whole group to one task. Here groups are combined before the shuffle and looked up.
     """
-    return rows.join(rows.groupBy(*keys).agg(*figures), list(keys), "left")
+    return look_up(rows, rows.groupBy(*keys).agg(*figures), keys)
 
 
 def most_frequent(value: Column, count: Column) -> Column:

@@ -19,6 +19,9 @@ TEMPERATURE_RANGE_C = (-90, 60)
 HUMIDITY_RANGE = (0, 100)
 PRESSURE_RANGE_MB = (850, 1100)
 
+# Differences are rounded to this many decimals before a limit is applied, so that the order of summing cannot tip it.
+COMPARISON_DECIMALS = 6
+
 UNKNOWN_REGION = "(unknown)"
 
 
@@ -59,7 +62,7 @@ def observation_hour() -> Column:
 
 def timed_rows(rows: DataFrame) -> DataFrame:
     """The rows that have a usable measuring time, copies included, with that time as `observed_at`."""
-    return rows.where(has_usable_time()).withColumn("observed_at", read_time(F.col("last_updated")))
+    return rows.where(has_usable_time()).withColumn("observed_at", F.col("last_updated").try_cast("timestamp_ntz"))
 
 
 def distinct_readings(rows: DataFrame) -> DataFrame:

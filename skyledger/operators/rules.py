@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import time_literal
 from skyledger.functions.logic import all_of, any_of
-from skyledger.functions.readable import is_unreadable, read_time
-from skyledger.operators.groups import one_row_per_label
+from skyledger.functions.readable import any_unreadable, read_time
+from skyledger.operators.groups import look_up, one_row_per_label
 from skyledger.schema import EARLIEST_TIME, FIELD_NAMES, KINDS, MEASURES, TIMES, Kind
 
 # The rules as the dq_type column names them, in reporting order.
@@ -45,8 +45,11 @@ class RuleSet:
     @classmethod
     def from_config(cls, config: Mapping) -> "RuleSet":
         """Build rules from parsed JSON or YAML, in which kinds are spelt "number", "whole" or "time"."""
-        kinds = {name: Kind[kind.upper()] for name, kind in config.get("kinds", {}).items()}
-        return cls(**{**config, "kinds": kinds})
+        try:
+            kinds = {name: Kind[kind.upper()] for name, kind in config.get("kinds", {}).items()}
+            return cls(**{**config, "kinds": kinds})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"Unknown setting or kind in the rules: {error}") from error
 
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rules that name a column which the table lacks."""
@@ -72,12 +75,15 @@ class RuleSet:
                 return time(name).isNull()
             return F.coalesce(time(name) < time_literal(self.earliest[name]), F.lit(name in self.times))
 
+        def texts_of(kind: Kind) -> list[Column]:
+            return [F.col(name).cast("string") for name in self.kinds if self.kinds[name] is kind]
+
         bad_times = [is_bad_time(name) for name in dict.fromkeys((*self.times, *self.earliest))]
         out_of_order = [(time(second) < time(first)).eqNullSafe(True) for first, second in self.time_order]
         return {
             NULL_FIELDS: any_of(F.col(name).isNull() for name in self.required),
             BAD_TIMESTAMPS: any_of(bad_times + out_of_order),
-            BAD_DATATYPES: any_of(is_unreadable(F.col(name).cast("string"), kind) for name, kind in self.kinds.items()),
+            BAD_DATATYPES: any_of(any_unreadable(texts_of(kind), kind) for kind in dict.fromkeys(self.kinds.values())),
         }
 
 
@@ -139,7 +145,6 @@ def quarantine(rows: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
 def _with_dup_count(distinct: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if not key:
         return distinct.withColumn("dup_count", F.col("copies"))
-    # Structs compare their null fields as equal. Only repeated keys are joined back, which are usually few.
-    packed = F.struct(*key).alias("_key")
-    repeated = rows.groupBy(packed).agg(F.count("*").alias("dup_count")).where(F.col("dup_count") > 1)
-    return distinct.select("*", packed).join(repeated, "_key", "left").drop("_key").fillna(1, "dup_count")
+    # Only repeated keys are joined back, which are usually few.
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("dup_count")).where(F.col("dup_count") > 1)
+    return look_up(distinct, repeated, key).fillna(1, "dup_count")

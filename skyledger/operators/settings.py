@@ -1,12 +1,19 @@
 """The collectors' settings files: JSON with an `api_key` and `cities`, a map of city key to "lat,lon"."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import hour_number
 from skyledger.functions.json_text import is_json_object, string_value
 from skyledger.functions.readable import read_number
+from skyledger.operators.ordered import running_max
+from skyledger.sources.scratch import materialize
 
 OK = "ok"
+# The order in which a collector's files succeed one another.
+VERSION_ORDER = ("saved_at", "settings_id")
+# A file's cities are joined to its moments in slices of this many, which spreads a large collector over many tasks.
+CITIES_PER_SLICE = 1_000
 
 _SETTINGS_SCHEMA = "api_key variant, cities map<string, string>"
 
@@ -33,13 +40,8 @@ def usable_settings(files: DataFrame) -> DataFrame:
     return parse_settings(files).where(F.col("status") == OK).drop("status")
 
 
-def city_keys() -> Column:
-    """The distinct keys of a parsed file's cities."""
-    return F.array_distinct(F.map_keys("cities"))
-
-
-def explode_cities(parsed: DataFrame) -> DataFrame:
-    """One row per parsed file and `city_key`, with its `coords`. Of a key written twice the last value counts."""
+def with_city_list(parsed: DataFrame) -> DataFrame:
+    """Turn each parsed file's `cities` into an array of `city_key` and `coords`, in which a key's last value counts."""
     numbered = F.transform(
         F.map_entries("cities"),
         lambda entry, position: F.struct(entry.key.alias("city_key"), position, entry.value.alias("coords")),
@@ -47,12 +49,44 @@ def explode_cities(parsed: DataFrame) -> DataFrame:
     last_of_key = F.filter(
         "cities", lambda entry, index: ~entry.city_key.eqNullSafe(F.get("cities", index + 1).city_key)
     )
-    kept = [name for name in parsed.columns if name != "cities"]
-    return (
-        parsed.withColumn("cities", F.sort_array(numbered))
-        .select(*kept, F.explode(last_of_key).alias("entry"))
-        .select(*kept, "entry.city_key", "entry.coords")
+    return parsed.withColumn("cities", F.sort_array(numbered)).withColumn("cities", last_of_key)
+
+
+def explode_cities(listed: DataFrame) -> DataFrame:
+    """One row per entry of `cities`, with its `city_key` and `coords`."""
+    kept = [name for name in listed.columns if name != "cities"]
+    return listed.select(*kept, F.explode("cities").alias("entry")).select(*kept, "entry.city_key", "entry.coords")
+
+
+def locations_in_force(moments: DataFrame, files: DataFrame, cities_per_slice: int = CITIES_PER_SLICE) -> DataFrame:
+    """Repeat each moment, a `collector_id` and a time `at`, for every location then configured.
+
+    Adds `settings_id`, `city_key` and `coords` from the collector's latest usable file saved by that time.
+    Moments before its first usable file give no rows.
+    """
+    settings = materialize(with_city_list(usable_settings(files)))
+    settings = settings.withColumn("slices", F.ceil(F.size("cities") / cities_per_slice).cast("int"))
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    city_slices = settings.withColumn("slice", each_slice).select(
+        "settings_id",
+        "slice",
+        F.slice("cities", F.col("slice") * cities_per_slice + 1, cities_per_slice).alias("cities"),
+    )
+    wanted = _with_settings_in_force(moments, settings).withColumn("slice", each_slice)
+    # An explicit number of partitions, as adaptive execution would merge these rows before they are expanded.
+    tasks = moments.sparkSession.sparkContext.defaultParallelism
+    sliced = wanted.repartition(tasks, "settings_id", "slice").join(city_slices, ["settings_id", "slice"])
+    return explode_cities(sliced.select(*moments.columns, "settings_id", "cities"))
+
+
+def _with_settings_in_force(moments: DataFrame, settings: DataFrame) -> DataFrame:
+    """An as-of join: moments and saves are put on one time line, along which the latest file is carried forward."""
+    saves = settings.select(
+        "collector_id", F.col("saved_at").alias("at"), F.struct(*VERSION_ORDER, "slices").alias("file")
     )
+    time_line = moments.unionByName(saves, allowMissingColumns=True)
+    carried = running_max(time_line, ["collector_id"], ["at"], hour_number(F.col("at")), "file", "in_force")
+    return carried.where(F.isnull("file") & F.isnotnull("in_force")).select(*moments.columns, "in_force.*")
 
 
 def with_coordinates(locations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
-from skyledger.operators.groups import first_per_key, with_group_figures
+from skyledger.operators.groups import first_per_key, look_up, with_group_figures
 from skyledger.sources.scratch import materialize
 
 # A box is compared with another point by point when neither holds more than this many; otherwise both are split.
@@ -48,8 +48,7 @@ def nearest_places(places: DataFrame, count: int, within_m: int) -> DataFrame:
     )
     reach = F.least(F.min(geo.farthest_in_box(point, F.col("box"))) + _ROUNDING_M, F.lit(widest))
     searches = (
-        in_every_grid(points)
-        .join(crowded, ["level", "cube"], "left")
+        look_up(in_every_grid(points), crowded, ["level", "cube"])
         .groupBy("city", "point")
         .agg(reach.alias("reach"))
         .withColumn("level", F.floor(F.log2(widest / F.col("reach"))).cast("int"))
@@ -101,7 +100,7 @@ def _links_between_cubes(points: DataFrame, side: float, link_m: int, direct: in
     a, b = F.col("a"), F.col("b")
     reach = link_m + _ROUNDING_M / 2
     cubes = _summarise_cubes(points, side, direct)
-    probes = _cubes_around(cubes.select(F.col("summary").alias("a")), a["box"]["low"], a["box"]["high"], reach, 2 * side)
+    probes = _cubes_around(cubes.select("summary").toDF("a"), a["box"]["low"], a["box"]["high"], reach, 2 * side)
     pairs = probes.join(cubes.toDF("cube", "b"), "cube").where(a["node"] < b["node"])
 
     found = []

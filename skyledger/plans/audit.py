@@ -4,60 +4,35 @@ import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import time_literal, utc_now
+from skyledger.operators.batches import batch_frame
 from skyledger.schema import FAILED, SUCCESS
 from skyledger.sources import tables
-from skyledger.sources.warehouse import Warehouse, distinct_texts
+from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def batch_ids_in(rows: DataFrame) -> list[str]:
-    """The ids of the batches that have rows here, in order."""
-    return distinct_texts(rows, F.col("batch_id"))
-
-
-def of_batches(rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
-    """The rows of exactly these batches, by a filter that prunes folders and row groups."""
-    return rows.where(F.col("batch_id").isin(*batch_ids))
-
-
-def rows_per_batch(rows: DataFrame, name: str = "row_count") -> DataFrame:
-    return rows.groupBy("batch_id").agg(F.count("*").alias(name))
-
-
-def batch_frame(spark: SparkSession, batch_ids: Collection[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"batch_id": pa.array(sorted(set(batch_ids)), pa.string())}))
-
-
 class Attempt:
-    """One attempt at one phase for some batches. It starts when it is created; times are UTC."""
+    """One attempt at one phase. It starts when it is created; times are UTC."""
 
-    def __init__(self, warehouse: Warehouse, phase: str, batch_ids: Collection[str]):
-        self.warehouse, self.phase, self.batch_ids = warehouse, phase, batch_ids
+    def __init__(self, warehouse: Warehouse, phase: str):
+        self.warehouse, self.phase = warehouse, phase
         self.started_at = utc_now()
 
     def record(
         self,
-        figures: DataFrame | None = None,
+        batches: DataFrame,
         *,
         succeeded: Column | bool = True,
         rows_processed: Column | int = 0,
         dq_passed: Column | bool | None = None,
         error: Column | str | None = None,
     ) -> None:
-        """Append the audit row of every batch.
-
-        The keyword arguments may refer to columns of `figures`, which has at most one row per `batch_id`;
-        for a batch that it lacks, those columns are null.
-        """
-        batches = batch_frame(self.warehouse.spark, self.batch_ids)
-        if figures is not None:
-            batches = batches.join(figures, "batch_id", "left")
+        """Append an audit row for each row of `batches`, to whose columns the other arguments may refer."""
         ended_at = max(self.started_at, utc_now())
         audit = self.warehouse.table(tables.AUDIT)
         rows = batches.withColumns(
@@ -66,7 +41,7 @@ class Attempt:
                 "start_time": time_literal(self.started_at),
                 "end_time": time_literal(ended_at),
                 "status": F.when(F.lit(succeeded), SUCCESS).otherwise(FAILED),
-                "rows_processed": F.zeroifnull(F.lit(rows_processed)),
+                "rows_processed": F.lit(rows_processed),
                 "dq_passed": F.lit(dq_passed).cast("boolean"),
                 "error_message": F.nullif(F.lit(error).cast("string"), F.lit("")),
                 "inserted_at": time_literal(max(ended_at, utc_now())),
@@ -74,40 +49,24 @@ class Attempt:
         )
         # One row per batch, so one file.
         audit.append(rows.coalesce(1))
-        log.info("%s of %d batches took %s", self.phase, len(self.batch_ids), ended_at - self.started_at)
+        log.info("%s ended after %s", self.phase, ended_at - self.started_at)
 
 
 @contextmanager
 def audited(warehouse: Warehouse, phase: str, batch_ids: Collection[str]) -> Iterator[Attempt]:
     """Run a phase. If it raises, all its batches are audited as failed before the error goes on."""
-    attempt = Attempt(warehouse, phase, batch_ids)
+    log.info("%s of %d batches begins", phase, len(batch_ids))
+    attempt = Attempt(warehouse, phase)
     try:
         yield attempt
     except Exception as error:
         try:
-            dq_passed = False if phase == "dq" else None
-            attempt.record(succeeded=False, dq_passed=dq_passed, error=f"{type(error).__name__}: {error}")
+            attempt.record(
+                batch_frame(warehouse.spark, batch_ids),
+                succeeded=False,
+                dq_passed=False if phase == "dq" else None,
+                error=f"{type(error).__name__}: {error}",
+            )
         except Exception:
             log.exception("The failure of %s could not be audited", phase)
         raise
-
-
-def finishes_phase() -> Column:
-    """Whether an audit row shows its phase as done, so that a restart may go on with the next.
-
-    An ingest that landed nothing must be repeated. A check that found bad rows is audited as failed, but it is done.
-    """
-    succeeded = F.col("status") == SUCCESS
-    return (
-        F.when(F.col("phase") == "ingest", succeeded & F.coalesce(F.col("rows_processed") > 0, F.lit(True)))
-        .when(F.col("phase") == "dq", ~has_error())
-        .otherwise(succeeded)
-    )
-
-
-def has_error() -> Column:
-    return F.col("error_message").isNotNull() & (F.col("error_message") != "")
-
-
-def is_successful_load() -> Column:
-    return (F.col("phase") == "load") & (F.col("status") == SUCCESS)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_now
-from skyledger.operators.rules import WEATHER_RULES, RuleSet, quarantine, valid_rows
-from skyledger.plans.audit import audited, batch_frame, of_batches, rows_per_batch
+from skyledger.functions.naming import batch_days
+from skyledger.operators.batches import count_by_batch, of_batches, sum_by_batch
+from skyledger.operators.rules import WEATHER_RULES, RuleSet, broken_rules, flag_rows, quarantine, valid_rows
+from skyledger.plans.audit import audited
 from skyledger.schema import FAILED, SUCCESS
 from skyledger.sources import csv_reports, tables
 from skyledger.sources.warehouse import Warehouse
@@ -22,12 +24,12 @@ def check_batches(
     """
     with audited(warehouse, "dq", batch_ids) as attempt:
         flat = of_batches(flat, batch_ids)
-        stage_valid_rows(warehouse, flat, rules)
+        staged = stage_valid_rows(warehouse, flat, rules)
         quarantined = store_quarantine(warehouse, flat, rules)
         export_reports(warehouse, quarantined)
-        verdicts = store_verdicts(warehouse, flat, quarantined, batch_ids, rules)
+        counts = count_by_batch({"row_count": flat, "valid_rows": staged, "quarantine_rows": quarantined}, batch_ids)
         attempt.record(
-            verdicts,
+            _store_verdicts(warehouse, counts, batch_ids),
             succeeded=F.col("dq_passed"),
             rows_processed=F.col("rows_processed"),
             dq_passed=F.col("dq_passed"),
@@ -35,11 +37,11 @@ def check_batches(
         )
 
 
-def stage_valid_rows(warehouse: Warehouse, flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> str:
-    """Replace the staging table by the valid rows, and return the name by which SQL knows it."""
-    staging = warehouse.table(tables.STAGING)
-    staging.overwrite(valid_rows(flat, rules))
-    return staging.name
+def stage_valid_rows(warehouse: Warehouse, flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
+    """Replace the staging table by the valid rows, and return it."""
+    table = warehouse.table(tables.STAGING)
+    table.overwrite(valid_rows(flat, rules))
+    return table.read()
 
 
 def store_quarantine(warehouse: Warehouse, flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
@@ -58,32 +60,23 @@ def stored_reports(warehouse: Warehouse) -> DataFrame:
     return csv_reports.read_reports(warehouse.spark, _report_folder(warehouse))
 
 
-def store_verdicts(
-    warehouse: Warehouse,
-    flat: DataFrame,
-    quarantined: DataFrame,
-    batch_ids: Collection[str],
-    rules: RuleSet = WEATHER_RULES,
+def flag_batches(
+    warehouse: Warehouse, flat: DataFrame, batch_ids: Collection[str], rules: RuleSet = WEATHER_RULES
 ) -> DataFrame:
-    """Set the pass flag of each of these batches that has rows and none in quarantine, and clear the others'."""
-    counts = flat.groupBy("batch_id").agg(
-        F.count("*").alias("row_count"), F.count_if(rules.is_valid()).alias("valid_rows")
+    """Bring only the pass flags of these batches up to date, in a single scan, and return the verdicts."""
+    distinct_rows = flag_rows(of_batches(flat, batch_ids), rules).select(
+        "batch_id",
+        F.col("copies").alias("row_count"),
+        F.when(rules.is_valid(), F.col("copies")).alias("valid_rows"),
+        sum(broken.cast("int") for broken in broken_rules().values()).alias("quarantine_rows"),
     )
-    verdicts = (
-        batch_frame(warehouse.spark, batch_ids)
-        .join(counts, "batch_id", "left")
-        .join(rows_per_batch(quarantined, "quarantine_rows"), "batch_id", "left")
-        .fillna(0)
-        .withColumn("dq_passed", (F.col("row_count") > 0) & (F.col("quarantine_rows") == 0))
-    )
-    warehouse.table(tables.VERDICTS).upsert(verdicts, ["batch_id"])
-    return stored_verdicts(warehouse, batch_ids)
+    return _store_verdicts(warehouse, sum_by_batch([distinct_rows], batch_ids), batch_ids)
 
 
 def stored_verdicts(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFrame:
     """The latest verdict of each of these batches that was ever checked, with its audit status and row count."""
     passed = F.col("dq_passed")
-    return of_batches(warehouse.table(tables.VERDICTS).read(), batch_ids).withColumns(
+    return of_batches(warehouse.table(tables.VERDICTS).read(batch_days(batch_ids)), batch_ids).withColumns(
         {
             "status": F.when(passed, SUCCESS).otherwise(FAILED),
             "rows_processed": F.when(passed, F.col("valid_rows")).otherwise(0),
@@ -91,5 +84,12 @@ def stored_verdicts(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFra
     )
 
 
+def _store_verdicts(warehouse: Warehouse, counts: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    """Set the pass flag of each of these batches that has rows and none in quarantine, and clear the others'."""
+    verdicts = counts.withColumn("dq_passed", (F.col("row_count") > 0) & (F.col("quarantine_rows") == 0))
+    warehouse.table(tables.VERDICTS).upsert(verdicts, ["batch_id"], within=batch_days(batch_ids))
+    return stored_verdicts(warehouse, batch_ids)
+
+
 def _report_folder(warehouse: Warehouse) -> str:
     return warehouse.folder("reports", "quality")

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import batch_ids_in, of_batches
 from skyledger.operators.readings import distinct_readings, has_usable_time, observation_date, timed_rows
-from skyledger.plans.audit import batch_ids_in, of_batches
 from skyledger.schema import FINAL_ROW, WEATHER_FIELDS
 from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse, distinct_texts
@@ -51,16 +51,21 @@ def _winners(candidates: DataFrame) -> DataFrame:
     return contests.select("city", "observed_at", "winner.*", "is_new").withColumn("change", change)
 
 
+def build_summary(warehouse: Warehouse, final_rows: DataFrame) -> None:
+    """Fill the daily summary, and the index of the dates on which each batch has readings."""
+    warehouse.table(tables.BATCH_DATES).overwrite(_batch_dates(final_rows))
+    warehouse.table(tables.DAILY_SUMMARY).overwrite(summarise_days(final_rows))
+
+
 def refresh_summary(warehouse: Warehouse, final_rows: DataFrame, batch_ids: Collection[str]) -> None:
     """Bring the daily summary up to date after these batches were loaded or replaced in `final_rows`.
 
-    An index lists the dates on which each batch has, or ever had, readings. It names the dates to rewrite,
-    including those that only replaced rows touched, and the few batches that must be read to recompute them.
-    On an empty warehouse, passing all batches builds the summary.
+    The index keeps the dates on which a batch ever had readings. It names the dates to rewrite, including those
+    that only replaced rows touched, and the few batches that must be read to recompute them.
     """
     index = warehouse.table(tables.BATCH_DATES)
-    arrived = timed_rows(of_batches(final_rows, batch_ids)).select("batch_id", observation_date()).distinct()
-    index.append(arrived.join(index.read(), ["batch_id", "obs_date"], "left_anti"))
+    arrived = _batch_dates(of_batches(final_rows, batch_ids))
+    index.append(arrived.join(index.read(), arrived.columns, "left_anti"))
 
     entries = index.read()
     dates = distinct_texts(of_batches(entries, batch_ids), F.col("obs_date"))
@@ -69,6 +74,10 @@ def refresh_summary(warehouse: Warehouse, final_rows: DataFrame, batch_ids: Coll
     warehouse.table(tables.DAILY_SUMMARY).replace(summarise_days(contributing).where(on_those_dates), dates)
 
 
+def _batch_dates(rows: DataFrame) -> DataFrame:
+    return timed_rows(rows).select("batch_id", observation_date()).distinct()
+
+
 def summarise_days(rows: DataFrame) -> DataFrame:
     """The number of readings and the temperature range and mean per city and date."""
     return (

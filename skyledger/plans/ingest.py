@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.documents import batch_files, latest_documents
-from skyledger.plans.audit import audited, of_batches, rows_per_batch
-from skyledger.sources import tables
+from skyledger.operators.batches import count_by_batch, of_batches
+from skyledger.operators.documents import latest_documents, sort_out_objects, with_batch_id
+from skyledger.plans.audit import audited
+from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -18,13 +19,12 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame, batch_ids: Coll
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, batch_ids: Collection[str]) -> None:
     """Land documents that a collector has already saved as files, damaged ones too; stray files are left out."""
-    documents = of_batches(batch_files(files), batch_ids).withColumn("request_id", F.lit(None).cast("bigint"))
-    _land(warehouse, documents, batch_ids)
+    _land(warehouse, sort_out_objects(of_batches(with_batch_id(files), batch_ids)), batch_ids)
 
 
 def _land(warehouse: Warehouse, documents: DataFrame, batch_ids: Collection[str]) -> None:
-    """Documents replace those of the same name and no others, so a failed refetch loses nothing."""
+    """The audit counts what lies in the folder afterwards, not what was meant to be written."""
     with audited(warehouse, "ingest", batch_ids) as attempt:
-        landing = warehouse.table(tables.LANDING)
-        landing.upsert(documents, ["file_name"], within=batch_ids)
-        attempt.record(rows_per_batch(landing.read(batch_ids)), rows_processed=F.col("row_count"))
+        landing = LandingFolder(warehouse)
+        landing.land(documents, batch_ids)
+        attempt.record(count_by_batch({"landed": landing.lines(batch_ids)}, batch_ids), rows_processed=F.col("landed"))

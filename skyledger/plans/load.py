@@ -6,8 +6,9 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import batch_ids_in, count_by_batch, is_of_batches, of_batches
 from skyledger.operators.conversion import read_fields
-from skyledger.plans.audit import audited, batch_ids_in, of_batches, rows_per_batch
+from skyledger.plans.audit import audited
 from skyledger.plans.check import stored_verdicts
 from skyledger.schema import MEASURES
 from skyledger.sources import tables
@@ -37,11 +38,11 @@ def load_batches(
     with audited(warehouse, "load", batch_ids) as attempt:
         admitted = batch_ids_in(stored_verdicts(warehouse, batch_ids).where("dq_passed")) if gated else batch_ids
         write_batches(warehouse, staged, admitted, mode)
-        is_admitted = F.col("batch_id").isin(*admitted)
+        is_admitted = is_of_batches(admitted)
         attempt.record(
-            rows_per_batch(of_batches(staged, admitted)),
+            count_by_batch({"loaded": staged.where(is_admitted)}, batch_ids),
             succeeded=is_admitted,
-            rows_processed=F.col("row_count"),
+            rows_processed=F.col("loaded"),
             error=F.when(~is_admitted, HELD_BACK),
         )
 

@@ -5,9 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.documents import flatten
-from skyledger.plans.audit import audited, rows_per_batch
+from skyledger.operators.batches import count_by_batch, is_of_batches
+from skyledger.operators.documents import flatten_parsed
+from skyledger.plans.audit import audited
 from skyledger.sources import tables
+from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -16,16 +18,19 @@ class UnknownBatchError(LookupError):
 
 
 def process_batches(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
-    """Replace the flat rows of these batches. One without documents is audited as failed and left as it is."""
+    """Replace the flat rows of these batches, in one scan of their files and without a shuffle.
+
+    A batch without documents is audited as failed and left as it is.
+    """
     with audited(warehouse, "process", batch_ids) as attempt:
-        landing, processed = warehouse.table(tables.LANDING), warehouse.table(tables.PROCESSED)
-        landed = landing.partitions().intersection(batch_ids)
-        processed.replace(flatten(landing.read(landed).select("content", "batch_id")), landed)
-        has_documents = F.col("batch_id").isin(*landed)
+        landing, processed = LandingFolder(warehouse), warehouse.table(tables.PROCESSED)
+        landed = landing.batch_ids().intersection(batch_ids)
+        processed.replace(flatten_parsed(landing.documents(landed)), landed, clustered=True)
+        has_documents = is_of_batches(landed)
         attempt.record(
-            rows_per_batch(processed.read(landed)),
+            count_by_batch({"flat_rows": processed.read(landed)}, batch_ids),
             succeeded=has_documents,
-            rows_processed=F.col("row_count"),
+            rows_processed=F.col("flat_rows"),
             error=F.when(~has_documents, F.format_string("Batch %s has no documents", "batch_id")),
         )
 
@@ -33,7 +38,7 @@ def process_batches(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
 def read_batch(warehouse: Warehouse, batch_id: str) -> DataFrame:
     """The flat rows of one batch, for its quality check. An unknown id is audited as a failed check and raises."""
     with audited(warehouse, "dq", [batch_id]):
-        processed = warehouse.table(tables.PROCESSED)
-        if batch_id not in processed.partitions():
+        rows = warehouse.table(tables.PROCESSED).read([batch_id])
+        if rows.isEmpty():
             raise UnknownBatchError(f"Batch {batch_id} has no flat rows")
-        return processed.read([batch_id])
+        return rows

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import label_list
+from skyledger.operators.batches import of_batches
 from skyledger.operators.conversion import is_recoverable, read_fields, repair
 from skyledger.operators.rules import WEATHER_RULES, count_copies
-from skyledger.plans.audit import of_batches
 from skyledger.schema import EARLIEST_TIME, FLAT_ROW
 from skyledger.sources import csv_reports, tables
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -34,11 +34,12 @@ def recover_quarantined(warehouse: Warehouse) -> None:
     between can be repeated. Rows that still fail stay where they are, unchanged.
     """
     quarantine = warehouse.table(tables.QUARANTINE)
-    quarantined = quarantine.read()
-    recoverable = quarantined.where(is_recoverable()).select(*FLAT_ROW).distinct()
-    recovered = repair(recoverable.withColumn("original", F.to_json(F.array(*FLAT_ROW))))
-    warehouse.table(tables.RECOVERED).upsert(recovered, ["batch_id", "original"])
-    quarantine.overwrite(materialize(quarantined.where(~is_recoverable())))
+    quarantined, recoverable = quarantine.read(), is_recoverable()
+    originals = quarantined.where(recoverable).select(*FLAT_ROW).distinct()
+    recovered = repair(originals.withColumn("original", F.to_json(F.array(*FLAT_ROW))))
+    warehouse.table(tables.RECOVERED).upsert(recovered, ["original"])
+    with temporary_table(quarantined.where(~recoverable)) as remaining:
+        quarantine.overwrite(remaining)
 
 
 def import_reports(warehouse: Warehouse, files: DataFrame) -> None:

@@ -5,18 +5,20 @@ jobs than a single hour does.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.attempts import finishes_phase, is_successful_load
+from skyledger.operators.batches import batch_ids_in, count_by_batch
 from skyledger.operators.rules import WEATHER_RULES, RuleSet, valid_rows
-from skyledger.plans.audit import batch_ids_in, finishes_phase, is_successful_load, rows_per_batch
 from skyledger.plans.check import check_batches
 from skyledger.plans.ingest import ingest_responses
 from skyledger.plans.load import LoadMode, load_batches
 from skyledger.plans.process import process_batches
+from skyledger.schema import PHASES
 from skyledger.sources import tables
+from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -42,48 +44,42 @@ def run_batches(
     load_batches(warehouse, warehouse.table(tables.STAGING).read(), with_rows, mode, gated)
 
 
-@dataclass(frozen=True)
-class Progress:
-    """The batches that the audit shows as having finished each phase after the ingest."""
-
-    process: set[str]
-    dq: set[str]
-    load: set[str]
-
-
-def read_progress(warehouse: Warehouse) -> Progress:
-    finished = warehouse.table(tables.AUDIT).read().where(finishes_phase())
-    done = (F.collect_set(F.when(F.col("phase") == phase, F.col("batch_id"))) for phase in ("process", "dq", "load"))
-    return Progress(*map(set, finished.agg(*done).first()))
-
-
 def resume_batches(warehouse: Warehouse, gated: bool = False, rules: RuleSet = WEATHER_RULES) -> None:
     """Finish every landed batch, going by nothing but what the warehouse holds.
 
     Phases audited as finished are skipped. Every write replaces its batch, so one that a stopped run completed
     or began without auditing it is safely done again.
     """
-    finished = read_progress(warehouse)
-    landed = warehouse.table(tables.LANDING).partitions()
+    finished = finished_batches(warehouse)
     processed = warehouse.table(tables.PROCESSED)
-    if pending := landed - finished.process:
+    if pending := LandingFolder(warehouse).batch_ids() - finished["process"]:
         process_batches(warehouse, pending)
     with_rows = processed.partitions()
-    if pending := with_rows - finished.dq:
+    if pending := with_rows - finished["dq"]:
         check_batches(warehouse, processed.read(pending), pending, rules)
-    if pending := with_rows - finished.load:
+    if pending := with_rows - finished["load"]:
         # Staging holds only the latest check, so the valid rows are taken from the flat rows again.
         load_batches(warehouse, valid_rows(processed.read(pending), rules), pending, LoadMode.REPLACE, gated)
 
 
+def finished_batches(warehouse: Warehouse) -> dict[str, set[str]]:
+    """For each phase, the batches that the audit shows as having finished it.
+
+    A phase does not count if an earlier one was done again after it, as when late documents have landed.
+    """
+    ends = (F.max(F.when(F.col("phase") == phase, F.col("end_time"))).alias(phase) for phase in PHASES)
+    batches = warehouse.table(tables.AUDIT).read().where(finishes_phase()).groupBy("batch_id").agg(*ends)
+    is_current = {phase: F.col(phase) == F.array_max(F.array(*PHASES[:n])) for n, phase in enumerate(PHASES, 1)}
+    ids = batches.agg(*(F.collect_set(F.when(is_current[phase], F.col("batch_id"))) for phase in PHASES)).first()
+    return dict(zip(PHASES, map(set, ids)))
+
+
 def batch_inventory(warehouse: Warehouse) -> DataFrame:
     """For each batch with flat rows, how many of its rows each table holds and how many loads were audited."""
     stored = {
+        "flat_rows": warehouse.table(tables.PROCESSED).read(),
         "quarantine_rows": warehouse.table(tables.QUARANTINE).read(),
         "loaded_rows": warehouse.table(tables.FINAL).read(),
         "load_audits": warehouse.table(tables.AUDIT).read().where(is_successful_load()),
     }
-    inventory = rows_per_batch(warehouse.table(tables.PROCESSED).read(), "flat_rows")
-    for name, rows in stored.items():
-        inventory = inventory.join(rows_per_batch(rows, name), "batch_id", "left")
-    return inventory.fillna(0)
+    return count_by_batch(stored).where(F.col("flat_rows") > 0)

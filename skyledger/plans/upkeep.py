@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hours
 from skyledger.functions.naming import batch_day
-from skyledger.operators.documents import with_batch_id
-from skyledger.plans.audit import is_successful_load
-from skyledger.reports.landing import triage
+from skyledger.operators.attempts import RUN, is_successful_load
+from skyledger.operators.documents import triage, with_batch_id
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW
 from skyledger.sources import tables
 from skyledger.sources.scratch import materialize
@@ -103,7 +102,7 @@ def expire_audit(warehouse: Warehouse, retention_hours: int = AUDIT_RETENTION_HO
     runs are rewritten, and the archive is written first and by whole-row key, so a stopped run can be repeated.
     """
     audit, archive = warehouse.table(tables.COLLECTOR_AUDIT), warehouse.table(tables.AUDIT_ARCHIVE)
-    run = ["collector_id", "batch_id"]
+    run = list(RUN)
     rows = audit.read()
     cutoff = rows.agg(F.max("inserted_at")).scalar() - hours(retention_hours)
     runs = rows.groupBy(*run).agg(F.bool_or(is_successful_load()).alias("loaded"), F.max("inserted_at").alias("last"))

@@ -73,6 +73,12 @@ def audit_missed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.missed_hours(read_dataset(spark, data_dir, "run_audit"))
 
 
+def backfill_request_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fill the missed hours: one per hour and location configured at the time."""
+    settings = read_dataset(spark, data_dir, "settings_files")
+    return locations.backfill_requests(read_dataset(spark, data_dir, "run_audit"), settings)
+
+
 def audit_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: stretches in which a collector's runs, one after another, loaded nothing."""
     return audit.failure_streaks(read_dataset(spark, data_dir, "run_audit"))
@@ -87,3 +93,9 @@ def reconcile_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's load counts against the final table, which finds lost audit rows and double loads."""
     history = read_dataset(spark, data_dir, "weather_history")
     return audit.reconcile(read_dataset(spark, data_dir, "run_audit"), history)
+
+
+def reconcile_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's failed checks against the CSV reports, which finds lost reports and lost audit rows."""
+    reports = read_dataset(spark, data_dir, "quality_reports")
+    return audit.reconcile_reports(read_dataset(spark, data_dir, "run_audit"), reports)

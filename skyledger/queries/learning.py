@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import climate, day_ahead, dewpoint, rain, temperature, unusual
+from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.warehouse import Warehouse
 
 FORECAST_CUTOFF = date(2024, 3, 1)
 DEWPOINT_CUTOFF = "20240308"
@@ -29,11 +31,23 @@ def impute_dewpoint(spark: SparkSession, data_dir: str, train_before: str = DEWP
     return dewpoint.impute(read_dataset(spark, data_dir, "processed_weather"), train_before)
 
 
+def complete_missing_dewpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that are quarantined only for lack of a dew point with an estimate in its place; return them."""
+    completed = Warehouse.scratch(spark).table(tables.COMPLETED)
+    completed.upsert(dewpoint.complete(read_dataset(spark, data_dir, "processed_weather")), ["batch_id"])
+    return completed.read()
+
+
 def forecast_day_ahead_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model per city and forecast its next 24 hourly temperatures with 90 percent bands."""
     return day_ahead.forecast_bands(read_dataset(spark, data_dir, "weather_history"))
 
 
+def day_ahead_backtest(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+    """By lead time, the error of day-ahead forecasts made at the cut-off and how often their bands held."""
+    return day_ahead.backtest(read_dataset(spark, data_dir, "weather_history"), cutoff)
+
+
 def unusual_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each staged row by how badly its measures fit together, judged by the history."""
     model = unusual.train(read_dataset(spark, data_dir, "weather_history"))

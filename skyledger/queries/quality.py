@@ -12,6 +12,11 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.schema_drift(read_dataset(spark, data_dir, "raw_files"))
 
 
+def late_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the files that landed over an hour after it began, for which it must be processed again."""
+    return landing.late_documents(read_dataset(spark, data_dir, "raw_files"))
+
+
 def dq_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each quality rule flags in each batch, with and without copies."""
     return quality.rule_counts(read_dataset(spark, data_dir, "processed_weather"))
@@ -22,6 +27,11 @@ def dq_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tag_rows(read_dataset(spark, data_dir, "processed_weather"))
 
 
+def dq_respelled_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the duplicate rule misses because they spell the same numbers differently."""
+    return quality.respelled_duplicates(read_dataset(spark, data_dir, "processed_weather"))
+
+
 def cast_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat rows as numbers and times, each with the names of the fields that could not be read."""
     return cast_with_failures(read_dataset(spark, data_dir, "processed_weather"))
@@ -42,6 +52,12 @@ def spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.review_sample(read_dataset(spark, data_dir, "processed_weather"))
 
 
+def staged_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: whether each staged batch is new, identical or changed, and by how many rows."""
+    history = read_dataset(spark, data_dir, "weather_history")
+    return staged.load_preview(read_dataset(spark, data_dir, "staged_weather"), history)
+
+
 def staged_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged temperature against what is usual for its city at that hour of day."""
     history = read_dataset(spark, data_dir, "weather_history")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import batch_ids_in, count_by_batch
 from skyledger.operators.documents import batch_files
 from skyledger.operators.rules import quarantine, valid_rows
 from skyledger.plans import check, process, run
-from skyledger.plans.audit import batch_ids_in, rows_per_batch
 from skyledger.plans.ingest import ingest_files, ingest_responses
 from skyledger.plans.load import LoadMode, load_batches, write_batches
 from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset
+from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,7 @@ def ingest_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last usable answer for each location and batch as a raw JSON document; return the landed documents."""
     warehouse, responses = Warehouse.scratch(spark), read_dataset(spark, data_dir, "api_responses")
     ingest_responses(warehouse, responses, batch_ids_in(responses))
-    return warehouse.table(tables.LANDING).read().select("file_name", "batch_id", "request_id", "content")
+    return LandingFolder(warehouse).files().select("file_name", "batch_id", "request_id", "content")
 
 
 def process_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def read_one_batch(spark: SparkSession, data_dir: str, batch_id: str | None = No
     processed = warehouse.table(tables.PROCESSED)
     processed.overwrite(flat)
     if batch_id is None:
-        batch_id = rows_per_batch(flat).agg(F.max(F.struct("row_count", "batch_id"))["batch_id"]).first()[0]
+        batch_id = count_by_batch({"rows": flat}).agg(F.max(F.struct("rows", "batch_id"))["batch_id"]).first()[0]
     return processed.read() if batch_id is None else process.read_batch(warehouse, batch_id)
 
 
@@ -47,8 +48,9 @@ def dq_check_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_stage_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the rows that the quality check lets through; return the staging table as SQL users see it."""
-    staging = check.stage_valid_rows(Warehouse.scratch(spark), read_dataset(spark, data_dir, "processed_weather"))
-    return spark.sql("SELECT * FROM IDENTIFIER(:staging)", args={"staging": staging})
+    warehouse = Warehouse.scratch(spark)
+    check.stage_valid_rows(warehouse, read_dataset(spark, data_dir, "processed_weather"))
+    return spark.sql("SELECT * FROM IDENTIFIER(:staging)", args={"staging": warehouse.table(tables.STAGING).name})
 
 
 def dq_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def dq_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_pass_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide and store which batches pass the quality check; return the verdicts with the counts behind them."""
     flat = read_dataset(spark, data_dir, "processed_weather")
-    return check.store_verdicts(Warehouse.scratch(spark), flat, quarantine(flat), batch_ids_in(flat))
+    return check.flag_batches(Warehouse.scratch(spark), flat, batch_ids_in(flat))
 
 
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def load_gated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the batches that pass the quality check and hold the others back whole; return the final table."""
     warehouse, flat = Warehouse.scratch(spark), read_dataset(spark, data_dir, "processed_weather")
     batch_ids = batch_ids_in(flat)
-    check.store_verdicts(warehouse, flat, quarantine(flat), batch_ids)
+    check.flag_batches(warehouse, flat, batch_ids)
     load_batches(warehouse, valid_rows(flat), batch_ids, LoadMode.APPEND, gated=True)
     return warehouse.table(tables.FINAL).read()
 

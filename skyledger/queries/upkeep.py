@@ -1,10 +1,9 @@
 """Entry points for the jobs that publish, merge, compact, archive and recover."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skyledger.operators.batches import batch_ids_in, is_of_batches
 from skyledger.plans import derived, publish, upkeep
-from skyledger.plans.audit import batch_ids_in
 from skyledger.plans.check import store_quarantine
 from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset
@@ -45,9 +44,9 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history by city and day, refresh only the days that staged batches touch, and return it."""
     warehouse = Warehouse.scratch(spark)
     history, staged = read_dataset(spark, data_dir, "weather_history"), read_dataset(spark, data_dir, "staged_weather")
-    derived.refresh_summary(warehouse, history, batch_ids_in(history))
+    derived.build_summary(warehouse, history)
     arrived = batch_ids_in(staged)
-    derived.refresh_summary(warehouse, history.where(~F.col("batch_id").isin(arrived)).unionByName(staged), arrived)
+    derived.refresh_summary(warehouse, history.where(~is_of_batches(arrived)).unionByName(staged), arrived)
     return warehouse.table(tables.DAILY_SUMMARY).read()
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MICROS_PER_SECOND, hour_number, hour_start, micros_between
 from skyledger.functions.naming import batch_id_at
+from skyledger.operators.attempts import RUN, finishes_phase, found_bad_rows, has_error, is_successful_load
+from skyledger.operators.batches import sum_by_batch
 from skyledger.operators.groups import explode_range
 from skyledger.operators.ordered import magnitude_bucket, order_statistics, percentile_position
-from skyledger.plans.audit import finishes_phase, has_error, is_successful_load, rows_per_batch
 from skyledger.schema import FAILED, PHASES, SUCCESS
-
-RUN = ("collector_id", "batch_id")
+from skyledger.sources.csv_reports import parse_reports
+from skyledger.sources.scratch import materialize
 
 
 def run_overview(audit: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def phase_durations(audit: DataFrame) -> DataFrame:
     """
     keys = ["run_date", "phase"]
     seconds = micros_between(F.col("start_time"), F.col("end_time")) / MICROS_PER_SECOND
-    histogram = (
+    histogram = materialize(
         audit.distinct()
         .groupBy(F.col("start_time").cast("date").alias("run_date"), "phase", seconds.alias("value"))
         .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures"))
@@ -139,15 +140,9 @@ def reconcile(audit: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*RUN)
         .agg(F.sum("rows_processed").alias("audited_rows"), (F.count("*") > 1).cast("bigint").alias("double_loads"))
     )
-    figures = ("audited_rows", "stored_rows", "double_loads")
-    batches = (
-        audit.select("batch_id")
-        .unionByName(loads.drop("collector_id"), allowMissingColumns=True)
-        .unionByName(rows_per_batch(history, "stored_rows"), allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-        .withColumn("difference", F.col("stored_rows") - F.col("audited_rows"))
-    )
+    stored = history.select("batch_id", F.lit(1).alias("stored_rows"))
+    batches = sum_by_batch([audit.select("batch_id"), loads.drop("collector_id"), stored])
+    batches = batches.withColumn("difference", F.col("stored_rows") - F.col("audited_rows"))
     verdict = (
         F.when(F.col("difference") != 0, "mismatch")
         .when(F.col("double_loads") > 0, "loaded_twice")
@@ -157,3 +152,24 @@ def reconcile(audit: DataFrame, history: DataFrame) -> DataFrame:
     return batches.select(
         "batch_id", "audited_rows", "stored_rows", "difference", "double_loads", verdict.alias("verdict")
     )
+
+
+def reconcile_reports(audit: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per run with bad rows, the checks that the audit says found some against the CSV reports that list them."""
+    checks = audit.where(found_bad_rows()).distinct().select(*RUN, F.lit(1).alias("failed_checks"))
+    files = parse_reports(reports).groupBy(*RUN, "file_name").agg(F.count("*").alias("records"))
+    verdict = (
+        F.when(F.col("reports") < F.col("failed_checks"), "report_missing")
+        .when(F.col("reports") > F.col("failed_checks"), "audit_row_missing")
+        .otherwise("ok")
+    )
+    return (
+        checks.unionByName(files, allowMissingColumns=True)
+        .groupBy(*RUN)
+        .agg(
+            F.count("failed_checks").alias("failed_checks"),
+            F.count("file_name").alias("reports"),
+            F.zeroifnull(F.sum("records")).alias("records"),
+        )
+        .withColumn("verdict", verdict)
+    )

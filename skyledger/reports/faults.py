@@ -13,6 +13,7 @@ from skyledger.functions.readable import read_time
 from skyledger.operators.groups import most_frequent, one_row_per_label, with_group_figures
 from skyledger.operators.ordered import MIDDLE_POSITIONS, magnitude_bucket, order_statistics
 from skyledger.operators.readings import (
+    COMPARISON_DECIMALS,
     READING_IDENTITY,
     by_city_hour,
     city_hours,
@@ -25,16 +26,14 @@ from skyledger.operators.readings import (
 )
 from skyledger.operators.rules import count_copies
 from skyledger.schema import EARLIEST_TIME
-
-# Differences are rounded to this many decimals before a limit is applied, so that the order of summing cannot tip it.
-COMPARISON_DECIMALS = 6
+from skyledger.sources.scratch import materialize
 
 
 def spelling_variants(history: DataFrame) -> DataFrame:
     """City names that differ only in case, spacing or accents, each with the most used spelling of its place."""
     spellings = history.groupBy("city").agg(F.count("*").alias("row_count"))
     spellings = with_group_figures(
-        spellings.withColumn("folded", _folded(F.col("city"))),
+        materialize(spellings.withColumn("folded", _folded(F.col("city")))),
         ["folded"],
         F.count("*").alias("spellings"),
         most_frequent(F.col("city"), F.col("row_count")).alias("preferred_city"),
@@ -60,7 +59,7 @@ def stale_feeds(history: DataFrame, stale_after_minutes: int = 60) -> DataFrame:
     """Per city and day of fetching, how old the provider's readings were, with the exact median age."""
     keys = ["city", "fetch_date"]
     fetched_at, age, frequency = F.col("fetched_at"), F.col("value"), F.col("frequency")
-    histogram = (
+    histogram = materialize(
         timed_rows(history.distinct())
         .withColumn("fetched_at", read_time(F.col("local_time")))
         .where(fetched_at >= time_literal(EARLIEST_TIME))

@@ -8,6 +8,7 @@ from skyledger.functions.clock import second_number
 from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.ordered import running_sum
+from skyledger.sources.scratch import materialize
 
 RATE_LIMITED_STATUS = 429
 FIRST_SERVER_ERROR_STATUS = 500
@@ -21,10 +22,9 @@ def outcome_summary(responses: DataFrame) -> DataFrame:
         .when(status == RATE_LIMITED_STATUS, "rate_limited")
         .when(status >= FIRST_SERVER_ERROR_STATUS, "server_error")
         .when(status >= FIRST_ERROR_STATUS, "client_error")
-        .when(json_text.is_blank(body), "empty")
-        .when(~json_text.is_valid_json(body), "bad_json")
-        .when(json_text.opens_filled_object(body), "usable")
-        .otherwise("empty")
+        .when(json_text.is_filled_object(body), "usable")
+        .when(json_text.is_blank(body) | json_text.is_valid_json(body), "empty")
+        .otherwise("bad_json")
     )
     return (
         responses.select("request_id", "batch_id", "city_key", outcome.alias("outcome"))
@@ -70,7 +70,7 @@ def rate_peaks(responses: DataFrame) -> DataFrame:
 def name_map(responses: DataFrame) -> DataFrame:
     """Each configured city key with each name it was answered with, which shows renamed and merged locations."""
     name = F.from_json("body", "location struct<name: variant>")["location"]["name"]
-    pairs = (
+    pairs = materialize(
         responses.where(is_usable_response())
         .withColumn("name", F.explode(F.array(name)))
         .withColumn("city", json_text.string_value(F.col("name")))

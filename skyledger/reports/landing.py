@@ -1,4 +1,4 @@
-"""What lies in the landing folder: which files are damaged, and how the documents' schema moves."""
+"""The landed documents from batch to batch: when they arrive, and how their schema moves."""
 
 import json
 
@@ -7,29 +7,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_text
-from skyledger.operators.documents import DOCUMENT_SCHEMA, batch_files, leaves, with_batch_id
+from skyledger.functions.clock import MICROS_PER_MINUTE, hours, micros_between
+from skyledger.functions.naming import batch_start
+from skyledger.operators.documents import batch_files
+from skyledger.sources.scratch import materialize
 
 
-def triage(files: DataFrame) -> DataFrame:
-    """Add each file's `batch_id`, its `verdict` and, if it holds one object, the number of `missing_fields`."""
-    content = F.col("content")
-    unfit = (
-        F.when(F.col("batch_id").isNull(), "stray")
-        .when(json_text.is_blank(content), "blank")
-        .when(~json_text.is_valid_json(content), "corrupt")
-        .when(json_text.opens_array(content), "array")
-        .when(~json_text.opens_object(content), "corrupt")
-    )
-    is_object = F.col("verdict").isNull()
-    missing = sum(leaf.isNull().cast("int") for leaf in leaves(F.col("document")))
-    completeness = F.when(F.col("missing_fields") > 0, "incomplete").otherwise("complete")
+def late_documents(files: DataFrame, late_after_hours: int = 1) -> DataFrame:
+    """Per batch, the files that landed more than `late_after_hours` after its start, and the longest delay.
+
+    Such a batch was probably processed without them. Delays are unknown where an id does not spell a real time.
+    """
+    started_at, last_landed_at = batch_start(F.col("batch_id")), F.max("modified_at")
     return (
-        with_batch_id(files)
-        .withColumn("verdict", unfit)
-        .withColumn("document", F.when(is_object, F.from_json(content, DOCUMENT_SCHEMA)))
-        .withColumn("missing_fields", F.when(is_object, missing))
-        .withColumn("verdict", F.coalesce("verdict", completeness))
-        .drop("document")
+        batch_files(files)
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("modified_at") > started_at + hours(late_after_hours)).alias("late_files"),
+            last_landed_at.alias("last_landed_at"),
+            (micros_between(started_at, last_landed_at) / MICROS_PER_MINUTE).alias("max_delay_minutes"),
+        )
     )
 
 
@@ -40,7 +38,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     objects = batch_files(files).where(json_text.is_json_object(content))
-    shapes = objects.groupBy("batch_id", json_text.shape(content).alias("shape")).count()
+    shapes = materialize(objects.groupBy("batch_id", json_text.shape(content).alias("shape")).count())
     values = shapes.select("batch_id", "count", F.inline(_value_types(F.col("shape"))))
 
     def only(*types: str) -> Column:
@@ -56,11 +54,11 @@ def schema_drift(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     seen = values.groupBy("batch_id", "path").agg(documents.alias("documents"), inferred.alias("inferred_type"))
+    seen = materialize(seen)
 
-    # One id per hourly batch, which is what each path is reported for.
-    all_batches = shapes.where("count > 0").agg(F.collect_set("batch_id")).scalar()
-    paths = seen.groupBy("path").agg(F.sum("documents"), F.max("inferred_type"))
-    grid = paths.withColumn("batches", all_batches).select(F.explode("batches").alias("batch_id"), "path")
+    # Each path is reported for every batch, and there is one batch an hour however many documents it has.
+    paths = seen.select("path").distinct().withColumn("batches", shapes.agg(F.collect_set("batch_id")).scalar())
+    grid = paths.select(F.explode("batches").alias("batch_id"), "path")
     previous = F.lag("inferred_type").over(Window.partitionBy("path").orderBy("batch_id"))
     return (
         grid.join(seen, ["batch_id", "path"], "left")

@@ -4,30 +4,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number
+from skyledger.operators.attempts import RUN
 from skyledger.operators.documents import is_usable_response
 from skyledger.operators.groups import greatest_per_key
-from skyledger.operators.ordered import running_max, running_sum
-from skyledger.operators.settings import city_keys, explode_cities, parse_settings, usable_settings, with_coordinates
+from skyledger.operators.ordered import running_sum
+from skyledger.operators.settings import (
+    VERSION_ORDER,
+    explode_cities,
+    locations_in_force,
+    parse_settings,
+    usable_settings,
+    with_city_list,
+    with_coordinates,
+)
+from skyledger.reports.audit import missed_hours
 from skyledger.sources.scratch import materialize
 
-# A file's keys are joined to its runs in slices of this many, which spreads a large collector over many tasks.
-KEYS_PER_SLICE = 1_000
-
-_VERSION_ORDER = ["saved_at", "settings_id"]
-
 
 def location_list(files: DataFrame) -> DataFrame:
     """One row per settings file and location in it, with numeric coordinates where they can be read."""
-    locations = with_coordinates(explode_cities(parse_settings(files)))
+    locations = with_coordinates(explode_cities(with_city_list(parse_settings(files))))
     return locations.select("settings_id", "city_key", "collector_id", "coords", "lat", "lon")
 
 
 def validation(files: DataFrame) -> DataFrame:
     """Whether ingest can run on each settings file, its number of locations, and if it is its collector's newest."""
-    newest = greatest_per_key(files, ["collector_id"], _VERSION_ORDER)
+    newest = greatest_per_key(files, ["collector_id"], VERSION_ORDER)
     return (
         parse_settings(files)
-        .withColumn("locations", F.zeroifnull(F.array_size(city_keys())).cast("bigint"))
+        .withColumn("locations", F.zeroifnull(F.array_size(F.array_distinct(F.map_keys("cities")))).cast("bigint"))
         .join(newest.select("settings_id", F.lit(True).alias("is_current")), "settings_id", "left")
         .fillna(False, "is_current")
         .select("settings_id", "collector_id", "status", "locations", "is_current")
@@ -41,13 +46,13 @@ def change_history(files: DataFrame) -> DataFrame:
     """
     location = ["collector_id", "city_key"]
     usable = materialize(usable_settings(files)).withColumn("one", F.lit(1))
-    versions = running_sum(usable, ["collector_id"], _VERSION_ORDER, hour_number(F.col("saved_at")), "one", "version")
+    versions = running_sum(usable, ["collector_id"], VERSION_ORDER, hour_number(F.col("saved_at")), "one", "version")
     versions = materialize(versions.drop("one"))
 
     # Wrapped in a struct to tell a location with null coordinates from one that is not listed.
     listing = F.struct("coords")
     changes = (
-        explode_cities(versions)
+        explode_cities(with_city_list(versions))
         .withColumn("age", F.explode(F.lit([0, 1])))
         .groupBy(*location, (F.col("version") + F.col("age")).alias("version"))
         .agg(
@@ -67,39 +72,24 @@ def change_history(files: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(responses: DataFrame, files: DataFrame, keys_per_slice: int = KEYS_PER_SLICE) -> DataFrame:
+def coverage_gaps(responses: DataFrame, files: DataFrame) -> DataFrame:
     """The locations for which a run got no document, going by the settings in force when it began."""
-    run = ["collector_id", "batch_id"]
-    settings = materialize(usable_settings(files).withColumn("cities", city_keys()))
-    settings = settings.withColumn("slices", F.ceil(F.size("cities") / keys_per_slice).cast("int"))
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-
-    runs = responses.groupBy(*run).agg(F.min("requested_at").alias("at"))
-    runs = _with_settings_in_force(runs, settings).withColumn("slice", each_slice)
-    # An explicit number of partitions, as adaptive execution would merge these rows before they are expanded.
-    runs = runs.repartition(responses.sparkSession.sparkContext.defaultParallelism, "settings_id", "slice")
-    key_slices = settings.withColumn("slice", each_slice).select(
-        "settings_id", "slice", F.slice("cities", F.col("slice") * keys_per_slice + 1, keys_per_slice).alias("keys")
-    )
-    expected = runs.join(key_slices, ["settings_id", "slice"]).withColumn("city_key", F.explode("keys"))
-
-    fetched = responses.groupBy(*run, "city_key").agg(
+    expected = locations_in_force(responses.groupBy(*RUN).agg(F.min("requested_at").alias("at")), files)
+    fetched = responses.groupBy(*RUN, "city_key").agg(
         F.count_distinct("request_id").alias("requests"), F.bool_or(is_usable_response()).alias("covered")
     )
     reason = F.when(F.col("requests") == 0, "not_requested").otherwise("failed")
     return (
-        expected.join(fetched, [*run, "city_key"], "left")
+        expected.join(fetched, [*RUN, "city_key"], "left")
         .fillna({"requests": 0, "covered": False})
         .where(~F.col("covered"))
-        .select(*run, "city_key", "settings_id", "requests", reason.alias("reason"))
+        .select(*RUN, "city_key", "settings_id", "requests", reason.alias("reason"))
     )
 
 
-def _with_settings_in_force(runs: DataFrame, settings: DataFrame) -> DataFrame:
-    """An as-of join: runs and saves are put on one time line, along which the latest file is carried forward."""
-    saves = settings.select(
-        "collector_id", F.col("saved_at").alias("at"), F.struct(*_VERSION_ORDER, "slices").alias("file")
+def backfill_requests(audit: DataFrame, files: DataFrame) -> DataFrame:
+    """What to ask the provider's history for: each missed hour with every location configured when it began."""
+    missed = missed_hours(audit).withColumn("at", F.col("missed_hour"))
+    return locations_in_force(missed, files).select(
+        "collector_id", "missed_hour", "backfill_batch_id", "settings_id", "city_key", "coords"
     )
-    time_line = runs.unionByName(saves, allowMissingColumns=True)
-    carried = running_max(time_line, ["collector_id"], ["at"], hour_number(F.col("at")), "file", "in_force")
-    return carried.dropna(subset=["batch_id", "in_force"]).select("collector_id", "batch_id", "in_force.*")

@@ -1,36 +1,56 @@
 """Reports that depend on where places lie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_start
+from skyledger.functions.clock import HOURS_PER_DAY, hour_start
 from skyledger.operators.groups import with_group_figures
-from skyledger.operators.readings import distinct_readings, hourly_temperatures
+from skyledger.operators.readings import COMPARISON_DECIMALS, distinct_readings, hourly_temperatures
 from skyledger.operators.spatial import chained_groups, nearest_places
-from skyledger.reports.faults import COMPARISON_DECIMALS
 from skyledger.sources.scratch import materialize
 
 
 def neighbour_disagreements(
     history: DataFrame, places: DataFrame, neighbours: int = 5, within_m: int = 50_000, max_difference_c: float = 8
 ) -> DataFrame:
-    """City hours whose temperature is far from the median of at least two nearby places in the same hour."""
-    hourly = materialize(hourly_temperatures(distinct_readings(history)).drop("readings"))
-    observed = places.join(hourly.select("city").distinct(), "city", "left_semi")
-    nearby = nearest_places(materialize(observed), neighbours, within_m).select("city", "neighbour")
-    # Joined on the hour as well, so that a place which is the neighbour of very many is spread over its hours.
-    compared = (
-        hourly.join(nearby, "city")
-        .join(hourly.toDF("neighbour", "hour", "neighbour_c"), ["neighbour", "hour"])
-        .groupBy("city", "hour", "temp_c")
-        .agg(F.median("neighbour_c").alias("neighbour_c"), F.count("*").alias("neighbours"))
+    """City hours whose temperature is far from the median of at least two nearby places in the same hour.
+
+    A city's temperatures travel to its neighbours a day at a time, which takes 24 times fewer rows than by the
+    hour and still spreads a place that is the neighbour of very many.
+    """
+    city_days = materialize(
+        hourly_temperatures(distinct_readings(history))
+        .groupBy("city", F.floor(F.col("hour") / HOURS_PER_DAY).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "temp_c"))).alias("temps"))
+    )
+    observed = materialize(places.join(city_days.select("city").distinct(), "city", "left_semi"))
+    nearby = materialize(nearest_places(observed, neighbours, within_m).select("city", "neighbour"))
+    days_around = (
+        city_days.select("city", "day")
+        .join(nearby, "city")
+        .join(city_days.withColumnRenamed("city", "neighbour"), ["neighbour", "day"])
+        .groupBy("city", "day")
+        .agg(F.collect_list("temps").alias("around"))
     )
+    at_this_hour = [F.get("around", index)[F.col("hour")] for index in range(neighbours)]
     difference = F.round(F.abs(F.col("temp_c") - F.col("neighbour_c")), COMPARISON_DECIMALS)
-    return compared.where((F.col("neighbours") >= 2) & (difference > max_difference_c)).select(
-        "city", hour_start(F.col("hour")).alias("obs_hour"), "temp_c", "neighbour_c", "neighbours"
+    return (
+        city_days.join(days_around, ["city", "day"])
+        .select("city", "around", F.explode("temps").alias("hour", "temp_c"))
+        # A generator keeps the optimizer from repeating the look-ups wherever their result is used.
+        .withColumn("values", F.explode(F.array(F.sort_array(F.array(*at_this_hour), asc=False))))
+        .withColumn("neighbours", sum(F.get("values", index).isNotNull().cast("int") for index in range(neighbours)))
+        .withColumn("neighbour_c", _median_of_first(F.col("values"), F.col("neighbours")))
+        .where((F.col("neighbours") >= 2) & (difference > max_difference_c))
+        .withColumns({"obs_hour": hour_start(F.col("hour")), "neighbours": F.col("neighbours").cast("bigint")})
+        .select("city", "obs_hour", "temp_c", "neighbour_c", "neighbours")
     )
 
 
+def _median_of_first(ordered: Column, count: Column) -> Column:
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+
+
 def colocated_groups(places: DataFrame, link_m: int = 5_000) -> DataFrame:
     """Each place with the group that short distances chain it to; such places probably share a weather station."""
     unlocated = places.where(F.isnull("lat") | F.isnull("lon")).select("city", F.col("city").alias("group_city"))

@@ -1,13 +1,23 @@
 """What the quality rules find in flat rows, from totals per batch down to single rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import any_of, label_list
 from skyledger.functions.readable import is_unreadable, read_as
+from skyledger.operators.conversion import field_texts, has_unreadable_measure, read_fields
 from skyledger.operators.groups import explode_range, first_per_key
-from skyledger.operators.rules import RULE_NAMES, WEATHER_RULES, RuleSet, broken_rules, flag_rows, quarantine
-from skyledger.schema import FIELD_NAMES, KINDS, TYPED_FIELDS, Kind
+from skyledger.operators.rules import (
+    RULE_NAMES,
+    WEATHER_RULES,
+    RuleSet,
+    broken_rules,
+    count_copies,
+    flag_rows,
+    quarantine,
+)
+from skyledger.schema import FIELD_NAMES, KINDS, MEASURES, TYPED_FIELDS, Kind
+from skyledger.sources.scratch import materialize
 
 
 def rule_counts(flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
@@ -42,12 +52,26 @@ def tag_rows(flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
     return every_copy.select(*flat.columns, "dup_count", "broken_rules", "outcome")
 
 
+def respelled_duplicates(flat: DataFrame) -> DataFrame:
+    """Rows of a batch that differ only in how numbers are spelt (`12` and `12.0`), as they would be loaded.
+
+    The duplicate rule compares text and lets these through. Rows with an unreadable measure are left out.
+    """
+    readable = flat.where(~has_unreadable_measure(field_texts()))
+    return (
+        read_fields(count_copies(readable), MEASURES)
+        .groupBy(*flat.columns)
+        .agg(F.count("*").alias("spellings"), F.sum("copies").alias("row_count"))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def field_profile(flat: DataFrame) -> DataFrame:
     """Per batch and field: nulls, unreadable and distinct texts, the longest text and the range of values."""
     text = F.col("text")
     texts = flat.unpivot("batch_id", list(FIELD_NAMES), "field", "text").groupBy("batch_id", "field", "text").count()
 
-    def read_where(kind: Kind):
+    def read_where(kind: Kind) -> Column:
         return F.when(F.col("field").isin(*(name for name in KINDS if KINDS[name] is kind)), read_as(text, kind))
 
     # Each distinct text is read once, however many rows hold it.
@@ -82,7 +106,7 @@ def review_sample(flat: DataFrame, size: int = 5, seed: int = 0, rules: RuleSet
     Rows are drawn in the order of a seeded hash of their content, so neither copies nor row order matter.
     """
     stratum = ["batch_id", "dq_type"]
-    quarantined = quarantine(flat, rules).drop("dup_count")
+    quarantined = materialize(quarantine(flat, rules).drop("dup_count"))
     # As JSON, because a hash of the columns would skip nulls and so tie rows that differ only in where those are.
     content = F.to_json(F.struct(*quarantined.columns))
     lots = quarantined.withColumn("lot", F.xxhash64(F.lit(seed), content))

@@ -1,11 +1,36 @@
 """Comparisons of staged rows with the history, to be made before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import batch_ids_in, of_batches, sum_by_batch
+from skyledger.operators.groups import look_up
 from skyledger.operators.ordered import magnitude_bucket, running_sum
 from skyledger.operators.readings import distinct_readings
 from skyledger.schema import MEASURES
+from skyledger.sources.scratch import materialize
+
+
+def load_preview(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """What replacing each staged batch would do to the final table: the rows unchanged, added and removed.
+
+    Copies are matched one for one. Only the history's rows of the staged batches are read.
+    """
+    stored = of_batches(history, batch_ids_in(staged))
+    both = staged.withColumn("is_staged", F.lit(True)).unionByName(stored.withColumn("is_staged", F.lit(False)))
+    copies = both.groupBy(*staged.columns).agg(
+        F.count_if("is_staged").alias("staged_rows"), F.count_if(~F.col("is_staged")).alias("stored_rows")
+    )
+    staged_rows, stored_rows, unchanged = F.col("staged_rows"), F.col("stored_rows"), F.col("unchanged_rows")
+    matched = F.least(staged_rows, stored_rows).alias("unchanged_rows")
+    verdict = (
+        F.when(stored_rows == 0, "new")
+        .when(unchanged == F.greatest(staged_rows, stored_rows), "identical")
+        .otherwise("changed")
+    )
+    return sum_by_batch([copies.select("batch_id", staged_rows, stored_rows, matched)]).withColumns(
+        {"added_rows": staged_rows - unchanged, "removed_rows": stored_rows - unchanged, "verdict": verdict}
+    )
 
 
 def temperature_anomalies(staged: DataFrame, history: DataFrame, min_readings: int = 5) -> DataFrame:
@@ -24,9 +49,7 @@ def temperature_anomalies(staged: DataFrame, history: DataFrame, min_readings: i
     )
     anomaly = F.col("temperature_c") - F.col("normal_c")
     return (
-        distinct_readings(staged)
-        .select("*", hour_of_day)
-        .join(norms, ["city", "hour_of_day"], "left")
+        look_up(distinct_readings(staged).select("*", hour_of_day), norms, ["city", "hour_of_day"])
         .withColumns({"anomaly_c": anomaly, "z_score": F.try_divide(anomaly, F.col("spread_c"))})
         .select("city", "observed_at", "temperature_c", "normal_c", "anomaly_c", "z_score")
     )
@@ -49,7 +72,7 @@ def distribution_drift(staged: DataFrame, history: DataFrame) -> DataFrame:
     batch_curves = running_sum(new, batch, ["value"], bucket, "in_batch", "batch_so_far")
     history_totals = _totals(old, ["measure"], "in_history", "history")
 
-    def gap(batch_rows, history_rows):
+    def gap(batch_rows: Column, history_rows: Column) -> Column:
         return F.abs(batch_rows / F.col("batch_rows") - history_rows / F.col("history_rows"))
 
     at_value = gap(F.col("batch_so_far"), F.col("history_so_far"))
@@ -69,7 +92,7 @@ def distribution_drift(staged: DataFrame, history: DataFrame) -> DataFrame:
 def _histogram(rows: DataFrame, keys: list[str], count_name: str) -> DataFrame:
     measures = rows.select(*keys, *(F.col(name).cast("double") for name in MEASURES))
     values = measures.unpivot(keys, list(MEASURES), "measure", "value").where(F.col("value").isNotNull())
-    return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias(count_name))
+    return materialize(values.groupBy(*keys, "measure", "value").agg(F.count("*").alias(count_name)))
 
 
 def _totals(histogram: DataFrame, keys: list[str], count_name: str, side: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The weather itself: summaries, series and rankings from the final table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY, hour_start
@@ -19,6 +19,7 @@ from skyledger.operators.readings import (
     unbroken_stretches,
     with_region,
 )
+from skyledger.sources.scratch import materialize
 
 COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
 WIND_BANDS_KPH = (0, 10, 20, 30, 50)
@@ -40,7 +41,7 @@ def daily_summary(history: DataFrame) -> DataFrame:
         F.avg("precip_mm").alias("precip_mm"),
     )
 
-    def over_hours(name: str):
+    def over_hours(name: str) -> Column:
         return F.sum(F.when(F.col("hour").isNotNull(), F.col(name)))
 
     return parts.groupBy(*day).agg(
@@ -176,7 +177,7 @@ def sky_transitions(history: DataFrame) -> DataFrame:
         .groupBy("city", "hour")
         .agg(most_frequent(F.col("condition"), F.col("count")).alias("from_condition"))
     )
-    transitions = (
+    transitions = materialize(
         hourly.withColumn("to_condition", hours_away("from_condition", 1))
         .dropna()
         .groupBy("from_condition", "to_condition")

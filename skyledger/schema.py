@@ -52,6 +52,18 @@ TYPED_FIELDS = tuple(name for name, kind in KINDS.items() if kind is not Kind.TE
 # What was observed, as opposed to where and when.
 WEATHER_FIELDS = tuple(name for name in FIELD_NAMES if name != "city" and name not in TIMES)
 
+
+def _struct_of(paths: list[list[str]]) -> str:
+    """The Spark SQL type that has a string at each of these paths."""
+    if paths == [[]]:
+        return "string"
+    below = {member: [path[1:] for path in paths if path[0] == member] for member, *_ in paths}
+    return f"struct<{', '.join(f'`{member}`: {_struct_of(rest)}' for member, rest in below.items())}>"
+
+
+# The provider's document. Leaves are text: a typed leaf would turn a bad value into null before the rules saw it.
+DOCUMENT = _struct_of([field.path.split(".") for field in FIELDS])
+
 # Times before this day are placeholders of a broken clock, not observations.
 EARLIEST_TIME = "1900-01-01"
 

@@ -19,20 +19,14 @@ BY_BATCH = (Partition("batch_id", "string"),)
 BY_BATCH_DAY = (Partition("batch_day", "string", lambda: batch_day(F.col("batch_id"))),)
 BY_OBSERVATION_DATE = (date_of("observed_at", "obs_date"),)
 
-# The hourly run. Landed documents are packed one to a line, as a file per document would swamp the file system.
-LANDING = TableSpec(
-    "landing",
-    "documents",
-    schema.RAW_FILE | {"request_id": "bigint"} | schema.BATCH,
-    BY_BATCH,
-    format="json",
-    options={"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-)
+# The hourly run. `skyledger.sources.landing` says what a line of the landing folder holds.
+LANDING = TableSpec("landing", "documents", {"line": "string"} | schema.BATCH, BY_BATCH, format="text")
 PROCESSED = TableSpec("processed", "flat_weather", schema.FLAT_ROW, BY_BATCH)
 STAGING = TableSpec("staging", "valid_weather", schema.FLAT_ROW)
 QUARANTINE = TableSpec("quarantine", "invalid_weather", schema.QUARANTINE_ROW)
 FINAL = TableSpec("public", "weather", schema.FINAL_ROW, BY_BATCH)
 AUDIT = TableSpec("metadata", "pipeline_metadata", schema.AUDIT_ROW)
+# A batch's pass flag is its `dq_passed`, stored beside the counts that decided it.
 VERDICTS = TableSpec(
     "metadata",
     "dq_verdicts",
@@ -46,6 +40,7 @@ REJECTED = TableSpec("quarantine", "rejected_weather", schema.FLAT_ROW | {"reaso
 RECOVERED = TableSpec(
     "public", "recovered_weather", schema.TYPED_ROW | {"repaired_fields": "string", "original": "string"}, BY_BATCH_DAY
 )
+COMPLETED = TableSpec("public", "completed_weather", schema.TYPED_ROW, BY_BATCH_DAY)
 QUARANTINE_HISTORY = TableSpec(
     "quarantine", "report_history", {"collector_id": "bigint", "file_name": "string"} | schema.QUARANTINE_ROW
 )

@@ -1,14 +1,19 @@
-"""Catalog tables under one root folder, and the few ways in which the jobs write to them."""
+"""Catalog tables under one root folder, and the few ways in which the jobs write to them.
 
+These are Spark's own file-based tables. A write becomes visible when its job commits, so losing an executor
+leaves no trace in a table. There are no transactions, so each table must have one writer at a time.
+"""
+
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import all_of
+from skyledger.operators.groups import look_up
 from skyledger.schema import Layout, ddl
 from skyledger.sources.scratch import PROCESS_TOKEN, hadoop_path, scratch_folder, temporary_table
 
@@ -34,6 +39,8 @@ class Partition:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """What a table is called, what it holds and how it is laid out in folders."""
+
     namespace: str
     name: str
     columns: Layout
@@ -51,16 +58,18 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Table:
     """One table of a warehouse. Partitions are named by the text of the outermost partition column."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, spec: TableSpec):
         self.spark, self.name, self.location, self.spec = spark, name, location, spec
 
-    def create_if_missing(self) -> None:
+    def create(self) -> None:
         """Declare the table, empty or over the files that an earlier session left in its folder."""
-        if self.spark.catalog.tableExists(self.name):
-            return
         file_system, path = hadoop_path(self.spark, self.location)
         has_files = file_system.exists(path)
         file_system.mkdirs(path)
@@ -77,9 +86,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The stored partitions, as the catalog lists them."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = {unquote(row.partition.split("/")[0].split("=")[1]) for row in listed}
-        return {"" if value == _EMPTY_PARTITION else value for value in values}
+        return set(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
@@ -89,59 +96,84 @@ class Table:
         """The stored rows; given `partitions`, the files of all others are neither listed nor opened."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if self.spec.partitions:
-            outer = self.spec.partitions[0]
-            if partitions is not None:
-                wanted = F.col(outer.name).isin(*partitions)
-                rows = rows.where(wanted | F.isnull(outer.name) if "" in partitions else wanted)
-            if outer.sql_type == "string":
-                rows = rows.fillna("", outer.name)
-        return rows.select(*self.spec.columns)
+        if partitions is not None:
+            outer = F.col(self.spec.partitions[0].name)
+            rows = rows.where(outer.isin(*partitions) | outer.isNull() if "" in partitions else outer.isin(*partitions))
+        return self._with_empty_partition(rows).select(*self.spec.columns)
+
+    def read_as(
+        self, format: str, layout: Layout, partitions: Collection[str] | None, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Like `read`, but with another reader, such as the JSON one for a table of text lines."""
+        folders = [folder for value, folder in self._folders().items() if partitions is None or value in partitions]
+        reader = self.spark.read.format(format).schema(ddl(layout)).options(basePath=self.location, **(options or {}))
+        return self._with_empty_partition(reader.load([_without_wildcards(folder) for folder in folders]))
 
     def append(self, rows: DataFrame) -> None:
         self._arranged(rows).write.insertInto(self.name)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall, or the whole table if it has no partitions."""
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Replace the partitions in which `rows` fall, or the whole table if it has no partitions.
 
-    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Like `overwrite`, but those of `partitions` that get no rows end up empty instead of unchanged."""
-        stored = self.partitions().intersection(partitions)
-        if not stored:
-            self.overwrite(rows)
-            return
-        (level,) = self.spec.partitions
-        written = Observation()
-        arranged = self._arranged(rows).observe(written, F.collect_set(F.col(level.name).cast("string")).alias("into"))
-        arranged.write.insertInto(self.name, overwrite=True)
-        nulls = ", ".join("NULL" for name in self.spec.columns if name != level.name)
-        for value in stored.difference(written.get["into"]):
-            partition = f"PARTITION ({level.name} = {_quoted(value or _EMPTY_PARTITION)})"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
+        Rows that are `clustered` by partition already, as when they come from folders laid out alike, are written
+        without a shuffle.
+        """
+        self._arranged(rows, clustered).write.insertInto(self.name, overwrite=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], within: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False) -> None:
+        """Like `overwrite`, but those of `partitions` that get no rows end up empty instead of unchanged."""
+        folders = {value: folder for value, folder in self._folders().items() if value in partitions}
+        earlier_files = {value: self._file_names(folder) for value, folder in folders.items()}
+        self.overwrite(rows, clustered=clustered)
+        # Every write names its files anew, so a folder that holds the same names got nothing.
+        for value, folder in folders.items():
+            if earlier_files[value] and self._file_names(folder) == earlier_files[value]:
+                self._clear(value)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str | Column], within: Collection[str] | None = None) -> None:
         """Put `rows` in place of the stored rows with the same keys. The keys must determine the partition.
 
-        `within` may name the partitions in which the rows can fall; if all are new, this is a plain write.
+        Only the partitions in which `rows` fall are rewritten. `within` may name all in which they can fall; if
+        none of those is stored yet, this is a plain write.
         """
-        existing = self.partitions()
-        if existing.isdisjoint(existing if within is None else within):
+        at_stake = self.partitions() if within is None else self.partitions().intersection(within)
+        if not at_stake:
             self.overwrite(rows)
             return
+        key = F.struct(*keys).alias("_key")
         with temporary_table(rows.select(*self.spec.columns)) as arriving:
-            stored = self.read(self.partitions_of(arriving))
-            taken = arriving.select(*keys).distinct()
-            same_key = all_of(stored[key].eqNullSafe(taken[key]) for key in keys)
-            self.overwrite(arriving.unionByName(stored.join(taken, same_key, "left_anti")))
+            stored = self.read(self.partitions_of(arriving)).select("*", key)
+            unchanged = look_up(stored, arriving.select(key).distinct(), ["_key"], "left_anti").drop("_key")
+            self.overwrite(arriving.unionByName(unchanged))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Order columns as the catalog does, and give each task one partition's rows or a share of a large one."""
         levels = {level.name: level.value() for level in self.spec.partitions}
         data = [name for name in self.spec.columns if name not in levels]
         rows = rows.select(*data, *(value.alias(name) for name, value in levels.items()))
         varying = [level.name for level in self.spec.partitions if level.varies_within_write]
-        return rows.hint("rebalance", *varying) if varying else rows
+        return rows.hint("rebalance", *varying) if varying and not clustered else rows
+
+    def _with_empty_partition(self, rows: DataFrame) -> DataFrame:
+        """Give back the empty text that Spark reads from a folder's name as null."""
+        texts = [level.name for level in self.spec.partitions if level.sql_type == "string" and not level.derive]
+        return rows.fillna("", texts) if texts else rows
+
+    def _folders(self) -> dict[str, str]:
+        names = {row.partition.split("/")[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        values = {name: unquote(name.partition("=")[2]) for name in names}
+        return {"" if value == _EMPTY_PARTITION else value: f"{self.location}/{name}" for name, value in values.items()}
+
+    def _file_names(self, folder: str) -> set[str]:
+        file_system, path = hadoop_path(self.spark, folder)
+        files = file_system.listStatus(path) if file_system.exists(path) else ()
+        return {file.getPath().getName() for file in files}
+
+    def _clear(self, partition: str) -> None:
+        (level,) = self.spec.partitions
+        nulls = ", ".join("NULL" for name in self.spec.columns if name != level.name)
+        target = f"{self.name} PARTITION ({level.name} = {_quoted(partition or _EMPTY_PARTITION)})"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
 
 class Warehouse:
@@ -164,15 +196,16 @@ class Warehouse:
     def namespace(self, name: str) -> str:
         """The SQL name of a namespace, created if it is missing."""
         namespace = self.prefix + name
-        if not self.spark.catalog.databaseExists(namespace):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.folder(name))}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.folder(name))}")
         return namespace
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it and its namespace if they are missing."""
-        name = f"{self.namespace(spec.namespace)}.{spec.name}"
+        name = f"{self.prefix}{spec.namespace}.{spec.name}"
         table = Table(self.spark, name, self.folder(spec.namespace, spec.name), spec)
-        table.create_if_missing()
+        if not self.spark.catalog.tableExists(name):
+            self.namespace(spec.namespace)
+            table.create()
         return table
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.conversion import is_sound, read_fields
-from skyledger.operators.documents import batch_files, flatten, is_usable_response
+from skyledger.operators.conversion import field_texts, is_sound, read_fields
+from skyledger.operators.documents import batch_files, flatten, flatten_responses
 from skyledger.schema import FLAT_ROW, READING, ddl
 from skyledger.sources.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
@@ -41,9 +41,9 @@ def load_readings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
 def absorb_responses(warehouse: Warehouse, responses: DataFrame, epoch: int) -> None:
     """One increment of `load_readings`."""
     readings = warehouse.table(tables.READINGS)
-    flat = flatten(responses.where(is_usable_response()).withColumn("content", F.col("body")))
+    flat = flatten_responses(responses).withColumn("is_sound", is_sound(field_texts()))
     # Only the bodies bound for the quarantine are needed again.
-    flat = flat.withColumn("is_sound", is_sound()).withColumn("body", F.when(~F.col("is_sound"), F.col("body")))
+    flat = flat.withColumn("body", F.when(~F.col("is_sound"), F.col("body")))
     with temporary_table(flat) as judged:
         rejected = judged.where(~F.col("is_sound")).withColumn("epoch", F.lit(epoch))
         warehouse.table(tables.REJECTED_RESPONSES).overwrite(rejected)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.logic import all_of
+from skyledger.functions.naming import batch_days
+from skyledger.operators.batches import batch_ids_in, is_of_batches
 from skyledger.operators.rules import DUPLICATE_FIELDS, RULE_NAMES, WEATHER_RULES, list_breaches, valid_rows
-from skyledger.plans.audit import batch_ids_in, of_batches
 from skyledger.schema import FLAT_ROW
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
@@ -23,16 +24,17 @@ def check_rows(warehouse: Warehouse, flat: DataFrame) -> DataStreamWriter:
 def absorb_flat_rows(warehouse: Warehouse, flat: DataFrame, epoch: int) -> None:
     """One increment of `check_rows`."""
     seen = warehouse.table(tables.SEEN_ROWS)
-    batch_ids, days = batch_ids_in(flat), seen.partitions_of(flat)
+    batch_ids = batch_ids_in(flat)
+    days, is_touched = batch_days(batch_ids), is_of_batches(batch_ids)
     warehouse.table(tables.STAGING).overwrite(valid_rows(flat).withColumn("epoch", F.lit(epoch)))
 
-    earlier = of_batches(seen.read(days), batch_ids).where(F.col("epoch") < epoch)
+    earlier = seen.read(days).where(is_touched & (F.col("epoch") < epoch))
     seen.overwrite(_flag_arrivals(flat, earlier).withColumn("epoch", F.lit(epoch)))
 
-    so_far = of_batches(seen.read(days), batch_ids)
+    so_far = seen.read(days).where(is_touched)
     breaches = list_breaches(so_far.where(F.col("epoch") == epoch), [*FLAT_ROW, "epoch"])
     warehouse.table(tables.QUARANTINE).overwrite(breaches)
-    warehouse.table(tables.VERDICTS).upsert(_verdicts(so_far), ["batch_id"])
+    warehouse.table(tables.VERDICTS).upsert(_verdicts(so_far), ["batch_id"], within=days)
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:

@@ -21,20 +21,28 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], increments: int = 3) -> None:
-    """Feed all of a table to a streaming job in random increments, stopping and restarting it between them.
+    """Feed all of a stored table to a streaming job in the order of its rows, stopping it after each increment.
 
-    This is the hardest order of arrival: most rows come late, and copies of a row come apart.
+    The job goes on from its checkpoint every time, as it would after an outage.
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
-    rows.withColumn("increment", F.floor(F.rand(seed=0) * increments)).write.partitionBy("increment").parquet(waiting)
+    _with_increment(rows, increments).write.partitionBy("increment").parquet(waiting)
     file_system, inbox_path = hadoop_path(spark, inbox)
     file_system.mkdirs(inbox_path)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
-    writer = job(stream)
+    writer = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox))
     for number in range(increments):
         _, source = hadoop_path(spark, f"{waiting}/increment={number}")
         _, target = hadoop_path(spark, f"{inbox}/{number}")
         if file_system.exists(source) and not file_system.rename(source, target):
             raise OSError(f"Could not deliver {source}")
         catch_up(writer)
+
+
+def _with_increment(rows: DataFrame, increments: int) -> DataFrame:
+    """Number consecutive stretches of about equal length from 0. Finding their ends reads no column."""
+    position = F.monotonically_increasing_id()
+    shares = [number / increments for number in range(1, increments)]
+    ends = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    increment = sum(((F.col("_position") > end).cast("int") for end in ends), F.lit(0))
+    return rows.withColumn("_position", position).withColumn("increment", increment).drop("_position")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clock import hours
-from skyledger.plans.audit import is_successful_load
+from skyledger.operators.attempts import is_successful_load
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed
