@@ -1,4 +1,4 @@
-"""Combinations of many conditions."""
+"""Combinations of many conditions, and control over how often an expression is evaluated."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -24,3 +24,11 @@ def labels(conditions: Mapping[str, Column]) -> list[Column]:
 def label_list(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions joined by commas; empty text if there are none."""
     return F.concat_ws(",", *labels(conditions))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value, kept from being copied into every later filter that uses it. At most one per `select`.
+
+    The optimizer pushes a filter below a projection by inlining the expressions in it, but not below a generator.
+    """
+    return F.explode(F.array(value))

@@ -3,6 +3,9 @@
 A city's temperature is taken as a daily cycle of two harmonics plus a departure that fades from hour to hour.
 The forecast carries the latest departure forward, and the band widens as that knowledge fades. A task holds one
 city's hourly means, whose number is bounded by the calendar and not by the city's rows.
+
+Models are surer of themselves than they should be. So each also forecasts its city's last day from the days before,
+and the misses of all cities together say by how much the bands must be widened (split conformal prediction).
 """
 
 from datetime import date
@@ -25,7 +28,8 @@ _PRIOR_HOURS = 4
 _FAULT_SIGMAS = 4.0
 _MAD_TO_SD = 1.4826
 
-_FORECAST = "city string, hour bigint, lead_hours bigint, forecast_c double, sd_c double, hours_used bigint"
+_LEADS = np.arange(1, HOURS_PER_DAY + 1)
+_FORECAST = "city string, hour bigint, lead_hours bigint, forecast_c double, sd_c double, trial_miss_in_sd double"
 
 
 def forecast_bands(history: DataFrame, coverage: float = 0.9) -> DataFrame:
@@ -58,8 +62,9 @@ def backtest(history: DataFrame, cutoff: date, coverage: float = 0.9) -> DataFra
 
 
 def _bands(hourly: DataFrame, coverage: float) -> DataFrame:
-    margin = F.col("sd_c") * NormalDist().inv_cdf((1 + coverage) / 2)
-    forecasts = hourly.groupBy("city").applyInArrow(_forecast_city, _FORECAST)
+    forecasts = materialize(hourly.groupBy("city").applyInArrow(_forecast_city, _FORECAST))
+    needed = forecasts.agg(F.percentile_approx("trial_miss_in_sd", coverage)).scalar()
+    margin = F.col("sd_c") * F.greatest(needed, F.lit(NormalDist().inv_cdf((1 + coverage) / 2)))
     return forecasts.select(
         "city",
         hour_start(F.col("hour")).alias("target_hour"),
@@ -67,16 +72,39 @@ def _bands(hourly: DataFrame, coverage: float) -> DataFrame:
         "forecast_c",
         (F.col("forecast_c") - margin).alias("lower_c"),
         (F.col("forecast_c") + margin).alias("upper_c"),
-        "hours_used",
     )
 
 
 def _forecast_city(series: pa.Table) -> pa.Table:
     series = series.sort_by("hour")
     hours, temps = series["hour"].to_numpy(), series["temp_c"].to_numpy()
-    leads = np.arange(1, HOURS_PER_DAY + 1)
-    targets = hours[-1] + leads
+    targets = hours[-1] + _LEADS
+    forecasts, sds = _forecast(hours, temps, targets)
+    return pa.table(
+        {
+            "city": pa.repeat(series["city"][0], len(targets)),
+            "hour": targets,
+            "lead_hours": _LEADS,
+            "forecast_c": forecasts,
+            "sd_c": sds,
+            "trial_miss_in_sd": pa.array(_trial_misses(hours, temps), from_pandas=True),
+        }
+    )
+
 
+def _trial_misses(hours: np.ndarray, temps: np.ndarray) -> np.ndarray:
+    """For each of the last 24 hours, by how many standard deviations a forecast missed it; NaN if there was none."""
+    misses = np.full(HOURS_PER_DAY, np.nan)
+    first_held_out = hours[-1] - HOURS_PER_DAY + 1
+    known = hours < first_held_out
+    if known.any():
+        forecasts, sds = _forecast(hours[known], temps[known], hours[~known])
+        misses[hours[~known] - first_held_out] = np.abs(temps[~known] - forecasts) / sds
+    return misses
+
+
+def _forecast(hours: np.ndarray, temps: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The expected temperature at each later hour of `targets`, and its standard deviation."""
     misfit = np.abs(temps - _harmonics(hours) @ _fit_cycle(hours, temps))
     sound = misfit <= _FAULT_SIGMAS * _MAD_TO_SD * np.median(misfit)
     hours, temps = hours[sound], temps[sound]
@@ -85,16 +113,7 @@ def _forecast_city(series: pa.Table) -> pa.Table:
 
     variance = (departures @ departures + _PRIOR_HOURS * _PRIOR_SD_C**2) / (len(hours) + _PRIOR_HOURS)
     remaining = _persistence(hours, departures) ** (targets - hours[-1])
-    return pa.table(
-        {
-            "city": pa.repeat(series["city"][0], len(leads)),
-            "hour": targets,
-            "lead_hours": leads,
-            "forecast_c": _harmonics(targets) @ cycle + departures[-1] * remaining,
-            "sd_c": np.sqrt(variance * (1 - remaining**2)),
-            "hours_used": np.full(len(leads), len(hours)),
-        }
-    )
+    return _harmonics(targets) @ cycle + departures[-1] * remaining, np.sqrt(variance * (1 - remaining**2))
 
 
 def _harmonics(hours: np.ndarray) -> np.ndarray:

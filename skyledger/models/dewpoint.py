@@ -4,7 +4,6 @@ What is learned is how far the dew point lies below the temperature. Every featu
 where the two are equal, so the regression needs no intercept.
 """
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +30,7 @@ def usable_rows(flat: DataFrame) -> DataFrame:
 def train(usable: DataFrame) -> LinearModel:
     """Fit on the rows that have a dew point, leaving out impossible ones, which would drag the fit."""
     examples = usable.where(F.col("dewpoint_c").between(*TEMPERATURE_RANGE_C))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    return LinearModel.fit(regression, examples, FEATURES, F.col("temperature_c") - F.col("dewpoint_c"))
+    return LinearModel.least_squares(examples, FEATURES, F.col("temperature_c") - F.col("dewpoint_c"))
 
 
 def estimate(model: LinearModel) -> Column:

@@ -1,10 +1,11 @@
-"""Linear models that MLlib fits and a plain column expression applies, with no vectors in the scoring path."""
+"""Linear models that are fitted over the cluster and applied as a plain column expression."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,25 @@ class LinearModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, estimator: Predictor, examples: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
-        """Fit a linear or logistic regression on the named columns. Without examples, every score is zero."""
+    def least_squares(cls, examples: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
+        """A regression without intercept. One aggregation gives its normal equations, a row for each feature.
+
+        Where the examples are too few or too alike to decide the weights, the smallest that fit are taken.
+        """
+        factors = [*map(F.col, features), label]
+        products = (F.zeroifnull(F.sum(F.col(name) * factor)) for name in features for factor in factors)
+        equations = np.reshape(examples.agg(*products).first(), (len(features), len(factors)))
+        weights, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)
+        return cls(0.0, dict(zip(features, weights.tolist())))
+
+    @classmethod
+    def logistic(cls, examples: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
+        """MLlib's logistic regression; scores are log-odds. Without examples every score is zero."""
         if examples.isEmpty():
             return cls(0.0, dict.fromkeys(features, 0.0))
         vectors = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-        fitted = estimator.fit(examples.select(vectors.alias("features"), label.cast("double").alias("label")))
+        regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
+        fitted = regression.fit(examples.select(vectors.alias("features"), label.cast("double").alias("label")))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

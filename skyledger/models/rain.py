@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +47,7 @@ def hourly_features(history: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, model_dir: str) -> None:
     """Fit the model on the hours whose outcome is known, and store it in a new folder."""
-    regression = LogisticRegression(family="binomial", regParam=1e-4, maxIter=25, tol=1e-4)
-    model = LinearModel.fit(regression, features.dropna(subset="was_wet"), FEATURES, F.col("was_wet"))
+    model = LinearModel.logistic(features.dropna(subset="was_wet"), FEATURES, F.col("was_wet"))
     model.save(features.sparkSession, model_dir)
 
 

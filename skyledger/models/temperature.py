@@ -6,7 +6,6 @@ plus a pull back towards the city's recent and long-run levels. One regression o
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +37,8 @@ def hourly_series(history: DataFrame) -> DataFrame:
 def train(hourly: DataFrame, model_dir: str) -> None:
     """Learn the daily cycles and the weights from these hours, and store them in a new folder."""
     _store_profiles(hourly, model_dir)
-    examples = materialize(_with_features(hourly, model_dir).dropna(subset="actual_c"))
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6)
-    model = LinearModel.fit(regression, examples, FEATURES, F.col("actual_c") - F.col("temp_c"))
+    examples = _with_features(hourly, model_dir).dropna(subset="actual_c")
+    model = LinearModel.least_squares(examples, FEATURES, F.col("actual_c") - F.col("temp_c"))
     model.save(hourly.sparkSession, f"{model_dir}/weights")
 
 

@@ -2,6 +2,7 @@
 
 Each measure is put on a scale on which it relates roughly linearly to the others. The model is the mean and
 covariance of these features over the history, and the score is a reading's Mahalanobis distance from that mean.
+The history has such faults too, so the model is fitted a second time without the rows that the first fit rejects.
 """
 
 from dataclasses import dataclass, replace
@@ -11,39 +12,44 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import any_of
+from skyledger.functions.logic import any_of, computed_once
 from skyledger.operators.readings import impossibilities
 from skyledger.schema import MEASURES
 from skyledger.sources.scratch import materialize
 
+# One feature per measure, and the city's usual temperature as their context.
+_FEATURES = tuple(f"_{name}" for name in (*MEASURES, "usual_c"))
+
 # Added to every variance, so that a measure which never varied still gives finite scores.
 _VARIANCE_FLOOR = 1e-4
-# A city's usual temperature is blended with that of all cities, as if the latter had been read there this often.
-_PRIOR_READINGS = 5
+# Were the features normally distributed, one reading in 10,000 would score higher than this.
+_REFIT_BELOW_SCORE = 6
+# The constants of the Magnus formula for the pressure of saturated vapour (Alduchov and Eskridge, 1996).
+_MAGNUS_FACTOR, _MAGNUS_OFFSET_C = 17.625, 243.04
 
 
 @dataclass(frozen=True)
 class ReadingModel:
-    """`city_offsets` has one row per city: how much warmer than `mean_temp_c` it usually is."""
+    """`cities` has each `city` with its `usual_c`; `centre` and `covariance` describe the features."""
 
-    mean_temp_c: float
-    city_offsets: DataFrame
+    cities: DataFrame
     centre: np.ndarray
     covariance: np.ndarray
     threshold: float = float("inf")
 
 
-def train(history: DataFrame, alarm_rate: float = 0.001) -> ReadingModel:
-    """Learn from the physically possible rows; the threshold is the score that `alarm_rate` of them exceed."""
+def train(history: DataFrame, alarm_rate: float = 0.01) -> ReadingModel:
+    """Learn from the physically possible rows.
+
+    The threshold is the score that `alarm_rate` of them exceed. That rate must be above the history's own share of
+    faults, or the threshold would lie among those and let their like through.
+    """
     sound = history.where(~any_of(impossibilities().values()))
-    cities = materialize(sound.groupBy("city").agg(F.count("*").alias("rows"), F.sum("temperature_c").alias("sum_c")))
-    mean_temp_c = cities.agg(F.try_divide(F.sum("sum_c"), F.sum("rows"))).first()[0]
-    if mean_temp_c is None:
+    cities = materialize(sound.groupBy("city").agg(F.avg("temperature_c").alias("usual_c")))
+    if cities.isEmpty():
         raise ValueError("The history has no possible reading to learn from")
-    offset = (F.col("sum_c") - F.col("rows") * mean_temp_c) / (F.col("rows") + _PRIOR_READINGS)
-    city_offsets = cities.select("city", offset.alias("offset_c"))
-
-    model = ReadingModel(mean_temp_c, city_offsets, *_moments(_with_features(sound, mean_temp_c, city_offsets)))
+    ordinary = score(sound, _fit(sound, cities)).where(F.col("score") < _REFIT_BELOW_SCORE)
+    model = _fit(ordinary, cities)
     (threshold,) = score(sound, model).approxQuantile("score", [1 - alarm_rate], alarm_rate / 10)
     return replace(model, threshold=threshold)
 
@@ -51,12 +57,12 @@ def train(history: DataFrame, alarm_rate: float = 0.001) -> ReadingModel:
 def score(rows: DataFrame, model: ReadingModel) -> DataFrame:
     """Add each row's `score`, whether it `is_unusual`, and the `suspect_measure` that the others explain worst."""
     precision = np.linalg.inv(model.covariance)
-    # A missing measure counts as a usual one.
-    centred = {f"_x{i}": F.zeroifnull(F.col(f"_x{i}") - mean) for i, mean in enumerate(model.centre.tolist())}
-    # Scaled, the i-th of these is the error made in predicting the i-th feature from all the others.
+    # A missing measure counts as an average one.
+    centred = {name: F.zeroifnull(F.col(name) - mean) for name, mean in zip(_FEATURES, model.centre.tolist())}
+    # Scaled, each of these is the error made in predicting its feature from all the others.
     misfits = {
-        f"_misfit{i}": F.expr(" + ".join(f"_x{j} * {weight:.17e}" for j, weight in enumerate(weights)))
-        for i, weights in enumerate(precision)
+        f"{name}_misfit": F.expr(" + ".join(f"{other} * {weight:.17e}" for other, weight in zip(_FEATURES, weights)))
+        for name, weights in zip(_FEATURES, precision)
     }
     distance = F.sqrt(F.abs(sum(F.col(feature) * F.col(misfit) for feature, misfit in zip(centred, misfits))))
     suspects = (
@@ -64,43 +70,41 @@ def score(rows: DataFrame, model: ReadingModel) -> DataFrame:
         for measure, misfit, scale in zip(MEASURES, misfits, np.sqrt(precision.diagonal()).tolist())
     )
     return (
-        _with_features(rows, model.mean_temp_c, model.city_offsets)
+        _with_features(rows, model.cities)
         .withColumns(centred)
         .withColumns(misfits)
-        .select(*rows.columns, distance.alias("score"), F.greatest(*suspects)["measure"].alias("suspect_measure"))
+        .withColumn("score", computed_once(distance))
+        .select(*rows.columns, "score", F.greatest(*suspects)["measure"].alias("suspect_measure"))
         .withColumn("is_unusual", F.col("score") > model.threshold)
     )
 
 
-def _with_features(rows: DataFrame, mean_temp_c: float, city_offsets: DataFrame) -> DataFrame:
-    """Add one feature per measure, as `_x0` and so on."""
+def _with_features(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Temperatures become logarithms of vapour pressure, in which dew point and humidity are exactly linear."""
+
+    def root(value: Column) -> Column:
+        return F.signum(value) * F.sqrt(F.abs(value))
 
-    def root(name: str) -> Column:
-        return F.signum(name) * F.sqrt(F.abs(name))
+    def log_vapour_pressure(celsius: Column) -> Column:
+        return F.try_divide(_MAGNUS_FACTOR * celsius, _MAGNUS_OFFSET_C + celsius)
 
-    temperature = F.col("temperature_c")
-    features = {
-        "temperature_c": temperature - mean_temp_c - F.zeroifnull("offset_c"),
-        "wind_kph": root("wind_kph"),
-        "pressure_mb": F.col("pressure_mb") - 1000,
-        "precip_mm": root("precip_mm"),
-        "humidity": F.log(F.greatest("humidity", F.lit(1)) / 100),
-        "feelslike_c": F.col("feelslike_c") - temperature,
-        "windchill_c": F.col("windchill_c") - temperature,
-        "dewpoint_c": F.col("dewpoint_c") - temperature,
-        "gust_kph": root("gust_kph"),
+    scales = dict.fromkeys(("wind_kph", "gust_kph", "precip_mm"), root) | {
+        "pressure_mb": lambda value: value - 1000,
+        "humidity": lambda value: F.log(F.greatest(value, F.lit(1)) / 100),
     }
-    numbered = {f"_x{i}": features[measure] for i, measure in enumerate(MEASURES)}
-    return rows.join(city_offsets, "city", "left").withColumns(numbered)
+    # In a city that the history does not know, any temperature passes for usual.
+    values = {name: F.col(name) for name in MEASURES} | {"usual_c": F.coalesce("usual_c", "temperature_c")}
+    features = (scales.get(name, log_vapour_pressure)(value) for name, value in values.items())
+    return rows.join(cities, "city", "left").withColumns(dict(zip(_FEATURES, features)))
 
 
-def _moments(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _fit(rows: DataFrame, cities: DataFrame) -> ReadingModel:
     """The features' mean and covariance, from one pass."""
-    size = len(MEASURES)
+    size = len(_FEATURES)
     pairs = list(combinations_with_replacement(range(size), 2))
-    means = features.agg(*(F.avg(f"_x{i}") for i in range(size)), *(F.expr(f"avg(_x{i} * _x{j})") for i, j in pairs))
-    means = np.array(means.first())
+    mean_products = (F.expr(f"avg({_FEATURES[i]} * {_FEATURES[j]})") for i, j in pairs)
+    means = np.array(_with_features(rows, cities).agg(*map(F.avg, _FEATURES), *mean_products).first())
     centre, products = means[:size], np.zeros((size, size))
     for (i, j), product in zip(pairs, means[size:]):
         products[i, j] = products[j, i] = product
-    return centre, products - np.outer(centre, centre) + _VARIANCE_FLOOR * np.eye(size)
+    return ReadingModel(cities, centre, products - np.outer(centre, centre) + _VARIANCE_FLOOR * np.eye(size))

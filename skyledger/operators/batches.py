@@ -30,7 +30,7 @@ def of_batches(rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
 
 def batch_frame(spark: SparkSession, batch_ids: Collection[str]) -> DataFrame:
     """One row per batch id."""
-    return spark.createDataFrame(pa.table({"batch_id": pa.array(sorted(set(batch_ids)), pa.string())}))
+    return spark.createDataFrame(pa.table({"batch_id": pa.array(sorted(set(batch_ids)), pa.string())})).coalesce(1)
 
 
 def count_by_batch(tables: Mapping[str, DataFrame], batch_ids: Collection[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number
 from skyledger.functions.json_text import is_json_object, string_value
+from skyledger.functions.logic import computed_once
 from skyledger.functions.readable import read_number
 from skyledger.operators.ordered import running_max
 from skyledger.sources.scratch import materialize
@@ -29,8 +30,7 @@ def parse_settings(files: DataFrame) -> DataFrame:
         .when((string_value(settings["api_key"]) != "") & (F.size(settings["cities"]) > 0), OK)
         .otherwise("missing_values")
     )
-    # A generator keeps the optimizer from copying the parse into later filters.
-    return files.withColumn("settings", F.explode(F.array(parsed))).select(
+    return files.withColumn("settings", computed_once(parsed)).select(
         *kept, status.alias("status"), settings["cities"].alias("cities")
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_text
 from skyledger.functions.clock import second_number
+from skyledger.functions.logic import computed_once
 from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.ordered import running_sum
@@ -72,7 +73,7 @@ def name_map(responses: DataFrame) -> DataFrame:
     name = F.from_json("body", "location struct<name: variant>")["location"]["name"]
     pairs = materialize(
         responses.where(is_usable_response())
-        .withColumn("name", F.explode(F.array(name)))
+        .withColumn("name", computed_once(name))
         .withColumn("city", json_text.string_value(F.col("name")))
         .where(F.col("city").isNotNull())
         .groupBy("city_key", "city")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY, hour_start
+from skyledger.functions.logic import computed_once
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.readings import COMPARISON_DECIMALS, distinct_readings, hourly_temperatures
 from skyledger.operators.spatial import chained_groups, nearest_places
@@ -37,8 +38,7 @@ def neighbour_disagreements(
     return (
         city_days.join(days_around, ["city", "day"])
         .select("city", "around", F.explode("temps").alias("hour", "temp_c"))
-        # A generator keeps the optimizer from repeating the look-ups wherever their result is used.
-        .withColumn("values", F.explode(F.array(F.sort_array(F.array(*at_this_hour), asc=False))))
+        .withColumn("values", computed_once(F.sort_array(F.array(*at_this_hour), asc=False)))
         .withColumn("neighbours", sum(F.get("values", index).isNotNull().cast("int") for index in range(neighbours)))
         .withColumn("neighbour_c", _median_of_first(F.col("values"), F.col("neighbours")))
         .where((F.col("neighbours") >= 2) & (difference > max_difference_c))

@@ -10,13 +10,19 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The stages and the increments of a stream run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
-    # Listing and opening files is cheap on a local disk: list without a job, and split small files over the cores.
+    # Listing and opening files is cheap on a local disk: list without a job, and spread small work over the cores.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Small tasks would otherwise each clear a memory page of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -38,7 +38,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_loose_files(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """A folder of text files, such as documents or CSV reports, as one `raw_files` row per file, empty ones too."""
+    """A folder of text files, such as documents or CSV reports, as one `raw_files` row per file.
+
+    Spark passes over files of no bytes and those whose names begin with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(folder)
     return files.select(
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),

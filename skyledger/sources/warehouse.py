@@ -144,7 +144,7 @@ class Table:
         with temporary_table(rows.select(*self.spec.columns)) as arriving:
             stored = self.read(self.partitions_of(arriving)).select("*", key)
             unchanged = look_up(stored, arriving.select(key).distinct(), ["_key"], "left_anti").drop("_key")
-            self.overwrite(arriving.unionByName(unchanged))
+            self.overwrite(unchanged.unionByName(arriving))
 
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Order columns as the catalog does, and give each task one partition's rows or a share of a large one."""

@@ -5,16 +5,21 @@ import pytest
 
 from skyledger.session import local_session
 from skyledger.sources.warehouse import Warehouse
+from tests import awkward
+from tests.helpers import write_datasets
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        min(os.cpu_count(), 8),
+        4,
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # Tests are thousands of tiny jobs, for which the JVM's quick compiler is the better one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone whose clocks skip an hour on 2024-03-10, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -30,6 +35,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.datasets())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> Path:
+    """In turn, the smallest sample and the hand-made datasets full of odd rows."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_root") / "sf0.001"
+    return request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -2,17 +2,21 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schema import FIELDS, Layout
+from skyledger.schema import FIELDS, Layout, ddl
 from skyledger.sources.datasets import LAYOUTS
 
+NOW = datetime(2024, 3, 5, 9, 20)
 BATCH = "20240305_092000"
 LATER_BATCH = "20240305_102000"
 NEXT_DAY_BATCH = "20240306_092000"
@@ -67,12 +71,65 @@ def document(**changes) -> str:
     return json.dumps(root, indent=2)
 
 
+def response(request_id: int, **changes) -> dict:
+    """A successful request for a sound document, with some values changed."""
+    return {
+        "request_id": request_id,
+        "collector_id": 1,
+        "batch_id": BATCH,
+        "city_key": f"Place {request_id}",
+        "coords": "-36.85,174.78",
+        "requested_at": NOW,
+        "http_status": 200,
+        "body": document(city=f"Place {request_id}"),
+    } | changes
+
+
+def raw_file(slug: str, content: str, batch_id: str = BATCH, modified_at: datetime = NOW) -> dict:
+    return {"file_name": f"{slug}_weather_{batch_id}.json", "modified_at": modified_at, "content": content}
+
+
+def audit_row(phase: str, status: str = "success", at: datetime = NOW, **changes) -> dict:
+    """A collector's attempt at a phase that took one second, with some values changed."""
+    ended_at = at + timedelta(seconds=1)
+    return {
+        "batch_id": BATCH,
+        "phase": phase,
+        "start_time": at,
+        "end_time": ended_at,
+        "status": status,
+        "rows_processed": 1,
+        "dq_passed": None,
+        "error_message": None,
+        "inserted_at": ended_at,
+        "collector_id": 1,
+    } | changes
+
+
+def mutations(texts: Sequence[str], alphabet: str, count: int) -> list[str]:
+    """Texts damaged on purpose: each is one of `texts` with a character or two put in, replaced or taken out."""
+    random, damaged = Random(0), []
+    for text in random.choices(texts, k=count):
+        for _ in range(random.randint(1, 2)):
+            at = random.randint(0, len(text))
+            text = text[:at] + random.choice(("", *alphabet)) + text[at + random.randint(0, 1) :]
+        damaged.append(text)
+    return damaged
+
+
 def arrow_table(rows: Iterable[dict], layout: Layout) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in layout.items()}))
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], layout: Layout) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, layout))
+    return spark.createDataFrame(arrow_table(rows, layout), ddl(layout))
+
+
+def write_datasets(folder: Path, **datasets: Iterable[dict]) -> Path:
+    """Write every dataset into a folder; those not given are empty."""
+    for name, layout in LAYOUTS.items():
+        pq.write_table(arrow_table(datasets.get(name, ()), layout), folder / f"{name}.parquet")
+    return folder
 
 
 def dataset_rows(data_dir: Path, name: str) -> list[dict]:
@@ -101,6 +158,28 @@ def data_files(location: str) -> set[Path]:
     return set(Path(location.removeprefix("file:")).rglob("part-*"))
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which the rows were actually computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is not None, None if isinstance(value, float) else value) for value in row]
     return [exact, [round(value, 6) for value in row if isinstance(value, float)]]
