@@ -12,25 +12,34 @@ from pyspark.sql import functions as F
 
 from skyledger import queries
 from skyledger.functions.clock import time_literal, utc_now
+from skyledger.functions.naming import new_batch_id
 from skyledger.operators.attempts import has_error
 from skyledger.operators.batches import batch_ids_in
 from skyledger.operators.documents import batch_files
 from skyledger.operators.rules import WEATHER_RULES, RuleSet
 from skyledger.plans.check import check_batches
+from skyledger.plans.fetch import fetch_batch
 from skyledger.plans.ingest import ingest_files, ingest_responses
 from skyledger.plans.load import LoadMode, load_batches
 from skyledger.plans.process import process_batches
 from skyledger.plans.run import resume_batches, run_batches
 from skyledger.session import build_session
 from skyledger.sources import tables
-from skyledger.sources.datasets import read_dataset, read_loose_files
+from skyledger.sources.datasets import read_dataset, read_loose_files, read_settings_file
 from skyledger.sources.warehouse import Warehouse, drop_scratch_warehouses
 
 log = logging.getLogger(__name__)
 
 
+def _collect(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Ask the provider about every configured location, and take the answers through all stages as a new batch."""
+    batch_id = new_batch_id()
+    responses = fetch_batch(warehouse, read_settings_file(warehouse.spark, args.settings), batch_id, args.url)
+    run_batches(warehouse, responses, [batch_id], LoadMode.REPLACE, args.gated, args.rules)
+
+
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Take the provider's responses through ingest, process, check and load."""
+    """Take stored responses through ingest, process, check and load."""
     responses = read_dataset(warehouse.spark, args.data, "api_responses")
     run_batches(warehouse, responses, args.batch_ids or None, args.mode, args.gated, args.rules)
 
@@ -79,6 +88,8 @@ _ARGUMENTS = {
     "any_batches": ("batch_ids", {"nargs": "*", "metavar": "BATCH_ID", "help": "default: every batch in the input"}),
     "data": ("--data", {"required": True, "help": "folder that holds api_responses.parquet"}),
     "files": ("--files", {"required": True, "help": "folder of JSON documents"}),
+    "settings": ("--settings", {"required": True, "help": "JSON file with api_key and cities"}),
+    "url": ("--url", {"required": True, "help": "the provider's address, with {api_key} and {coords} in it"}),
     "rules": ("--rules", {"type": _rules_file, "default": WEATHER_RULES, "help": "JSON file of quality rules"}),
     "gated": ("--gated", {"action": "store_true", "help": "hold back the batches that failed the check"}),
     "mode": (
@@ -94,6 +105,7 @@ _ARGUMENTS = {
 }
 
 _STAGES = {
+    "collect": (_collect, ("settings", "url", "rules", "gated")),
     "run": (_run, ("any_batches", "data", "rules", "mode", "gated")),
     "resume": (_resume, ("rules", "gated")),
     "ingest": (_ingest, ("any_batches", "data")),

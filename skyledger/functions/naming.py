@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import utc_now
+
 # The name formats that collectors and downstream tools rely on.
-DOCUMENT_NAME = "%s_weather_%s.json"
+DOCUMENT_INFIX, DOCUMENT_SUFFIX = "_weather_", ".json"
 BATCH_ID = "%04d%02d%02d_%02d%02d%02d"
 BATCH_SUFFIX_PATTERN = r"_(\d{8}_\d{6})\.json\z"
 REPORT_NAME = "invalid_records_%Y-%m-%d_%H-%M-%S.csv"
@@ -21,7 +23,7 @@ def slug(city_key: Column) -> Column:
 
 
 def document_name(city_key: Column, batch_id: Column) -> Column:
-    return F.format_string(DOCUMENT_NAME, slug(city_key), batch_id)
+    return F.concat(slug(city_key), F.lit(DOCUMENT_INFIX), batch_id, F.lit(DOCUMENT_SUFFIX))
 
 
 def batch_of_document(file_name: Column) -> Column:
@@ -35,6 +37,11 @@ def batch_id_at(time: Column) -> Column:
     return F.format_string(BATCH_ID, *(part(time) for part in parts))
 
 
+def new_batch_id() -> str:
+    """The id of a batch that starts now."""
+    return BATCH_ID % utc_now().timetuple()[:6]
+
+
 def batch_start(batch_id: Column) -> Column:
     """The time that a batch id spells; null if it spells none."""
     spelt = F.regexp_replace(batch_id, _BATCH_ID_PARTS, "$1-$2-$3 $4:$5:$6")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.clipping import sigma_clip
 from skyledger.operators.readings import distinct_readings, has_possible_temperature
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 FEATURES = ("mean_temp_c", "sd_temp_c", "mean_humidity", "mean_wind_kph", "wet_share")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY, first_hour_of, hour_start
 from skyledger.models.temperature import hourly_series
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 # What is assumed before a city's own hours say otherwise, and how many hours that assumption counts as.
 _PRIOR_SD_C = 4.0

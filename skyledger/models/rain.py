@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import hour_start
 from skyledger.models.linear import LinearModel
 from skyledger.operators.readings import HUMIDITY_RANGE, PRESSURE_RANGE_MB, by_city_hour, distinct_readings, hours_away
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 FEATURES = ("wet", "wet_before", "rain", "humidity", "pressure", "pressure_change", "locations")
 

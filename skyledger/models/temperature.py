@@ -18,7 +18,7 @@ from skyledger.operators.readings import (
     hourly_temperatures,
     hours_away,
 )
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 LEAD_HOURS = 6
 FEATURES = ("swing", "recent_pull", "long_run_pull")

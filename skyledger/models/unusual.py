@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.logic import any_of, computed_once
 from skyledger.operators.readings import impossibilities
 from skyledger.schema import MEASURES
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 # One feature per measure, and the city's usual temperature as their context.
 _FEATURES = tuple(f"_{name}" for name in (*MEASURES, "usual_c"))
@@ -102,8 +102,9 @@ def _fit(rows: DataFrame, cities: DataFrame) -> ReadingModel:
     """The features' mean and covariance, from one pass."""
     size = len(_FEATURES)
     pairs = list(combinations_with_replacement(range(size), 2))
-    mean_products = (F.expr(f"avg({_FEATURES[i]} * {_FEATURES[j]})") for i, j in pairs)
-    means = np.array(_with_features(rows, cities).agg(*map(F.avg, _FEATURES), *mean_products).first())
+    terms = ["1", *_FEATURES, *(f"{_FEATURES[i]} * {_FEATURES[j]}" for i, j in pairs)]
+    count, *sums = _with_features(rows, cities).selectExpr(*(f"sum({term})" for term in terms)).first()
+    means = np.array(sums) / count
     centre, products = means[:size], np.zeros((size, size))
     for (i, j), product in zip(pairs, means[size:]):
         products[i, j] = products[j, i] = product

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.warehouse import distinct_texts
+from skyledger.operators.groups import distinct_texts
 
 
 def batch_ids_in(rows: DataFrame) -> list[str]:

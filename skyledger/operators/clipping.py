@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import with_group_figures
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 LONGEST_LOCAL_HISTOGRAM = 100_000
 

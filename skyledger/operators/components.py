@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.groups import look_up
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from skyledger.functions.clock import hour_number
 from skyledger.functions.json_text import is_json_object, string_value
 from skyledger.functions.logic import computed_once
 from skyledger.functions.readable import read_number
+from skyledger.operators.groups import greatest_per_key
 from skyledger.operators.ordered import running_max
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 OK = "ok"
 # The order in which a collector's files succeed one another.
@@ -21,17 +22,23 @@ _SETTINGS_SCHEMA = "api_key variant, cities map<string, string>"
 
 def parse_settings(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `status` and its `cities` map. The API key goes no further."""
-    kept = [name for name in files.columns if name != "content"]
+    return _parse_with_key(files).drop("api_key")
+
+
+def _parse_with_key(files: DataFrame) -> DataFrame:
     content, settings = F.col("content"), F.col("settings")
     parsed = F.when(is_json_object(content), F.from_json(content, _SETTINGS_SCHEMA))
+    api_key, cities = string_value(settings["api_key"]), settings["cities"]
     status = (
         F.when(content.isNull(), "missing_file")
         .when(settings.isNull(), "invalid_json")
-        .when((string_value(settings["api_key"]) != "") & (F.size(settings["cities"]) > 0), OK)
+        .when((api_key != "") & (F.size(cities) > 0), OK)
         .otherwise("missing_values")
     )
-    return files.withColumn("settings", computed_once(parsed)).select(
-        *kept, status.alias("status"), settings["cities"].alias("cities")
+    return (
+        files.withColumn("settings", computed_once(parsed))
+        .withColumns({"status": status, "api_key": api_key, "cities": cities})
+        .drop("content", "settings")
     )
 
 
@@ -40,6 +47,16 @@ def usable_settings(files: DataFrame) -> DataFrame:
     return parse_settings(files).where(F.col("status") == OK).drop("status")
 
 
+def newest_files(files: DataFrame) -> DataFrame:
+    """The file that each collector now runs on, usable or not."""
+    return greatest_per_key(files, ["collector_id"], VERSION_ORDER)
+
+
+def current_locations(files: DataFrame) -> DataFrame:
+    """The locations to request now, each with its collector's `api_key`."""
+    return explode_cities(with_city_list(_parse_with_key(newest_files(files)).where(F.col("status") == OK)))
+
+
 def with_city_list(parsed: DataFrame) -> DataFrame:
     """Turn each parsed file's `cities` into an array of `city_key` and `coords`, in which a key's last value counts."""
     numbered = F.transform(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
 from skyledger.operators.groups import first_per_key, look_up, with_group_figures
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 # A box is compared with another point by point when neither holds more than this many; otherwise both are split.
 POINTS_COMPARED_DIRECTLY = 16

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.batches import batch_ids_in, of_batches
+from skyledger.operators.groups import distinct_texts
 from skyledger.operators.readings import distinct_readings, has_usable_time, observation_date, timed_rows
 from skyledger.schema import FINAL_ROW, WEATHER_FIELDS
 from skyledger.sources import tables
-from skyledger.sources.warehouse import Warehouse, distinct_texts
+from skyledger.sources.warehouse import Warehouse
 
 
 def build_readings(warehouse: Warehouse, history: DataFrame) -> None:

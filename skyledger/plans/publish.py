@@ -10,8 +10,8 @@ from skyledger.operators.batches import of_batches
 from skyledger.operators.conversion import is_recoverable, read_fields, repair
 from skyledger.operators.rules import WEATHER_RULES, count_copies
 from skyledger.schema import EARLIEST_TIME, FLAT_ROW
+from skyledger.scratch import temporary_table
 from skyledger.sources import csv_reports, tables
-from skyledger.sources.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 
 

@@ -11,8 +11,8 @@ from skyledger.functions.naming import batch_day
 from skyledger.operators.attempts import RUN, is_successful_load
 from skyledger.operators.documents import triage, with_batch_id
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW
+from skyledger.scratch import materialize
 from skyledger.sources import tables
-from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 AUDIT_RETENTION_HOURS = 7 * 24

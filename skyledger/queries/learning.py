@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models import climate, day_ahead, dewpoint, rain, temperature, unusual
+from skyledger.scratch import scratch_folder
 from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset
-from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.warehouse import Warehouse
 
 FORECAST_CUTOFF = date(2024, 3, 1)

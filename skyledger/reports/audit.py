@@ -13,8 +13,8 @@ from skyledger.operators.batches import sum_by_batch
 from skyledger.operators.groups import explode_range
 from skyledger.operators.ordered import magnitude_bucket, order_statistics, percentile_position
 from skyledger.schema import FAILED, PHASES, SUCCESS
+from skyledger.scratch import materialize
 from skyledger.sources.csv_reports import parse_reports
-from skyledger.sources.scratch import materialize
 
 
 def run_overview(audit: DataFrame) -> DataFrame:

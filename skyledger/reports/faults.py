@@ -26,7 +26,7 @@ from skyledger.operators.readings import (
 )
 from skyledger.operators.rules import count_copies
 from skyledger.schema import EARLIEST_TIME
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def spelling_variants(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from skyledger.functions.logic import computed_once
 from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.ordered import running_sum
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 RATE_LIMITED_STATUS = 429
 FIRST_SERVER_ERROR_STATUS = 500

@@ -10,7 +10,7 @@ from skyledger.functions import json_text
 from skyledger.functions.clock import MICROS_PER_MINUTE, hours, micros_between
 from skyledger.functions.naming import batch_start
 from skyledger.operators.documents import batch_files
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def late_documents(files: DataFrame, late_after_hours: int = 1) -> DataFrame:

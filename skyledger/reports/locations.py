@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import hour_number
 from skyledger.operators.attempts import RUN
 from skyledger.operators.documents import is_usable_response
-from skyledger.operators.groups import greatest_per_key
 from skyledger.operators.ordered import running_sum
 from skyledger.operators.settings import (
     VERSION_ORDER,
     explode_cities,
     locations_in_force,
+    newest_files,
     parse_settings,
     usable_settings,
     with_city_list,
     with_coordinates,
 )
 from skyledger.reports.audit import missed_hours
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def location_list(files: DataFrame) -> DataFrame:
@@ -29,11 +29,11 @@ def location_list(files: DataFrame) -> DataFrame:
 
 def validation(files: DataFrame) -> DataFrame:
     """Whether ingest can run on each settings file, its number of locations, and if it is its collector's newest."""
-    newest = greatest_per_key(files, ["collector_id"], VERSION_ORDER)
+    newest = newest_files(files).select("settings_id", F.lit(True).alias("is_current"))
     return (
         parse_settings(files)
         .withColumn("locations", F.zeroifnull(F.array_size(F.array_distinct(F.map_keys("cities")))).cast("bigint"))
-        .join(newest.select("settings_id", F.lit(True).alias("is_current")), "settings_id", "left")
+        .join(newest, "settings_id", "left")
         .fillna(False, "is_current")
         .select("settings_id", "collector_id", "status", "locations", "is_current")
     )

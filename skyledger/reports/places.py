@@ -8,7 +8,7 @@ from skyledger.functions.logic import computed_once
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.readings import COMPARISON_DECIMALS, distinct_readings, hourly_temperatures
 from skyledger.operators.spatial import chained_groups, nearest_places
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def neighbour_disagreements(

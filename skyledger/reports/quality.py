@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import any_of, label_list
-from skyledger.functions.readable import is_unreadable, read_as
+from skyledger.functions.readable import any_unreadable, is_unreadable, read_as
 from skyledger.operators.conversion import field_texts, has_unreadable_measure, read_fields
 from skyledger.operators.groups import explode_range, first_per_key
 from skyledger.operators.rules import (
@@ -16,8 +16,8 @@ from skyledger.operators.rules import (
     flag_rows,
     quarantine,
 )
-from skyledger.schema import FIELD_NAMES, KINDS, MEASURES, TYPED_FIELDS, Kind
-from skyledger.sources.scratch import materialize
+from skyledger.schema import FIELD_NAMES, KINDS, MEASURES, TIMES, TYPED_FIELDS, Kind
+from skyledger.scratch import materialize
 
 
 def rule_counts(flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
@@ -94,7 +94,8 @@ def frequent_bad_values(flat: DataFrame, min_share: float = 0.0075) -> DataFrame
     The counts are exact: faults are rare and are combined before the shuffle, so a sketch would save nothing.
     """
     faults = (F.when(is_unreadable(F.col(name), KINDS[name]), F.col(name)) for name in TYPED_FIELDS)
-    occurrences = flat.select(F.explode(F.array(*faults)).alias("bad_value")).dropna()
+    has_fault = has_unreadable_measure(field_texts()) | any_unreadable([F.col(name) for name in TIMES], Kind.TIME)
+    occurrences = flat.where(has_fault).select(F.explode(F.array(*faults)).alias("bad_value")).dropna()
     counts = occurrences.groupBy("bad_value").agg(F.count("*").alias("estimate"))
     total = counts.agg(F.sum("estimate")).scalar()
     return counts.withColumn("total", total).where(F.col("estimate") >= F.col("total") * min_share)

@@ -8,7 +8,7 @@ from skyledger.operators.groups import look_up
 from skyledger.operators.ordered import magnitude_bucket, running_sum
 from skyledger.operators.readings import distinct_readings
 from skyledger.schema import MEASURES
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def load_preview(staged: DataFrame, history: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from skyledger.operators.readings import (
     unbroken_stretches,
     with_region,
 )
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
 WIND_BANDS_KPH = (0, 10, 20, 30, 50)

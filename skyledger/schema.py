@@ -77,6 +77,17 @@ FINAL_ROW = FLAT_ROW | {name: KINDS[name].value for name in MEASURES}
 TYPED_ROW = FINAL_ROW | dict.fromkeys(TIMES, Kind.TIME.value)
 QUARANTINE_ROW = FLAT_ROW | {"dq_type": "string", "dup_count": "bigint"}
 READING = {"city": "string", "observed_at": "timestamp_ntz"} | {name: FINAL_ROW[name] for name in WEATHER_FIELDS}
+SETTINGS_FILE = {"settings_id": "bigint", "collector_id": "bigint", "saved_at": "timestamp_ntz", "content": "string"}
+RESPONSE = {
+    "request_id": "bigint",
+    "collector_id": "bigint",
+    "batch_id": "string",
+    "city_key": "string",
+    "coords": "string",
+    "requested_at": "timestamp_ntz",
+    "http_status": "int",
+    "body": "string",
+}
 RAW_FILE = {"file_name": "string", "modified_at": "timestamp_ntz", "content": "string"}
 AUDIT_ROW = BATCH | {
     "phase": "string",

@@ -1 +1 @@
-"""Where rows come from and go to: input datasets, tables, the landing folder, CSV reports and scratch space."""
+"""Where rows come from and go to: the provider, input datasets, tables, the landing folder and CSV reports."""

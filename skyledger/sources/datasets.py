@@ -3,25 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW, FLAT_ROW, RAW_FILE, ddl
+from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW, FLAT_ROW, RAW_FILE, RESPONSE, SETTINGS_FILE, ddl
 
 LAYOUTS = {
-    "settings_files": {
-        "settings_id": "bigint",
-        "collector_id": "bigint",
-        "saved_at": "timestamp_ntz",
-        "content": "string",
-    },
-    "api_responses": {
-        "request_id": "bigint",
-        "collector_id": "bigint",
-        "batch_id": "string",
-        "city_key": "string",
-        "coords": "string",
-        "requested_at": "timestamp_ntz",
-        "http_status": "int",
-        "body": "string",
-    },
+    "settings_files": SETTINGS_FILE,
+    "api_responses": RESPONSE,
     "raw_files": RAW_FILE,
     "processed_weather": FLAT_ROW,
     "staged_weather": FINAL_ROW,
@@ -48,3 +34,10 @@ def read_loose_files(spark: SparkSession, folder: str, name_glob: str = "*") ->
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+
+
+def read_settings_file(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
+    """A single collector's settings file as a `settings_files` row."""
+    ids = dict.fromkeys(("settings_id", "collector_id"), F.lit(collector_id).cast("bigint"))
+    files = read_loose_files(spark, path).withColumnRenamed("modified_at", "saved_at")
+    return files.withColumns(ids).select(*SETTINGS_FILE)

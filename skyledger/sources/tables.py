@@ -19,7 +19,9 @@ BY_BATCH = (Partition("batch_id", "string"),)
 BY_BATCH_DAY = (Partition("batch_day", "string", lambda: batch_day(F.col("batch_id"))),)
 BY_OBSERVATION_DATE = (date_of("observed_at", "obs_date"),)
 
-# The hourly run. `skyledger.sources.landing` says what a line of the landing folder holds.
+# The hourly run.
+RESPONSES = TableSpec("landing", "responses", schema.RESPONSE, BY_BATCH)
+# `skyledger.sources.landing` says what a line of the landing folder holds.
 LANDING = TableSpec("landing", "documents", {"line": "string"} | schema.BATCH, BY_BATCH, format="text")
 PROCESSED = TableSpec("processed", "flat_weather", schema.FLAT_ROW, BY_BATCH)
 STAGING = TableSpec("staging", "valid_weather", schema.FLAT_ROW)

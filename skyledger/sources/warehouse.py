@@ -13,9 +13,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import look_up
+from skyledger.operators.groups import distinct_texts, look_up
 from skyledger.schema import Layout, ddl
-from skyledger.sources.scratch import PROCESS_TOKEN, hadoop_path, scratch_folder, temporary_table
+from skyledger.scratch import PROCESS_TOKEN, hadoop_path, scratch_folder, temporary_table
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -49,11 +49,6 @@ class TableSpec:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def distinct_texts(rows: DataFrame, value: Column) -> list[str]:
-    """The sorted values of a partition column, such as batch ids or days, which grow with time and not with rows."""
-    return sorted(row[0] for row in rows.select(value.cast("string")).distinct().collect())
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.operators.conversion import field_texts, is_sound, read_fields
 from skyledger.operators.documents import batch_files, flatten, flatten_responses
 from skyledger.schema import FLAT_ROW, READING, ddl
-from skyledger.sources.scratch import temporary_table
+from skyledger.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed

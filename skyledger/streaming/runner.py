@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.sources.scratch import hadoop_path, scratch_folder
+from skyledger.scratch import hadoop_path, scratch_folder
 from skyledger.sources.warehouse import Warehouse
 
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def checkpointed(warehouse: Warehouse, stream: DataFrame, job: str) -> DataStreamWriter:
     """A writer whose checkpoint lies in the warehouse, as epoch numbers only have a meaning beside its tables."""
@@ -27,7 +29,7 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], increm
     """
     spark = rows.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
-    _with_increment(rows, increments).write.partitionBy("increment").parquet(waiting)
+    _write_increments(rows, increments, waiting)
     file_system, inbox_path = hadoop_path(spark, inbox)
     file_system.mkdirs(inbox_path)
     writer = job(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox))
@@ -39,10 +41,12 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], increm
         catch_up(writer)
 
 
-def _with_increment(rows: DataFrame, increments: int) -> DataFrame:
-    """Number consecutive stretches of about equal length from 0. Finding their ends reads no column."""
-    position = F.monotonically_increasing_id()
-    shares = [number / increments for number in range(1, increments)]
-    ends = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    increment = sum(((F.col("_position") > end).cast("int") for end in ends), F.lit(0))
-    return rows.withColumn("_position", position).withColumn("increment", increment).drop("_position")
+def _write_increments(rows: DataFrame, increments: int, folder: str) -> None:
+    """Cut the rows into stretches of about equal length, each in enough files to keep all cores busy."""
+    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+    shares = [(number + 1) / increments for number in range(increments)]
+    total, ends = numbered.agg(F.count("*"), F.percentile_approx("_position", shares, 100)).first()
+    increment = sum(((F.col("_position") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    rows_per_file = max(_LEAST_ROWS_PER_FILE, total // (increments * rows.sparkSession.sparkContext.defaultParallelism))
+    writer = numbered.withColumn("increment", increment).drop("_position").write.partitionBy("increment")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from skyledger import schema
 from skyledger.operators.rules import RULE_NAMES
-from skyledger.sources.datasets import LAYOUTS
 from skyledger.sources.tables import BY_BATCH_DAY, BY_OBSERVATION_DATE, date_of
 from skyledger.sources.warehouse import Partition, TableSpec
 
@@ -34,7 +33,7 @@ VERDICTS = TableSpec(
 )
 
 READINGS = TableSpec("live", "readings", schema.READING, BY_OBSERVATION_DATE)
-REJECTED_RESPONSES = TableSpec("quarantine", "live_rejected_responses", LAYOUTS["api_responses"] | EPOCH, BY_EPOCH)
+REJECTED_RESPONSES = TableSpec("quarantine", "live_rejected_responses", schema.RESPONSE | EPOCH, BY_EPOCH)
 
 CURRENT_CONDITIONS = TableSpec(
     "live",

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.clock import hours
 from skyledger.operators.readings import by_city_hour, city_hours, timed_rows, with_region
 from skyledger.schema import WEATHER_FIELDS
-from skyledger.sources.scratch import temporary_table
+from skyledger.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed

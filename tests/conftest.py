@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     session = local_session(
         4,
         {
+            # A failed task is tried a second time, as on a cluster.
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             # Tests are thousands of tiny jobs, for which the JVM's quick compiler is the better one.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

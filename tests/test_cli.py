@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import re
 
 import pytest
 
@@ -15,6 +16,17 @@ def command(warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
 
 
+def test_collect_goes_from_a_settings_file_to_the_final_table(command, warehouse, tmp_path):
+    # The key is made up for the test, and a recorded answer stands in for the provider.
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"api_key": "made-up", "cities": {"Alderby": "1,2", "Unanswered": "3,4"}}))
+    (tmp_path / "made-up_1,2").write_text(document())
+    assert command("collect", "--settings", settings, "--url", tmp_path.as_uri() + "/{api_key}_{coords}") == 0
+    (loaded,) = records(warehouse.table(tables.FINAL).read())
+    assert loaded == final_row(batch_id=loaded["batch_id"])
+    assert re.fullmatch(r"\d{8}_\d{6}", loaded["batch_id"])
+
+
 def test_run_loads_what_it_can_and_fails_for_a_batch_without_documents(command, warehouse, tmp_path):
     write_datasets(tmp_path, api_responses=[response(1), response(2, batch_id=LATER_BATCH, http_status=503)])
     assert command("run", "--data", tmp_path) == 1

@@ -149,7 +149,7 @@ def test_planted_faults_score_as_unusual_and_ordinary_rows_do_not(spark, sample_
     staged = read_dataset(spark, str(sample_dir), "staged_weather")
     assert fmean(values(unusual.score(staged, model), "is_unusual")) < 0.02
     # Faults made up for the test, each of which leaves the row physically possible.
-    for measure, error in (("dewpoint_c", -8), ("gust_kph", 80)):
+    for measure, error in (("temperature_c", 8), ("dewpoint_c", -8), ("gust_kph", 80)):
         scored = unusual.score(staged.withColumn(measure, F.col(measure) + error), model)
         assert fmean(found == (True, measure) for found in values(scored, "is_unusual", "suspect_measure")) > 0.9
 

@@ -6,6 +6,7 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.plans import check, run
@@ -13,9 +14,8 @@ from skyledger.plans.ingest import ingest_files, ingest_responses
 from skyledger.plans.load import HELD_BACK, LoadMode, load_batches, write_batches
 from skyledger.plans.process import UnknownBatchError, process_batches, read_batch
 from skyledger.queries import stages
-from skyledger.schema import FINAL_ROW, FLAT_ROW, QUARANTINE_ROW, RAW_FILE
+from skyledger.schema import FINAL_ROW, FLAT_ROW, QUARANTINE_ROW, RAW_FILE, RESPONSE
 from skyledger.sources import tables
-from skyledger.sources.datasets import LAYOUTS
 from skyledger.sources.landing import LandingFolder
 from tests import plain
 from tests.helpers import (
@@ -39,7 +39,7 @@ from tests.helpers import (
 
 
 def responses(spark, *rows):
-    return frame(spark, rows, LAYOUTS["api_responses"])
+    return frame(spark, rows, RESPONSE)
 
 
 def audit_of(warehouse, phase, *columns):
@@ -170,6 +170,23 @@ def test_a_load_that_breaks_is_audited_and_leaves_the_table_as_it_was(spark, war
     assert records(warehouse.table(tables.FINAL).read()) == [final_row()]
 
 
+def test_tasks_that_die_half_way_leave_nothing_behind(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = [flat_row(city=str(number % 25), batch_id=(BATCH, LATER_BATCH)[number % 2]) for number in range(60)]
+    flat = frame(spark, rows, FLAT_ROW)
+    flat = flat.mapInArrow(dying_once, flat.schema)
+    check.check_batches(warehouse, flat, [BATCH, LATER_BATCH])
+    load_batches(warehouse, flat, [BATCH, LATER_BATCH], LoadMode.APPEND)
+    assert_same_rows(warehouse.table(tables.STAGING).read(), rows)
+    assert_same_rows(warehouse.table(tables.QUARANTINE).read(), plain.quarantined(rows))
+    assert warehouse.table(tables.FINAL).read().count() == 60
+    assert audit_of(warehouse, "load", "rows_processed") == [30, 30]
+
+
 def test_the_audit_trail_of_a_clean_a_faulty_and_an_empty_batch(spark, tmp_path):
     faulty = response(2, batch_id=LATER_BATCH, body=document(humidity="wet"))
     write_datasets(tmp_path, api_responses=[response(1), faulty, response(3, batch_id=NEXT_DAY_BATCH, body="{}")])

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
+from skyledger.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
 from skyledger.sources.warehouse import Partition, TableSpec, Warehouse
 from tests.awkward import BATCHES
 from tests.helpers import data_files, frame, values
