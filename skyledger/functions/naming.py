@@ -1,5 +1,6 @@
 """How batches, landed documents and quality reports are named."""
 
+import re
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -15,7 +16,8 @@ BATCH_SUFFIX_PATTERN = r"_(\d{8}_\d{6})\.json\z"
 REPORT_NAME = "invalid_records_%Y-%m-%d_%H-%M-%S.csv"
 
 _BATCH_ID_PARTS = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
-_DAY_LENGTH = len("yyyyMMdd")
+_LEADING_DATE = r"\A[12][0-9]{3}[01][0-9][0-3][0-9]"
+_UNDATED = "undated"
 
 
 def slug(city_key: Column) -> Column:
@@ -50,12 +52,18 @@ def batch_start(batch_id: Column) -> Column:
 
 def batch_day(batch_id: Column) -> Column:
     """The yyyyMMdd part of a batch id."""
-    return F.substring(batch_id, 1, _DAY_LENGTH)
+    return F.substring(batch_id, 1, len("yyyyMMdd"))
 
 
-def batch_days(batch_ids: Iterable[str]) -> set[str]:
-    """The yyyyMMdd parts of batch ids that are given as parameters."""
-    return {batch_id[:_DAY_LENGTH] for batch_id in batch_ids}
+def day_folder(batch_id: Column) -> Column:
+    """The daily folder of a batch. Ids that begin with no date share one, rather than getting a folder each."""
+    return F.when(batch_id.rlike(_LEADING_DATE), batch_day(batch_id)).otherwise(_UNDATED)
+
+
+def day_folders(batch_ids: Iterable[str]) -> set[str]:
+    """Like `day_folder`, for batch ids that are given as parameters."""
+    dates = (re.match(_LEADING_DATE, batch_id) for batch_id in batch_ids)
+    return {date.group() if date else _UNDATED for date in dates}
 
 
 def report_name(written_at: datetime) -> str:

@@ -63,10 +63,13 @@ def with_city_list(parsed: DataFrame) -> DataFrame:
         F.map_entries("cities"),
         lambda entry, position: F.struct(entry.key.alias("city_key"), position, entry.value.alias("coords")),
     )
-    last_of_key = F.filter(
-        "cities", lambda entry, index: ~entry.city_key.eqNullSafe(F.get("cities", index + 1).city_key)
+    last_of_key = F.zip_with(
+        "cities",
+        F.slice("cities", 2, F.size("cities")),
+        lambda entry, following: F.when(~entry.city_key.eqNullSafe(following.city_key), entry),
     )
-    return parsed.withColumn("cities", F.sort_array(numbered)).withColumn("cities", last_of_key)
+    in_order = parsed.withColumn("cities", computed_once(F.sort_array(numbered)))
+    return in_order.withColumn("cities", F.array_compact(last_of_key))
 
 
 def explode_cities(listed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_now
-from skyledger.functions.naming import batch_days
+from skyledger.functions.naming import day_folders
 from skyledger.operators.batches import count_by_batch, of_batches, sum_by_batch
 from skyledger.operators.rules import WEATHER_RULES, RuleSet, broken_rules, flag_rows, quarantine, valid_rows
 from skyledger.plans.audit import audited
@@ -76,7 +76,7 @@ def flag_batches(
 def stored_verdicts(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFrame:
     """The latest verdict of each of these batches that was ever checked, with its audit status and row count."""
     passed = F.col("dq_passed")
-    return of_batches(warehouse.table(tables.VERDICTS).read(batch_days(batch_ids)), batch_ids).withColumns(
+    return of_batches(warehouse.table(tables.VERDICTS).read(day_folders(batch_ids)), batch_ids).withColumns(
         {
             "status": F.when(passed, SUCCESS).otherwise(FAILED),
             "rows_processed": F.when(passed, F.col("valid_rows")).otherwise(0),
@@ -87,7 +87,7 @@ def stored_verdicts(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFra
 def _store_verdicts(warehouse: Warehouse, counts: DataFrame, batch_ids: Collection[str]) -> DataFrame:
     """Set the pass flag of each of these batches that has rows and none in quarantine, and clear the others'."""
     verdicts = counts.withColumn("dq_passed", (F.col("row_count") > 0) & (F.col("quarantine_rows") == 0))
-    warehouse.table(tables.VERDICTS).upsert(verdicts, ["batch_id"], within=batch_days(batch_ids))
+    warehouse.table(tables.VERDICTS).upsert(verdicts, ["batch_id"], within=day_folders(batch_ids))
     return stored_verdicts(warehouse, batch_ids)
 
 

@@ -21,6 +21,8 @@ from skyledger.sources.warehouse import Warehouse
 _LABEL = {"file_name": "string", "modified_at": "timestamp_ntz", "request_id": "bigint"}
 _OTHER_TEXT = {"other_text": "string"}
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# By default the parser gives up on a string of over 20 million characters, which a whole file can be.
+_READ_OPTIONS = _TIME_FORMAT | {"maxStringLen": str(2**31 - 1)}
 
 
 class LandingFolder:
@@ -51,9 +53,9 @@ class LandingFolder:
     def files(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The landed files with their `content` as text."""
         layout = _LABEL | {"document": "string"} | _OTHER_TEXT | BATCH
-        landed = self._table.read_as("json", layout, batch_ids, _TIME_FORMAT)
+        landed = self._table.read_as("json", layout, batch_ids, _READ_OPTIONS)
         return landed.select(*_LABEL, F.coalesce("document", "other_text").alias("content"), "batch_id")
 
     def documents(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """Each landed file's `document`, read with the declared nested schema, or else its `other_text`."""
-        return self._table.read_as("json", {"document": DOCUMENT} | _OTHER_TEXT | BATCH, batch_ids)
+        return self._table.read_as("json", {"document": DOCUMENT} | _OTHER_TEXT | BATCH, batch_ids, _READ_OPTIONS)

@@ -7,7 +7,7 @@ keeps their files from getting tiny.
 from pyspark.sql import functions as F
 
 from skyledger import schema
-from skyledger.functions.naming import batch_day
+from skyledger.functions.naming import day_folder
 from skyledger.sources.warehouse import Partition, TableSpec
 
 
@@ -16,7 +16,7 @@ def date_of(time_column: str, name: str) -> Partition:
 
 
 BY_BATCH = (Partition("batch_id", "string"),)
-BY_BATCH_DAY = (Partition("batch_day", "string", lambda: batch_day(F.col("batch_id"))),)
+BY_BATCH_DAY = (Partition("batch_day", "string", lambda: day_folder(F.col("batch_id"))),)
 BY_OBSERVATION_DATE = (date_of("observed_at", "obs_date"),)
 
 # The hourly run.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.logic import all_of
-from skyledger.functions.naming import batch_days
+from skyledger.functions.naming import day_folders
 from skyledger.operators.batches import batch_ids_in, is_of_batches
 from skyledger.operators.rules import DUPLICATE_FIELDS, RULE_NAMES, WEATHER_RULES, list_breaches, valid_rows
 from skyledger.schema import FLAT_ROW
@@ -25,7 +25,7 @@ def absorb_flat_rows(warehouse: Warehouse, flat: DataFrame, epoch: int) -> None:
     """One increment of `check_rows`."""
     seen = warehouse.table(tables.SEEN_ROWS)
     batch_ids = batch_ids_in(flat)
-    days, is_touched = batch_days(batch_ids), is_of_batches(batch_ids)
+    days, is_touched = day_folders(batch_ids), is_of_batches(batch_ids)
     warehouse.table(tables.STAGING).overwrite(valid_rows(flat).withColumn("epoch", F.lit(epoch)))
 
     earlier = seen.read(days).where(is_touched & (F.col("epoch") < epoch))

@@ -76,6 +76,12 @@ def test_only_the_very_end_of_a_name_gives_its_batch(spark):
     assert evaluate(spark, naming.batch_of_document, expected) == expected
 
 
+def test_batches_without_a_date_share_one_daily_folder(spark):
+    expected = {"20240305_092000": "20240305", "run-1": "undated", "00000042": "undated", "": "undated"}
+    assert evaluate(spark, naming.day_folder, expected) == expected
+    assert all(naming.day_folders([batch_id]) == {folder} for batch_id, folder in expected.items())
+
+
 def test_times_do_not_depend_on_the_zone_of_the_session(spark):
     times = [datetime(2024, 3, 10, 2, 30, 5), datetime(1969, 12, 31, 23, 59, 59), datetime(1900, 1, 1)]
 

@@ -1,5 +1,6 @@
 """The operators that spread large groups over many tasks, against brute force, with their limits set low."""
 
+import json
 import math
 from random import Random
 
@@ -10,7 +11,7 @@ from skyledger.operators.clipping import LONGEST_LOCAL_HISTOGRAM, sigma_clip
 from skyledger.operators.components import connected_components
 from skyledger.operators.groups import explode_range, look_up
 from skyledger.operators.ordered import magnitude_bucket, order_statistics, percentile_position, running_sum
-from skyledger.operators.settings import locations_in_force
+from skyledger.operators.settings import explode_cities, locations_in_force, parse_settings, with_city_list
 from skyledger.operators.spatial import chained_groups, nearest_places
 from skyledger.sources.datasets import LAYOUTS
 from tests import plain
@@ -129,6 +130,12 @@ def test_chained_groups_equal_a_search_of_all_pairs(places, place_rows, direct):
     assert values(chained_groups(place_rows, 5_000, direct), "city", "group_city") == sorted(group_of.items())
 
 
+def test_a_settings_file_with_very_many_cities_is_listed_whole(spark):
+    content = json.dumps({"cities": {f"Place {number}": "1,2" for number in range(50_000)}})
+    files = frame(spark, [{"settings_id": 1, "content": content}], LAYOUTS["settings_files"])
+    assert explode_cities(with_city_list(parse_settings(files))).count() == 50_000
+
+
 def test_the_locations_in_force_are_those_of_the_latest_usable_file(spark):
     def file(settings_id: int, hour: int, cities: str) -> dict:
         # The key is made up for the test.
