@@ -48,7 +48,7 @@ def climate_types(history: DataFrame, types: int = 5, starts: int = 3) -> DataFr
         return cities.withColumn("cluster_id", F.lit(0))
     points = cities.withColumn("features", array_to_vector(F.array(*scaled)))
     # MLlib fails when asked for more clusters than there are different points.
-    k = cities.select(F.array(*scaled)).distinct().limit(types).count()
+    k = min(types, cities.select(F.array(*scaled)).distinct().count())
     fits = (
         KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-2, predictionCol="cluster_id").fit(points)
         for seed in range(starts)

@@ -1,7 +1,7 @@
 """Catalog tables under one root folder, and the few ways in which the jobs write to them.
 
-These are Spark's own file-based tables. A write becomes visible when its job commits, so losing an executor
-leaves no trace in a table. There are no transactions, so each table must have one writer at a time.
+These are Spark's own file-based tables. New rows become visible when their job commits, so a lost executor leaves
+no trace in a table. There are no transactions, so each table must have one writer at a time.
 """
 
 import re
@@ -10,6 +10,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,12 @@ class Table:
         if has_files and levels:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def check_location(self) -> None:
+        """Refuse a table of this name that the catalog keeps elsewhere, as writing to it would destroy other data."""
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect())
+        if hadoop_path(self.spark, details["Location"])[1] != hadoop_path(self.spark, self.location)[1]:
+            raise ValueError(f"{self.name} lies in {details['Location']}; give this warehouse a prefix of its own")
+
     def partitions(self) -> set[str]:
         """The stored partitions, as the catalog lists them."""
         return set(self._folders())
@@ -117,12 +124,13 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False) -> None:
         """Like `overwrite`, but those of `partitions` that get no rows end up empty instead of unchanged."""
-        folders = {value: folder for value, folder in self._folders().items() if value in partitions}
-        earlier_files = {value: self._file_names(folder) for value, folder in folders.items()}
+        file_system, _ = hadoop_path(self.spark, self.location)
+        folders = self._folders()
+        witnesses = {value: self._any_file_in(folders[value]) for value in folders.keys() & set(partitions)}
         self.overwrite(rows, clustered=clustered)
-        # Every write names its files anew, so a folder that holds the same names got nothing.
-        for value, folder in folders.items():
-            if earlier_files[value] and self._file_names(folder) == earlier_files[value]:
+        # A partition that got rows has lost all its earlier files.
+        for value, file in witnesses.items():
+            if file is not None and file_system.exists(file):
                 self._clear(value)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str | Column], within: Collection[str] | None = None) -> None:
@@ -133,7 +141,7 @@ class Table:
         """
         at_stake = self.partitions() if within is None else self.partitions().intersection(within)
         if not at_stake:
-            self.overwrite(rows)
+            self.overwrite(rows, clustered=within is not None and len(within) == 1)
             return
         key = F.struct(*keys).alias("_key")
         with temporary_table(rows.select(*self.spec.columns)) as arriving:
@@ -159,10 +167,10 @@ class Table:
         values = {name: unquote(name.partition("=")[2]) for name in names}
         return {"" if value == _EMPTY_PARTITION else value: f"{self.location}/{name}" for name, value in values.items()}
 
-    def _file_names(self, folder: str) -> set[str]:
+    def _any_file_in(self, folder: str) -> JavaObject | None:
         file_system, path = hadoop_path(self.spark, folder)
         files = file_system.listStatus(path) if file_system.exists(path) else ()
-        return {file.getPath().getName() for file in files}
+        return next((file.getPath() for file in files), None)
 
     def _clear(self, partition: str) -> None:
         (level,) = self.spec.partitions
@@ -179,6 +187,7 @@ class Warehouse:
             raise ValueError(f"A namespace cannot begin with {prefix!r}")
         file_system, path = hadoop_path(spark, root)
         self.spark, self.root, self.prefix = spark, file_system.makeQualified(path).toString(), prefix
+        self._opened: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -197,11 +206,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it and its namespace if they are missing."""
         name = f"{self.prefix}{spec.namespace}.{spec.name}"
-        table = Table(self.spark, name, self.folder(spec.namespace, spec.name), spec)
-        if not self.spark.catalog.tableExists(name):
-            self.namespace(spec.namespace)
-            table.create()
-        return table
+        if name not in self._opened:
+            table = Table(self.spark, name, self.folder(spec.namespace, spec.name), spec)
+            if self.spark.catalog.tableExists(name):
+                table.check_location()
+            else:
+                self.namespace(spec.namespace)
+                table.create()
+            self._opened[name] = table
+        return self._opened[name]
 
 
 def drop_scratch_warehouses(spark: SparkSession) -> None:

@@ -12,13 +12,14 @@ from tests.helpers import write_datasets
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        4,
+        6,
         {
             # A failed task is tried a second time, as on a cluster.
-            "spark.master": "local[4, 2]",
+            "spark.master": "local[6, 2]",
             "spark.driver.memory": "4g",
             # Tests are thousands of tiny jobs, for which the JVM's quick compiler is the better one.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -42,12 +43,15 @@ def awkward_dir(tmp_path_factory) -> Path:
     return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.datasets())
 
 
+@pytest.fixture(scope="session")
+def data_dirs(data_root, awkward_dir) -> dict[str, Path]:
+    """The smallest sample, and the hand-made datasets full of odd rows."""
+    return {"sample": data_root / "sf0.001", "awkward": awkward_dir}
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> Path:
-    """In turn, the smallest sample and the hand-made datasets full of odd rows."""
-    if request.param == "sample":
-        return request.getfixturevalue("data_root") / "sf0.001"
-    return request.getfixturevalue("awkward_dir")
+def data_dir(request, data_dirs) -> Path:
+    return data_dirs[request.param]
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every entry point that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.queries import by_name, sql_definitions
@@ -8,13 +10,27 @@ from tests.helpers import assert_same_rows, duckdb_over
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases' results to come. They are computed several at a time, as one alone leaves most cores idle."""
+
+    def compute(name, data_dir):
+        return by_name()[name](spark, str(data_dir)).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    cases = [(params["name"], data_dirs[params["data_dir"]]) for params in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_definition_belongs_to_an_entry_point():
     assert DEFINITIONS.keys() <= by_name().keys()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_result_equals_its_sql_definition(spark, data_dir, name):
+def test_result_equals_its_sql_definition(results, data_dir, name):
     expected = duckdb_over(data_dir).sql(DEFINITIONS[name]).to_arrow_table()
-    result = by_name()[name](spark, str(data_dir))
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    found = results[name, data_dir].result()
+    assert found.column_names == expected.column_names
+    assert_same_rows(found.to_pylist(), expected.to_pylist())

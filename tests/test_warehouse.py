@@ -42,6 +42,14 @@ def test_a_new_catalog_finds_the_files_of_an_earlier_one(spark, warehouse, rows)
     assert values(reopened.read(), "part") == sorted(BATCHES)
 
 
+def test_the_tables_of_another_warehouse_are_refused(spark, warehouse, tmp_path):
+    own, other = (str(tmp_path / name) for name in ("it's 100% mine", "other"))
+    for _ in range(2):
+        Warehouse(spark, own, warehouse.prefix).table(SPEC)
+    with pytest.raises(ValueError, match="prefix of its own"):
+        Warehouse(spark, other, warehouse.prefix).table(SPEC)
+
+
 def test_replace_empties_the_named_partitions_that_get_no_rows(warehouse, rows):
     table = warehouse.table(SPEC)
     table.append(rows(("a", "k", 1), ("b", "k", 2), ("c", "k", 3)))
