@@ -51,8 +51,3 @@ def hour_of_day(number: Column) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """The exact microseconds from `start` to `end`, negative if `end` is the earlier."""
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
-
-
-def second_number(time: Column) -> Column:
-    """Whole seconds from 1970; never decreases as the time grows."""
-    return (time - time_literal(_EPOCH)).cast("bigint")

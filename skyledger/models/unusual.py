@@ -48,37 +48,41 @@ def train(history: DataFrame, alarm_rate: float = 0.01) -> ReadingModel:
     cities = materialize(sound.groupBy("city").agg(F.avg("temperature_c").alias("usual_c")))
     if cities.isEmpty():
         raise ValueError("The history has no possible reading to learn from")
-    ordinary = score(sound, _fit(sound, cities)).where(F.col("score") < _REFIT_BELOW_SCORE)
+    features = _with_features(sound, cities)
+    ordinary = _with_score(features, _fit(features, cities)).where(F.col("score") < _REFIT_BELOW_SCORE)
     model = _fit(ordinary, cities)
-    (threshold,) = score(sound, model).approxQuantile("score", [1 - alarm_rate], alarm_rate / 10)
+    (threshold,) = _with_score(features, model).approxQuantile("score", [1 - alarm_rate], alarm_rate / 10)
     return replace(model, threshold=threshold)
 
 
 def score(rows: DataFrame, model: ReadingModel) -> DataFrame:
     """Add each row's `score`, whether it `is_unusual`, and the `suspect_measure` that the others explain worst."""
-    precision = np.linalg.inv(model.covariance)
-    # A missing measure counts as an average one.
-    centred = {name: F.zeroifnull(F.col(name) - mean) for name, mean in zip(_FEATURES, model.centre.tolist())}
-    # Scaled, each of these is the error made in predicting its feature from all the others.
-    misfits = {
-        f"{name}_misfit": F.expr(" + ".join(f"{other} * {weight:.17e}" for other, weight in zip(_FEATURES, weights)))
-        for name, weights in zip(_FEATURES, precision)
-    }
-    distance = F.sqrt(F.abs(sum(F.col(feature) * F.col(misfit) for feature, misfit in zip(centred, misfits))))
+    scales = np.sqrt(np.linalg.inv(model.covariance).diagonal()).tolist()
     suspects = (
-        F.struct((F.abs(misfit) / scale).alias("error"), F.lit(measure).alias("measure"))
-        for measure, misfit, scale in zip(MEASURES, misfits, np.sqrt(precision.diagonal()).tolist())
+        F.struct((F.abs(f"_{measure}_misfit") / scale).alias("error"), F.lit(measure).alias("measure"))
+        for measure, scale in zip(MEASURES, scales)
     )
     return (
-        _with_features(rows, model.cities)
-        .withColumns(centred)
-        .withColumns(misfits)
-        .withColumn("score", computed_once(distance))
+        _with_score(_with_features(rows, model.cities), model)
         .select(*rows.columns, "score", F.greatest(*suspects)["measure"].alias("suspect_measure"))
         .withColumn("is_unusual", F.col("score") > model.threshold)
     )
 
 
+def _with_score(features: DataFrame, model: ReadingModel) -> DataFrame:
+    """Add `score`, and each feature's misfit: up to a factor, the error made in predicting it from all the others."""
+    # A missing measure counts as an average one.
+    centred = {
+        f"{name}_centred": F.zeroifnull(F.col(name) - mean) for name, mean in zip(_FEATURES, model.centre.tolist())
+    }
+    misfits = {
+        f"{name}_misfit": F.expr(" + ".join(f"{other} * {weight:.17e}" for other, weight in zip(centred, weights)))
+        for name, weights in zip(_FEATURES, np.linalg.inv(model.covariance))
+    }
+    distance = F.sqrt(F.abs(sum(F.col(feature) * F.col(misfit) for feature, misfit in zip(centred, misfits))))
+    return features.withColumns(centred).withColumns(misfits).withColumn("score", computed_once(distance))
+
+
 def _with_features(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Temperatures become logarithms of vapour pressure, in which dew point and humidity are exactly linear."""
 
@@ -98,12 +102,12 @@ def _with_features(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(cities, "city", "left").withColumns(dict(zip(_FEATURES, features)))
 
 
-def _fit(rows: DataFrame, cities: DataFrame) -> ReadingModel:
+def _fit(features: DataFrame, cities: DataFrame) -> ReadingModel:
     """The features' mean and covariance, from one pass."""
     size = len(_FEATURES)
     pairs = list(combinations_with_replacement(range(size), 2))
     terms = ["1", *_FEATURES, *(f"{_FEATURES[i]} * {_FEATURES[j]}" for i, j in pairs)]
-    count, *sums = _with_features(rows, cities).selectExpr(*(f"sum({term})" for term in terms)).first()
+    count, *sums = features.selectExpr(*(f"sum({term})" for term in terms)).first()
     means = np.array(sums) / count
     centre, products = means[:size], np.zeros((size, size))
     for (i, j), product in zip(pairs, means[size:]):

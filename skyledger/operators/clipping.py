@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.groups import with_group_figures
+from skyledger.operators.groups import look_up, with_group_figures
 from skyledger.scratch import materialize
 
 LONGEST_LOCAL_HISTOGRAM = 100_000
@@ -34,8 +34,8 @@ def sigma_clip(
     long_ones = sizes.where(F.col("length") > longest_local).drop("length")
     if long_ones.isEmpty():
         return _clip_in_tasks(histogram, key, sigmas)
-    short = _clip_in_tasks(histogram.join(long_ones, key, "left_anti"), key, sigmas)
-    return short.unionByName(_clip_across_tasks(histogram.join(long_ones, key), key, sigmas))
+    short = _clip_in_tasks(look_up(histogram, long_ones, [key], "left_anti"), key, sigmas)
+    return short.unionByName(_clip_across_tasks(look_up(histogram, long_ones, [key], "inner"), key, sigmas))
 
 
 def _clip(values: np.ndarray, frequencies: np.ndarray, sigmas: float) -> tuple:

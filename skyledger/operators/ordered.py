@@ -1,8 +1,8 @@
 """Running figures and exact order statistics for groups that are too large for one task.
 
-A window ordered within a key sorts the whole key on one core. Here the order is cut into ranges, named by a
-`bucket` expression that never decreases along it. Rows are sorted only within their bucket, and a second,
-small window over one total per bucket supplies what came before. Keys and buckets must not be null.
+A window ordered within a key sorts the whole key on one core. Here Spark's range partitioning first cuts the rows
+into ranges of about equal size, however their values are spread. Rows are sorted only within their range, and a
+second, small window over one total per range supplies what came before. Keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,47 +10,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
+from skyledger.functions.logic import any_of
+from skyledger.scratch import materialize
 
+_RANGE = "_range"
 
-def magnitude_bucket(value: Column, steps: int = 1024) -> Column:
-    """A bucket for numbers of any scale: each covers values that differ by less than about one part in `steps`."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * steps)
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the ranges in ascending order. They are drawn from a sample, so they are stored to keep them fixed."""
+    return materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column,
-    aggregate: Callable[[str], Column],
-    value: str,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: Callable[[str], Column], value: str
 ) -> DataFrame:
-    """Add `_earlier`, the aggregate over the key's earlier buckets, and `_within`, that over this bucket so far."""
-    bucketed = rows.withColumn(_BUCKET, bucket)
-    earlier_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    """Add `_earlier`, the aggregate over the key's earlier ranges, and `_within`, that over this range so far."""
+    ranged = _in_ranges(rows, [*keys, *order])
+    earlier_ranges = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        bucketed.groupBy(*keys, _BUCKET)
+        ranged.groupBy(*keys, _RANGE)
         .agg(aggregate(value).alias("_earlier"))
-        .withColumn("_earlier", aggregate("_earlier").over(earlier_buckets))
+        .withColumn("_earlier", aggregate("_earlier").over(earlier_ranges))
     )
-    within = aggregate(value).over(Window.partitionBy(*keys, _BUCKET).orderBy(*order))
-    return bucketed.join(carried, [*keys, _BUCKET]).withColumn("_within", within).drop(_BUCKET)
+    within = aggregate(value).over(Window.partitionBy(*keys, _RANGE).orderBy(*order))
+    return ranged.join(carried, [*keys, _RANGE]).withColumn("_within", within).drop(_RANGE)
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, name: str
-) -> DataFrame:
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the key's rows up to this one, those tied with it included."""
-    parts = _running(rows, keys, order, bucket, F.sum, value)
+    parts = _running(rows, keys, order, F.sum, value)
     return parts.withColumn(name, F.zeroifnull("_earlier") + F.col("_within")).drop("_earlier", "_within")
 
 
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, name: str
-) -> DataFrame:
+def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest non-null `value` among the key's rows up to this one, those tied with it included."""
-    parts = _running(rows, keys, order, bucket, F.max, value)
+    parts = _running(rows, keys, order, F.max, value)
     return parts.withColumn(name, F.greatest("_earlier", "_within")).drop("_earlier", "_within")
 
 
@@ -64,37 +58,32 @@ MIDDLE_POSITIONS = {"lower_middle": percentile_position(50), "upper_middle": lam
 
 
 def order_statistics(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    bucket: Column,
-    positions: Mapping[str, Callable[[Column], Column]],
+    histogram: DataFrame, keys: Sequence[str], positions: Mapping[str, Callable[[Column], Column]], *figures: Column
 ) -> DataFrame:
-    """Exact values at given positions of each key's ascending order, one column per entry of `positions`.
+    """Per key, the exact values at `positions` of its ascending order, and any other aggregates given as `figures`.
 
     `histogram` has one row per key and `value`, with its `frequency`. A position counts from 1 and is a function
-    of the key's number of values. Bucket totals show where each position falls, and only those buckets are sorted.
+    of the key's number of values. Range totals show where each position falls, and only those ranges are sorted.
     """
-    bucketed = histogram.withColumn(_BUCKET, bucket)
+    ranged = _in_ranges(histogram, [*keys, "value"])
     per_key = Window.partitionBy(*keys)
-    buckets = bucketed.groupBy(*keys, _BUCKET).agg(F.sum("frequency").alias("_size"))
-    buckets = buckets.withColumns(
+    ranges = ranged.groupBy(*keys, _RANGE).agg(F.sum("frequency").alias("_size"))
+    ranges = ranges.withColumns(
         {
             "_total": F.sum("_size").over(per_key),
-            "_earlier": F.sum("_size").over(per_key.orderBy(_BUCKET)) - F.col("_size"),
+            "_earlier": F.sum("_size").over(per_key.orderBy(_RANGE)) - F.col("_size"),
         }
     )
     offsets = {name: position(F.col("_total")) - F.col("_earlier") for name, position in positions.items()}
     holds = {name: offset.between(1, F.col("_size")) for name, offset in offsets.items()}
-    wanted = buckets.where(F.array_contains(F.array(*holds.values()), True))
-    reached = F.sum("frequency").over(Window.partitionBy(*keys, _BUCKET).orderBy("value"))
-    return (
-        bucketed.join(wanted, [*keys, _BUCKET])
-        .withColumn("_reached", reached)
+    at_positions = (
+        F.min(F.when(holds[name] & (F.col("_reached") >= offset), F.col("value"))).alias(name)
+        for name, offset in offsets.items()
+    )
+    statistics = (
+        ranged.join(ranges.where(any_of(holds.values())), [*keys, _RANGE])
+        .withColumn("_reached", F.sum("frequency").over(Window.partitionBy(*keys, _RANGE).orderBy("value")))
         .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(holds[name] & (F.col("_reached") >= offset), F.col("value"))).alias(name)
-                for name, offset in offsets.items()
-            )
-        )
+        .agg(*at_positions)
     )
+    return ranged.groupBy(*keys).agg(*figures).join(statistics, list(keys), "left") if figures else statistics

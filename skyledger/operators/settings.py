@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number
 from skyledger.functions.json_text import is_json_object, string_value
 from skyledger.functions.logic import computed_once
 from skyledger.functions.readable import read_number
@@ -101,11 +100,11 @@ def locations_in_force(moments: DataFrame, files: DataFrame, cities_per_slice: i
 
 def _with_settings_in_force(moments: DataFrame, settings: DataFrame) -> DataFrame:
     """An as-of join: moments and saves are put on one time line, along which the latest file is carried forward."""
-    saves = settings.select(
-        "collector_id", F.col("saved_at").alias("at"), F.struct(*VERSION_ORDER, "slices").alias("file")
+    saves = settings.groupBy("collector_id", F.col("saved_at").alias("at")).agg(
+        F.max(F.struct(*VERSION_ORDER, "slices")).alias("file")
     )
     time_line = moments.unionByName(saves, allowMissingColumns=True)
-    carried = running_max(time_line, ["collector_id"], ["at"], hour_number(F.col("at")), "file", "in_force")
+    carried = running_max(time_line, ["collector_id"], ["at"], "file", "in_force")
     return carried.where(F.isnull("file") & F.isnotnull("in_force")).select(*moments.columns, "in_force.*")
 
 

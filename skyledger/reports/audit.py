@@ -11,9 +11,8 @@ from skyledger.functions.naming import batch_id_at
 from skyledger.operators.attempts import RUN, finishes_phase, found_bad_rows, has_error, is_successful_load
 from skyledger.operators.batches import sum_by_batch
 from skyledger.operators.groups import explode_range
-from skyledger.operators.ordered import magnitude_bucket, order_statistics, percentile_position
+from skyledger.operators.ordered import order_statistics, percentile_position
 from skyledger.schema import FAILED, PHASES, SUCCESS
-from skyledger.scratch import materialize
 from skyledger.sources.csv_reports import parse_reports
 
 
@@ -57,13 +56,13 @@ def phase_durations(audit: DataFrame) -> DataFrame:
     """
     keys = ["run_date", "phase"]
     seconds = micros_between(F.col("start_time"), F.col("end_time")) / MICROS_PER_SECOND
-    histogram = materialize(
+    histogram = (
         audit.distinct()
         .groupBy(F.col("start_time").cast("date").alias("run_date"), "phase", seconds.alias("value"))
         .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures"))
         .withColumn("frequency", F.when(F.col("value") >= 0, F.col("attempts")).otherwise(0))
     )
-    totals = histogram.groupBy(*keys).agg(
+    totals = (
         F.sum("attempts").alias("attempts"),
         F.sum("failures").alias("failures"),
         (F.sum("attempts") - F.sum("frequency")).alias("clock_errors"),
@@ -71,8 +70,7 @@ def phase_durations(audit: DataFrame) -> DataFrame:
         F.max(F.when(F.col("frequency") > 0, F.col("value"))).alias("max_seconds"),
     )
     positions = {"p50_seconds": percentile_position(50), "p95_seconds": percentile_position(95)}
-    percentiles = order_statistics(histogram, keys, magnitude_bucket(F.col("value")), positions)
-    return totals.join(percentiles, keys, "left").select(
+    return order_statistics(histogram, keys, positions, *totals).select(
         *keys, "attempts", "failures", "clock_errors", "mean_seconds", *positions, "max_seconds"
     )
 

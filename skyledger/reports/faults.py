@@ -11,7 +11,7 @@ from skyledger.functions.clock import MICROS_PER_MINUTE, hour_start, hours, micr
 from skyledger.functions.logic import any_of
 from skyledger.functions.readable import read_time
 from skyledger.operators.groups import most_frequent, one_row_per_label, with_group_figures
-from skyledger.operators.ordered import MIDDLE_POSITIONS, magnitude_bucket, order_statistics
+from skyledger.operators.ordered import MIDDLE_POSITIONS, order_statistics
 from skyledger.operators.readings import (
     COMPARISON_DECIMALS,
     READING_IDENTITY,
@@ -59,7 +59,7 @@ def stale_feeds(history: DataFrame, stale_after_minutes: int = 60) -> DataFrame:
     """Per city and day of fetching, how old the provider's readings were, with the exact median age."""
     keys = ["city", "fetch_date"]
     fetched_at, age, frequency = F.col("fetched_at"), F.col("value"), F.col("frequency")
-    histogram = materialize(
+    histogram = (
         timed_rows(history.distinct())
         .withColumn("fetched_at", read_time(F.col("local_time")))
         .where(fetched_at >= time_literal(EARLIEST_TIME))
@@ -67,15 +67,15 @@ def stale_feeds(history: DataFrame, stale_after_minutes: int = 60) -> DataFrame:
         .groupBy("city", fetched_at.cast("date").alias("fetch_date"), "value")
         .agg(F.count("*").alias("frequency"))
     )
-    totals = histogram.groupBy(*keys).agg(
+    totals = (
         F.sum(frequency).alias("fetches"),
         F.sum(F.when(age > stale_after_minutes, frequency).otherwise(0)).alias("stale"),
         F.sum(F.when(age < 0, frequency).otherwise(0)).alias("ahead"),
         F.max(age).alias("max_age_minutes"),
     )
-    middles = order_statistics(histogram, keys, magnitude_bucket(age), MIDDLE_POSITIONS)
+    figures = order_statistics(histogram, keys, MIDDLE_POSITIONS, *totals)
     median = ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_age_minutes")
-    return totals.join(middles, keys).select(*keys, "fetches", "stale", "ahead", median, "max_age_minutes")
+    return figures.select(*keys, "fetches", "stale", "ahead", median, "max_age_minutes")
 
 
 def repeats_across_batches(history: DataFrame) -> DataFrame:

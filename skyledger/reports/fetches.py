@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_text
-from skyledger.functions.clock import second_number
 from skyledger.functions.logic import computed_once
 from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response
 from skyledger.operators.groups import with_group_figures
@@ -40,7 +39,7 @@ def rate_peaks(responses: DataFrame) -> DataFrame:
     """Per collector and day: its calls, the most within any 60 seconds, and when that was first reached.
 
     A request adds one to the collector's load when it is made and takes one away a minute later. The load is the
-    running sum of these steps, so requests are never paired, and no task sees more than a second of a collector.
+    running sum of these steps, so requests are never paired, and a busy collector is spread over many tasks.
     """
     moments = (
         responses.select("request_id", "collector_id", "requested_at", "http_status")
@@ -55,7 +54,7 @@ def rate_peaks(responses: DataFrame) -> DataFrame:
     rise = F.struct(at.alias("at"), requests.alias("step"))
     fall = F.struct((at + F.expr("INTERVAL 60 SECONDS")).alias("at"), (-requests).alias("step"))
     steps = moments.select("collector_id", "rate_limited", F.inline(F.array(rise, fall)))
-    loads = running_sum(steps, ["collector_id"], ["at"], second_number(F.col("at")), "step", "load")
+    loads = running_sum(steps, ["collector_id"], ["at"], "step", "load")
     return (
         loads.where(F.col("step") > 0)
         .groupBy("collector_id", F.col("at").cast("date").alias("request_date"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import hour_number
 from skyledger.operators.attempts import RUN
 from skyledger.operators.documents import is_usable_response
 from skyledger.operators.ordered import running_sum
@@ -45,9 +44,8 @@ def change_history(files: DataFrame) -> DataFrame:
     Each usable version is compared with the one before by grouping, so that only actual changes are put in order.
     """
     location = ["collector_id", "city_key"]
-    usable = materialize(usable_settings(files)).withColumn("one", F.lit(1))
-    versions = running_sum(usable, ["collector_id"], VERSION_ORDER, hour_number(F.col("saved_at")), "one", "version")
-    versions = materialize(versions.drop("one"))
+    usable = usable_settings(files).withColumn("one", F.lit(1))
+    versions = materialize(running_sum(usable, ["collector_id"], VERSION_ORDER, "one", "version").drop("one"))
 
     # Wrapped in a struct to tell a location with null coordinates from one that is not listed.
     listing = F.struct("coords")

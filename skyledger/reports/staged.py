@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.batches import batch_ids_in, of_batches, sum_by_batch
 from skyledger.operators.groups import look_up
-from skyledger.operators.ordered import magnitude_bucket, running_sum
+from skyledger.operators.ordered import running_sum
 from skyledger.operators.readings import distinct_readings
 from skyledger.schema import MEASURES
 from skyledger.scratch import materialize
@@ -63,13 +63,12 @@ def distribution_drift(staged: DataFrame, history: DataFrame) -> DataFrame:
     and looked up at those points, rather than being merged with every batch.
     """
     batch = ["batch_id", "measure"]
-    bucket = magnitude_bucket(F.col("value"))
     new = _histogram(staged, ["batch_id"], "in_batch")
     old = _histogram(history, [], "in_history")
 
     points = old.join(new.select("measure", "value").distinct(), ["measure", "value"], "full").fillna(0, "in_history")
-    history_curve = running_sum(points, ["measure"], ["value"], bucket, "in_history", "history_so_far")
-    batch_curves = running_sum(new, batch, ["value"], bucket, "in_batch", "batch_so_far")
+    history_curve = running_sum(points, ["measure"], ["value"], "in_history", "history_so_far")
+    batch_curves = running_sum(new, batch, ["value"], "in_batch", "batch_so_far")
     history_totals = _totals(old, ["measure"], "in_history", "history")
 
     def gap(batch_rows: Column, history_rows: Column) -> Column:

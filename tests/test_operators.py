@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.operators.clipping import LONGEST_LOCAL_HISTOGRAM, sigma_clip
 from skyledger.operators.components import connected_components
 from skyledger.operators.groups import explode_range, look_up
-from skyledger.operators.ordered import magnitude_bucket, order_statistics, percentile_position, running_sum
+from skyledger.operators.ordered import order_statistics, percentile_position, running_sum
 from skyledger.operators.settings import explode_cities, locations_in_force, parse_settings, with_city_list
 from skyledger.operators.spatial import chained_groups, nearest_places
 from skyledger.sources.datasets import LAYOUTS
 from tests import plain
-from tests.helpers import NOW, assert_same_rows, frame, values
+from tests.helpers import NOW, assert_same_rows, frame, settings, values
 
 
 def test_long_ranges_are_expanded_whole(spark):
@@ -40,11 +40,13 @@ def numbers() -> list[dict]:
 
 @pytest.fixture
 def number_rows(spark, numbers):
-    return frame(spark, numbers, {"key": "string", "value": "double"})
+    """Partitions are not merged, so the largest group really is cut into several ranges."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield frame(spark, numbers, {"key": "string", "value": "double"})
 
 
-def test_running_sums_include_ties_and_earlier_buckets(numbers, number_rows):
-    found = running_sum(number_rows, ["key"], ["value"], magnitude_bucket(F.col("value"), 2), "value", "sum")
+def test_running_sums_include_ties_and_earlier_ranges(numbers, number_rows):
+    found = running_sum(number_rows, ["key"], ["value"], "value", "sum")
     groups = plain.grouped(numbers, lambda row: row["key"])
     sums = (sum(other["value"] for other in groups[row["key"]] if other["value"] <= row["value"]) for row in numbers)
     assert_same_rows(found, (row | {"sum": total} for row, total in zip(numbers, sums)))
@@ -58,7 +60,7 @@ def test_order_statistics_are_exact(numbers, number_rows):
     for key, rows in plain.grouped(numbers, lambda row: row["key"]).items():
         ordered = sorted(row["value"] for row in rows)
         expected.append({"key": key} | {f"p{p}": ordered[math.ceil(len(rows) * p / 100) - 1] for p in percents})
-    assert_same_rows(order_statistics(histogram, ["key"], magnitude_bucket(F.col("value"), 2), positions), expected)
+    assert_same_rows(order_statistics(histogram, ["key"], positions), expected)
 
 
 @pytest.mark.parametrize("longest_local", [LONGEST_LOCAL_HISTOGRAM, 1], ids=["in tasks", "across tasks"])

@@ -1,23 +1,26 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.documents import flatten, latest_documents
 from skyledger.operators.groups import with_group_figures
+from skyledger.operators.ordered import running_sum
 from skyledger.operators.rules import quarantine, valid_rows
 from skyledger.reports.faults import gaps
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.warehouse import Partition, TableSpec
-from tests.helpers import data_files, final_plan, settings
+from tests.helpers import data_files, final_plan, settings, values
 
 # Limits under which a few thousand rows behave as terabytes would.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -62,6 +65,14 @@ def test_a_hot_group_is_split_when_its_figures_are_looked_up(spark, skewed):
         assert "skew=true" in final_plan(with_group_figures(skewed, ["key"], F.count("*").alias("rows")))
 
 
+def test_a_running_sum_over_one_key_is_spread_over_many_tasks(spark, skewed):
+    with settings(spark, AS_IF_HUGE):
+        sums = running_sum(skewed.where("key = 0"), ["key"], ["id"], "id", "sum")
+        rows_per_task = Counter(values(sums.withColumn("task", F.spark_partition_id()), "task"))
+        assert sums.where("sum = id * (id + 3) / 6").count() == 20_000
+    assert max(rows_per_task.values()) < 20_000 / 4
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse, skewed):
     table = warehouse.table(TableSpec("trial", "skewed", dict(skewed.dtypes), (Partition("key", "bigint"),)))
     with settings(spark, AS_IF_HUGE):
