@@ -52,7 +52,8 @@ def parse_reports(files: DataFrame) -> DataFrame:
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in QUARANTINE_ROW))
     records = (
         split.withColumn("positions", positions)
-        .select(*kept, "positions", F.posexplode("records").alias("line", "record"))
+        # For a plain explode the optimizer would split each file twice more, to see if it has any records.
+        .select(*kept, "positions", F.posexplode_outer("records").alias("line", "record"))
         .where(F.col("line") > 0)
         .withColumn("cells", _cells(F.col("record")))
     )

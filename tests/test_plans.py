@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from skyledger.operators.rules import quarantine, valid_rows
 from skyledger.reports.faults import gaps
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.warehouse import Partition, TableSpec
-from tests.helpers import data_files, final_plan, settings, values
+from tests.helpers import data_files, final_plan, records, settings
 
 # Limits under which a few thousand rows behave as terabytes would.
 AS_IF_HUGE = {
@@ -68,9 +69,9 @@ def test_a_hot_group_is_split_when_its_figures_are_looked_up(spark, skewed):
 def test_a_running_sum_over_one_key_is_spread_over_many_tasks(spark, skewed):
     with settings(spark, AS_IF_HUGE):
         sums = running_sum(skewed.where("key = 0"), ["key"], ["id"], "id", "sum")
-        rows_per_task = Counter(values(sums.withColumn("task", F.spark_partition_id()), "task"))
-        assert sums.where("sum = id * (id + 3) / 6").count() == 20_000
-    assert max(rows_per_task.values()) < 20_000 / 4
+        found = records(sums.withColumn("task", F.spark_partition_id()))
+    assert sorted(row["sum"] for row in found) == list(accumulate(range(0, 60_000, 3)))
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 4
 
 
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, warehouse, skewed):
