@@ -1,4 +1,4 @@
-"""The command line: run the hourly job or one of its stages on a warehouse, or try any job or report by name."""
+"""The command line: run the stages, upkeep and streams on a warehouse, or try any job or report by name."""
 
 import argparse
 import json
@@ -18,15 +18,20 @@ from skyledger.operators.batches import batch_ids_in
 from skyledger.operators.documents import batch_files
 from skyledger.operators.rules import WEATHER_RULES, RuleSet
 from skyledger.plans.check import check_batches
+from skyledger.plans.derived import merge_readings, refresh_summary
 from skyledger.plans.fetch import fetch_batch
 from skyledger.plans.ingest import ingest_files, ingest_responses
 from skyledger.plans.load import LoadMode, load_batches
 from skyledger.plans.process import process_batches
+from skyledger.plans.publish import publish_strict, recover_quarantined
 from skyledger.plans.run import resume_batches, run_batches
+from skyledger.plans.upkeep import compact
 from skyledger.session import build_session
 from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset, read_loose_files, read_settings_file
 from skyledger.sources.warehouse import Warehouse, drop_scratch_warehouses
+from skyledger.streaming.jobs import STREAMS
+from skyledger.streaming.runner import catch_up
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +81,37 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     load_batches(warehouse, warehouse.table(tables.STAGING).read(), args.batch_ids, args.mode, args.gated)
 
 
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Publish the sound rows of processed batches, fully typed and one copy each."""
+    publish_strict(warehouse, warehouse.table(tables.PROCESSED).read(args.batch_ids), args.batch_ids)
+
+
+def _recover(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Repair the quarantined rows whose only faults are decimal commas or day-first dates."""
+    recover_quarantined(warehouse)
+
+
+def _derive(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the keyed readings and the daily summary up to date with loaded batches."""
+    final = warehouse.table(tables.FINAL)
+    merge_readings(warehouse, final.read(args.batch_ids))
+    refresh_summary(warehouse, final.read(), args.batch_ids)
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite the final table into daily folders without exact copies, as public.weather_by_day."""
+    compact(warehouse, warehouse.table(tables.FINAL).read())
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in its dataset's folder."""
+    writer = STREAMS[args.job].writer(warehouse, args.data)
+    if args.once:
+        catch_up(writer)
+    else:
+        writer.start().awaitTermination()
+
+
 def _rules_file(path: str) -> RuleSet:
     try:
         return RuleSet.from_config(json.loads(Path(path).read_text(encoding="utf-8")))
@@ -86,12 +122,14 @@ def _rules_file(path: str) -> RuleSet:
 _ARGUMENTS = {
     "batches": ("batch_ids", {"nargs": "+", "metavar": "BATCH_ID"}),
     "any_batches": ("batch_ids", {"nargs": "*", "metavar": "BATCH_ID", "help": "default: every batch in the input"}),
-    "data": ("--data", {"required": True, "help": "folder that holds api_responses.parquet"}),
+    "data": ("--data", {"required": True, "help": "folder that holds the datasets"}),
     "files": ("--files", {"required": True, "help": "folder of JSON documents"}),
     "settings": ("--settings", {"required": True, "help": "JSON file with api_key and cities"}),
     "url": ("--url", {"required": True, "help": "the provider's address, with {api_key} and {coords} in it"}),
     "rules": ("--rules", {"type": _rules_file, "default": WEATHER_RULES, "help": "JSON file of quality rules"}),
     "gated": ("--gated", {"action": "store_true", "help": "hold back the batches that failed the check"}),
+    "job": ("job", {"choices": STREAMS}),
+    "once": ("--once", {"action": "store_true", "help": "stop when all that has arrived is handled"}),
     "mode": (
         "--append",
         {
@@ -104,7 +142,7 @@ _ARGUMENTS = {
     ),
 }
 
-_STAGES = {
+_WAREHOUSE_COMMANDS = {
     "collect": (_collect, ("settings", "url", "rules", "gated")),
     "run": (_run, ("any_batches", "data", "rules", "mode", "gated")),
     "resume": (_resume, ("rules", "gated")),
@@ -113,15 +151,20 @@ _STAGES = {
     "process": (_process, ("batches",)),
     "check": (_check, ("batches", "rules")),
     "load": (_load, ("batches", "mode", "gated")),
+    "publish": (_publish, ("batches",)),
+    "recover": (_recover, ()),
+    "derive": (_derive, ("batches",)),
+    "compact": (_compact, ()),
+    "stream": (_stream, ("job", "data", "once")),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Hourly weather observations on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (stage, arguments) in _STAGES.items():
-        command = commands.add_parser(name, help=stage.__doc__, description=stage.__doc__)
-        command.set_defaults(stage=stage)
+    for name, (action, arguments) in _WAREHOUSE_COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
         command.add_argument("--warehouse", required=True, help="root folder of the tables")
         command.add_argument("--prefix", default="", help="prefix of the SQL namespaces, one for each warehouse")
         for argument in arguments:
@@ -144,7 +187,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         else:
             result.show()
     finally:
-        drop_scratch_warehouses(spark)
+        drop_scratch_warehouses()
 
 
 def _log_errors(warehouse: Warehouse, since: datetime) -> bool:
@@ -171,5 +214,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         _query(spark, args)
         return 0
     warehouse, started_at = Warehouse(spark, args.warehouse, args.prefix), utc_now()
-    args.stage(warehouse, args)
+    args.action(warehouse, args)
     return int(_log_errors(warehouse, started_at))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Marks what this process made, which is all that it may ever remove.
-PROCESS_TOKEN = uuid.uuid4().hex[:12]
+_PROCESS_TOKEN = uuid.uuid4().hex[:12]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    return f"{_shared_folder(spark)}/skyledger-{PROCESS_TOKEN}"
+    return f"{_shared_folder(spark)}/skyledger-{_PROCESS_TOKEN}"
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -23,12 +23,17 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_loose_files(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
+def follow_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same dataset as a stream of the files that arrive in it, for which it must be a folder."""
+    return spark.readStream.schema(ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of text files, such as documents or CSV reports, as one `raw_files` row per file.
 
     Spark passes over files of no bytes and those whose names begin with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select(
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.groups import distinct_texts, look_up
 from skyledger.schema import Layout, ddl
-from skyledger.scratch import PROCESS_TOKEN, hadoop_path, scratch_folder, temporary_table
+from skyledger.scratch import hadoop_path, scratch_folder, temporary_table
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-_SCRATCH_PREFIX = f"scratch_{PROCESS_TOKEN}_"
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The scratch warehouses that this process has made, which are the only ones that it may drop.
+_scratch_warehouses: list["Warehouse"] = []
+
 
 @dataclass(frozen=True)
 class Partition:
-    """A folder level of a table. With `derive` it is computed when rows are written, and readers do not see it."""
+    """A folder level of a table. With `derive` it is computed when rows are written, and `read` leaves it out."""
 
     name: str
     sql_type: str
@@ -112,6 +114,7 @@ class Table:
         return self._with_empty_partition(reader.load([_without_wildcards(folder) for folder in folders]))
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows` in new files, touching none of the stored ones."""
         self._arranged(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
@@ -187,12 +190,15 @@ class Warehouse:
             raise ValueError(f"A namespace cannot begin with {prefix!r}")
         file_system, path = hadoop_path(spark, root)
         self.spark, self.root, self.prefix = spark, file_system.makeQualified(path).toString(), prefix
+        self.created_namespaces: set[str] = set()
         self._opened: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse of its own for one trial run, in this process's scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"{_SCRATCH_PREFIX}{uuid.uuid4().hex[:8]}_")
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:16]}_")
+        _scratch_warehouses.append(warehouse)
+        return warehouse
 
     def folder(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
@@ -200,7 +206,9 @@ class Warehouse:
     def namespace(self, name: str) -> str:
         """The SQL name of a namespace, created if it is missing."""
         namespace = self.prefix + name
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.folder(name))}")
+        if not self.spark.catalog.databaseExists(namespace):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.folder(name))}")
+            self.created_namespaces.add(namespace)
         return namespace
 
     def table(self, spec: TableSpec) -> Table:
@@ -217,7 +225,9 @@ class Warehouse:
         return self._opened[name]
 
 
-def drop_scratch_warehouses(spark: SparkSession) -> None:
-    """Drop the scratch warehouses that this process made. Results that read from them become unusable."""
-    for row in spark.sql(f"SHOW DATABASES LIKE '{_SCRATCH_PREFIX}*'").collect():
-        spark.sql(f"DROP DATABASE {row.namespace} CASCADE")
+def drop_scratch_warehouses() -> None:
+    """Take this process's scratch warehouses out of the catalog. Results that read from them become unusable."""
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        for namespace in warehouse.created_namespaces:
+            warehouse.spark.sql(f"DROP DATABASE {namespace} CASCADE")

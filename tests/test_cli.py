@@ -3,12 +3,25 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import main
 from skyledger.queries import by_name
 from skyledger.sources import tables
-from tests.helpers import BATCH, LATER_BATCH, document, final_row, records, response, values, write_datasets
+from skyledger.sources.datasets import LAYOUTS
+from skyledger.streaming.weather import region_periods
+from tests.helpers import (
+    BATCH,
+    LATER_BATCH,
+    arrow_table,
+    document,
+    final_row,
+    records,
+    response,
+    values,
+    write_datasets,
+)
 
 
 @pytest.fixture
@@ -47,6 +60,26 @@ def test_the_stages_run_one_by_one_on_loose_files_with_rules_of_their_own(comman
     assert records(warehouse.table(tables.FINAL).read()) == [final_row()]
 
 
+def test_the_upkeep_commands_work_on_the_warehouse_of_a_run(spark, command, warehouse, tmp_path):
+    bodies = [document(), document(), document(city="Brenna", gust_kph="14,5")]
+    write_datasets(tmp_path, api_responses=[response(number, body=body) for number, body in enumerate(bodies)])
+    for words in (("run", "--data", tmp_path), ("publish", BATCH), ("recover",), ("derive", BATCH), ("compact",)):
+        assert command(*words) == 0
+    expected = {"strict_weather": ["Alderby"], "recovered_weather": ["Brenna"]}
+    expected |= dict.fromkeys(("readings", "daily_summary", "weather_by_day"), ["Alderby", "Brenna"])
+    assert {name: values(spark.table(f"{warehouse.prefix}public.{name}"), "city") for name in expected} == expected
+
+
+def test_a_stream_goes_on_where_it_stopped(command, warehouse, tmp_path):
+    pq.write_table(arrow_table([{"city": "Alderby"}], LAYOUTS["places"]), tmp_path / "places.parquet")
+    inbox = tmp_path / "weather_history.parquet"
+    inbox.mkdir()
+    for arrived in (1, 2):
+        pq.write_table(arrow_table([final_row()], LAYOUTS["weather_history"]), inbox / f"{arrived}.parquet")
+        assert command("stream", "regions", "--data", tmp_path, "--once") == 0
+        assert values(region_periods(warehouse), "row_count") == [arrived] * 2
+
+
 def test_a_query_writes_its_result_but_never_over_a_folder(spark, awkward_dir, tmp_path):
     words = ["query", "dq_stage_valid_rows", "--data", str(awkward_dir), "--output", str(tmp_path / "result")]
     assert main(words) == 0
