@@ -62,7 +62,8 @@ def refresh_summary(warehouse: Warehouse, final_rows: DataFrame, batch_ids: Coll
     """Bring the daily summary up to date after these batches were loaded or replaced in `final_rows`.
 
     The index keeps the dates on which a batch ever had readings. It names the dates to rewrite, including those
-    that only replaced rows touched, and the few batches that must be read to recompute them.
+    that only replaced rows touched, and the few batches that must be read to recompute them. So every batch loaded
+    since `build_summary` has to be passed here.
     """
     index = warehouse.table(tables.BATCH_DATES)
     arrived = _batch_dates(of_batches(final_rows, batch_ids))

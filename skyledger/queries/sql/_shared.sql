@@ -66,7 +66,8 @@ parsed AS (
             CASE WHEN regexp_full_match(n, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
                 AND isfinite(try_cast(n AS DOUBLE)) THEN try_cast(n AS DOUBLE) END
             FOR n IN [
-                temperature_c, wind_kph, pressure_mb, precip_mm, humidity, feelslike_c, windchill_c, dewpoint_c, gust_kph
+                temperature_c, wind_kph, pressure_mb, precip_mm, humidity, feelslike_c, windchill_c, dewpoint_c,
+                gust_kph
             ]
         ] AS numbers,
         struct_pack(

@@ -1,4 +1,6 @@
-WITH runs AS (SELECT collector_id, batch_id, date_trunc('hour', min(start_time)) AS run_hour FROM attempts GROUP BY ALL),
+WITH runs AS (
+    SELECT collector_id, batch_id, date_trunc('hour', min(start_time)) AS run_hour FROM attempts GROUP BY ALL
+),
 gaps AS (
     SELECT collector_id,
         range(run_hour + INTERVAL 1 HOUR, lead(run_hour) OVER in_order, INTERVAL 1 HOUR) AS missed

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT batch_id, true AS is_typed, unnest(fields, recursive := true) FROM checked
     UNION ALL
-    SELECT batch_id, false, unnest(['city', 'condition_desc', 'wind_dir']), unnest([city, condition_desc, wind_dir]), NULL
+    SELECT batch_id, false, unnest(['city', 'condition_desc', 'wind_dir']), unnest([city, condition_desc, wind_dir]),
+        NULL
     FROM processed_weather
 )
 SELECT batch_id, field, count(*) AS row_count,

@@ -20,7 +20,8 @@ repaired AS (
         [fields[i].field FOR i IN generate_series(1, 11) IF fixed[i] IS NOT NULL] AS names
     FROM fixes
 )
-SELECT raw.city, make_timestamp((v[1] * 1e6)::BIGINT) AS local_time, make_timestamp((v[2] * 1e6)::BIGINT) AS last_updated,
+SELECT raw.city, make_timestamp((v[1] * 1e6)::BIGINT) AS local_time,
+    make_timestamp((v[2] * 1e6)::BIGINT) AS last_updated,
     v[3] AS temperature_c, raw.condition_desc, v[4] AS wind_kph, raw.wind_dir, v[5] AS pressure_mb, v[6] AS precip_mm,
     v[7]::BIGINT AS humidity, v[8] AS feelslike_c, v[9] AS windchill_c, v[10] AS dewpoint_c, v[11] AS gust_kph,
     raw.batch_id, array_to_string(names, ',') AS repaired_fields

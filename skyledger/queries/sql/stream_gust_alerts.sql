@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY city ORDER BY observed_at) + INTERVAL 2 HOUR AS after_pause
+    SELECT *,
+        observed_at > lag(observed_at) OVER (PARTITION BY city ORDER BY observed_at) + INTERVAL 2 HOUR AS after_pause
     FROM (SELECT city, observed_at, max(gust_kph) AS peak FROM timed WHERE gust_kph >= 50 GROUP BY ALL)
 )
 SELECT city, min(observed_at) AS started_at, max(observed_at) AS ended_at, count(*) AS gust_times,

@@ -1,6 +1,6 @@
 """Live tables of the weather: the latest conditions, sliding regional figures and gust alerts."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -76,23 +76,29 @@ def track_gusts(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
 
 
 def absorb_gusts(warehouse: Warehouse, gusts: DataFrame, epoch: int) -> None:
-    """One increment of `track_gusts`: log the gusts, then rebuild the alerts that they can have changed.
+    """One increment of `track_gusts`: log the gusts, then rebuild from the log the alerts that they can have changed.
 
-    Those are the alerts ending no earlier than the day before the earliest new gust, and the log is read only
-    back to where the first of them starts. Logging a gust twice changes no alert.
+    Logging a gust twice changes no alert.
     """
     log, alerts = warehouse.table(tables.GUSTS), warehouse.table(tables.GUST_ALERTS)
-    new_days = log.partitions_of(gusts)
+    new_days = [date.fromisoformat(day) for day in log.partitions_of(gusts)]
     if not new_days:
         return
     log.append(gusts.groupBy("city", "observed_at").agg(F.max("gust_kph").alias("gust_kph")))
+    logged_days = [date.fromisoformat(day) for day in log.partitions()]
 
-    open_from = date.fromisoformat(new_days[0]) - timedelta(days=1)
-    open_days = [day for day in alerts.partitions() if day >= open_from.isoformat()]
-    first_start = F.least(F.min("started_at").cast("date"), F.lit(open_from))
-    read_from = alerts.read(open_days).agg(first_start).first()[0]
-    recent = log.read([day for day in log.partitions() if day >= read_from.isoformat()])
-    alerts.replace(gust_episodes(recent).where(F.col("ended_at").cast("date") >= open_from), open_days)
+    # Alerts are stored by the day on which they end. Each such day spans back to the earliest start among them.
+    end_day = F.col("ended_at").cast("date")
+    spans = {day: day for day in logged_days}
+    spans.update(alerts.read().groupBy(end_day).agg(F.min("started_at").cast("date")).collect())
+    affected = {end: start for end, start in spans.items() if any(_adjoins(day, start, end) for day in new_days)}
+    needed = [str(day) for day in logged_days if any(_adjoins(day, start, end) for end, start in affected.items())]
+    alerts.replace(gust_episodes(log.read(needed)).where(end_day.isin(*affected)), [str(day) for day in affected])
+
+
+def _adjoins(day: date, start: date, end: date) -> bool:
+    """Whether a day lies in a span or next to it, so that an episode can run from one into the other."""
+    return (start - day).days <= 1 and (day - end).days <= 1
 
 
 def gust_episodes(gusts: DataFrame) -> DataFrame:

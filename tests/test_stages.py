@@ -1,4 +1,7 @@
-"""What the four stages leave in the warehouse, alone, together, and when they fail or run again."""
+"""What the four stages leave in the warehouse, alone, together, and when they fail or run again.
+
+The damaged documents and the failures here are made up for the tests.
+"""
 
 import csv
 import json

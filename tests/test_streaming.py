@@ -3,10 +3,12 @@
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators.readings import timed_rows
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW, FLAT_ROW, RAW_FILE, ddl
 from skyledger.sources.datasets import LAYOUTS
 from skyledger.streaming import documents, quality, runs, tables, weather
@@ -19,6 +21,7 @@ from tests.helpers import (
     arrow_table,
     assert_same_rows,
     audit_row,
+    data_files,
     document,
     final_row,
     flat_row,
@@ -116,10 +119,11 @@ def test_a_late_row_is_added_once_to_both_its_periods(spark, warehouse, feed):
     ]
 
 
-def test_a_late_gust_merges_alerts_even_across_days(warehouse, feed):
-    def gust(hour: int) -> dict:
-        return final_row(last_updated=str(NOW + timedelta(hours=hour)), gust_kph=50.0 + hour)
+def gust(hour: int) -> dict:
+    return final_row(last_updated=str(NOW + timedelta(hours=hour)), gust_kph=50.0 + hour)
+
 
+def test_a_late_gust_merges_alerts_even_across_days(warehouse, feed):
     deliver, alerts = feed(weather.track_gusts, FINAL_ROW), warehouse.table(tables.GUST_ALERTS)
     deliver(gust(0), *map(gust, range(10, 101, 2)), gust(104))
     assert values(alerts.read(), "gust_times") == [1, 1, 46]
@@ -130,6 +134,26 @@ def test_a_late_gust_merges_alerts_even_across_days(warehouse, feed):
     ]
 
 
+def test_alerts_are_right_after_every_increment_in_any_order(spark, warehouse):
+    random = Random(0)
+    stretches = [list(range(start, start + 30, 2)) for start in range(0, 330, 30) if start != 150]
+    arrived = []
+    for epoch, stretch in enumerate(random.sample(stretches, len(stretches))):
+        weather.absorb_gusts(warehouse, timed_rows(frame(spark, map(gust, stretch), FINAL_ROW)), epoch)
+        arrived = sorted(arrived + stretch)
+        episodes = plain.grouped(arrived, lambda hour: hour - 2 * arrived.index(hour)).values()
+        expected = [(NOW + timedelta(hours=hours[0]), len(hours)) for hours in episodes]
+        assert values(warehouse.table(tables.GUST_ALERTS).read(), "started_at", "gust_times") == expected
+
+
+def test_a_very_late_gust_leaves_the_days_between_untouched(warehouse, feed):
+    deliver, alerts = feed(weather.track_gusts, FINAL_ROW), warehouse.table(tables.GUST_ALERTS)
+    deliver(gust(200))
+    untouched = data_files(alerts.location)
+    deliver(gust(0), gust(400))
+    assert untouched < data_files(alerts.location)
+
+
 def test_a_verdict_is_revised_whichever_row_comes_first(warehouse, feed):
     deliver = feed(runs.track_runs, COLLECTOR_AUDIT_ROW)
     deliver(audit_row("ingest"), audit_row("load", collector_id=2))
