@@ -57,6 +57,7 @@ def export_reports(warehouse: Warehouse, quarantined: DataFrame) -> None:
 
 
 def stored_reports(warehouse: Warehouse) -> DataFrame:
+    """The records of all reports written so far, each with its `report_name`."""
     return csv_reports.read_reports(warehouse.spark, _report_folder(warehouse))
 
 

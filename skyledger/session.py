@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for local work. The library itself runs on any session."""
+"""A Spark session for the command line and for local work. The library itself needs none of these settings."""
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +12,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The stages and the increments of a stream run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _LOCAL_SETTINGS = {
@@ -23,6 +22,8 @@ _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Small tasks would otherwise each clear a memory page of up to 64 MB.
     "spark.buffer.pageSize": "4m",
+    # Every start of a stream clones the session; with one class loader the clones share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

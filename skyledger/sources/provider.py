@@ -31,7 +31,7 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         except HTTPError as refusal:
             answer = refusal
         with answer:
-            # A file: URL, as of a recorded answer, has no status.
+            # A file: URL, such as that of a recorded answer, has no status.
             return answer.status or 200, answer.read().decode("utf-8", errors="replace")
     except (OSError, HTTPException):
         return None, None

@@ -12,6 +12,7 @@ from skyledger.sources.warehouse import Partition, TableSpec
 
 
 def date_of(time_column: str, name: str) -> Partition:
+    """A folder per date of a time column."""
     return Partition(name, "date", lambda: F.col(time_column).cast("date"))
 
 

@@ -19,6 +19,7 @@ class StreamJob:
     consults: tuple[str, ...] = ()
 
     def writer(self, warehouse: Warehouse, data_dir: str) -> DataStreamWriter:
+        """The job on the datasets in a folder, ready to be started."""
         static = (read_dataset(warehouse.spark, data_dir, name) for name in self.consults)
         return self.job(warehouse, follow_dataset(warehouse.spark, data_dir, self.follows), *static)
 

@@ -64,6 +64,7 @@ def _period_totals() -> list[Column]:
 
 
 def region_periods(warehouse: Warehouse) -> DataFrame:
+    """The figures that `track_regions` has kept so far."""
     mean = (F.col("temp_sum") / F.col("row_count")).alias("mean_temp_c")
     stored = warehouse.table(tables.REGION_PERIODS).read()
     return stored.select(*_REGION_PERIOD, "row_count", mean, "max_gust_kph", "wet_rows")

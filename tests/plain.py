@@ -54,6 +54,11 @@ def json_value(text: str | None, read_number: Callable | None = None):
         return INVALID
 
 
+def is_usable(response: dict) -> bool:
+    status, body = response["http_status"], json_value(response["body"])
+    return status is not None and status < 400 and isinstance(body, dict) and body != {}
+
+
 def flattened(content: str) -> list[dict]:
     """The flat rows of a file whose leaves are neither objects nor arrays."""
 

@@ -210,6 +210,21 @@ def test_the_audit_trail_of_a_clean_a_faulty_and_an_empty_batch(spark, tmp_path)
     assert all(row["start_time"] <= row["end_time"] <= row["inserted_at"] for row in records(audit))
 
 
+def test_the_audited_counts_equal_those_of_plain_python(spark, data_dir):
+    expected = []
+    in_order = sorted(dataset_rows(data_dir, "api_responses"), key=lambda row: (row["requested_at"], row["request_id"]))
+    for batch_id, rows in plain.grouped(in_order, lambda row: row["batch_id"]).items():
+        bodies = {row["city_key"].lower().replace(" ", "_"): row["body"] for row in rows if plain.is_usable(row)}
+        flat = [row for body in bodies.values() for row in plain.flattened(body)]
+        valid = sum(None not in row.values() and row["local_time"] > "1900-01-01" for row in flat)
+        checked = ("success", valid) if flat and not plain.quarantined(flat) else ("failed", 0)
+        expected += [(batch_id, "ingest", "success", len(flat)), (batch_id, "dq", *checked)]
+        expected += [(batch_id, "process", "success" if flat else "failed", len(flat))]
+        expected += [(batch_id, "load", "success", valid)] if flat else []
+    audit = stages.run_batches_audit_trail(spark, str(data_dir))
+    assert values(audit, "batch_id", "phase", "status", "rows_processed") == sorted(expected)
+
+
 @pytest.mark.parametrize("steps_done", range(4))
 def test_resuming_after_any_step_loads_each_batch_once(spark, warehouse, steps_done):
     batch_ids = [BATCH, LATER_BATCH]
