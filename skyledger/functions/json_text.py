@@ -11,10 +11,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_EXTENSIONS = dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false")
+_ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+# By default Spark takes some text that is not JSON, and gives up on very long values. Its limit of 1,000 levels of
+# nesting stays, so that a deeper document counts as damaged instead of overflowing a stack.
+STRICT_OPTIONS = _NO_EXTENSIONS | _ANY_LENGTH
+
 _SEAL_MEMBER = "skyledger_seal"
 
 
+def parse(json: Column, sql_type: str) -> Column:
+    """The first JSON value in a text; the parts of it that do not fit the type are null."""
+    return F.from_json(json, sql_type, STRICT_OPTIONS)
+
+
 def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
@@ -26,7 +36,7 @@ def opens_array(text: Column) -> Column:
 def is_valid_json(text: Column) -> Column:
     """True if the text is exactly one strict JSON value of any type; false for null."""
     seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    elements = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
     return _ends_with_seal(elements, seal)
 
 
@@ -44,7 +54,7 @@ def _is_whole_object(text: Column) -> Column:
     """Much faster than `is_valid_json`, as the parser skips over the members instead of copying them."""
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_MEMBER}":"'), seal, F.lit('"}]'))
-    return _ends_with_seal(F.from_json(sealed, f"array<struct<{_SEAL_MEMBER}: string>>", _STRICT)[_SEAL_MEMBER], seal)
+    return _ends_with_seal(parse(sealed, f"array<struct<{_SEAL_MEMBER}: string>>")[_SEAL_MEMBER], seal)
 
 
 def _ends_with_seal(elements: Column, seal: Column) -> Column:
@@ -73,7 +83,7 @@ def quote_numbers(json: Column, members: Iterable[str]) -> Column:
 def array_elements(json: Column) -> Column:
     """The elements of a valid JSON array as texts, of which only the objects parse as objects."""
     # Elements lose their quotes, so a string that spells an object is marked to keep it from passing for one.
-    return F.from_json(F.regexp_replace(json, r'([\[,]\s*+")(?=(?: |\\[nrt])*+\{)', "$1#"), "array<string>")
+    return parse(F.regexp_replace(json, r'([\[,]\s*+")(?=(?: |\\[nrt])*+\{)', "$1#"), "array<string>")
 
 
 def string_value(variant: Column) -> Column:

@@ -53,7 +53,7 @@ def sort_out_objects(files: DataFrame) -> DataFrame:
 
 def flatten(files: DataFrame) -> DataFrame:
     """Like `flatten_parsed`, for JSON that is held as text in `content`. Works on streams too."""
-    document = F.from_json(json_text.quote_numbers(F.col("document"), _LEAF_NAMES), DOCUMENT)
+    document = json_text.parse(json_text.quote_numbers(F.col("document"), _LEAF_NAMES), DOCUMENT)
     return flatten_parsed(sort_out_objects(files).withColumn("document", document))
 
 
@@ -68,7 +68,7 @@ def flatten_parsed(files: DataFrame) -> DataFrame:
     documents = (
         F.when(text.isNull(), F.array("document"))
         .when(json_text.is_blank(text), F.array())
-        .when(_is_json_array(text), F.transform(elements, lambda element: F.from_json(element, DOCUMENT)))
+        .when(_is_json_array(text), F.transform(elements, lambda element: json_text.parse(element, DOCUMENT)))
         .otherwise(F.array(F.lit(None)))
     )
     return _one_row_per_document(files, documents, dropping=("document", "other_text"))
@@ -76,7 +76,8 @@ def flatten_parsed(files: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """The usable responses with the observation's fields added. Numbers keep their values but not their spelling."""
-    return _one_row_per_document(responses.where(is_usable_response()), F.array(F.from_json("body", DOCUMENT)))
+    document = json_text.parse(F.col("body"), DOCUMENT)
+    return _one_row_per_document(responses.where(is_usable_response()), F.array(document))
 
 
 def triage(files: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def triage(files: DataFrame) -> DataFrame:
     return (
         with_batch_id(files)
         .withColumn("verdict", unfit)
-        .withColumn("document", F.when(is_object, F.from_json(content, DOCUMENT)))
+        .withColumn("document", F.when(is_object, json_text.parse(content, DOCUMENT)))
         .withColumn("missing_fields", F.when(is_object, missing))
         .withColumn("verdict", F.coalesce("verdict", completeness))
         .drop("document")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_json_object, string_value
+from skyledger.functions.json_text import is_json_object, parse, string_value
 from skyledger.functions.logic import computed_once
 from skyledger.functions.readable import read_number
 from skyledger.operators.groups import greatest_per_key
@@ -26,7 +26,7 @@ def parse_settings(files: DataFrame) -> DataFrame:
 
 def _parse_with_key(files: DataFrame) -> DataFrame:
     content, settings = F.col("content"), F.col("settings")
-    parsed = F.when(is_json_object(content), F.from_json(content, _SETTINGS_SCHEMA))
+    parsed = F.when(is_json_object(content), parse(content, _SETTINGS_SCHEMA))
     api_key, cities = string_value(settings["api_key"]), settings["cities"]
     status = (
         F.when(content.isNull(), "missing_file")

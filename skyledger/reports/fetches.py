@@ -69,7 +69,7 @@ def rate_peaks(responses: DataFrame) -> DataFrame:
 
 def name_map(responses: DataFrame) -> DataFrame:
     """Each configured city key with each name it was answered with, which shows renamed and merged locations."""
-    name = F.from_json("body", "location struct<name: variant>")["location"]["name"]
+    name = json_text.parse(F.col("body"), "location struct<name: variant>")["location"]["name"]
     pairs = materialize(
         responses.where(is_usable_response())
         .withColumn("name", computed_once(name))

@@ -21,8 +21,7 @@ from skyledger.sources.warehouse import Warehouse
 _LABEL = {"file_name": "string", "modified_at": "timestamp_ntz", "request_id": "bigint"}
 _OTHER_TEXT = {"other_text": "string"}
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# By default the parser gives up on a string of over 20 million characters, which a whole file can be.
-_READ_OPTIONS = _TIME_FORMAT | {"maxStringLen": str(2**31 - 1)}
+_READ_OPTIONS = _TIME_FORMAT | json_text.STRICT_OPTIONS
 
 
 class LandingFolder:

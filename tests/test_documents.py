@@ -27,6 +27,7 @@ CONTENTS = [
     '{"location": {"name": "First"}, "location": {"localtime": "now"}}',
     '{"other_text": "x", "document": {}, "file_name": "y", "batch_id": "z", "location": {"Name": "Wrong case"}}',
     SOUND.replace("\n", "\r\n") + " \t",
+    SOUND.replace("12.5", "9" * 1200),
     SOUND + SOUND,
     SOUND + "," + SOUND,
     *mutations([SOUND], '{}",:\\\n0-', 300),
@@ -70,6 +71,12 @@ def test_a_leaf_that_is_an_object_or_array_gives_its_json(spark):
     assert (json.loads(row["city"]), json.loads(row["wind_dir"])) == ({"a": [1, "b"]}, ["N", "W"])
 
 
+@pytest.mark.parametrize(("depth", "city"), [(900, "Alderby"), (100_000, None)])
+def test_only_absurdly_deep_nesting_counts_as_damage(spark, depth, city):
+    content = SOUND.replace("{", '{"deep": ' + "[" * depth + "]" * depth + ",", 1)
+    assert values(flatten(frame(spark, [raw_file("a", content)], RAW_FILE)), "city") == [city]
+
+
 def test_loose_files_keep_their_names_and_texts(spark, tmp_path):
     expected = sorted([(f"ōtaki + 50%_weather_{BATCH}.json", SOUND), ("notes.txt", "é\r\n")])
     for name, content in expected:
