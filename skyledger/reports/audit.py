@@ -1,6 +1,6 @@
 """What the collectors' run audit says about the health of the hourly job.
 
-A run is one collector in one batch. Windows over a collector see one row per run, which is one an hour.
+A run is one collector in one batch. A collector's rows are combined by run before they are put in order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from skyledger.functions.naming import batch_id_at
 from skyledger.operators.attempts import RUN, finishes_phase, found_bad_rows, has_error, is_successful_load
 from skyledger.operators.batches import sum_by_batch
 from skyledger.operators.groups import explode_range
-from skyledger.operators.ordered import order_statistics, percentile_position
+from skyledger.operators.ordered import order_statistics, percentile_position, running_sum
 from skyledger.schema import FAILED, PHASES, SUCCESS
 from skyledger.sources.csv_reports import parse_reports
 
@@ -93,22 +93,20 @@ def missed_hours(audit: DataFrame) -> DataFrame:
 
 def failure_streaks(audit: DataFrame, min_runs: int = 2) -> DataFrame:
     """Outages: at least `min_runs` runs of a collector in a row that loaded nothing, and the run that ended each."""
-    in_order = Window.partitionBy("collector_id").orderBy("batch_id")
-    runs = audit.groupBy(*RUN).agg(F.bool_or(is_successful_load()).alias("loaded"))
+    runs = audit.groupBy(*RUN).agg(F.bool_or(is_successful_load()).cast("int").alias("loaded"))
+    bad_run, good_run = (F.when(F.col("loaded") == loaded, F.col("batch_id")) for loaded in (0, 1))
+    # The bad runs of a streak and the good one that ends it all have the same number of loads before them.
     return (
-        runs.withColumns(
-            {"loads_so_far": F.count_if("loaded").over(in_order), "next_batch_id": F.lead("batch_id").over(in_order)}
-        )
-        .where(~F.col("loaded"))
-        .groupBy("collector_id", "loads_so_far")
+        running_sum(runs, ["collector_id"], ["batch_id"], "loaded", "loads")
+        .groupBy("collector_id", (F.col("loads") - F.col("loaded")).alias("loads_before"))
         .agg(
-            F.min("batch_id").alias("first_batch_id"),
-            F.max("batch_id").alias("last_batch_id"),
-            F.count("*").alias("runs"),
-            F.max_by("next_batch_id", "batch_id").alias("recovered_batch_id"),
+            F.min(bad_run).alias("first_batch_id"),
+            F.max(bad_run).alias("last_batch_id"),
+            F.count(bad_run).alias("runs"),
+            F.max(good_run).alias("recovered_batch_id"),
         )
         .where(F.col("runs") >= min_runs)
-        .drop("loads_so_far")
+        .drop("loads_before")
     )
 
 
