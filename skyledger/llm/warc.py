@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.functions.logic import computed_once
 from skyledger.scratch import hadoop_path
 
 HEADERS = "array<struct<name: string, value: string>>"
@@ -49,12 +50,15 @@ def digest(content: Column) -> Column:
 
 def record_id(*parts: Column) -> Column:
     """A version 5 UUID of these values, so that a job that is run again names its records the same."""
-    hashed = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), F.concat_ws(" ", *parts).cast("binary")))
-    return F.concat(
-        F.regexp_replace(hashed, r"^(.{8})(.{4}).(.{3}).*", "<urn:uuid:$1-$2-5$3-"),
-        F.translate(F.substring(hashed, 17, 1), "0123456789abcdef", "89ab" * 4),
-        F.regexp_replace(hashed, r"^.{17}(.{3})(.{12}).*", "$1-$2>"),
-    )
+
+    def as_uuid(hashed: Column) -> Column:
+        variant = F.substring(F.lit("89ab" * 4), F.instr(F.lit("0123456789abcdef"), hashed.substr(17, 1)), 1)
+        third, fourth = F.concat(F.lit("5"), hashed.substr(14, 3)), F.concat(variant, hashed.substr(18, 3))
+        groups = F.concat_ws("-", hashed.substr(1, 8), hashed.substr(9, 4), third, fourth, hashed.substr(21, 12))
+        return F.concat(F.lit("<urn:uuid:"), groups, F.lit(">"))
+
+    name = F.concat(F.lit(uuid.NAMESPACE_URL.bytes), F.concat_ws(" ", *parts).cast("binary"))
+    return F.transform(F.array(F.sha1(name)), as_uuid)[0]
 
 
 def header_list(fields: Mapping[str, Column | str]) -> Column:
@@ -82,7 +86,7 @@ def response_records(captures: DataFrame, extra_headers: Mapping[str, Column] |
     headers = header_list(fields | dict(extra_headers or {}))
     unnamed = captures.select(headers.alias("headers"), F.concat(head, body).alias("block"))
     name = header_list({"WARC-Record-ID": record_id(F.col("headers.value"))})
-    return unnamed.withColumn("headers", F.concat(name, "headers"))
+    return unnamed.withColumn("headers", computed_once(F.concat(name, "headers")))
 
 
 def serialized() -> Column:
