@@ -8,17 +8,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from skyledger.llm.batches import as_binaries, as_bytes, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# How much text to encode in one call. More saves time, as words recur, and takes about ten times its size in memory.
-BATCH_BYTES = 14_000_000
+# How much text to encode in one call, which takes about fifteen times its size in memory.
+BATCH_BYTES = 2_000_000
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
+# How much is remembered of the words already encoded. The frequent ones are among the first to be met.
+_REMEMBERED_BYTES = 4_000_000
 
 
 class Tokenizer:
@@ -27,6 +30,9 @@ class Tokenizer:
     With `specials_as_text`, the spelling of a special token in a text is ordinary text.
     """
 
+    _known_words = pa.array([], pa.binary())
+    _known_ids = pa.array([], pa.large_list(pa.uint32()))
+
     def __init__(self, path: str | None = None, specials_as_text: bool = False):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition, self._specials_as_text = file.read_bytes(), specials_as_text
@@ -38,6 +44,8 @@ class Tokenizer:
 
     @cached_property
     def _engine(self) -> tokenizers.Tokenizer:
+        # A task has one core, so the library's own threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         engine = tokenizers.Tokenizer.from_buffer(self._definition)
         engine.encode_special_tokens = self._specials_as_text
         engine.no_truncation()
@@ -103,9 +111,21 @@ class Tokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, of which only those not met in earlier calls are encoded."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places, met = np.full(len(words), -1), np.flatnonzero(matches >= 0)
+        places[matches[met]] = met
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(matches) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words that start a token are run together to save calls; the bytes that the ids stand for part them again."""
         data, offsets = as_bytes(words)
