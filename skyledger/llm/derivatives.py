@@ -73,7 +73,11 @@ def _inherited() -> Column:
         "WARC-Refers-To-Block-Digest": F.coalesce(header("WARC-Block-Digest"), "block_digest"),
         "WARC-Refers-To-Payload-Digest": F.coalesce(header("WARC-Payload-Digest"), "payload_digest"),
     }
-    return F.concat(header_list(links), F.filter("headers", lambda field: ~field["name"].rlike("(?i)^(warc|content)-")))
+    return F.concat(header_list(links), F.filter("headers", lambda field: ~_is_standard(field["name"])))
+
+
+def _is_standard(name: Column) -> Column:
+    return name.startswith("WARC-") | name.rlike("(?i)^(warc|content)-")
 
 
 def _description() -> Column:

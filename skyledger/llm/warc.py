@@ -28,14 +28,20 @@ _LONGEST_LINE = 1 << 20
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
-_FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
+_FOLDED_LINE = re.compile(r"\n[ \t]+")
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS, _RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def header(name: str) -> Column:
-    """The first value in `headers` with this name in any case; null if there is none."""
-    return F.get(F.filter("headers", lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
+    """The first value in `headers` with this name, or else with it in another case; null if there is none."""
+    as_spelt = F.get("headers", F.array_position("headers.name", name).cast("int") - 1)
+    in_any_case = F.get(F.filter("headers", lambda field: _is_named(field, name)), 0)
+    return F.coalesce(as_spelt, in_any_case)["value"]
+
+
+def _is_named(field: Column, name: str) -> Column:
+    return (F.octet_length(field["name"]) == len(name)) & (F.lower(field["name"]) == name.lower())
 
 
 def digest(content: Column) -> Column:
@@ -92,13 +98,17 @@ def response_records(captures: DataFrame, extra_headers: Mapping[str, Column] |
 def serialized() -> Column:
     """A record's bytes. Its length is that of its block, and line breaks in a header become spaces."""
     block = F.coalesce("block", F.lit(b""))
-    fields = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
+    fields = F.filter("headers", lambda field: ~_is_named(field, "Content-Length"))
     lines = F.transform(fields, lambda field: F.concat_ws(": ", field["name"], F.coalesce(field["value"], F.lit(""))))
-    lines = F.transform(lines, lambda line: F.regexp_replace(line, r"[\r\n]", " "))
+    lines = F.transform(lines, _without_line_breaks)
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block), F.lit("\r\n\r\n"))
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary"), block, F.lit(b"\r\n\r\n"))
 
 
+def _without_line_breaks(line: Column) -> Column:
+    return F.when(line.contains("\r") | line.contains("\n"), F.translate(line, "\r\n", "  ")).otherwise(line)
+
+
 def write_archives(records: DataFrame, folder: str, level: int = 1, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write `*.warc.gz` files, with one gzip member per record, to a folder that does not exist yet.
 
@@ -144,14 +154,39 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_fields(head: str) -> list[tuple[str, str]]:
     """The named fields of a WARC or HTTP head, with folded lines joined."""
-    fields = (line.partition(":") for line in _FOLDED_LINE.sub(" ", head).split("\n"))
-    return [(name.strip(), value.strip(" \t\r")) for name, colon, value in fields if colon]
+    fields = [line.partition(":") for line in _FOLDED_LINE.sub(" ", head.replace("\r", "")).split("\n")]
+    return [(name.strip(), value.strip(" \t")) for name, colon, value in fields if colon]
+
+
+class _Inflated(io.RawIOBase):
+    """The members of a gzip stream, one after another. For many small ones this is far cheaper than `GzipFile`."""
+
+    def __init__(self, compressed: io.BytesIO):
+        self._compressed, self._inflater = compressed, zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        plain = b""
+        while not plain:
+            member_ended = self._inflater.eof
+            left_over = self._inflater.unused_data if member_ended else self._inflater.unconsumed_tail
+            data = left_over or self._compressed.read(io.DEFAULT_BUFFER_SIZE)
+            if member_ended and not data:
+                break
+            if member_ended:
+                self._inflater = zlib.decompressobj(_GZIP_FORMAT)
+            if not (plain := self._inflater.decompress(data, len(buffer))) and not data:
+                raise EOFError("The last gzip member is cut off")
+        buffer[: len(plain)] = plain
+        return len(plain)
 
 
 def _records_of(content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+        stream = io.BufferedReader(_Inflated(stream))
     lines, is_lost = iter(lambda: stream.readline(_LONGEST_LINE), b""), False
     try:
         for line in lines:
@@ -161,7 +196,7 @@ def _records_of(content: bytes) -> Iterator[dict]:
             elif line.strip() and not is_lost:
                 is_lost = True
                 yield {"headers": [], "problem": "bytes outside any record"}
-    except (OSError, EOFError, zlib.error):
+    except (EOFError, zlib.error):
         yield {"headers": [], "problem": "damaged compression"}
 
 

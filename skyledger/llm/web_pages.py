@@ -124,7 +124,10 @@ def read_html(page: str) -> dict:
 
 def _line(pieces: list[str], is_preformatted: bool) -> str:
     text = _unescaped("".join(pieces))
-    return text.strip("\r\n") if is_preformatted else " ".join(text.split())
+    if is_preformatted:
+        return text.strip("\r\n")
+    text = text.replace("\n", " ")
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unescaped(text: str) -> str:
