@@ -12,10 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NO_EXTENSIONS = dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false")
-_ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
-# By default Spark takes some text that is not JSON, and gives up on very long values. Its limit of 1,000 levels of
-# nesting stays, so that a deeper document counts as damaged instead of overflowing a stack.
-STRICT_OPTIONS = _NO_EXTENSIONS | _ANY_LENGTH
+_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+# By default Spark takes some text that is not JSON, and gives up on very long values and very deep nesting.
+STRICT_OPTIONS = _NO_EXTENSIONS | _ANY_SIZE
+
+STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+# The parser refuses names of over 50,000 bytes, and has no option for that. Names of this many characters are safe.
+_SAFE_NAME_LENGTH = 12_000
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{_SAFE_NAME_LENGTH}}}+"'
+_NEXT_LONG_NAME = rf'\G((?:[^"]++|{_SHORT_STRING}|{STRING_PATTERN}(?!\s*+:))*+)({STRING_PATTERN})'
 
 _SEAL_MEMBER = "skyledger_seal"
 
@@ -34,10 +39,11 @@ def opens_array(text: Column) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    """True if the text is exactly one strict JSON value of any type; false for null."""
-    seal = F.xxhash64(text).cast("string")
-    elements = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return _ends_with_seal(elements, seal)
+    """True if the text is exactly one strict JSON value of any type; false for null.
+
+    Only one whole value can stand both as the contents of an array and as the value of a member.
+    """
+    return _is_whole_object(F.concat(F.lit('{"a":['), text, F.lit('],"b":'), text, F.lit("}")))
 
 
 def is_json_object(text: Column) -> Column:
@@ -51,14 +57,24 @@ def is_filled_object(text: Column) -> Column:
 
 
 def _is_whole_object(text: Column) -> Column:
-    """Much faster than `is_valid_json`, as the parser skips over the members instead of copying them."""
+    """The parser skips over the members. A name that is too long for it is turned into the value of another."""
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_MEMBER}":"'), seal, F.lit('"}]'))
-    return _ends_with_seal(parse(sealed, f"array<struct<{_SEAL_MEMBER}: string>>")[_SEAL_MEMBER], seal)
+    renamed = F.regexp_replace(text, _NEXT_LONG_NAME, '$1"":$2,""')
+    readable = F.when(F.octet_length(text) > _SAFE_NAME_LENGTH, renamed).otherwise(text)
+    sealed = F.concat(F.lit("["), readable, F.lit(f',{{"{_SEAL_MEMBER}":"'), seal, F.lit('"}]'))
+    seals = parse(sealed, f"array<struct<{_SEAL_MEMBER}: string>>")[_SEAL_MEMBER]
+    return F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
+
 
+def is_unusual(json: Column, containers: Iterable[str], leaves: Iterable[str]) -> Column:
+    """Whether `parse` might misread the members with these names, so that `json_exact` must read them.
 
-def _ends_with_seal(elements: Column, seal: Column) -> Column:
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    That is so if a container holds no object, as an earlier one of its name would then win; if a leaf holds an object
+    or array, which would be respelt; if a name may be written with escapes; or if one is too long for the parser.
+    """
+    misfit = rf'"(?:(?:{"|".join(containers)})"\s*+:\s*+[^{{]|(?:{"|".join(leaves)})"\s*+:\s*+[\[{{])'
+    has_long_name = (F.octet_length(json) > _SAFE_NAME_LENGTH) & json.rlike(_NEXT_LONG_NAME)
+    return json.rlike(misfit) | json.rlike(r"\\u00[5-7]") | has_long_name
 
 
 def on_one_line(json: Column) -> Column:

@@ -1,7 +1,8 @@
 """Combinations of many conditions, and control over how often an expression is evaluated."""
 
 import operator
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,6 +17,18 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_one_of(name: str, texts: Collection[str]) -> Column:
+    """Like `isin` on the named column, but built in one call to the JVM however many texts there are."""
+    literals = (re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) for text in texts)
+    listed = "', '".join(literals)
+    return F.expr(f"`{name}` IN ('{listed}')") if texts else F.lit(False)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, in which the value is computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def labels(conditions: Mapping[str, Column]) -> list[Column]:
     """One column per condition, holding its name where it is true and null elsewhere."""
     return [F.when(condition, name) for name, condition in conditions.items()]

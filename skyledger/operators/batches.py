@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import is_one_of
 from skyledger.operators.groups import distinct_texts
 
 
@@ -20,7 +21,7 @@ def batch_ids_in(rows: DataFrame) -> list[str]:
 
 
 def is_of_batches(batch_ids: Collection[str]) -> Column:
-    return F.col("batch_id").isin(*batch_ids)
+    return is_one_of("batch_id", batch_ids)
 
 
 def of_batches(rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:

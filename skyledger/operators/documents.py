@@ -1,16 +1,22 @@
 """From the provider's responses to documents, and from documents to flat rows. Only `latest_documents` shuffles."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import json_text
+from skyledger.functions import json_exact, json_text
+from skyledger.functions.logic import with_value
 from skyledger.functions.naming import batch_of_document, document_name
 from skyledger.operators.groups import greatest_per_key
 from skyledger.schema import DOCUMENT, FIELDS
 
 FIRST_ERROR_STATUS = 400
 
-_LEAF_NAMES = [field.path.rpartition(".")[2] for field in FIELDS]
+_PATHS = [field.path for field in FIELDS]
+_LEAF_NAMES = [path.rpartition(".")[2] for path in _PATHS]
+_CONTAINER_NAMES = sorted({name for path in _PATHS for name in path.split(".")[:-1]})
 
 
 def is_usable_response() -> Column:
@@ -20,15 +26,16 @@ def is_usable_response() -> Column:
 
 
 def latest_documents(responses: DataFrame) -> DataFrame:
-    """One `document` per location and batch: the body of the last usable response."""
+    """One `document` per location and batch: the body of the last usable response, or if unusual `other_text`."""
     documents = responses.where(is_usable_response()).select(
         document_name(F.col("city_key"), F.col("batch_id")).alias("file_name"),
         F.col("requested_at").alias("modified_at"),
-        F.col("body").alias("document"),
+        F.col("body").alias("content"),
         "request_id",
         "batch_id",
     )
-    return greatest_per_key(documents, ["file_name"], ["modified_at", "request_id"])
+    latest = greatest_per_key(documents, ["file_name"], ["modified_at", "request_id"])
+    return _split_content(latest, ~_is_unusual(F.col("content")))
 
 
 def with_batch_id(files: DataFrame) -> DataFrame:
@@ -42,11 +49,14 @@ def batch_files(files: DataFrame) -> DataFrame:
 
 
 def sort_out_objects(files: DataFrame) -> DataFrame:
-    """Replace `content` by `document` where it is one JSON object, and by `other_text` where it is anything else."""
-    content = F.col("content")
+    """Replace `content` by `document` where it is one JSON object that the parser reads right, else by `other_text`."""
+    return _split_content(files, json_text.is_json_object(F.col("content")) & ~_is_unusual(F.col("content")))
+
+
+def _split_content(files: DataFrame, is_document: Column) -> DataFrame:
     return (
-        files.withColumn("document", F.when(json_text.is_json_object(content), content))
-        .withColumn("other_text", F.when(F.col("document").isNull(), content))
+        files.withColumn("document", F.when(is_document, F.col("content")))
+        .withColumn("other_text", F.when(F.col("document").isNull(), F.col("content")))
         .drop("content")
     )
 
@@ -64,20 +74,41 @@ def flatten_parsed(files: DataFrame) -> DataFrame:
     so that the quality check sees that a document was damaged.
     """
     text = F.col("other_text")
-    elements = json_text.array_elements(json_text.quote_numbers(text, _LEAF_NAMES))
+    elements = F.when(
+        json_text.opens_array(text) & ~_is_unusual(text),
+        json_text.array_elements(json_text.quote_numbers(text, _LEAF_NAMES)),
+    )
+    parsed = F.transform(F.transform(elements, lambda element: json_text.parse(element, DOCUMENT)), _leaves)
+    exact = F.transform(F.when(json_text.opens_array(text), json_exact.pieces(text)).otherwise(F.array(text)), _exactly)
+    # The parser cannot copy out elements that are nested very deeply, and then gives null.
     documents = (
-        F.when(text.isNull(), F.array("document"))
+        F.when(text.isNull(), F.array(_leaves(F.col("document"))))
         .when(json_text.is_blank(text), F.array())
-        .when(_is_json_array(text), F.transform(elements, lambda element: json_text.parse(element, DOCUMENT)))
+        .when(json_text.is_valid_json(text), F.coalesce(parsed, exact))
         .otherwise(F.array(F.lit(None)))
     )
     return _one_row_per_document(files, documents, dropping=("document", "other_text"))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """The usable responses with the observation's fields added. Numbers keep their values but not their spelling."""
-    document = json_text.parse(F.col("body"), DOCUMENT)
-    return _one_row_per_document(responses.where(is_usable_response()), F.array(document))
+    """The usable responses with the observation's fields added. Numbers keep their values, if not their spelling."""
+    return _one_row_per_document(responses.where(is_usable_response()), F.array(_leaves_of_object(F.col("body"))))
+
+
+def location_members(body: Column, strings: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+    """An array of these members of a JSON object's `location`: `strings` if they are strings, and `numbers` as text."""
+    names = [*strings, *numbers]
+    types = [f"{name}: variant" for name in strings] + [f"{name}: string" for name in numbers]
+
+    def from_parsed(location: Column) -> Column:
+        return F.array(*(json_text.string_value(location[name]) for name in strings), *map(location.getField, numbers))
+
+    def from_text(value: Column, place: Column) -> Column:
+        return F.when(value.startswith('"') | (place >= len(strings)), json_exact.as_text(value))
+
+    parsed = with_value(json_text.parse(body, f"location struct<{', '.join(types)}>")["location"], from_parsed)
+    exact = F.transform(json_exact.at_paths(body, [f"location.{name}" for name in names]), from_text)
+    return F.when(json_text.is_unusual(body, ["location"], names), exact).otherwise(parsed)
 
 
 def triage(files: DataFrame) -> DataFrame:
@@ -91,15 +122,13 @@ def triage(files: DataFrame) -> DataFrame:
         .otherwise("corrupt")
     )
     is_object = F.col("verdict").isNull()
-    missing = sum(leaf.isNull().cast("int") for leaf in _leaves("document"))
+    missing = len(FIELDS) - F.size(F.array_compact(_leaves_of_object(content)))
     completeness = F.when(F.col("missing_fields") > 0, "incomplete").otherwise("complete")
     return (
         with_batch_id(files)
         .withColumn("verdict", unfit)
-        .withColumn("document", F.when(is_object, json_text.parse(content, DOCUMENT)))
         .withColumn("missing_fields", F.when(is_object, missing))
         .withColumn("verdict", F.coalesce("verdict", completeness))
-        .drop("document")
     )
 
 
@@ -110,8 +139,21 @@ def _is_json_array(text: Column) -> Column:
 def _one_row_per_document(rows: DataFrame, documents: Column, dropping: tuple[str, ...] = ()) -> DataFrame:
     """The generator also keeps the optimizer from copying a parse into later filters, once for each field."""
     kept = [name for name in rows.columns if name not in dropping]
-    return rows.select(*kept, F.explode(documents).alias("parsed")).select(*_leaves("parsed"), *kept)
+    fields = (F.col("leaves")[place].alias(field.name) for place, field in enumerate(FIELDS))
+    return rows.select(*kept, F.explode(documents).alias("leaves")).select(*fields, *kept)
+
+
+def _is_unusual(text: Column) -> Column:
+    return json_text.is_unusual(text, _CONTAINER_NAMES, _LEAF_NAMES)
+
+
+def _leaves(parsed: Column) -> Column:
+    return F.array(*(reduce(lambda value, name: value[name], path.split("."), parsed) for path in _PATHS))
+
+
+def _exactly(text: Column) -> Column:
+    return F.transform(json_exact.at_paths(text, _PATHS), json_exact.as_text)
 
 
-def _leaves(document: str) -> list[Column]:
-    return [F.col(f"{document}.{field.path}").alias(field.name) for field in FIELDS]
+def _leaves_of_object(text: Column) -> Column:
+    return F.when(_is_unusual(text), _exactly(text)).otherwise(with_value(json_text.parse(text, DOCUMENT), _leaves))

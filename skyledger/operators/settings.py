@@ -1,10 +1,11 @@
 """The collectors' settings files: JSON with an `api_key` and `cities`, a map of city key to "lat,lon"."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_json_object, parse, string_value
-from skyledger.functions.logic import computed_once
+from skyledger.functions import json_exact
+from skyledger.functions.json_text import is_json_object, is_unusual, parse, string_value
+from skyledger.functions.logic import computed_once, with_value
 from skyledger.functions.readable import read_number
 from skyledger.operators.groups import greatest_per_key
 from skyledger.operators.ordered import running_max
@@ -17,17 +18,19 @@ VERSION_ORDER = ("saved_at", "settings_id")
 CITIES_PER_SLICE = 1_000
 
 _SETTINGS_SCHEMA = "api_key variant, cities map<string, string>"
+# A number, an array or a third object may be given as coordinates, which the parser would respell.
+_MORE_THAN_STRINGS = r'"\s*+:\s*+[-\d\[]|\A(?:[^{]*+\{){3}'
 
 
 def parse_settings(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its `status` and its `cities` map. The API key goes no further."""
+    """Replace each file's `content` by its `status` and the entries of `cities`. The API key goes no further."""
     return _parse_with_key(files).drop("api_key")
 
 
 def _parse_with_key(files: DataFrame) -> DataFrame:
     content, settings = F.col("content"), F.col("settings")
-    parsed = F.when(is_json_object(content), parse(content, _SETTINGS_SCHEMA))
-    api_key, cities = string_value(settings["api_key"]), settings["cities"]
+    parsed = F.when(is_json_object(content), _key_and_cities(content))
+    api_key, cities = settings["api_key"], settings["cities"]
     status = (
         F.when(content.isNull(), "missing_file")
         .when(settings.isNull(), "invalid_json")
@@ -41,6 +44,25 @@ def _parse_with_key(files: DataFrame) -> DataFrame:
     )
 
 
+def _key_and_cities(content: Column) -> Column:
+    """A struct of `api_key`, if that is a string, and the entries of `cities` as written, repeated keys included."""
+
+    def from_parsed(parsed: Column) -> Column:
+        return F.struct(string_value(parsed.api_key).alias("api_key"), F.map_entries(parsed.cities).alias("cities"))
+
+    def from_text(values: Column) -> Column:
+        api_key = F.when(values[0].startswith('"'), json_exact.as_text(values[0]))
+        cities = F.transform(
+            json_exact.members(values[1]),
+            lambda city: F.struct(city.key.alias("key"), json_exact.as_text(city.value).alias("value")),
+        )
+        return F.struct(api_key.alias("api_key"), cities.alias("cities"))
+
+    needs_care = is_unusual(content, ["cities"], ["api_key"]) | content.rlike(_MORE_THAN_STRINGS)
+    exact = with_value(json_exact.at_paths(content, ["api_key", "cities"]), from_text)
+    return F.when(needs_care, exact).otherwise(with_value(parse(content, _SETTINGS_SCHEMA), from_parsed))
+
+
 def usable_settings(files: DataFrame) -> DataFrame:
     """The parsed files on which a collector can run."""
     return parse_settings(files).where(F.col("status") == OK).drop("status")
@@ -59,7 +81,7 @@ def current_locations(files: DataFrame) -> DataFrame:
 def with_city_list(parsed: DataFrame) -> DataFrame:
     """Turn each parsed file's `cities` into an array of `city_key` and `coords`, in which a key's last value counts."""
     numbered = F.transform(
-        F.map_entries("cities"),
+        "cities",
         lambda entry, position: F.struct(entry.key.alias("city_key"), position, entry.value.alias("coords")),
     )
     last_of_key = F.zip_with(

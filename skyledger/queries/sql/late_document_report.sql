@@ -1,6 +1,4 @@
-SELECT batch_id, count(*) AS files,
-    count(*) FILTER (modified_at > started_at + INTERVAL 1 HOUR) AS late_files,
-    max(modified_at) AS last_landed_at,
-    (epoch_us(last_landed_at) - epoch_us(max(started_at))) / 6e7 AS max_delay_minutes
+SELECT file_name, batch_id, modified_at AS landed_at,
+    (epoch_us(modified_at) - epoch_us(started_at)) / 6e7 AS delay_minutes
 FROM (SELECT *, try_strptime(batch_id, '%Y%m%d_%H%M%S') AS started_at FROM files WHERE batch_id IS NOT NULL)
-GROUP BY batch_id
+WHERE modified_at > started_at + INTERVAL 1 HOUR

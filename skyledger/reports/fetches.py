@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_text
 from skyledger.functions.logic import computed_once
-from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response
+from skyledger.operators.documents import FIRST_ERROR_STATUS, is_usable_response, location_members
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.ordered import running_sum
 from skyledger.scratch import materialize
@@ -69,11 +69,10 @@ def rate_peaks(responses: DataFrame) -> DataFrame:
 
 def name_map(responses: DataFrame) -> DataFrame:
     """Each configured city key with each name it was answered with, which shows renamed and merged locations."""
-    name = json_text.parse(F.col("body"), "location struct<name: variant>")["location"]["name"]
+    name = location_members(F.col("body"), ["name"])[0]
     pairs = materialize(
         responses.where(is_usable_response())
-        .withColumn("name", computed_once(name))
-        .withColumn("city", json_text.string_value(F.col("name")))
+        .withColumn("city", computed_once(name))
         .where(F.col("city").isNotNull())
         .groupBy("city_key", "city")
         .agg(F.count_distinct("request_id").alias("responses"), F.max("requested_at").alias("last_seen"))

@@ -1,12 +1,13 @@
 """The landed documents from batch to batch: when they arrive, and how their schema moves."""
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import json_text
+from skyledger.functions import json_exact, json_text
 from skyledger.functions.clock import MICROS_PER_MINUTE, hours, micros_between
 from skyledger.functions.naming import batch_start
 from skyledger.operators.documents import batch_files
@@ -14,21 +15,14 @@ from skyledger.scratch import materialize
 
 
 def late_documents(files: DataFrame, late_after_hours: int = 1) -> DataFrame:
-    """Per batch, the files that landed more than `late_after_hours` after its start, and the longest delay.
+    """The files that landed more than `late_after_hours` after the start of their batch, each with its delay.
 
-    Such a batch was probably processed without them. Delays are unknown where an id does not spell a real time.
+    Their batches were probably processed without them. A file whose batch id spells no real time is never late.
     """
-    started_at, last_landed_at = batch_start(F.col("batch_id")), F.max("modified_at")
-    return (
-        batch_files(files)
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("modified_at") > started_at + hours(late_after_hours)).alias("late_files"),
-            last_landed_at.alias("last_landed_at"),
-            (micros_between(started_at, last_landed_at) / MICROS_PER_MINUTE).alias("max_delay_minutes"),
-        )
-    )
+    started_at, landed_at = batch_start(F.col("batch_id")), F.col("modified_at")
+    delay = (micros_between(started_at, landed_at) / MICROS_PER_MINUTE).alias("delay_minutes")
+    late = batch_files(files).where(landed_at > started_at + hours(late_after_hours))
+    return late.select("file_name", "batch_id", landed_at.alias("landed_at"), delay)
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -67,22 +61,42 @@ def schema_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def _typed_members(json_object: str) -> dict:
+    """A valid JSON object with the name of its type for each value that is no object. It may be of any depth."""
+    type_names = {'"': "string", "[": "array", "t": "boolean", "f": "boolean", "n": None}
+    objects, name, open_arrays = [{}], "", 0
+    for token in filter(None, map(str.strip, re.findall(json_exact.TOKEN_PATTERN, json_object))):
+        if open_arrays:
+            open_arrays += (token == "[") - (token == "]")
+        elif token == "}":
+            objects.pop()
+        elif token in (",", ":"):
+            continue
+        elif name is None:
+            name = json.loads(token)
+        else:
+            number = "bigint" if token.lstrip("-").isdigit() else "double"
+            objects[-1][name] = value = {} if token == "{" else type_names.get(token[0], number)
+            objects += [value] * (token == "{")
+            name, open_arrays = None, int(token == "[")
+    return objects[0][""]
+
+
 def _value_types(document: Column) -> Column:
     """Every path to a value that is not an object, with the types found there; none for null.
 
     A path has several types only where names that hold dots make different members share it.
     """
-    type_names = {int: "bigint", float: "double", bool: "boolean", list: "array", str: "string"}
 
     def walk(text: str) -> list[dict]:
-        found, pending = {}, [("", json.loads(text))]
+        found, pending = {}, [("", _typed_members(text))]
         while pending:
             prefix, members = pending.pop()
             for name, value in members.items():
                 if isinstance(value, dict):
                     pending.append((f"{prefix}{name}.", value))
                 else:
-                    found.setdefault(prefix + name, []).extend([] if value is None else [type_names[type(value)]])
+                    found.setdefault(prefix + name, []).extend([] if value is None else [value])
         return [{"path": path, "types": types} for path, types in found.items()]
 
     @F.pandas_udf("array<struct<path: string, types: array<string>>>")

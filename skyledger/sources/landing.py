@@ -5,7 +5,7 @@ split and read with a nested schema. Each line is one landed file:
 
     {"file_name": "...", "modified_at": "...", "request_id": 7, "document": {"location": {...}, "current": {...}}}
 
-Content that is not one JSON object cannot be embedded like that. It is kept whole as a string in `other_text`.
+Content that is not one JSON object, or that the parser would misread, is kept whole as a string in `other_text`.
 """
 
 from collections.abc import Collection
@@ -19,6 +19,7 @@ from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse
 
 _LABEL = {"file_name": "string", "modified_at": "timestamp_ntz", "request_id": "bigint"}
+_FILE_NAME = rf'\A\{{"file_name":({json_text.STRING_PATTERN})'
 _OTHER_TEXT = {"other_text": "string"}
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = _TIME_FORMAT | json_text.STRICT_OPTIONS
@@ -43,7 +44,7 @@ class LandingFolder:
         label = F.to_json(F.struct(*members), _TIME_FORMAT)
         with_document = json_text.with_member(label, "document", json_text.on_one_line(F.col("document")))
         lines = files.select(F.coalesce(with_document, label).alias("line"), "batch_id")
-        self._table.upsert(lines, [F.get_json_object("line", "$.file_name")], within=batch_ids)
+        self._table.upsert(lines, [F.regexp_extract("line", _FILE_NAME, 1)], within=batch_ids)
 
     def lines(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """One unparsed `line` per landed file, which is the cheapest way to count them."""
