@@ -88,6 +88,7 @@ RESPONSE = {
     "http_status": "int",
     "body": "string",
 }
+PLACE = {"city": "string", "region": "string", "country": "string", "lat": "double", "lon": "double"}
 RAW_FILE = {"file_name": "string", "modified_at": "timestamp_ntz", "content": "string"}
 AUDIT_ROW = BATCH | {
     "phase": "string",

@@ -1,9 +1,21 @@
 """The input datasets. Their schemas are declared, so opening one starts no inference job."""
 
+import re
+from collections.abc import Collection
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW, FLAT_ROW, RAW_FILE, RESPONSE, SETTINGS_FILE, ddl
+from skyledger.functions.naming import DOCUMENT_SUFFIX
+from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW, FLAT_ROW, PLACE, RAW_FILE, RESPONSE, SETTINGS_FILE, ddl
+from skyledger.scratch import hadoop_path
+from skyledger.sources.warehouse import without_wildcards
+
+# A stream works off a backlog in increments of about this size.
+INCREMENT_BYTES = 64 * 2**30
 
 LAYOUTS = {
     "settings_files": SETTINGS_FILE,
@@ -14,7 +26,7 @@ LAYOUTS = {
     "weather_history": FINAL_ROW,
     "run_audit": COLLECTOR_AUDIT_ROW,
     "quality_reports": {"collector_id": "bigint", "file_name": "string", "content": "string"},
-    "places": {"city": "string", "region": "string", "country": "string", "lat": "double", "lon": "double"},
+    "places": PLACE,
 }
 
 
@@ -25,22 +37,51 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same dataset as a stream of the files that arrive in it, for which it must be a folder."""
-    return spark.readStream.schema(ddl(LAYOUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.schema(ddl(LAYOUTS[name])).option("maxBytesPerTrigger", INCREMENT_BYTES)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of text files, such as documents or CSV reports, as one `raw_files` row per file.
+def read_loose_files(spark: SparkSession, folder: str, batch_ids: Collection[str] | None = None) -> DataFrame:
+    """A folder of text files, such as documents or CSV reports, as one `raw_files` row per file that is not empty.
 
-    Spark passes over files of no bytes and those whose names begin with a dot or an underscore.
+    Given `batch_ids`, only the files named `*_<batch id>.json` are opened.
     """
-    files = spark.read.format("binaryFile").load(folder)
+    ids = ",".join(without_wildcards(batch_id).replace(",", "\\,") for batch_id in batch_ids or ())
+    names = "*" if batch_ids is None else f"*_{{{ids}}}{DOCUMENT_SUFFIX}"
+    visible = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    files = visible.select(name, "modificationTime", "content")
+    if hidden := _hidden_files(spark, folder, batch_ids):
+        listed = spark.createDataFrame(hidden, "file_name string, millis bigint, uri string")
+        content = F.arrow_udf(_read_files, "binary")("uri")
+        files = files.union(listed.select("file_name", F.timestamp_millis("millis"), content))
     return files.select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "file_name",
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
+def _hidden_files(spark: SparkSession, folder: str, batch_ids: Collection[str] | None) -> list[tuple[str, int, str]]:
+    """Name, time and address of the files that Spark's readers pass over for beginning with a dot or an underscore."""
+    file_system, pattern = hadoop_path(spark, f"{folder}/[._]*")
+    endings = "" if batch_ids is None else tuple(f"_{batch_id}{DOCUMENT_SUFFIX}" for batch_id in batch_ids)
+    return [
+        (file.getPath().getName(), file.getModificationTime(), file.getPath().toString())
+        for file in file_system.globStatus(pattern) or ()
+        if file.getPath().getName().endswith(endings) and file.isFile() and file.getLen()
+    ]
+
+
+def _read_files(addresses: pa.Array) -> pa.Array:
+    def read(address: str) -> bytes:
+        file_system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe="/:@"))
+        with file_system.open_input_file(path) as file:
+            return file.read()
+
+    return pa.array([read(address) for address in addresses.to_pylist()], pa.binary())
+
+
 def read_settings_file(spark: SparkSession, path: str, collector_id: int = 0) -> DataFrame:
     """A single collector's settings file as a `settings_files` row."""
     ids = dict.fromkeys(("settings_id", "collector_id"), F.lit(collector_id).cast("bigint"))

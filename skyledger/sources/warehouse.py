@@ -14,6 +14,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import is_one_of
 from skyledger.operators.groups import distinct_texts, look_up
 from skyledger.schema import Layout, ddl
 from skyledger.scratch import hadoop_path, scratch_folder, temporary_table
@@ -56,7 +57,7 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _without_wildcards(path: str) -> str:
+def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
@@ -101,8 +102,9 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
-            outer = F.col(self.spec.partitions[0].name)
-            rows = rows.where(outer.isin(*partitions) | outer.isNull() if "" in partitions else outer.isin(*partitions))
+            outer = self.spec.partitions[0].name
+            is_wanted = is_one_of(outer, partitions)
+            rows = rows.where(is_wanted | F.isnull(outer) if "" in partitions else is_wanted)
         return self._with_empty_partition(rows).select(*self.spec.columns)
 
     def read_as(
@@ -111,7 +113,7 @@ class Table:
         """Like `read`, but with another reader, such as the JSON one for a table of text lines."""
         folders = [folder for value, folder in self._folders().items() if partitions is None or value in partitions]
         reader = self.spark.read.format(format).schema(ddl(layout)).options(basePath=self.location, **(options or {}))
-        return self._with_empty_partition(reader.load([_without_wildcards(folder) for folder in folders]))
+        return self._with_empty_partition(reader.load([without_wildcards(folder) for folder in folders]))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files, touching none of the stored ones."""
@@ -128,7 +130,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False) -> None:
         """Like `overwrite`, but those of `partitions` that get no rows end up empty instead of unchanged."""
         file_system, _ = hadoop_path(self.spark, self.location)
-        folders = self._folders()
+        folders = self._folders() if partitions else {}
         witnesses = {value: self._any_file_in(folders[value]) for value in folders.keys() & set(partitions)}
         self.overwrite(rows, clustered=clustered)
         # A partition that got rows has lost all its earlier files.

@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,13 +46,16 @@ def awkward_dir(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(data_root, awkward_dir) -> dict[str, Path]:
-    """The smallest sample, and the hand-made datasets full of odd rows."""
-    return {"sample": data_root / "sf0.001", "awkward": awkward_dir}
+def data_dirs(awkward_dir) -> dict[str, Path]:
+    """The hand-made datasets full of odd rows, and the smallest sample if it is known where that is."""
+    root = os.environ.get("TEST_DATA_DIR")
+    return {"awkward": awkward_dir} | ({"sample": Path(root, "sf0.001")} if root else {})
 
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, data_dirs) -> Path:
+    if request.param == "sample":
+        request.getfixturevalue("data_root")
     return data_dirs[request.param]
 
 

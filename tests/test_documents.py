@@ -4,18 +4,31 @@ import json
 
 import pytest
 
-from skyledger.operators.documents import batch_files, flatten, flatten_parsed, sort_out_objects
-from skyledger.schema import RAW_FILE
+from skyledger.operators.documents import batch_files, flatten, flatten_parsed, flatten_responses, sort_out_objects
+from skyledger.operators.settings import explode_cities, usable_settings, with_city_list
+from skyledger.reports.fetches import name_map
+from skyledger.reports.landing import schema_drift
+from skyledger.schema import RAW_FILE, RESPONSE, SETTINGS_FILE
 from skyledger.sources.datasets import read_loose_files
 from skyledger.sources.landing import LandingFolder
 from tests import plain
 from tests.awkward import BROKEN_JSON
-from tests.helpers import BATCH, NOW, assert_same_rows, document, frame, mutations, raw_file, records, values
+from tests.helpers import BATCH, NOW, assert_same_rows, document, frame, mutations, raw_file, records, response, values
 
 SOUND = document()
 SPELLINGS = ("1.50", "1E2", "-0", "-0.0", "1e999", "0.0000001", "123456789012345678901234567890", "true", '" 7 "')
 MISFITS = ("5", '""', '"text"', "null", "[]", '[{"text": "inner"}]', "true", '"{\\"text\\": \\"quoted\\"}"')
+LONG_NAME = "n\u00e9" * 30_000
+UNUSUAL = [
+    SOUND.replace("{", '{"deep": ' + "[" * 1200 + "]" * 1200 + ",", 1),
+    SOUND.replace("{", f'{{"{LONG_NAME}": 1,', 1),
+    SOUND.replace("temp_c", "t\\u0065mp_c").replace("12.5", "12.50"),
+    SOUND[:-1] + ', "location": 5}',
+]
 CONTENTS = [
+    *UNUSUAL,
+    *(f"[1, {SOUND}, {content}, {SOUND}]" for content in UNUSUAL),
+    SOUND.replace("{", f'{{"{LONG_NAME}\\q": 1,', 1),
     *BROKEN_JSON,
     *(SOUND.replace("12.5", spelling) for spelling in SPELLINGS),
     *(f"[{SOUND.replace('12.5', spelling)}]" for spelling in SPELLINGS),
@@ -65,16 +78,46 @@ def test_landing_keeps_the_value_of_objects_and_the_text_of_all_else(files, ware
             assert file["content"] == original["content"]
 
 
-def test_a_leaf_that_is_an_object_or_array_gives_its_json(spark):
-    files = frame(spark, [raw_file("a", document(city={"a": [1, "b"]}, wind_dir=["N", "W"]))], RAW_FILE)
-    (row,) = records(flatten(files))
-    assert (json.loads(row["city"]), json.loads(row["wind_dir"])) == ({"a": [1, "b"]}, ["N", "W"])
+def test_a_leaf_that_is_an_object_or_array_gives_its_json_as_written(spark, warehouse):
+    leaves = ('{"text": 1.50, "v": [2.50]}', '["N",  "W"]')
+    content = SOUND.replace('"Alderby"', leaves[0]).replace('"NW"', leaves[1])
+    files = batch_files(frame(spark, [raw_file("a", content), raw_file("b", f"[{content}]")], RAW_FILE))
+    landing = LandingFolder(warehouse)
+    landing.land(sort_out_objects(files), [BATCH])
+    for flat in (flatten(files), flatten_parsed(landing.documents())):
+        assert values(flat, "city", "wind_dir") == [leaves] * 2
+
+
+def test_no_nesting_is_too_deep(spark):
+    content = '{"deep": ' + "[" * 100_000 + "]" * 100_000 + ', "location": {"name": "Alderby"}}'
+    files = frame(spark, [raw_file("a", content)], RAW_FILE)
+    assert values(flatten(files), "city") == ["Alderby"]
+    assert values(schema_drift(files), "path", "inferred_type") == [("deep", "array"), ("location.name", "string")]
+
+
+def test_responses_are_read_as_files_are(spark):
+    responses = frame(spark, (response(n, body=body) for n, body in enumerate(UNUSUAL)), RESPONSE)
+    assert values(flatten_responses(responses), "city") == [None, "Alderby", "Alderby", "Alderby"]
+    assert values(name_map(responses), "city_key") == ["Place 0", "Place 1", "Place 2"]
+
+
+def test_settings_keep_long_keys_and_spellings_and_the_last_member_counts(spark):
+    # The key is made up for the test.
+    cities = (f'{{"{LONG_NAME}": "1,2", "A": 1.50, "B": 1, "\\u0042": [1e2], "C": null}}', '{"D": "1,2"}, "cities": []')
+    files = frame(spark, ({"content": f'{{"api_key": "k", "cities": {some}}}'} for some in cities), SETTINGS_FILE)
+    found = values(explode_cities(with_city_list(usable_settings(files))), "city_key", "coords")
+    assert found == [("A", "1.50"), ("B", "[1e2]"), ("C", None), (LONG_NAME, "1,2")]
 
 
-@pytest.mark.parametrize(("depth", "city"), [(900, "Alderby"), (100_000, None)])
-def test_only_absurdly_deep_nesting_counts_as_damage(spark, depth, city):
-    content = SOUND.replace("{", '{"deep": ' + "[" * depth + "]" * depth + ",", 1)
-    assert values(flatten(frame(spark, [raw_file("a", content)], RAW_FILE)), "city") == [city]
+def test_hidden_files_are_read_and_those_of_other_batches_are_not_opened(spark, tmp_path):
+    wanted = [f"{slug}_weather_{BATCH}.json" for slug in (".x", "_é 5%#", "x")]
+    others = [name.replace(BATCH, "20240101_000000") for name in wanted]
+    for name in wanted + others:
+        (tmp_path / name).write_text(SOUND)
+    files = read_loose_files(spark, str(tmp_path), [BATCH])
+    for name in others:
+        (tmp_path / name).unlink()
+    assert values(files, "file_name", "content") == [(name, SOUND) for name in wanted]
 
 
 def test_loose_files_keep_their_names_and_texts(spark, tmp_path):

@@ -18,7 +18,7 @@ def results(request, spark, data_dirs):
         return by_name()[name](spark, str(data_dir)).toArrow()
 
     selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
-    cases = [(params["name"], data_dirs[params["data_dir"]]) for params in selected]
+    cases = [(params["name"], data_dirs[params["data_dir"]]) for params in selected if params["data_dir"] in data_dirs]
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
