@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -51,7 +51,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _resume(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Finish every landed batch, skipping the phases that are done."""
-    resume_batches(warehouse, args.gated, args.rules)
+    resume_batches(warehouse, args.gated, args.rules, args.release)
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -62,7 +62,7 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _ingest_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land a folder of documents named <city>_weather_<batch id>.json."""
-    files = read_loose_files(warehouse.spark, args.files)
+    files = read_loose_files(warehouse.spark, args.files, args.batch_ids or None)
     ingest_files(warehouse, files, args.batch_ids or batch_ids_in(batch_files(files)))
 
 
@@ -128,6 +128,7 @@ _ARGUMENTS = {
     "url": ("--url", {"required": True, "help": "the provider's address, with {api_key} and {coords} in it"}),
     "rules": ("--rules", {"type": _rules_file, "default": WEATHER_RULES, "help": "JSON file of quality rules"}),
     "gated": ("--gated", {"action": "store_true", "help": "hold back the batches that failed the check"}),
+    "release": ("--release", {"action": "store_true", "help": "also load the batches that were held back"}),
     "job": ("job", {"choices": STREAMS}),
     "once": ("--once", {"action": "store_true", "help": "stop when all that has arrived is handled"}),
     "mode": (
@@ -145,7 +146,7 @@ _ARGUMENTS = {
 _WAREHOUSE_COMMANDS = {
     "collect": (_collect, ("settings", "url", "rules", "gated")),
     "run": (_run, ("any_batches", "data", "rules", "mode", "gated")),
-    "resume": (_resume, ("rules", "gated")),
+    "resume": (_resume, ("rules", "gated", "release")),
     "ingest": (_ingest, ("any_batches", "data")),
     "ingest-files": (_ingest_files, ("any_batches", "files")),
     "process": (_process, ("batches",)),
@@ -192,7 +193,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _log_errors(warehouse: Warehouse, since: datetime) -> bool:
     """Log the errors audited since a time, at most one per batch and phase, and tell whether there were any."""
-    audit = warehouse.table(tables.AUDIT).read()
+    days = [str(date.fromordinal(day)) for day in range(since.toordinal(), utc_now().toordinal() + 1)]
+    audit = warehouse.table(tables.AUDIT).read(days)
     errors = audit.where(has_error() & (F.col("start_time") >= time_literal(since))).collect()
     for error in errors:
         log.error("%s of batch %s failed: %s", error.phase, error.batch_id, error.error_message)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import time_literal
 from skyledger.functions.logic import all_of, any_of
-from skyledger.functions.readable import any_unreadable, read_time
+from skyledger.functions.readable import any_unreadable, read_number, read_time
 from skyledger.operators.groups import look_up, one_row_per_label
 from skyledger.schema import EARLIEST_TIME, FIELD_NAMES, KINDS, MEASURES, TIMES, Kind
 
@@ -30,6 +30,7 @@ class RuleSet:
     earliest: for a time column, the earliest time allowed (bad_timestamps).
     time_order: pairs of time columns of which the second must not be before the first (bad_timestamps).
     duplicate_key: columns in which no two rows may agree, nulls being equal; all if empty (duplicate_fields).
+    by_value: text columns that agree if they are the same readable number, such as 12 and 12.0 (duplicate_fields).
     kinds: for a column, the kind of value that it must hold unless it is null (bad_datatypes).
     sorts_after: for a column, the text that it must sort after for the row to be valid; breaks no rule.
     """
@@ -41,6 +42,7 @@ class RuleSet:
     duplicate_key: Sequence[str] = ()
     kinds: Mapping[str, Kind] = field(default_factory=dict)
     sorts_after: Mapping[str, str] = field(default_factory=dict)
+    by_value: Sequence[str] = ()
 
     @classmethod
     def from_config(cls, config: Mapping) -> "RuleSet":
@@ -54,7 +56,7 @@ class RuleSet:
     def check_columns(self, rows: DataFrame) -> None:
         """Refuse rules that name a column which the table lacks."""
         named = {*self.required, *self.times, *self.earliest, *self.duplicate_key, *self.kinds, *self.sorts_after}
-        unknown = named.union(*self.time_order).difference(rows.columns)
+        unknown = named.union(self.by_value, *self.time_order).difference(rows.columns)
         if unknown:
             raise ValueError(f"The rules name unknown columns: {', '.join(sorted(unknown))}")
 
@@ -116,12 +118,22 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def flag_rows(rows: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
-    """The distinct rows with `copies`, `dup_count` (rows sharing the duplicate key) and a boolean per rule."""
+    """The distinct rows with `copies`, `dup_count` (rows sharing the duplicate key) and a boolean per rule.
+
+    Rows that differ only in how the `by_value` columns are spelt are one row, with the smallest spelling.
+    """
     rules.check_columns(rows)
     clashes = {"copies", "dup_count", "dq_type", *RULE_NAMES}.intersection(rows.columns)
     if clashes:
         raise ValueError(f"The check adds columns that the table has already: {', '.join(sorted(clashes))}")
-    counted = _with_dup_count(count_copies(rows), rows, rules.duplicate_key)
+    if rules.by_value:
+        spelt = rows.withColumn("_spelling", F.struct(*rules.by_value))
+        compared = spelt.withColumns({name: _by_value(F.col(name)) for name in rules.by_value})
+        figures = (F.count("*").alias("copies"), F.min("_spelling").alias("_spelling"))
+        counted = _with_dup_count(compared.groupBy(*rows.columns).agg(*figures), compared, rules.duplicate_key)
+        counted = counted.withColumns({name: F.col("_spelling")[name] for name in rules.by_value}).drop("_spelling")
+    else:
+        counted = _with_dup_count(count_copies(rows), rows, rules.duplicate_key)
     return counted.withColumns(rules.row_faults(rows) | {DUPLICATE_FIELDS: F.col("dup_count") > 1})
 
 
@@ -142,6 +154,11 @@ def quarantine(rows: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
     return list_breaches(flag_rows(rows, rules), rows.columns)
 
 
+def _by_value(text: Column) -> Column:
+    """One spelling for each number, with 0 for -0; other text stays as it is."""
+    return F.coalesce((read_number(text) + 0.0).cast("string"), text)
+
+
 def _with_dup_count(distinct: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if not key:
         return distinct.withColumn("dup_count", F.col("copies"))

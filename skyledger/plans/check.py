@@ -2,34 +2,54 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_now
+from skyledger.functions.logic import any_of
 from skyledger.functions.naming import day_folders
-from skyledger.operators.batches import count_by_batch, of_batches, sum_by_batch
-from skyledger.operators.rules import WEATHER_RULES, RuleSet, broken_rules, flag_rows, quarantine, valid_rows
+from skyledger.operators.batches import of_batches, sum_by_batch
+from skyledger.operators.rules import (
+    WEATHER_RULES,
+    RuleSet,
+    broken_rules,
+    flag_rows,
+    list_breaches,
+    quarantine,
+    valid_rows,
+)
 from skyledger.plans.audit import audited
 from skyledger.schema import FAILED, SUCCESS
+from skyledger.scratch import temporary_table
 from skyledger.sources import csv_reports, tables
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import TableSpec, Warehouse
 
 
 def check_batches(
-    warehouse: Warehouse, flat: DataFrame, batch_ids: Collection[str], rules: RuleSet = WEATHER_RULES
+    warehouse: Warehouse,
+    flat: DataFrame,
+    batch_ids: Collection[str],
+    rules: RuleSet = WEATHER_RULES,
+    quarantine_spec: TableSpec = tables.QUARANTINE,
 ) -> None:
-    """The whole stage: staging and quarantine tables, a report per failing batch, pass flags and audit rows.
+    """The whole stage: staging and quarantine tables, a report per failing batch, verdicts and audit rows.
 
-    Finding bad rows fails a batch without an error message. A batch without rows fails with one.
+    A verdict holds the pass flag and the number of rows that each rule flagged. Finding bad rows fails a batch without
+    an error message. A batch without rows fails with one. A quarantine with a folder per batch keeps other batches.
     """
     with audited(warehouse, "dq", batch_ids) as attempt:
-        flat = of_batches(flat, batch_ids)
+        flat, table = of_batches(flat, batch_ids), warehouse.table(quarantine_spec)
         staged = stage_valid_rows(warehouse, flat, rules)
-        quarantined = store_quarantine(warehouse, flat, rules)
-        export_reports(warehouse, quarantined)
-        counts = count_by_batch({"row_count": flat, "valid_rows": staged, "quarantine_rows": quarantined}, batch_ids)
+        own_folders = batch_ids if quarantine_spec.partitions else None
+        with temporary_table(flag_rows(flat, rules).where(any_of(broken_rules().values()))) as faulty:
+            table.replace(list_breaches(faulty, flat.columns), own_folders or ())
+            export_reports(warehouse, table.read(own_folders))
+            sizes = {"row_count": flat, "valid_rows": staged}
+            ones = [rows.select("batch_id", F.lit(1).alias(name)) for name, rows in sizes.items()]
+            counts = sum_by_batch([*ones, faulty.select("batch_id", *_breach_counts())], batch_ids)
+            verdicts = _store_verdicts(warehouse, counts, batch_ids)
         attempt.record(
-            _store_verdicts(warehouse, counts, batch_ids),
+            verdicts,
             succeeded=F.col("dq_passed"),
             rows_processed=F.col("rows_processed"),
             dq_passed=F.col("dq_passed"),
@@ -69,7 +89,7 @@ def flag_batches(
         "batch_id",
         F.col("copies").alias("row_count"),
         F.when(rules.is_valid(), F.col("copies")).alias("valid_rows"),
-        sum(broken.cast("int") for broken in broken_rules().values()).alias("quarantine_rows"),
+        *_breach_counts(),
     )
     return _store_verdicts(warehouse, sum_by_batch([distinct_rows], batch_ids), batch_ids)
 
@@ -85,6 +105,12 @@ def stored_verdicts(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFra
     )
 
 
+def _breach_counts() -> list[Column]:
+    """What a flagged distinct row adds to its batch's count of each rule, and of quarantine rows."""
+    by_rule = [F.when(broken, F.col("copies")).alias(rule) for rule, broken in broken_rules().items()]
+    return [*by_rule, sum(broken.cast("int") for broken in broken_rules().values()).alias("quarantine_rows")]
+
+
 def _store_verdicts(warehouse: Warehouse, counts: DataFrame, batch_ids: Collection[str]) -> DataFrame:
     """Set the pass flag of each of these batches that has rows and none in quarantine, and clear the others'."""
     verdicts = counts.withColumn("dq_passed", (F.col("row_count") > 0) & (F.col("quarantine_rows") == 0))

@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.batches import batch_ids_in, count_by_batch, is_of_batches, of_batches
+from skyledger.operators.batches import of_batches, sum_by_batch
 from skyledger.operators.conversion import read_fields
 from skyledger.plans.audit import audited
 from skyledger.plans.check import stored_verdicts
@@ -15,6 +15,7 @@ from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse
 
 HELD_BACK = "Held back: the batch has not passed the quality check"
+NOT_STAGED = "Staging does not hold the rows that the batch's check found valid; check it again or resume"
 
 
 class LoadMode(Enum):
@@ -31,23 +32,34 @@ def load_batches(
     mode: LoadMode = LoadMode.REPLACE,
     gated: bool = False,
 ) -> None:
-    """Load these batches and audit their counts; a batch without staged rows succeeds with none.
+    """Load these batches and audit their counts.
 
-    With `gated`, a batch without a pass flag is held back whole and audited as a failed load.
+    A batch that has been checked is loaded only if as many rows are staged as the check found valid, and if it found
+    none, a replacing load empties it. One that has never been checked and has no staged rows succeeds untouched. With
+    `gated`, a batch without a pass flag is held back whole. What is not loaded is audited as a failed load.
     """
     with audited(warehouse, "load", batch_ids) as attempt:
-        admitted = batch_ids_in(stored_verdicts(warehouse, batch_ids).where("dq_passed")) if gated else batch_ids
-        write_batches(warehouse, staged, admitted, mode)
-        is_admitted = is_of_batches(admitted)
+        verdicts = stored_verdicts(warehouse, batch_ids).select(
+            "batch_id", "valid_rows", F.lit(1).alias("checked"), F.col("dq_passed").cast("int").alias("passed")
+        )
+        ones = of_batches(staged, batch_ids).select("batch_id", F.lit(1).alias("staged"))
+        is_incomplete = (F.col("checked") > 0) & (F.col("staged") != F.col("valid_rows"))
+        refusal = F.when(F.lit(gated) & (F.col("passed") == 0), HELD_BACK).when(is_incomplete, NOT_STAGED)
+        batches = sum_by_batch([verdicts, ones], batch_ids).withColumn("refusal", refusal).toArrow()
+        admitted = [batch for batch in batches.to_pylist() if not batch["refusal"]]
+        emptied = [batch["batch_id"] for batch in admitted if batch["checked"] and not batch["staged"]]
+        write_batches(warehouse, staged, [batch["batch_id"] for batch in admitted], mode, emptied)
         attempt.record(
-            count_by_batch({"loaded": staged.where(is_admitted)}, batch_ids),
-            succeeded=is_admitted,
-            rows_processed=F.col("loaded"),
-            error=F.when(~is_admitted, HELD_BACK),
+            warehouse.spark.createDataFrame(batches),
+            succeeded=F.isnull("refusal"),
+            rows_processed=F.when(F.isnull("refusal"), F.col("staged")).otherwise(0),
+            error=F.col("refusal"),
         )
 
 
-def write_batches(warehouse: Warehouse, staged: DataFrame, batch_ids: Collection[str], mode: LoadMode) -> None:
+def write_batches(
+    warehouse: Warehouse, staged: DataFrame, batch_ids: Collection[str], mode: LoadMode, emptied: Collection[str] = ()
+) -> None:
     """The write of a load, which touches no other batch's folder.
 
     Measures that are still text are read into their final types; an unreadable one becomes null rather than
@@ -58,4 +70,4 @@ def write_batches(warehouse: Warehouse, staged: DataFrame, batch_ids: Collection
     if mode is LoadMode.APPEND:
         final.append(rows)
     else:
-        final.overwrite(rows)
+        final.replace(rows, emptied)

@@ -6,20 +6,20 @@ jobs than a single hour does.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.attempts import finishes_phase, is_successful_load
-from skyledger.operators.batches import batch_ids_in, count_by_batch
+from skyledger.operators.batches import batch_frame, batch_ids_in, count_by_batch
 from skyledger.operators.rules import WEATHER_RULES, RuleSet, valid_rows
 from skyledger.plans.check import check_batches
 from skyledger.plans.ingest import ingest_responses
-from skyledger.plans.load import LoadMode, load_batches
+from skyledger.plans.load import HELD_BACK, LoadMode, load_batches
 from skyledger.plans.process import process_batches
 from skyledger.schema import PHASES
 from skyledger.sources import tables
 from skyledger.sources.landing import LandingFolder
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import TableSpec, Warehouse
 
 
 def run_batches(
@@ -44,34 +44,61 @@ def run_batches(
     load_batches(warehouse, warehouse.table(tables.STAGING).read(), with_rows, mode, gated)
 
 
-def resume_batches(warehouse: Warehouse, gated: bool = False, rules: RuleSet = WEATHER_RULES) -> None:
-    """Finish every landed batch, going by nothing but what the warehouse holds.
+def resume_batches(
+    warehouse: Warehouse,
+    gated: bool = False,
+    rules: RuleSet = WEATHER_RULES,
+    release: bool = False,
+    quarantine_spec: TableSpec = tables.QUARANTINE,
+) -> None:
+    """Finish every landed batch, and redo those that got more documents, going only by what the warehouse holds.
 
     Phases audited as finished are skipped. Every write replaces its batch, so one that a stopped run completed
-    or began without auditing it is safely done again.
+    or began without auditing it is safely done again. A batch that a gated load held back stays held until it passes
+    its check, unless `release` is set.
     """
-    finished = finished_batches(warehouse)
+    unfinished = unfinished_batches(warehouse)
     processed = warehouse.table(tables.PROCESSED)
-    if pending := LandingFolder(warehouse).batch_ids() - finished["process"]:
+    if pending := unfinished["process"]:
         process_batches(warehouse, pending)
     with_rows = processed.partitions()
-    if pending := with_rows - finished["dq"]:
-        check_batches(warehouse, processed.read(pending), pending, rules)
-    if pending := with_rows - finished["load"]:
-        # Staging holds only the latest check, so the valid rows are taken from the flat rows again.
-        load_batches(warehouse, valid_rows(processed.read(pending), rules), pending, LoadMode.REPLACE, gated)
+    if pending := unfinished["dq"] & with_rows:
+        check_batches(warehouse, processed.read(pending), pending, rules, quarantine_spec)
+    unloaded = unfinished["load"] & with_rows
+    behind_gate = unloaded if gated else set() if release else unloaded & unfinished["held"]
+    for pending, is_gated in ((unloaded - behind_gate, False), (behind_gate, True)):
+        if pending:
+            # Staging holds only the latest check, so the valid rows are taken from the flat rows again.
+            load_batches(warehouse, valid_rows(processed.read(pending), rules), pending, LoadMode.REPLACE, is_gated)
 
 
-def finished_batches(warehouse: Warehouse) -> dict[str, set[str]]:
-    """For each phase, the batches that the audit shows as having finished it.
+def unfinished_batches(warehouse: Warehouse) -> dict[str, set[str]]:
+    """The stored batches that still need `process`, `dq` and `load`, and those of them that a gate has `held` back.
 
     A phase does not count if an earlier one was done again after it, as when late documents have landed.
     """
-    ends = (F.max(F.when(F.col("phase") == phase, F.col("end_time"))).alias(phase) for phase in PHASES)
-    batches = warehouse.table(tables.AUDIT).read().where(finishes_phase()).groupBy("batch_id").agg(*ends)
-    is_current = {phase: F.col(phase) == F.array_max(F.array(*PHASES[:n])) for n, phase in enumerate(PHASES, 1)}
-    ids = batches.agg(*(F.collect_set(F.when(is_current[phase], F.col("batch_id"))) for phase in PHASES)).first()
-    return dict(zip(PHASES, map(set, ids)))
+
+    def last(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("end_time")))
+
+    ends = (last(finishes_phase() & (F.col("phase") == phase)).alias(phase) for phase in PHASES)
+    held_at = last(F.col("error_message") == HELD_BACK).alias("held_at")
+    audited = warehouse.table(tables.AUDIT).read().groupBy("batch_id").agg(*ends, held_at)
+    landed = LandingFolder(warehouse).batch_ids()
+    stored = landed | warehouse.table(tables.PROCESSED).partitions()
+    states = {
+        phase: F.isnull(phase) | (F.col(phase) < F.greatest(*PHASES[:count]))
+        for count, phase in enumerate(PHASES[1:], 2)
+    }
+    states["held"] = F.col("held_at") == F.greatest("held_at", "load")
+    batches = batch_frame(warehouse.spark, stored).join(audited, "batch_id", "left")
+    pending = batches.select("batch_id", *(state.alias(name) for name, state in states.items()))
+    pending = pending.where("process OR dq OR load").collect()
+    found = {name: {batch.batch_id for batch in pending if batch[name]} for name in states}
+    found["process"] &= landed
+    found["dq"] |= found["process"]
+    found["load"] |= found["dq"]
+    return found
 
 
 def batch_inventory(warehouse: Warehouse) -> DataFrame:

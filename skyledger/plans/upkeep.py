@@ -1,6 +1,5 @@
 """Housekeeping: compaction, archiving and retention. Each job secures its new copy before the old one gives way."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from skyledger.operators.documents import triage, with_batch_id
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW
 from skyledger.scratch import materialize
 from skyledger.sources import tables
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 
 AUDIT_RETENTION_HOURS = 7 * 24
 
@@ -25,21 +24,36 @@ class VerificationError(RuntimeError):
 def compact(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Rewrite the final table's rows into daily folders without exact copies; return what changed per day.
 
-    Each run writes a new generation of the table. The view that readers use is pointed at it only once every
-    distinct row has been found in it. Earlier generations are left for their owner to drop.
+    Two tables take turns, so there are never more copies than that. The one just written becomes current only once
+    every distinct row has been found in it; readers of the other can finish until the next run overwrites it.
     """
-    spec = tables.COMPACTED
-    generation = warehouse.table(replace(spec, name=f"{spec.name}_{uuid.uuid4().hex[:8]}"))
-    generation.append(history.distinct())
+    number = _last_generation(warehouse) + 1
+    generation = _generation(warehouse, number)
+    generation.replace(history.distinct(), generation.partitions())
     balance = materialize(compaction_balance(history, generation.read()))
     if not balance.where("rows_lost > 0").isEmpty():
         raise VerificationError(f"{generation.name} lacks rows of the table that it was to replace")
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {warehouse.namespace(spec.namespace)}.{spec.name} AS SELECT * FROM {generation.name}"
-    )
+    warehouse.table(tables.COMPACTIONS).append(warehouse.spark.range(number, number + 1, 1, 1).toDF("generation"))
+    open_compacted(warehouse)
     return balance.drop("rows_lost")
 
 
+def open_compacted(warehouse: Warehouse) -> DataFrame:
+    """The latest verified compaction, in any session. Also points the view `public.weather_by_day` at it."""
+    view = f"{warehouse.namespace(tables.COMPACTED.namespace)}.{tables.COMPACTED.name}"
+    current = _generation(warehouse, _last_generation(warehouse))
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {current.name}")
+    return current.read()
+
+
+def _last_generation(warehouse: Warehouse) -> int:
+    return warehouse.table(tables.COMPACTIONS).read().agg(F.zeroifnull(F.max("generation"))).first()[0]
+
+
+def _generation(warehouse: Warehouse, number: int) -> Table:
+    return warehouse.table(replace(tables.COMPACTED, name=f"{tables.COMPACTED.name}_{number % 2}"))
+
+
 def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row counts per batch day on both sides, and the distinct rows that `after` lacks.
 

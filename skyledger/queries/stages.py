@@ -1,19 +1,27 @@
 """Entry points for the four stages of the hourly job, alone and together."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.batches import batch_ids_in, count_by_batch
+from skyledger.functions.clock import time_literal
+from skyledger.operators.batches import batch_ids_in, count_by_batch, sum_by_batch
 from skyledger.operators.documents import batch_files
-from skyledger.operators.rules import quarantine, valid_rows
+from skyledger.operators.rules import RULE_NAMES, WEATHER_RULES, quarantine, valid_rows
 from skyledger.plans import check, process, run
 from skyledger.plans.ingest import ingest_files, ingest_responses
 from skyledger.plans.load import LoadMode, load_batches, write_batches
+from skyledger.schema import MEASURES
+from skyledger.scratch import materialize
 from skyledger.sources import tables
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.warehouse import Warehouse
 
+FIRST_RUN_CUTOFF = datetime(2024, 3, 9, 18, 20, 5)
+
 
 def ingest_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the last usable answer for each location and batch as a raw JSON document; return the landed documents."""
@@ -63,7 +71,14 @@ def dq_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_pass_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide and store which batches pass the quality check; return the verdicts with the counts behind them."""
     flat = read_dataset(spark, data_dir, "processed_weather")
-    return check.flag_batches(Warehouse.scratch(spark), flat, batch_ids_in(flat))
+    return check.flag_batches(Warehouse.scratch(spark), flat, batch_ids_in(flat)).drop(*RULE_NAMES)
+
+
+def dq_verdicts_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the quality stage with measures compared as numbers; return the verdicts with each rule's count."""
+    warehouse, flat = Warehouse.scratch(spark), read_dataset(spark, data_dir, "processed_weather")
+    check.check_batches(warehouse, flat, batch_ids_in(flat), replace(WEATHER_RULES, by_value=MEASURES))
+    return warehouse.table(tables.VERDICTS).read()
 
 
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +128,28 @@ def run_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.batch_inventory(restarted)
 
 
+def reprocess_changed_batches(spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF) -> DataFrame:
+    """Load the files from before a cut-off, land the rest and redo only their batches; return each batch's counts."""
+    warehouse, files = Warehouse.scratch(spark), batch_files(read_dataset(spark, data_dir, "raw_files"))
+    is_early, final = F.col("modified_at") < time_literal(cutoff), warehouse.table(tables.FINAL)
+
+    def take_in(arrived: DataFrame) -> None:
+        ingest_files(warehouse, arrived, batch_ids_in(arrived))
+        run.resume_batches(warehouse, quarantine_spec=tables.QUARANTINE_BY_BATCH)
+
+    take_in(files.where(is_early))
+    before = materialize(count_by_batch({"early_files": files.where(is_early), "loaded_before": final.read()}))
+    take_in(files.where(~is_early))
+    stored = {
+        "flat_rows": warehouse.table(tables.PROCESSED).read(),
+        "quarantine_rows": warehouse.table(tables.QUARANTINE_BY_BATCH).read(),
+        "loaded_rows": final.read(),
+    }
+    action = F.when(F.col("early_files") == 0, "new").when(F.col("added_files") == 0, "kept").otherwise("redone")
+    counts = sum_by_batch([before, count_by_batch({"added_files": files.where(~is_early)} | stored)])
+    return counts.select("batch_id", "early_files", "added_files", action.alias("action"), "loaded_before", *stored)
+
+
 def _with_landed_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[str]]:
     warehouse, files = Warehouse.scratch(spark), read_dataset(spark, data_dir, "raw_files")
     batch_ids = batch_ids_in(batch_files(files))

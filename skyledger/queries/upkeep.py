@@ -1,11 +1,13 @@
 """Entry points for the jobs that publish, merge, compact, archive and recover."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.batches import batch_ids_in, is_of_batches
-from skyledger.plans import derived, publish, upkeep
+from skyledger.plans import corrections, derived, publish, upkeep
 from skyledger.plans.check import store_quarantine
 from skyledger.sources import tables
+from skyledger.sources.csv_reports import parse_reports
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.warehouse import Warehouse
 
@@ -32,6 +34,33 @@ def import_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(tables.QUARANTINE_HISTORY).read()
 
 
+def purge_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the rows that the CSV reports quarantined out of the history, keeping them aside; return what stays."""
+    warehouse = Warehouse.scratch(spark)
+    final = warehouse.table(tables.FINAL)
+    final.append(read_dataset(spark, data_dir, "weather_history"))
+    corrections.purge_quarantined(warehouse, parse_reports(read_dataset(spark, data_dir, "quality_reports")))
+    return final.read()
+
+
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the history under each place's most used spelling, so that no series is split; return it."""
+    warehouse = Warehouse.scratch(spark)
+    final = warehouse.table(tables.FINAL)
+    final.append(read_dataset(spark, data_dir, "weather_history"))
+    corrections.merge_spellings(warehouse)
+    return final.read()
+
+
+def refresh_place_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new places to the place list and complete listed ones from the provider's answers; return the list."""
+    warehouse = Warehouse.scratch(spark)
+    places = warehouse.table(tables.PLACES)
+    places.append(read_dataset(spark, data_dir, "places").withColumn("change", F.lit("kept")))
+    corrections.refresh_places(warehouse, read_dataset(spark, data_dir, "api_responses"))
+    return places.read()
+
+
 def merge_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of one reading per city and time from the history, merge the staged rows in, and return it."""
     warehouse = Warehouse.scratch(spark)

@@ -20,6 +20,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_LONGEST_FOLDER_ID = 63
 _RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
 _CELL_PATTERN = r'((?:"[^"]*+"|[^",]++)*+),'
 
@@ -27,9 +28,12 @@ _CELL_PATTERN = r'((?:"[^"]*+"|[^",]++)*+),'
 def write_reports(quarantined: DataFrame, folder: str, written_at: datetime) -> None:
     """Add a report `batch=<id>/report_name=<name>` for each batch that has quarantined rows.
 
-    A report is a folder with one CSV file, or with several if the batch is too large for one task.
+    A report is a folder with one CSV file, or with several if the batch is too large for one task. An id that is too
+    long for a folder's name is replaced there by its SHA-256.
     """
-    named = quarantined.withColumns({"batch": F.col("batch_id"), "report_name": F.lit(report_name(written_at))})
+    batch_id = F.col("batch_id")
+    folder_name = F.when(F.octet_length(batch_id) > _LONGEST_FOLDER_ID, F.sha2(batch_id, 256)).otherwise(batch_id)
+    named = quarantined.withColumns({"batch": folder_name, "report_name": F.lit(report_name(written_at))})
     writer = named.hint("rebalance", "batch").write.mode("append").partitionBy("batch", "report_name")
     writer.options(**_DIALECT).csv(folder)
 

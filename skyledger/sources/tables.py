@@ -4,10 +4,13 @@ Tables that take most rows of a batch have one folder per batch. Those that take
 keeps their files from getting tiny.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from skyledger import schema
 from skyledger.functions.naming import day_folder
+from skyledger.operators.rules import RULE_NAMES
 from skyledger.sources.warehouse import Partition, TableSpec
 
 
@@ -19,6 +22,7 @@ def date_of(time_column: str, name: str) -> Partition:
 BY_BATCH = (Partition("batch_id", "string"),)
 BY_BATCH_DAY = (Partition("batch_day", "string", lambda: day_folder(F.col("batch_id"))),)
 BY_OBSERVATION_DATE = (date_of("observed_at", "obs_date"),)
+BY_ATTEMPT_DATE = (replace(date_of("start_time", "start_date"), varies_within_write=False),)
 
 # The hourly run.
 RESPONSES = TableSpec("landing", "responses", schema.RESPONSE, BY_BATCH)
@@ -27,13 +31,17 @@ LANDING = TableSpec("landing", "documents", {"line": "string"} | schema.BATCH, B
 PROCESSED = TableSpec("processed", "flat_weather", schema.FLAT_ROW, BY_BATCH)
 STAGING = TableSpec("staging", "valid_weather", schema.FLAT_ROW)
 QUARANTINE = TableSpec("quarantine", "invalid_weather", schema.QUARANTINE_ROW)
+# A quarantine in which a check replaces only its own batches.
+QUARANTINE_BY_BATCH = TableSpec("quarantine", "invalid_weather_by_batch", schema.QUARANTINE_ROW, BY_BATCH)
 FINAL = TableSpec("public", "weather", schema.FINAL_ROW, BY_BATCH)
-AUDIT = TableSpec("metadata", "pipeline_metadata", schema.AUDIT_ROW)
+AUDIT = TableSpec("metadata", "pipeline_metadata", schema.AUDIT_ROW, BY_ATTEMPT_DATE)
 # A batch's pass flag is its `dq_passed`, stored beside the counts that decided it.
 VERDICTS = TableSpec(
     "metadata",
     "dq_verdicts",
-    schema.BATCH | {"row_count": "bigint", "valid_rows": "bigint", "quarantine_rows": "bigint", "dq_passed": "boolean"},
+    schema.BATCH
+    | dict.fromkeys(("row_count", "valid_rows", *RULE_NAMES, "quarantine_rows"), "bigint")
+    | {"dq_passed": "boolean"},
     BY_BATCH_DAY,
 )
 
@@ -44,6 +52,8 @@ RECOVERED = TableSpec(
     "public", "recovered_weather", schema.TYPED_ROW | {"repaired_fields": "string", "original": "string"}, BY_BATCH_DAY
 )
 COMPLETED = TableSpec("public", "completed_weather", schema.TYPED_ROW, BY_BATCH_DAY)
+UNCOMPLETED = TableSpec("quarantine", "uncompleted_weather", schema.FLAT_ROW | {"reason": "string"}, BY_BATCH_DAY)
+PURGED = TableSpec("quarantine", "purged_weather", schema.FINAL_ROW, BY_BATCH_DAY)
 QUARANTINE_HISTORY = TableSpec(
     "quarantine", "report_history", {"collector_id": "bigint", "file_name": "string"} | schema.QUARANTINE_ROW
 )
@@ -70,6 +80,8 @@ READING_SKETCHES = TableSpec(
 
 # Housekeeping.
 COMPACTED = TableSpec("public", "weather_by_day", schema.FINAL_ROW, BY_BATCH_DAY)
+COMPACTIONS = TableSpec("metadata", "compactions", {"generation": "bigint"})
+PLACES = TableSpec("public", "places", schema.PLACE | {"change": "string"})
 DOCUMENT_ARCHIVE = TableSpec(
     "archive", "documents", schema.RAW_FILE, (date_of("modified_at", "archive_date"),), options={"compression": "zstd"}
 )

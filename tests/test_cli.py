@@ -56,7 +56,9 @@ def test_the_stages_run_one_by_one_on_loose_files_with_rules_of_their_own(comman
     assert command("check", BATCH, "--rules", rules) == 0
     assert command("load", BATCH, "--gated") == 1
     assert warehouse.table(tables.FINAL).read().count() == 0
-    assert command("resume") == 0
+    assert command("resume", "--rules", rules) == 1
+    assert warehouse.table(tables.FINAL).read().count() == 0
+    assert command("resume", "--rules", rules, "--release") == 0
     assert records(warehouse.table(tables.FINAL).read()) == [final_row()]
 
 
