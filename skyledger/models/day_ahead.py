@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOURS_PER_DAY, first_hour_of, hour_start
+from skyledger.functions.naming import batch_start
+from skyledger.functions.readable import read_time
 from skyledger.models.temperature import hourly_series
 from skyledger.scratch import materialize
 
@@ -28,13 +30,16 @@ _PRIOR_HOURS = 4
 _FAULT_SIGMAS = 4.0
 _MAD_TO_SD = 1.4826
 
+# How far a reading may be dated ahead of its fetch before its clock is taken to be wrong.
+_MAX_HOURS_AHEAD = 3
+
 _LEADS = np.arange(1, HOURS_PER_DAY + 1)
 _FORECAST = "city string, hour bigint, lead_hours bigint, forecast_c double, sd_c double, trial_miss_in_sd double"
 
 
 def forecast_bands(history: DataFrame, coverage: float = 0.9) -> DataFrame:
     """For the day after each city's last hour: `forecast_c`, and bounds meant to hold `coverage` of the outcomes."""
-    return _bands(hourly_series(history), coverage)
+    return _bands(hourly_series(_not_from_the_future(history)), coverage)
 
 
 def backtest(history: DataFrame, cutoff: date, coverage: float = 0.9) -> DataFrame:
@@ -42,7 +47,7 @@ def backtest(history: DataFrame, cutoff: date, coverage: float = 0.9) -> DataFra
 
     `unchanged_error_c` is the mean error of simply expecting the last temperature, which the model has to beat.
     """
-    hourly = materialize(hourly_series(history))
+    hourly = materialize(hourly_series(_not_from_the_future(history)))
     past = hourly.where(F.col("hour") < first_hour_of(cutoff))
     outcomes = hourly.select("city", hour_start(F.col("hour")).alias("target_hour"), "temp_c")
     actual = F.col("temp_c")
@@ -61,6 +66,14 @@ def backtest(history: DataFrame, cutoff: date, coverage: float = 0.9) -> DataFra
     )
 
 
+def _not_from_the_future(history: DataFrame) -> DataFrame:
+    """Date a reading that lies far ahead of its fetch at that fetch, so that it cannot move a forecast's origin."""
+    fetched_at = F.greatest(read_time(F.col("local_time")), batch_start(F.col("batch_id")))
+    is_ahead = read_time(F.col("last_updated")) > fetched_at + F.make_dt_interval(hours=F.lit(_MAX_HOURS_AHEAD))
+    dated = F.when(is_ahead, fetched_at.cast("string")).otherwise(F.col("last_updated"))
+    return history.withColumn("last_updated", dated)
+
+
 def _bands(hourly: DataFrame, coverage: float) -> DataFrame:
     forecasts = materialize(hourly.groupBy("city").applyInArrow(_forecast_city, _FORECAST))
     needed = forecasts.agg(F.percentile_approx("trial_miss_in_sd", coverage)).scalar()

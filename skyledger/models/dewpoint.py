@@ -4,12 +4,19 @@ What is learned is how far the dew point lies below the temperature. Every featu
 where the two are equal, so the regression needs no intercept.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import any_of
+from skyledger.functions.readable import read_number, read_whole
 from skyledger.models.linear import LinearModel
-from skyledger.operators.conversion import field_texts, is_sound, read_fields
+from skyledger.operators.conversion import read_fields
 from skyledger.operators.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE_C, has_possible_temperature
+from skyledger.operators.rules import DUPLICATE_FIELDS, RULE_NAMES, WEATHER_RULES, flag_rows
+from skyledger.schema import FIELD_NAMES
+from skyledger.scratch import materialize
 
 FEATURES = ("dryness", "dryness_squared", "warm_dryness")
 
@@ -46,11 +53,22 @@ def impute(flat: DataFrame, train_before: str) -> DataFrame:
     return usable.where(~is_example).select(*_LABELS, *_VALUES, estimate(model).alias("estimate_c"))
 
 
-def complete(flat: DataFrame) -> DataFrame:
-    """The distinct rows whose only fault is a missing dew point, typed, with an estimate to one decimal in its place.
+def complete(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the distinct rows whose only fault of their own is a missing dew point into completed ones and the rest.
 
-    The model is learned from the rows that have a dew point.
+    The first are typed, with an estimate to one decimal from a model of the rows that have a dew point. The rest are
+    unchanged and have a `reason`: they are quarantined as duplicates too, or their values allow no estimate.
     """
-    otherwise_sound = flat.where(F.isnull("dewpoint_c") & is_sound(field_texts(without=["dewpoint_c"])))
-    incomplete = read_fields(usable_rows(otherwise_sound.distinct()))
-    return incomplete.withColumn("dewpoint_c", F.round(estimate(train(usable_rows(flat))), 1)).select(*flat.columns)
+    other_rules = replace(WEATHER_RULES, required=[name for name in FIELD_NAMES if name != "dewpoint_c"])
+    flagged = flag_rows(flat.where(F.isnull("dewpoint_c")), other_rules)
+    possible_temperature = read_number(F.col("temperature_c")).between(*TEMPERATURE_RANGE_C)
+    reason = (
+        F.when(F.col(DUPLICATE_FIELDS), DUPLICATE_FIELDS)
+        .when(~possible_temperature, "impossible_temperature")
+        .when(~read_whole(F.col("humidity")).between(*HUMIDITY_RANGE), "impossible_humidity")
+    )
+    lacking = flagged.where(~any_of(F.col(rule) for rule in RULE_NAMES if rule != DUPLICATE_FIELDS))
+    lacking = materialize(lacking.select(*flat.columns, reason.alias("reason")))
+    completed = read_fields(usable_rows(lacking.where(F.isnull("reason"))))
+    completed = completed.withColumn("dewpoint_c", F.round(estimate(train(usable_rows(flat))), 1))
+    return completed.select(*flat.columns), lacking.where(F.isnotnull("reason"))

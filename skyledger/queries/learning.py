@@ -33,9 +33,11 @@ def impute_dewpoint(spark: SparkSession, data_dir: str, train_before: str = DEWP
 
 def complete_missing_dewpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that are quarantined only for lack of a dew point with an estimate in its place; return them."""
-    completed = Warehouse.scratch(spark).table(tables.COMPLETED)
-    completed.upsert(dewpoint.complete(read_dataset(spark, data_dir, "processed_weather")), ["batch_id"])
-    return completed.read()
+    warehouse = Warehouse.scratch(spark)
+    completed, set_aside = dewpoint.complete(read_dataset(spark, data_dir, "processed_weather"))
+    warehouse.table(tables.UNCOMPLETED).upsert(set_aside, ["batch_id"])
+    warehouse.table(tables.COMPLETED).upsert(completed, ["batch_id"])
+    return warehouse.table(tables.COMPLETED).read()
 
 
 def forecast_day_ahead_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-SELECT * EXCLUDE (raw), count(DISTINCT raw) AS spellings, count(*) AS row_count
+SELECT * EXCLUDE (raw, unreadable), count(DISTINCT raw) AS spellings, count(*) AS row_count
 FROM (
-    SELECT typed.* REPLACE (raw.local_time AS local_time, raw.last_updated AS last_updated), raw
+    SELECT typed.* REPLACE (raw.local_time AS local_time, raw.last_updated AS last_updated), raw, unreadable
     FROM checked
-    WHERE len([f FOR f IN unreadable IF f.field NOT IN ('local_time', 'last_updated')]) = 0
 )
 GROUP BY ALL
 HAVING spellings > 1

@@ -55,14 +55,15 @@ def tag_rows(flat: DataFrame, rules: RuleSet = WEATHER_RULES) -> DataFrame:
 def respelled_duplicates(flat: DataFrame) -> DataFrame:
     """Rows of a batch that differ only in how numbers are spelt (`12` and `12.0`), as they would be loaded.
 
-    The duplicate rule compares text and lets these through. Rows with an unreadable measure are left out.
+    The duplicate rule compares text and lets these through. An unreadable measure counts by its text and shows as null.
     """
-    readable = flat.where(~has_unreadable_measure(field_texts()))
+    unreadable = F.array(*(F.when(is_unreadable(F.col(name), KINDS[name]), F.col(name)) for name in MEASURES))
     return (
-        read_fields(count_copies(readable), MEASURES)
-        .groupBy(*flat.columns)
+        read_fields(count_copies(flat).withColumn("unreadable", unreadable), MEASURES)
+        .groupBy(*flat.columns, "unreadable")
         .agg(F.count("*").alias("spellings"), F.sum("copies").alias("row_count"))
         .where(F.col("spellings") > 1)
+        .drop("unreadable")
     )
 
 

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out days, no peeking at the future, and odd rows."""
 
 import math
+import re
 from datetime import date, datetime, timedelta
 from statistics import fmean, pstdev
 
@@ -116,7 +117,7 @@ def test_every_possible_row_not_learned_from_gets_a_dew_point(spark, awkward_dir
 
 def test_only_rows_that_lack_nothing_but_a_dew_point_are_completed(spark, sample_dir, tmp_path):
     examples = [row for row in dataset_rows(sample_dir, "processed_weather") if row["dewpoint_c"] is not None]
-    other_faults = ({}, {}, {"wind_dir": None}, {"gust_kph": "n/a"}, {"humidity": "255"})
+    other_faults = ({}, *[{"city": "Twice"}] * 2, {"wind_dir": None}, {"gust_kph": "n/a"}, {"humidity": "255"})
     write_datasets(tmp_path, processed_weather=examples + [flat_row(dewpoint_c=None, **more) for more in other_faults])
     (completed,) = records(learning.complete_missing_dewpoints(spark, str(tmp_path)))
     times = {"local_time": datetime(2024, 3, 5, 9, 20), "last_updated": datetime(2024, 3, 5, 9, 15)}
@@ -130,7 +131,16 @@ def test_a_dew_point_is_estimated_even_from_a_single_example(spark):
 
 
 def test_each_city_gets_the_24_hours_after_its_last(spark, awkward_dir):
-    latest = dict(sorted(by_city_hour(possible_readings(awkward_dir))))
+    def hour_of(row):
+        batch_time = re.sub(r"^(....)(..)(..)_(..)(..)(..)$", r"\1-\2-\3 \4:\5:\6", row["batch_id"])
+        time = plain.observed_at(row)
+        fetched_at = max(filter(None, map(plain.time, (row["local_time"], batch_time))), default=time)
+        time = fetched_at if time - fetched_at > timedelta(hours=3) else time
+        return time.replace(minute=0, second=0, microsecond=0)
+
+    history = dataset_rows(awkward_dir, "weather_history")
+    usable = [row for row in history if plain.observed_at(row) and -90 <= row["temperature_c"] <= 60]
+    latest = dict(sorted((row["city"], hour_of(row)) for row in usable))
     found = learning.forecast_day_ahead_bands(spark, str(awkward_dir))
     expected = [(city, hour + timedelta(hours=lead), lead) for city, hour in latest.items() for lead in range(1, 25)]
     assert values(found, "city", "target_hour", "lead_hours") == expected
