@@ -21,7 +21,7 @@ def stream_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality check continuously; return each batch's counts per rule and its verdict."""
     warehouse = Warehouse.scratch(spark)
     replay(read_dataset(spark, data_dir, "processed_weather"), partial(quality.check_rows, warehouse))
-    return warehouse.table(tables.VERDICTS).read()
+    return warehouse.table(tables.VERDICTS).read().drop("epoch")
 
 
 def stream_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's latest conditions, which late rows never set back; return them."""
     warehouse = Warehouse.scratch(spark)
     replay(read_dataset(spark, data_dir, "weather_history"), partial(weather.track_conditions, warehouse))
-    return warehouse.table(tables.CURRENT_CONDITIONS).read()
+    return weather.current_conditions(warehouse)
 
 
 def stream_gust_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.clock import time_literal
+from skyledger.functions.logic import any_of
 from skyledger.operators.conversion import field_texts, is_sound, read_fields
 from skyledger.operators.documents import batch_files, flatten, flatten_responses
 from skyledger.schema import FLAT_ROW, READING, ddl
 from skyledger.scratch import temporary_table
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming import tables
 from skyledger.streaming.runner import checkpointed
 
 _FLAT_FILE_ROW = {"file_name": "string"} | FLAT_ROW
+# An increment with more days than this is a backfill, for which the days are read whole.
+_MOST_TIME_FILTERS = 31
 
 
 def flatten_files(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
@@ -48,5 +52,15 @@ def absorb_responses(warehouse: Warehouse, responses: DataFrame, epoch: int) ->
         rejected = judged.where(~F.col("is_sound")).withColumn("epoch", F.lit(epoch))
         warehouse.table(tables.REJECTED_RESPONSES).overwrite(rejected)
         sound = read_fields(judged.where("is_sound")).withColumnRenamed("last_updated", "observed_at").select(*READING)
-        stored = readings.read(readings.partitions_of(sound))
-        readings.append(sound.distinct().join(stored, list(READING), "left_anti"))
+        rivals = stored_around(readings, sound).join(sound, ["city", "observed_at"], "left_semi")
+        readings.append(sound.distinct().join(rivals, list(READING), "left_anti"))
+
+
+def stored_around(readings: Table, arriving: DataFrame) -> DataFrame:
+    """The stored readings between each day's first and last arriving time. Files of other hours are skipped unread."""
+    time = F.col("observed_at")
+    spans = arriving.groupBy(time.cast("date").cast("string")).agg(F.min(time), F.max(time)).collect()
+    stored = readings.read([day for day, _, _ in spans])
+    if len(spans) > _MOST_TIME_FILTERS:
+        return stored
+    return stored.where(any_of(time.between(time_literal(first), time_literal(last)) for _, first, last in spans))

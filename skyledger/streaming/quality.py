@@ -22,19 +22,26 @@ def check_rows(warehouse: Warehouse, flat: DataFrame) -> DataStreamWriter:
 
 
 def absorb_flat_rows(warehouse: Warehouse, flat: DataFrame, epoch: int) -> None:
-    """One increment of `check_rows`."""
-    seen = warehouse.table(tables.SEEN_ROWS)
+    """One increment of `check_rows`. Of the earlier rows only those with an arriving row's hash are compared.
+
+    Its counts are added to the verdicts, except to those that carry this epoch and so have had them already.
+    """
+    seen, verdicts = warehouse.table(tables.SEEN_ROWS), warehouse.table(tables.VERDICTS)
     batch_ids = batch_ids_in(flat)
-    days, is_touched = day_folders(batch_ids), is_of_batches(batch_ids)
+    days, row_hash = day_folders(batch_ids), F.xxhash64(*FLAT_ROW)
     warehouse.table(tables.STAGING).overwrite(valid_rows(flat).withColumn("epoch", F.lit(epoch)))
 
-    earlier = seen.read(days).where(is_touched & (F.col("epoch") < epoch))
-    seen.overwrite(_flag_arrivals(flat, earlier).withColumn("epoch", F.lit(epoch)))
+    earlier = seen.read(days).where(is_of_batches(batch_ids) & (F.col("epoch") < epoch))
+    rivals = earlier.join(flat.select(row_hash.alias("row_hash")), "row_hash", "left_semi")
+    seen.overwrite(_flag_arrivals(flat, rivals).withColumns({"row_hash": row_hash, "epoch": F.lit(epoch)}))
 
-    so_far = seen.read(days).where(is_touched)
-    breaches = list_breaches(so_far.where(F.col("epoch") == epoch), [*FLAT_ROW, "epoch"])
-    warehouse.table(tables.QUARANTINE).overwrite(breaches)
-    warehouse.table(tables.VERDICTS).upsert(_verdicts(so_far), ["batch_id"], within=days)
+    arrived = seen.read(days).where(F.col("epoch") == epoch)
+    warehouse.table(tables.QUARANTINE).overwrite(list_breaches(arrived, [*FLAT_ROW, "epoch"]))
+    stored = verdicts.read(days)
+    missing = _counts(arrived).join(stored.where(F.col("epoch") >= epoch), "batch_id", "left_anti")
+    sums = (F.sum(name).alias(name) for name in ("row_count", "valid_rows", *RULE_NAMES))
+    totals = stored.drop("dq_passed").unionByName(missing).groupBy("batch_id").agg(*sums, F.max("epoch").alias("epoch"))
+    verdicts.overwrite(totals.withColumn("dq_passed", all_of(F.col(rule) == 0 for rule in RULE_NAMES)))
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:
@@ -57,7 +64,8 @@ def _flag_arrivals(flat: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(seen: DataFrame) -> DataFrame:
+def _counts(seen: DataFrame) -> DataFrame:
+    """What an increment adds to each batch's verdict."""
     copies = F.col("copies")
 
     def rows_where(flag: str) -> Column:
@@ -66,12 +74,8 @@ def _verdicts(seen: DataFrame) -> DataFrame:
     counts = {rule: rows_where(rule) for rule in RULE_NAMES}
     # A row that came alone was not flagged then; it turns into a duplicate when its next copy arrives.
     counts[DUPLICATE_FIELDS] += F.count_if(F.col("dup_count") - copies == 1)
-    return (
-        seen.groupBy("batch_id")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            rows_where("is_valid").alias("valid_rows"),
-            *(count.alias(rule) for rule, count in counts.items()),
-        )
-        .withColumn("dq_passed", all_of(F.col(rule) == 0 for rule in RULE_NAMES))
+    return seen.groupBy("batch_id", "epoch").agg(
+        F.sum(copies).alias("row_count"),
+        rows_where("is_valid").alias("valid_rows"),
+        *(count.alias(rule) for rule, count in counts.items()),
     )

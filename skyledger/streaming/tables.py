@@ -8,6 +8,8 @@ from skyledger.sources.tables import BY_BATCH_DAY, BY_OBSERVATION_DATE, date_of
 from skyledger.sources.warehouse import Partition, TableSpec
 
 CITY_SHARDS = 8
+# Changed conditions are merged into their table once in this many increments.
+CHANGE_SLOTS = 32
 
 EPOCH = {"epoch": "bigint"}
 # An increment writes its own folder, which it simply replaces if it is delivered again.
@@ -20,7 +22,7 @@ SEEN_ROWS = TableSpec(
     "live",
     "seen_rows",
     schema.FLAT_ROW
-    | {"copies": "bigint", "dup_count": "bigint"}
+    | {"row_hash": "bigint", "copies": "bigint", "dup_count": "bigint"}
     | dict.fromkeys(("is_valid", *RULE_NAMES), "boolean")
     | EPOCH,
     BY_BATCH_DAY + BY_EPOCH,
@@ -28,7 +30,7 @@ SEEN_ROWS = TableSpec(
 VERDICTS = TableSpec(
     "live",
     "dq_verdicts",
-    schema.BATCH | dict.fromkeys(("row_count", "valid_rows", *RULE_NAMES), "bigint") | {"dq_passed": "boolean"},
+    schema.BATCH | dict.fromkeys(("row_count", "valid_rows", *RULE_NAMES), "bigint") | {"dq_passed": "boolean"} | EPOCH,
     BY_BATCH_DAY,
 )
 
@@ -41,6 +43,12 @@ CURRENT_CONDITIONS = TableSpec(
     {"city": "string", "observed_at": "timestamp_ntz"} | schema.BATCH | schema.READING,
     BY_CITY_SHARD,
 )
+CONDITION_CHANGES = TableSpec(
+    "live",
+    "condition_changes",
+    CURRENT_CONDITIONS.columns,
+    (Partition("slot", "bigint", lambda: F.col("epoch") % CHANGE_SLOTS, varies_within_write=False),),
+)
 REGION_PERIODS = TableSpec(
     "live",
     "region_periods",
@@ -59,6 +67,13 @@ GUST_ALERTS = TableSpec(
     | {"gust_times": "bigint", "peak_gust_kph": "double"},
     (date_of("ended_at", "end_date"),),
 )
+# The pairs of days on which any alert has ever started and ended, which name the folders that a new gust can change.
+ALERT_SPANS = TableSpec(
+    "live",
+    "alert_spans",
+    {"start_date": "date", "end_date": "date"},
+    (Partition("end_year", "int", lambda: F.year("end_date")),),
+)
 RUNS = TableSpec(
     "live",
     "runs",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.clock import hours
+from skyledger.functions.logic import is_one_of
 from skyledger.operators.readings import by_city_hour, city_hours, timed_rows, with_region
 from skyledger.schema import WEATHER_FIELDS
 from skyledger.scratch import temporary_table
@@ -27,11 +28,30 @@ def track_conditions(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
 
     One row per city is state that does not grow with time, so Spark's state store holds it.
     """
+    writer = checkpointed(warehouse, _latest_per_city(timed_rows(rows)), "track_conditions").outputMode("update")
+    return writer.foreachBatch(partial(absorb_conditions, warehouse))
+
+
+def absorb_conditions(warehouse: Warehouse, changed: DataFrame, epoch: int) -> None:
+    """One increment of `track_conditions`: write only its cities, to the next of a ring of folders.
+
+    Before the ring comes round, all that it holds is merged into the table of conditions.
+    """
+    changes = warehouse.table(tables.CONDITION_CHANGES)
+    changes.overwrite(changed.withColumn("epoch", F.lit(epoch)))
+    if (epoch + 1) % tables.CHANGE_SLOTS == 0:
+        warehouse.table(tables.CURRENT_CONDITIONS).overwrite(current_conditions(warehouse))
+
+
+def current_conditions(warehouse: Warehouse) -> DataFrame:
+    """The conditions that `track_conditions` has kept so far, one row per city."""
+    merged, changes = (warehouse.table(spec).read() for spec in (tables.CURRENT_CONDITIONS, tables.CONDITION_CHANGES))
+    return _latest_per_city(merged.unionByName(changes))
+
+
+def _latest_per_city(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("observed_at", "batch_id", *WEATHER_FIELDS)).alias("latest")
-    conditions = timed_rows(rows).groupBy("city").agg(latest).select("city", "latest.*")
-    table = warehouse.table(tables.CURRENT_CONDITIONS)
-    writer = checkpointed(warehouse, conditions, "track_conditions").outputMode("update")
-    return writer.foreachBatch(lambda changed, epoch: table.upsert(changed, ["city"]))
+    return rows.groupBy("city").agg(latest).select("city", "latest.*")
 
 
 def track_regions(warehouse: Warehouse, rows: DataFrame, places: DataFrame) -> DataStreamWriter:
@@ -79,27 +99,32 @@ def track_gusts(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
 def absorb_gusts(warehouse: Warehouse, gusts: DataFrame, epoch: int) -> None:
     """One increment of `track_gusts`: log the gusts, then rebuild from the log the alerts that they can have changed.
 
-    Logging a gust twice changes no alert.
+    Those are the alerts of the same cities whose days adjoin the new gusts'. Logging a gust twice changes no alert, and
+    spans are stored before their alerts and never taken back, so the increment can be repeated from any point.
     """
-    log, alerts = warehouse.table(tables.GUSTS), warehouse.table(tables.GUST_ALERTS)
-    new_days = [date.fromisoformat(day) for day in log.partitions_of(gusts)]
-    if not new_days:
+    log, alerts, spans = map(warehouse.table, (tables.GUSTS, tables.GUST_ALERTS, tables.ALERT_SPANS))
+    new_spans = [(date.fromisoformat(day),) * 2 for day in log.partitions_of(gusts)]
+    if not new_spans:
         return
     log.append(gusts.groupBy("city", "observed_at").agg(F.max("gust_kph").alias("gust_kph")))
-    logged_days = [date.fromisoformat(day) for day in log.partitions()]
 
-    # Alerts are stored by the day on which they end. Each such day spans back to the earliest start among them.
-    end_day = F.col("ended_at").cast("date")
-    spans = {day: day for day in logged_days}
-    spans.update(alerts.read().groupBy(end_day).agg(F.min("started_at").cast("date")).collect())
-    affected = {end: start for end, start in spans.items() if any(_adjoins(day, start, end) for day in new_days)}
-    needed = [str(day) for day in logged_days if any(_adjoins(day, start, end) for end, start in affected.items())]
-    alerts.replace(gust_episodes(log.read(needed)).where(end_day.isin(*affected)), [str(day) for day in affected])
+    spanned_days = spans.read().withColumn("day", F.explode(F.sequence("start_date", "end_date")))
+    adjoining = spanned_days.where(is_one_of("day", _days_around(new_spans))).groupBy("end_date")
+    reached = new_spans + [(start, end) for end, start in adjoining.agg(F.min("start_date")).collect()]
+    end_days, cities = {str(end) for _, end in reached}, gusts.select("city").distinct()
+
+    episodes = gust_episodes(log.read(_days_around(reached)).join(cities, "city", "left_semi"))
+    days = {"start_date": F.col("started_at").cast("date"), "end_date": F.col("ended_at").cast("date")}
+    with temporary_table(episodes.withColumns(days).where(is_one_of("end_date", end_days))) as rebuilt:
+        spans.overwrite(spans.read().union(rebuilt.select(*days)).distinct())
+        others = alerts.read(end_days).join(cities, "city", "left_anti")
+        alerts.replace(others.unionByName(rebuilt.drop(*days)), end_days)
 
 
-def _adjoins(day: date, start: date, end: date) -> bool:
-    """Whether a day lies in a span or next to it, so that an episode can run from one into the other."""
-    return (start - day).days <= 1 and (day - end).days <= 1
+def _days_around(spans: list[tuple[date, date]]) -> set[str]:
+    """The days in these spans or next to them, into which an episode can run."""
+    numbers = {day for start, end in spans for day in range(start.toordinal() - 1, end.toordinal() + 2)}
+    return {str(date.fromordinal(day)) for day in numbers if day <= date.max.toordinal()}
 
 
 def gust_episodes(gusts: DataFrame) -> DataFrame:

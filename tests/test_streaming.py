@@ -101,10 +101,31 @@ def test_a_stale_row_does_not_set_the_conditions_back(warehouse, feed):
     deliver = feed(weather.track_conditions, FINAL_ROW)
     deliver(final_row(last_updated="2024-03-05 10:00", temperature_c=1.0), final_row(city="Brenna"))
     deliver(final_row(last_updated="2024-03-05 9:45", batch_id=LATER_BATCH))
-    current = warehouse.table(tables.CURRENT_CONDITIONS).read()
+    current = weather.current_conditions(warehouse)
     assert values(current, "city", "temperature_c") == [("Alderby", 1.0), ("Brenna", 12.5)]
 
 
+def test_an_increment_writes_only_its_cities_and_none_is_lost_when_the_ring_comes_round(spark, warehouse):
+    def absorb(epoch, cities, **changes):
+        rows = frame(spark, (final_row(city=f"City {number}", **changes) for number in cities), FINAL_ROW)
+        weather.absorb_conditions(warehouse, timed_rows(rows), epoch)
+
+    absorb(0, range(500))
+    absorb(tables.CHANGE_SLOTS - 1, [500])
+    merged = data_files(warehouse.table(tables.CURRENT_CONDITIONS).location)
+    absorb(tables.CHANGE_SLOTS, [7], temperature_c=30.0)
+    assert data_files(warehouse.table(tables.CURRENT_CONDITIONS).location) == merged
+    assert warehouse.table(tables.CONDITION_CHANGES).read().count() == 2
+    assert values(weather.current_conditions(warehouse), "temperature_c") == [12.5] * 500 + [30.0]
+
+
+def test_arriving_readings_are_compared_only_with_those_of_their_hours(spark, warehouse):
+    readings = warehouse.table(tables.READINGS)
+    readings.append(timed_rows(frame(spark, map(gust, range(100)), FINAL_ROW)))
+    arriving = timed_rows(frame(spark, map(gust, (3, 70, 71)), FINAL_ROW))
+    assert values(documents.stored_around(readings, arriving), "gust_kph") == [53.0, 120.0, 121.0]
+
+
 def test_a_late_row_is_added_once_to_both_its_periods(spark, warehouse, feed):
     places = frame(spark, [{"city": "Alderby", "country": "Arland"}], LAYOUTS["places"])
     deliver = feed(partial(weather.track_regions, places=places), FINAL_ROW)
