@@ -80,12 +80,12 @@ def rotate_perspectives(
     schema = StructType().add("conv_id", conversations.schema["conv_id"].dataType)
     for field in StructType.fromDDL(_EXAMPLE):
         schema.add(field)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, task_tokenizer = to_arrow_schema(schema), tokenizer.for_tasks(conversations.sparkSession)
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, tokens = [], 0
         for batch in rebatched(batches, BATCH_BYTES, lambda parts: parts["bytes"]):
-            for example in _examples(batch, tokenizer, template):
+            for example in _examples(batch, task_tokenizer(), template):
                 pending.append(example)
                 if (tokens := tokens + len(example["input_ids"])) >= _TOKENS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)

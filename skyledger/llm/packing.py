@@ -33,9 +33,10 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token")
+    task_tokenizer = tokenizer.for_tasks(documents.sparkSession)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = tokenizer.encode(batch["text"])
+        ids, offsets = task_tokenizer().encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False), np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         row = np.repeat(np.arange(len(batch)), counts)

@@ -111,9 +111,10 @@ def _counted(
         F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
         F.when(is_deleted, "").otherwise(whole_text()).alias("text"),
     )
+    task_tokenizers = [tokenizer.for_tasks(changes.sparkSession) for tokenizer in tokenizers]
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.array([np.diff(tokenizer.encode(batch["text"])[1]) for tokenizer in tokenizers], np.int64)
+        counts = np.array([np.diff(tokenizer().encode(batch["text"])[1]) for tokenizer in task_tokenizers], np.int64)
         tokens = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(tokenizers), counts.T.ravel())
         return batch.drop_columns("text").append_column("tokens", tokens)
 

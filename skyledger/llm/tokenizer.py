@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -10,18 +11,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark.sql import SparkSession
 
 from skyledger.llm.batches import as_binaries, as_bytes, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How much text to encode in one call, which takes about fifteen times its size in memory.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 2_500_000
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 48
 # How much is remembered of the words already encoded. The frequent ones are among the first to be met.
-_REMEMBERED_BYTES = 4_000_000
+_REMEMBERED_BYTES = 12_000_000
 
 
 class Tokenizer:
@@ -39,8 +41,20 @@ class Tokenizer:
         digest = hashlib.sha256(self._definition).hexdigest()[:12]
         self.version = f"{file.stem}@{digest}" + "+text" * specials_as_text
 
-    def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_definition", "_specials_as_text", "version")}
+    def for_tasks(self, spark: SparkSession) -> Callable[[], "Tokenizer"]:
+        """A function that gives this tokenizer inside a task. What is broadcast is the vocabulary file.
+
+        A worker keeps a broadcast value from task to task, and so the loaded vocabulary and the words it has met.
+        """
+        fields = {name: vars(self)[name] for name in ("_definition", "_specials_as_text", "version")}
+        state = spark.sparkContext.broadcast(fields)
+
+        def in_task() -> Tokenizer:
+            tokenizer = Tokenizer.__new__(Tokenizer)
+            tokenizer.__dict__ = state.value
+            return tokenizer
+
+        return in_task
 
     @cached_property
     def _engine(self) -> tokenizers.Tokenizer:
@@ -118,13 +132,16 @@ class Tokenizer:
         """The ids of distinct words, of which only those not met in earlier calls are encoded."""
         matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places, met = np.full(len(words), -1), np.flatnonzero(matches >= 0)
-        places[matches[met]] = met
+        places[matches[met]] = np.arange(len(met))
         new_words = words.filter(places < 0)
-        places[places < 0] = len(matches) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        places[places < 0] = len(met) + np.arange(len(new_words))
+        new_ids = self._encode_words(new_words)
         if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+            # Each copy is larger than the last, so Arrow's pool could never use the old ones again.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([self._known_ids.take(met), new_ids]).take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words that start a token are run together to save calls; the bytes that the ids stand for part them again."""
