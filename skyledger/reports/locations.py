@@ -31,7 +31,7 @@ def validation(files: DataFrame) -> DataFrame:
     newest = newest_files(files).select("settings_id", F.lit(True).alias("is_current"))
     return (
         parse_settings(files)
-        .withColumn("locations", F.zeroifnull(F.array_size(F.array_distinct(F.map_keys("cities")))).cast("bigint"))
+        .withColumn("locations", F.zeroifnull(F.array_size(F.array_distinct("cities.key"))).cast("bigint"))
         .join(newest, "settings_id", "left")
         .fillna(False, "is_current")
         .select("settings_id", "collector_id", "status", "locations", "is_current")
