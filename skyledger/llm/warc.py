@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.logic import computed_once
+from skyledger.functions.logic import computed_once, with_value
 from skyledger.scratch import hadoop_path
 
 HEADERS = "array<struct<name: string, value: string>>"
 RECORDS_PER_FILE = 20_000
 
 _STORED_RECORD = f"file string, position bigint, headers {HEADERS}, block binary, problem string"
-_BATCH_BYTES = 4_000_000
+_BATCH_BYTES = 1_000_000
+_RECORDS_AT_ONCE = 256
 _LONGEST_LINE = 1 << 20
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -34,10 +35,8 @@ _SPARK_DIGITS, _RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMN
 
 
 def header(name: str) -> Column:
-    """The first value in `headers` with this name, or else with it in another case; null if there is none."""
-    as_spelt = F.get("headers", F.array_position("headers.name", name).cast("int") - 1)
-    in_any_case = F.get(F.filter("headers", lambda field: _is_named(field, name)), 0)
-    return F.coalesce(as_spelt, in_any_case)["value"]
+    """The first value in `headers` with this name in any case; null if there is none."""
+    return F.get(F.filter("headers", lambda field: _is_named(field, name)), 0)["value"]
 
 
 def _is_named(field: Column, name: str) -> Column:
@@ -51,7 +50,7 @@ def digest(content: Column) -> Column:
         groups = (F.lpad(F.conv(F.substring(hexadecimal, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31))
         return F.concat(F.lit("sha1:"), F.translate(F.concat(*groups), _SPARK_DIGITS, _RFC_DIGITS))
 
-    return F.transform(F.array(F.sha1(content)), in_base_32)[0]
+    return with_value(F.sha1(content), in_base_32)
 
 
 def record_id(*parts: Column) -> Column:
@@ -64,7 +63,7 @@ def record_id(*parts: Column) -> Column:
         return F.concat(F.lit("<urn:uuid:"), groups, F.lit(">"))
 
     name = F.concat(F.lit(uuid.NAMESPACE_URL.bytes), F.concat_ws(" ", *parts).cast("binary"))
-    return F.transform(F.array(F.sha1(name)), as_uuid)[0]
+    return with_value(F.sha1(name), as_uuid)
 
 
 def header_list(fields: Mapping[str, Column | str]) -> Column:
@@ -99,12 +98,15 @@ def serialized() -> Column:
     """A record's bytes. Its length is that of its block, and line breaks in a header become spaces."""
     block = F.coalesce("block", F.lit(b""))
     fields = F.filter("headers", lambda field: ~_is_named(field, "Content-Length"))
-    lines = F.transform(fields, lambda field: F.concat_ws(": ", field["name"], F.coalesce(field["value"], F.lit(""))))
-    lines = F.transform(lines, _without_line_breaks)
+    lines = F.transform(F.transform(fields, _header_line), _without_line_breaks)
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block), F.lit("\r\n\r\n"))
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary"), block, F.lit(b"\r\n\r\n"))
 
 
+def _header_line(field: Column) -> Column:
+    return F.concat(field["name"], F.lit(": "), F.coalesce(field["value"], F.lit("")))
+
+
 def _without_line_breaks(line: Column) -> Column:
     return F.when(line.contains("\r") | line.contains("\n"), F.translate(line, "\r\n", "  ")).otherwise(line)
 
@@ -116,12 +118,14 @@ def write_archives(records: DataFrame, folder: str, level: int = 1, records_per_
     each value with a separator; the zero byte in which a gzip member ends is left for it to supply.
     """
 
-    @F.arrow_udf("binary")
-    def compressed(plain: pa.Array) -> pa.Array:
-        members = (zlib.compress(record.as_buffer(), level, _GZIP_FORMAT) for record in plain)
-        return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _RECORDS_AT_ONCE):
+                plain = batch["record"][start : start + _RECORDS_AT_ONCE].to_pylist()
+                yield pa.record_batch({"member": [_gzip_member(record, level)[:-1] for record in plain]})
 
-    members = records.select(compressed(serialized()).cast("string"))
+    members = records.select(serialized().alias("record")).mapInArrow(compress, "member binary")
+    members = members.select(F.col("member").cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     file_system, path = hadoop_path(records.sparkSession, folder)
     for status in file_system.listStatus(path):
@@ -131,6 +135,14 @@ def write_archives(records: DataFrame, folder: str, level: int = 1, records_per_
                 raise OSError(f"{name} in {folder} could not be given its final name")
 
 
+def _gzip_member(record: bytes, level: int) -> bytes:
+    """Ends in a zero byte. The compressor's tables are sized to the record, as setting up full ones is costly."""
+    window_bits = min(max(len(record).bit_length() + 1, 9), zlib.MAX_WBITS)
+    compressor = zlib.compressobj(level, wbits=16 + window_bits, memLevel=window_bits - 7)
+    member = compressor.compress(record) + compressor.flush()
+    return member + _EMPTY_MEMBER if member[-1] else member
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of WARC files, plain or gzipped, each with its `file` and `position` in it. A task holds one file.
 

@@ -124,7 +124,7 @@ def read_html(page: str) -> dict:
 
 def _line(pieces: list[str], is_preformatted: bool) -> str:
     text = _unescaped("".join(pieces))
-    if is_preformatted:
+    if is_preformatted or not text:
         return text.strip("\r\n")
     text = text.replace("\n", " ")
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
