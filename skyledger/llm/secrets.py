@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import with_value
 from skyledger.llm.corpus import broadcast_if_small, document_id, is_about, text_hash, whole_text
 from skyledger.operators.groups import look_up
 from skyledger.scratch import materialize
@@ -230,4 +231,4 @@ def _edited(text: Column, edits: Column) -> Column:
         return F.concat(F.array_join(parts, ""), F.substr(text, F.element_at(edits, -1).end + 1))
 
     blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
-    return F.transform(F.array(blocks), rebuild)[0]
+    return with_value(blocks, rebuild)

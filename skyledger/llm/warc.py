@@ -36,11 +36,12 @@ _SPARK_DIGITS, _RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMN
 
 def header(name: str) -> Column:
     """The first value in `headers` with this name in any case; null if there is none."""
-    return F.get(F.filter("headers", lambda field: _is_named(field, name)), 0)["value"]
+    return F.get("headers", F.array_position(_lower_case_names(), name.lower()).cast("int") - 1)["value"]
 
 
-def _is_named(field: Column, name: str) -> Column:
-    return (F.octet_length(field["name"]) == len(name)) & (F.lower(field["name"]) == name.lower())
+def _lower_case_names() -> Column:
+    """Spark interprets a lambda for each element, which costs more than all else here; this is compiled, and shared."""
+    return F.split(F.lower(F.array_join("headers.name", ":", "")), ":")
 
 
 def digest(content: Column) -> Column:
@@ -79,7 +80,9 @@ def response_records(captures: DataFrame, extra_headers: Mapping[str, Column] |
     A null head or body is empty, and a null URL or time leaves its header out. Equal rows give equal records.
     """
     head, body = (F.coalesce(F.col(name).cast("binary"), F.lit(b"")) for name in ("http_head", "body"))
-    date = F.date_format(F.col("captured_at").cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # `date_format` would pass the time through the session's zone, in which it may not exist.
+    time = F.col("captured_at").cast("timestamp_ntz").cast("string")
+    date = F.concat(time.substr(1, 10), F.lit("T"), time.substr(12, 8), F.lit("Z"))
     fields = {
         "WARC-Type": "response",
         "WARC-Date": date,
@@ -95,20 +98,17 @@ def response_records(captures: DataFrame, extra_headers: Mapping[str, Column] |
 
 
 def serialized() -> Column:
-    """A record's bytes. Its length is that of its block, and line breaks in a header become spaces."""
+    """A record's bytes. Its length is that of its block, and line breaks in a header's value become spaces."""
     block = F.coalesce("block", F.lit(b""))
-    fields = F.filter("headers", lambda field: ~_is_named(field, "Content-Length"))
-    lines = F.transform(F.transform(fields, _header_line), _without_line_breaks)
+    lines = F.transform("headers", _header_line)
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block), F.lit("\r\n\r\n"))
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary"), block, F.lit(b"\r\n\r\n"))
 
 
 def _header_line(field: Column) -> Column:
-    return F.concat(field["name"], F.lit(": "), F.coalesce(field["value"], F.lit("")))
-
-
-def _without_line_breaks(line: Column) -> Column:
-    return F.when(line.contains("\r") | line.contains("\n"), F.translate(line, "\r\n", "  ")).otherwise(line)
+    name, value = field["name"], F.coalesce(field["value"], F.lit(""))
+    line = F.concat(name, F.lit(": "), F.replace(F.replace(value, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")))
+    return F.when(F.lower(name) != "content-length", line)
 
 
 def write_archives(records: DataFrame, folder: str, level: int = 1, records_per_file: int = RECORDS_PER_FILE) -> None:

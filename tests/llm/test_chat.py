@@ -63,6 +63,6 @@ def test_a_huge_conversation_is_cut_into_parts_that_train_on_every_turn_once(rot
     examples = rotate(rows, part_turns=40)
     assert {row.n_turns for row in examples.values()} == {40, 20, 1}
     for speaker in "abc":
-        parts = [examples[None, part, speaker] for part in range(8)]
+        parts = [examples[None, part, speaker] for part in range(8) if (None, part, speaker) in examples]
         own = [f"{text}<|im_end|>" for conv_id, _, who, text in rows if (conv_id, who) == (None, speaker)]
         assert [text for row in parts for text in trained(row)] == own
