@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from skyledger.llm.warc import digest, header, header_list, read_archives, record_id, write_archives
+from skyledger.llm.warc import RECORDS_AT_ONCE, digest, header, header_list, read_archives, record_id, write_archives
 from skyledger.llm.web_pages import RESPONSE, read_response
 
 METADATA, CONVERSION = "metadata", "conversion"
@@ -31,7 +31,10 @@ def derive(records: DataFrame) -> DataFrame:
 
     @F.arrow_udf(response_type)
     def read(blocks: pa.Array) -> pa.Array:
-        return pa.array((read_response(block.as_py()) for block in blocks), arrow_type, size=len(blocks))
+        some = (blocks[start : start + RECORDS_AT_ONCE] for start in range(0, len(blocks), RECORDS_AT_ONCE))
+        parts = [pa.array(map(read_response, part.to_pylist()), arrow_type) for part in some]
+        # The system's allocator gives a large buffer back at once, where Arrow's own would keep it.
+        return pa.concat_arrays(parts, pa.system_memory_pool())
 
     block = F.coalesce("block", F.lit(b""))
     source = {

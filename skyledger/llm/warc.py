@@ -21,10 +21,11 @@ from skyledger.scratch import hadoop_path
 
 HEADERS = "array<struct<name: string, value: string>>"
 RECORDS_PER_FILE = 20_000
+# How many records a task holds as Python objects.
+RECORDS_AT_ONCE = 256
 
 _STORED_RECORD = f"file string, position bigint, headers {HEADERS}, block binary, problem string"
 _BATCH_BYTES = 1_000_000
-_RECORDS_AT_ONCE = 256
 _LONGEST_LINE = 1 << 20
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -119,9 +120,11 @@ def write_archives(records: DataFrame, folder: str, level: int = 1, records_per_
     """
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This worker runs beside another in the same task, so it first gives back what earlier tasks left behind.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
-            for start in range(0, len(batch), _RECORDS_AT_ONCE):
-                plain = batch["record"][start : start + _RECORDS_AT_ONCE].to_pylist()
+            for start in range(0, len(batch), RECORDS_AT_ONCE):
+                plain = batch["record"][start : start + RECORDS_AT_ONCE].to_pylist()
                 yield pa.record_batch({"member": [_gzip_member(record, level)[:-1] for record in plain]})
 
     members = records.select(serialized().alias("record")).mapInArrow(compress, "member binary")
