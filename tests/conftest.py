@@ -62,3 +62,9 @@ def data_dir(request, data_dirs) -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run an entry point on datasets that are given as lists of rows."""
+    return lambda query, **datasets: query(spark, str(write_datasets(tmp_path, **datasets)))

@@ -17,6 +17,7 @@ from skyledger.schema import FIELDS, Layout, ddl
 from skyledger.sources.datasets import LAYOUTS
 
 NOW = datetime(2024, 3, 5, 9, 20)
+MIDNIGHT = datetime(2024, 3, 6)
 BATCH = "20240305_092000"
 LATER_BATCH = "20240305_102000"
 NEXT_DAY_BATCH = "20240306_092000"
@@ -54,6 +55,20 @@ def final_row(**changes) -> dict:
     return _SOUND_ROW | changes
 
 
+def hour(hours: float) -> datetime:
+    """The time so many hours after `MIDNIGHT`."""
+    return MIDNIGHT + timedelta(hours=hours)
+
+
+def reading(hours: float, **changes) -> dict:
+    """A sound row that was measured and fetched so many hours after `MIDNIGHT`, with some values changed."""
+    return final_row(**dict.fromkeys(("last_updated", "local_time"), str(hour(hours))) | changes)
+
+
+def place(city: str, **members) -> dict:
+    return {"city": city} | members
+
+
 def flat_row(**changes) -> dict:
     """A sound flat row of text, with some values changed."""
     return {name: str(value) for name, value in _SOUND_ROW.items()} | changes

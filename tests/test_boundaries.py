@@ -1,25 +1,11 @@
 """Reports at the edges of their definitions, against rows worked out by hand."""
 
-from datetime import datetime, timedelta
-
-import pytest
+from datetime import timedelta
 
 from skyledger.models import dewpoint
 from skyledger.queries import learning, quality
 from skyledger.schema import FLAT_ROW
-from tests.helpers import NOW, final_row, flat_row, frame, raw_file, values, write_datasets
-
-MIDNIGHT = datetime(2024, 3, 6)
-
-
-@pytest.fixture
-def ask(spark, tmp_path):
-    return lambda query, **datasets: query(spark, str(write_datasets(tmp_path, **datasets)))
-
-
-def at(hour: float, **changes) -> dict:
-    time = str(MIDNIGHT + timedelta(hours=hour))
-    return final_row(**{"last_updated": time, "local_time": time} | changes)
+from tests.helpers import NOW, flat_row, frame, hour, raw_file, reading, values
 
 
 def test_rules_are_counted_with_and_without_copies(ask):
@@ -71,6 +57,6 @@ def test_every_row_that_lacks_only_a_dew_point_is_completed_or_has_a_reason(spar
 
 
 def test_a_reading_from_the_future_does_not_move_the_forecast(ask):
-    history = [*map(at, range(72)), at(30, last_updated="2034-01-01 00:00")]
+    history = [*map(reading, range(72)), reading(30, last_updated="2034-01-01 00:00")]
     found = ask(learning.forecast_day_ahead_bands, weather_history=history)
-    assert values(found, "target_hour") == [MIDNIGHT + timedelta(hours=hour) for hour in range(72, 96)]
+    assert values(found, "target_hour") == list(map(hour, range(72, 96)))
