@@ -17,11 +17,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def sql_literal(text: str) -> str:
+    """Any text as an SQL string, in which not even `${...}` is substituted."""
+    return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"
+
+
 def is_one_of(name: str, texts: Collection[str]) -> Column:
     """Like `isin` on the named column, but built in one call to the JVM however many texts there are."""
-    literals = (re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) for text in texts)
-    listed = "', '".join(literals)
-    return F.expr(f"`{name}` IN ('{listed}')") if texts else F.lit(False)
+    return F.expr(f"`{name}` IN ({', '.join(map(sql_literal, texts))})") if texts else F.lit(False)
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

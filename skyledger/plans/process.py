@@ -24,7 +24,7 @@ def process_batches(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
     """
     with audited(warehouse, "process", batch_ids) as attempt:
         landing, processed = LandingFolder(warehouse), warehouse.table(tables.PROCESSED)
-        landed = landing.batch_ids().intersection(batch_ids)
+        landed = landing.batch_ids(among=batch_ids)
         processed.replace(flatten_parsed(landing.documents(landed)), landed, clustered=True)
         has_documents = is_of_batches(landed)
         attempt.record(

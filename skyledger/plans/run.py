@@ -40,7 +40,7 @@ def run_batches(
     process_batches(warehouse, batch_ids)
     processed = warehouse.table(tables.PROCESSED)
     check_batches(warehouse, processed.read(batch_ids), batch_ids, rules)
-    with_rows = processed.partitions().intersection(batch_ids)
+    with_rows = processed.partitions(among=batch_ids)
     load_batches(warehouse, warehouse.table(tables.STAGING).read(), with_rows, mode, gated)
 
 

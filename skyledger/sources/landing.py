@@ -31,9 +31,9 @@ class LandingFolder:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(tables.LANDING)
 
-    def batch_ids(self) -> set[str]:
-        """The batches that have landed anything."""
-        return self._table.partitions()
+    def batch_ids(self, among: Collection[str] | None = None) -> set[str]:
+        """The batches that have landed anything, or only those `among` the given ones."""
+        return self._table.partitions(among)
 
     def land(self, files: DataFrame, batch_ids: Collection[str]) -> None:
         """Store files of these batches. They replace those of the same name and no others.

@@ -14,12 +14,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.logic import is_one_of
+from skyledger.functions.logic import is_one_of, sql_literal
 from skyledger.operators.groups import distinct_texts, look_up
 from skyledger.schema import Layout, ddl
 from skyledger.scratch import hadoop_path, scratch_folder, temporary_table
 
 MAX_ROWS_PER_FILE = 5_000_000
+# Up to this many partitions are looked up by name. A backfill of more lists them all in one call.
+_MOST_LOOKUPS = 4
 
 # Spark files an empty partition value under this name and reads it back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -53,10 +55,6 @@ class TableSpec:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -74,10 +72,10 @@ class Table:
         file_system.mkdirs(path)
         levels = {level.name: level.sql_type for level in self.spec.partitions}
         options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)}
-        option_list = ", ".join(f"{key} {_quoted(value)}" for key, value in {**options, **self.spec.options}.items())
+        option_list = ", ".join(f"{key} {sql_literal(text)}" for key, text in {**options, **self.spec.options}.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl({**self.spec.columns, **levels})})"
-            f" USING {self.spec.format} OPTIONS ({option_list}) LOCATION {_quoted(self.location)}"
+            f" USING {self.spec.format} OPTIONS ({option_list}) LOCATION {sql_literal(self.location)}"
             + (f" PARTITIONED BY ({', '.join(levels)})" if levels else "")
         )
         if has_files and levels:
@@ -89,9 +87,9 @@ class Table:
         if hadoop_path(self.spark, details["Location"])[1] != hadoop_path(self.spark, self.location)[1]:
             raise ValueError(f"{self.name} lies in {details['Location']}; give this warehouse a prefix of its own")
 
-    def partitions(self) -> set[str]:
-        """The stored partitions, as the catalog lists them."""
-        return set(self._folders())
+    def partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The stored partitions as the catalog lists them, or only those `among` the given ones."""
+        return set(self._folders(among))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
@@ -111,7 +109,7 @@ class Table:
         self, format: str, layout: Layout, partitions: Collection[str] | None, options: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Like `read`, but with another reader, such as the JSON one for a table of text lines."""
-        folders = [folder for value, folder in self._folders().items() if partitions is None or value in partitions]
+        folders = self._folders(partitions).values()
         reader = self.spark.read.format(format).schema(ddl(layout)).options(basePath=self.location, **(options or {}))
         return self._with_empty_partition(reader.load([without_wildcards(folder) for folder in folders]))
 
@@ -130,8 +128,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False) -> None:
         """Like `overwrite`, but those of `partitions` that get no rows end up empty instead of unchanged."""
         file_system, _ = hadoop_path(self.spark, self.location)
-        folders = self._folders() if partitions else {}
-        witnesses = {value: self._any_file_in(folders[value]) for value in folders.keys() & set(partitions)}
+        witnesses = {value: self._any_file_in(folder) for value, folder in self._folders(partitions).items()}
         self.overwrite(rows, clustered=clustered)
         # A partition that got rows has lost all its earlier files.
         for value, file in witnesses.items():
@@ -144,8 +141,7 @@ class Table:
         Only the partitions in which `rows` fall are rewritten. `within` may name all in which they can fall; if
         none of those is stored yet, this is a plain write.
         """
-        at_stake = self.partitions() if within is None else self.partitions().intersection(within)
-        if not at_stake:
+        if not self._has_folders() or (within is not None and not self.partitions(within)):
             self.overwrite(rows, clustered=within is not None and len(within) == 1)
             return
         key = F.struct(*keys).alias("_key")
@@ -167,10 +163,26 @@ class Table:
         texts = [level.name for level in self.spec.partitions if level.sql_type == "string" and not level.derive]
         return rows.fillna("", texts) if texts else rows
 
-    def _folders(self) -> dict[str, str]:
-        names = {row.partition.split("/")[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        values = {name: unquote(name.partition("=")[2]) for name in names}
-        return {"" if value == _EMPTY_PARTITION else value: f"{self.location}/{name}" for name, value in values.items()}
+    def _folders(self, among: Collection[str] | None) -> dict[str, str]:
+        """An hourly job names a partition or two, and must not pay for all that the years have left."""
+        clauses = [""] if among is None or len(among) > _MOST_LOOKUPS else map(self._partition_clause, among)
+        listings = (self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").collect() for clause in clauses)
+        names = {row.partition.split("/")[0] for listing in listings for row in listing}
+        values = {unquote(name.partition("=")[2]): f"{self.location}/{name}" for name in names}
+        folders = {"" if value == _EMPTY_PARTITION else value: folder for value, folder in values.items()}
+        return folders if among is None else {value: folders[value] for value in among if value in folders}
+
+    def _partition_clause(self, partition: str) -> str:
+        return f"PARTITION ({self.spec.partitions[0].name} = {sql_literal(partition or _EMPTY_PARTITION)})"
+
+    def _has_folders(self) -> bool:
+        """Whether any partition was ever written. The listing stops at the first."""
+        file_system, path = hadoop_path(self.spark, self.location)
+        entries = file_system.listStatusIterator(path)
+        while entries.hasNext():
+            if "=" in entries.next().getPath().getName():
+                return True
+        return False
 
     def _any_file_in(self, folder: str) -> JavaObject | None:
         file_system, path = hadoop_path(self.spark, folder)
@@ -180,8 +192,7 @@ class Table:
     def _clear(self, partition: str) -> None:
         (level,) = self.spec.partitions
         nulls = ", ".join("NULL" for name in self.spec.columns if name != level.name)
-        target = f"{self.name} PARTITION ({level.name} = {_quoted(partition or _EMPTY_PARTITION)})"
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._partition_clause(partition)} SELECT {nulls} WHERE false")
 
 
 class Warehouse:
@@ -209,7 +220,7 @@ class Warehouse:
         """The SQL name of a namespace, created if it is missing."""
         namespace = self.prefix + name
         if not self.spark.catalog.databaseExists(namespace):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(self.folder(name))}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_literal(self.folder(name))}")
             self.created_namespaces.add(namespace)
         return namespace
 

@@ -2,13 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
+from skyledger.plans.run import run_batches
+from skyledger.schema import RESPONSE
 from skyledger.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
 from skyledger.sources.warehouse import Partition, TableSpec, Warehouse
 from tests.awkward import BATCHES
-from tests.helpers import data_files, frame, values
+from tests.helpers import LATER_BATCH, data_files, frame, response, values
 
 LAYOUT = {"part": "string", "key": "string", "value": "bigint"}
 SPEC = TableSpec("trial", "numbers", LAYOUT, (Partition("part", "string"),))
@@ -30,6 +33,7 @@ def test_any_text_names_exactly_its_own_partition(warehouse, rows):
     table.append(rows(*((part, "k", 1) for part in BATCHES)))
     assert table.partitions() == set(BATCHES)
     for part in BATCHES:
+        assert table.partitions(among=[part, "never stored"]) == {part}
         assert values(table.read([part]), "part") == [part]
         assert values(table.read_as("parquet", LAYOUT, [part]), "part") == [part]
     table.replace(rows(), BATCHES)
@@ -68,6 +72,15 @@ def test_upsert_replaces_equal_keys_null_included_and_no_others(warehouse, rows)
     assert data_files(f"{table.location}/part=b") == untouched
 
 
+def test_an_hourly_run_asks_the_catalog_only_for_its_own_partitions(spark, warehouse, monkeypatch):
+    responses = frame(spark, [response(1), response(2, batch_id=LATER_BATCH)], RESPONSE)
+    run_batches(warehouse, responses)
+    monkeypatch.setattr(spark, "sql", sql := Mock(wraps=spark.sql))
+    run_batches(warehouse, responses, [LATER_BATCH])
+    listings = [call.args[0] for call in sql.call_args_list if call.args[0].startswith("SHOW PARTITIONS")]
+    assert listings and all(" PARTITION (" in statement for statement in listings)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get(CHECKPOINT_SETTING) in file
