@@ -1,7 +1,7 @@
 """From the provider's responses to documents, and from documents to flat rows. Only `latest_documents` shuffles."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,12 @@ def flatten_parsed(files: DataFrame) -> DataFrame:
     An object gives one row, an array one per element and a blank file none. Anything else gives one row of nulls,
     so that the quality check sees that a document was damaged.
     """
+    return _one_row_per_document(files, _leaves_per_document(), dropping=("document", "other_text"))
+
+
+@cache
+def _leaves_per_document() -> Column:
+    """Built once in a process, as it takes over a thousand calls to the JVM."""
     text = F.col("other_text")
     elements = F.when(
         json_text.opens_array(text) & ~_is_unusual(text),
@@ -81,13 +87,12 @@ def flatten_parsed(files: DataFrame) -> DataFrame:
     parsed = F.transform(F.transform(elements, lambda element: json_text.parse(element, DOCUMENT)), _leaves)
     exact = F.transform(F.when(json_text.opens_array(text), json_exact.pieces(text)).otherwise(F.array(text)), _exactly)
     # The parser cannot copy out elements that are nested very deeply, and then gives null.
-    documents = (
+    return (
         F.when(text.isNull(), F.array(_leaves(F.col("document"))))
         .when(json_text.is_blank(text), F.array())
         .when(json_text.is_valid_json(text), F.coalesce(parsed, exact))
         .otherwise(F.array(F.lit(None)))
     )
-    return _one_row_per_document(files, documents, dropping=("document", "other_text"))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:

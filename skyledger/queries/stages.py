@@ -58,7 +58,7 @@ def dq_stage_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the rows that the quality check lets through; return the staging table as SQL users see it."""
     warehouse = Warehouse.scratch(spark)
     check.stage_valid_rows(warehouse, read_dataset(spark, data_dir, "processed_weather"))
-    return spark.sql("SELECT * FROM IDENTIFIER(:staging)", args={"staging": warehouse.table(tables.STAGING).name})
+    return spark.table(warehouse.table(tables.STAGING).name)
 
 
 def dq_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
