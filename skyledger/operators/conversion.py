@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import time_literal
-from skyledger.functions.logic import all_of, any_of, label_list
+from skyledger.functions.logic import all_of, any_of, computed_once, label_list
 from skyledger.functions.readable import any_unreadable, read_as, read_time
 from skyledger.schema import EARLIEST_TIME, FIELD_NAMES, KINDS, MEASURES, TIMES, TYPED_FIELDS, Kind
 
@@ -29,6 +29,13 @@ def cast_with_failures(flat: DataFrame) -> DataFrame:
     return read_fields(flat.withColumns(present)).withColumn("unreadable_fields", lost).drop(*present)
 
 
+def faultless_rows(flat: DataFrame) -> DataFrame:
+    """The rows that break no rule by themselves, typed. Each field is read once; an unreadable one shows as a null."""
+    typed = read_fields(flat).select(computed_once(F.struct("*")).alias("row")).select("row.*")
+    complete = all_of(F.col(name).isNotNull() for name in FIELD_NAMES)
+    return typed.where(complete & (F.col("last_updated") >= time_literal(EARLIEST_TIME)))
+
+
 def field_texts(without: Collection[str] = ()) -> dict[str, Column]:
     """The fields of a flat row by name."""
     return {name: F.col(name) for name in FIELD_NAMES if name not in without}

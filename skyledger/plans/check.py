@@ -1,10 +1,12 @@
 """Quality check: stage the valid rows, quarantine the faulty ones, and decide which batches passed."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import meanwhile
 from skyledger.functions.clock import utc_now
 from skyledger.functions.logic import any_of
 from skyledger.functions.naming import day_folders
@@ -37,17 +39,19 @@ def check_batches(
     A verdict holds the pass flag and the number of rows that each rule flagged. Finding bad rows fails a batch without
     an error message. A batch without rows fails with one. A quarantine with a folder per batch keeps other batches.
     """
-    with audited(warehouse, "dq", batch_ids) as attempt:
-        flat, table = of_batches(flat, batch_ids), warehouse.table(quarantine_spec)
-        staged = stage_valid_rows(warehouse, flat, rules)
-        own_folders = batch_ids if quarantine_spec.partitions else None
-        with temporary_table(flag_rows(flat, rules).where(any_of(broken_rules().values()))) as faulty:
-            table.replace(list_breaches(faulty, flat.columns), own_folders or ())
-            export_reports(warehouse, table.read(own_folders))
-            sizes = {"row_count": flat, "valid_rows": staged}
+    with audited(warehouse, "dq", batch_ids) as attempt, ExitStack() as scratch:
+        flat = of_batches(flat, batch_ids)
+        staging, quarantined = map(warehouse.table, (tables.STAGING, quarantine_spec))
+        with meanwhile(warehouse.spark, staging.overwrite, valid_rows(flat, rules)):
+            flagged = flag_rows(flat, rules).where(any_of(broken_rules().values()))
+            faulty = scratch.enter_context(temporary_table(flagged))
+        breaches = list_breaches(faulty, flat.columns)
+        with meanwhile(warehouse.spark, export_reports, warehouse, breaches.select(*quarantine_spec.columns)):
+            quarantined.replace(breaches, batch_ids if quarantine_spec.partitions else ())
+            sizes = {"row_count": flat, "valid_rows": staging.read()}
             ones = [rows.select("batch_id", F.lit(1).alias(name)) for name, rows in sizes.items()]
             counts = sum_by_batch([*ones, faulty.select("batch_id", *_breach_counts())], batch_ids)
-            verdicts = _store_verdicts(warehouse, counts, batch_ids)
+        verdicts = _store_verdicts(warehouse, counts, batch_ids)
         attempt.record(
             verdicts,
             succeeded=F.col("dq_passed"),

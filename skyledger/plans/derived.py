@@ -1,10 +1,12 @@
 """Tables derived from the final table, kept current by rewriting only the days that new batches touch."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import meanwhile
 from skyledger.operators.batches import batch_ids_in, of_batches
 from skyledger.operators.groups import distinct_texts
 from skyledger.operators.readings import distinct_readings, has_usable_time, observation_date, timed_rows
@@ -15,9 +17,9 @@ from skyledger.sources.warehouse import Warehouse
 
 def build_readings(warehouse: Warehouse, history: DataFrame) -> None:
     """Fill the table that holds one reading per city and measuring time from the final table's rows."""
-    _set_aside_untimed(warehouse, history)
-    candidates = _as_candidates(timed_rows(history).withColumn("change", F.lit("kept")), arriving=False)
-    warehouse.table(tables.KEYED_READINGS).overwrite(_winners(candidates))
+    with _setting_aside_untimed(warehouse, history):
+        candidates = _as_candidates(timed_rows(history).withColumn("change", F.lit("kept")), arriving=False)
+        warehouse.table(tables.KEYED_READINGS).overwrite(_winners(candidates))
 
 
 def merge_readings(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -26,16 +28,17 @@ def merge_readings(warehouse: Warehouse, staged: DataFrame) -> None:
     The greatest batch id wins, so replaying an old batch never undoes a newer one. Within a batch a staged row
     beats a stored one, which lets corrections through; remaining ties go to the greatest values.
     """
-    _set_aside_untimed(warehouse, staged)
     readings = warehouse.table(tables.KEYED_READINGS)
-    arriving = timed_rows(staged).withColumn("change", F.lit(None).cast("string"))
-    stored = readings.read(readings.partitions_of(arriving))
-    candidates = _as_candidates(stored, arriving=False).unionByName(_as_candidates(arriving, arriving=True))
-    readings.overwrite(_winners(candidates))
+    with _setting_aside_untimed(warehouse, staged):
+        arriving = timed_rows(staged).withColumn("change", F.lit(None).cast("string"))
+        stored = readings.read(readings.partitions_of(arriving))
+        candidates = _as_candidates(stored, arriving=False).unionByName(_as_candidates(arriving, arriving=True))
+        readings.overwrite(_winners(candidates))
 
 
-def _set_aside_untimed(warehouse: Warehouse, rows: DataFrame) -> None:
-    warehouse.table(tables.UNTIMED).upsert(rows.where(~has_usable_time()), list(FINAL_ROW))
+def _setting_aside_untimed(warehouse: Warehouse, rows: DataFrame) -> AbstractContextManager[None]:
+    untimed = warehouse.table(tables.UNTIMED)
+    return meanwhile(warehouse.spark, untimed.upsert, rows.where(~has_usable_time()), list(FINAL_ROW))
 
 
 def _as_candidates(rows: DataFrame, arriving: bool) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import meanwhile
 from skyledger.functions.logic import label_list
 from skyledger.operators.batches import of_batches
-from skyledger.operators.conversion import is_recoverable, read_fields, repair
-from skyledger.operators.rules import WEATHER_RULES, count_copies
+from skyledger.operators.conversion import faultless_rows, is_recoverable, repair
+from skyledger.operators.rules import WEATHER_RULES, count_copies, valid_rows
 from skyledger.schema import EARLIEST_TIME, FLAT_ROW
 from skyledger.scratch import temporary_table
 from skyledger.sources import csv_reports, tables
@@ -23,8 +24,9 @@ def publish_strict(warehouse: Warehouse, flat: DataFrame, batch_ids: Collection[
     """
     flat = of_batches(flat, batch_ids)
     reason = label_list(WEATHER_RULES.row_faults(flat) | {"early_local_time": F.col("local_time") <= EARLIEST_TIME})
-    warehouse.table(tables.REJECTED).replace(flat.where(reason != "").withColumn("reason", reason), batch_ids)
-    warehouse.table(tables.STRICT).replace(count_copies(read_fields(flat.where(reason == ""))), batch_ids)
+    strict, rejected = map(warehouse.table, (tables.STRICT, tables.REJECTED))
+    with meanwhile(warehouse.spark, rejected.replace, flat.where(reason != "").withColumn("reason", reason), batch_ids):
+        strict.replace(count_copies(faultless_rows(valid_rows(flat))), batch_ids)
 
 
 def recover_quarantined(warehouse: Warehouse) -> None:

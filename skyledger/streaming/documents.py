@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.concurrency import meanwhile
 from skyledger.functions.clock import time_literal
 from skyledger.functions.logic import any_of
 from skyledger.operators.conversion import field_texts, is_sound, read_fields
@@ -50,10 +51,11 @@ def absorb_responses(warehouse: Warehouse, responses: DataFrame, epoch: int) ->
     flat = flat.withColumn("body", F.when(~F.col("is_sound"), F.col("body")))
     with temporary_table(flat) as judged:
         rejected = judged.where(~F.col("is_sound")).withColumn("epoch", F.lit(epoch))
-        warehouse.table(tables.REJECTED_RESPONSES).overwrite(rejected)
-        sound = read_fields(judged.where("is_sound")).withColumnRenamed("last_updated", "observed_at").select(*READING)
-        rivals = stored_around(readings, sound).join(sound, ["city", "observed_at"], "left_semi")
-        readings.append(sound.distinct().join(rivals, list(READING), "left_anti"))
+        with meanwhile(warehouse.spark, warehouse.table(tables.REJECTED_RESPONSES).overwrite, rejected):
+            typed = read_fields(judged.where("is_sound"))
+            sound = typed.withColumnRenamed("last_updated", "observed_at").select(*READING)
+            rivals = stored_around(readings, sound).join(sound, ["city", "observed_at"], "left_semi")
+            readings.append(sound.distinct().join(rivals, list(READING), "left_anti"))
 
 
 def stored_around(readings: Table, arriving: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.concurrency import meanwhile
 from skyledger.functions.logic import all_of
 from skyledger.functions.naming import day_folders
 from skyledger.operators.batches import batch_ids_in, is_of_batches
@@ -26,22 +27,25 @@ def absorb_flat_rows(warehouse: Warehouse, flat: DataFrame, epoch: int) -> None:
 
     Its counts are added to the verdicts, except to those that carry this epoch and so have had them already.
     """
-    seen, verdicts = warehouse.table(tables.SEEN_ROWS), warehouse.table(tables.VERDICTS)
-    batch_ids = batch_ids_in(flat)
-    days, row_hash = day_folders(batch_ids), F.xxhash64(*FLAT_ROW)
-    warehouse.table(tables.STAGING).overwrite(valid_rows(flat).withColumn("epoch", F.lit(epoch)))
-
-    earlier = seen.read(days).where(is_of_batches(batch_ids) & (F.col("epoch") < epoch))
-    rivals = earlier.join(flat.select(row_hash.alias("row_hash")), "row_hash", "left_semi")
-    seen.overwrite(_flag_arrivals(flat, rivals).withColumns({"row_hash": row_hash, "epoch": F.lit(epoch)}))
+    staging, quarantine = map(warehouse.table, (tables.STAGING, tables.QUARANTINE))
+    seen, verdicts = map(warehouse.table, (tables.SEEN_ROWS, tables.VERDICTS))
+    with meanwhile(warehouse.spark, staging.overwrite, valid_rows(flat).withColumn("epoch", F.lit(epoch))):
+        batch_ids = batch_ids_in(flat)
+        days, row_hash = day_folders(batch_ids), F.xxhash64(*FLAT_ROW)
+        earlier = seen.read(days).where(is_of_batches(batch_ids) & (F.col("epoch") < epoch))
+        rivals = earlier.join(flat.select(row_hash.alias("row_hash")), "row_hash", "left_semi")
+        seen.overwrite(_flag_arrivals(flat, rivals).withColumns({"row_hash": row_hash, "epoch": F.lit(epoch)}))
 
     arrived = seen.read(days).where(F.col("epoch") == epoch)
-    warehouse.table(tables.QUARANTINE).overwrite(list_breaches(arrived, [*FLAT_ROW, "epoch"]))
-    stored = verdicts.read(days)
-    missing = _counts(arrived).join(stored.where(F.col("epoch") >= epoch), "batch_id", "left_anti")
+    with meanwhile(warehouse.spark, quarantine.overwrite, list_breaches(arrived, [*FLAT_ROW, "epoch"])):
+        verdicts.overwrite(_with_counts_added(verdicts.read(days), _counts(arrived), epoch))
+
+
+def _with_counts_added(stored: DataFrame, counts: DataFrame, epoch: int) -> DataFrame:
+    missing = counts.join(stored.where(F.col("epoch") >= epoch), "batch_id", "left_anti")
     sums = (F.sum(name).alias(name) for name in ("row_count", "valid_rows", *RULE_NAMES))
     totals = stored.drop("dq_passed").unionByName(missing).groupBy("batch_id").agg(*sums, F.max("epoch").alias("epoch"))
-    verdicts.overwrite(totals.withColumn("dq_passed", all_of(F.col(rule) == 0 for rule in RULE_NAMES)))
+    return totals.withColumn("dq_passed", all_of(F.col(rule) == 0 for rule in RULE_NAMES))
 
 
 def quarantined_rows(warehouse: Warehouse) -> DataFrame:

@@ -7,11 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.conversion import faultless_rows
 from skyledger.operators.documents import flatten, latest_documents
 from skyledger.operators.groups import with_group_figures
 from skyledger.operators.ordered import running_sum
 from skyledger.operators.rules import quarantine, valid_rows
 from skyledger.reports.faults import gaps
+from skyledger.schema import TYPED_FIELDS
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.warehouse import Partition, TableSpec
 from tests.helpers import data_files, final_plan, records, settings
@@ -49,6 +51,12 @@ def test_staging_is_a_filter_pushed_into_the_scan(dataset):
     assert "PushedFilters: [IsNotNull(city)" in plan and "Exchange" not in plan
 
 
+def test_strict_typing_takes_one_scan_and_matches_each_field_once(spark, dataset):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = final_plan(faultless_rows(dataset("processed_weather")))
+    assert (plan.count("FileScan"), plan.count("RLIKE")) == (1, len(TYPED_FIELDS))
+
+
 def test_flattening_needs_neither_a_shuffle_nor_python(dataset):
     assert not re.search("Exchange|Python", final_plan(flatten(dataset("raw_files").select("content"))))
 
