@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+
+from skyledger.llm.batches import offsets_of
 
 ROOT = 0
 _LANE_TOKENS = 128
@@ -37,7 +38,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class Ngrams:
-    """Distinct n-grams of one length from two up, with their `count`, which may be zero.
+    """Distinct n-grams of one length from two up, in order of history and word, with a `count` that may be zero.
 
     An n-gram is its `history` followed by its `word`, and without its first word it is its `suffix`. History and
     suffix are places among the n-grams that are one word shorter.
@@ -67,19 +68,23 @@ class BackoffAutomaton:
         arcs = [(words, reached, probability)]
         failures = [([ROOT], [1.0]), (np.full(self._words, ROOT), self._backoff(counts, smoothing))]
         for ngrams in longer:
-            history_count, seen = counts[ngrams.history], ngrams.count > 0
+            history, suffix, seen = ngrams.history.astype(np.intp), ngrams.suffix.astype(np.intp), ngrams.count > 0
+            history_count = counts[history]
             reserve = smoothing.reserve(history_count)
-            probability = (ngrams.count + reserve * probability[ngrams.suffix]) / (history_count + reserve)
-            source, counts, reached = reached[ngrams.history], ngrams.count, reached[ngrams.suffix]
+            probability = (ngrams.count + reserve * probability[suffix]) / (history_count + reserve)
+            source, counts, reached = reached[history], ngrams.count, reached[suffix]
             if ngrams is not longer[-1]:
                 new = np.flatnonzero(seen & (ngrams.word != end))
                 first_new = sum(len(targets) for targets, _ in failures)
                 failures.append((reached[new], self._backoff(counts[new], smoothing)))
                 reached[new] = first_new + np.arange(len(new))
             arcs.append(((source * self._words + ngrams.word)[seen], reached[seen], probability[seen]))
-        labels, self._target, probabilities = map(np.concatenate, zip(*arcs))
+        # An arc's label is made of its state and word, so labels rise. A last one stops every search in time.
+        arcs.append(([np.iinfo(np.int64).max], [ROOT], [1.0]))
+        self._labels, self._target, probabilities = map(np.concatenate, zip(*arcs))
         self._failure, backoffs = map(np.concatenate, zip(*failures))
-        self._arcs, self._weight, self._failure_weight = pd.Index(labels), np.log10(probabilities), np.log10(backoffs)
+        self._weight, self._failure_weight = np.log10(probabilities), np.log10(backoffs)
+        self._first_arc = offsets_of(np.bincount(self._labels[:-1] // self._words, minlength=len(self._failure)))
 
     @staticmethod
     def _backoff(counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
@@ -88,13 +93,22 @@ class BackoffAutomaton:
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state, by failure arcs as far as needed. Returns the new states and the weights."""
-        arcs = self._arcs.get_indexer(states * self._words + words)
+        arcs = self._find_arcs(states, words)
         targets, weights = self._target[arcs], self._weight[arcs]
         if len(failing := np.flatnonzero(arcs < 0)):
             targets[failing], weights[failing] = self.step(self._failure[states[failing]], words[failing])
             weights[failing] += self._failure_weight[states[failing]]
         return targets, weights
 
+    def _find_arcs(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each state's arc for its word, or -1. The root has every arc and most states one, so few need a search."""
+        labels = states * self._words + words
+        arcs = np.where(states == ROOT, words, self._first_arc[states])
+        further = np.flatnonzero(self._labels[arcs] < labels)
+        further = further[np.argsort(labels[further])]
+        arcs[further] = np.searchsorted(self._labels, labels[further])
+        return np.where(self._labels[arcs] == labels, arcs, -1)
+
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of texts laid end to end, read from left to right.
 

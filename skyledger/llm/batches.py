@@ -47,4 +47,6 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.empty(len(sizes) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, sizes
+    return np.cumsum(offsets, out=offsets)

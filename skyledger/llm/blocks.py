@@ -17,8 +17,9 @@ _COMPRESSED = b"\xff"
 
 def pack_integers(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Blocks of `sizes` non-negative integers each, at seven bits a byte; the high bit says that more follow."""
-    widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max()).bit_length(), 7):
+    greatest = int(values.max())
+    values, widths = values.astype(np.min_scalar_type(greatest), copy=False), np.ones(len(values), np.uint8)
+    for bits in range(7, greatest.bit_length(), 7):
         widths += values >= 1 << bits
     offsets = offsets_of(widths)
     data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
@@ -33,14 +34,15 @@ def pack_integers(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def unpack_integers(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The integers of all blocks, and how many each block holds."""
     data, offsets = as_bytes(_decompress(blocks))
-    last_bytes = np.flatnonzero(data < 128)
+    last_bytes, before = np.flatnonzero(data < 128), np.roll(data, 1)
     values = data[last_bytes].astype(np.int64)
-    unfinished = np.flatnonzero(data[last_bytes - 1] > 127)
-    at = last_bytes[unfinished] - 1
+    unfinished = np.flatnonzero(before[last_bytes] > 127)
+    at = last_bytes[unfinished]
     while len(at):
+        at -= 1
         values[unfinished] = values[unfinished] << 7 | data[at] & 127
-        longer = np.flatnonzero(data[at - 1] > 127)
-        unfinished, at = unfinished[longer], at[longer] - 1
+        longer = np.flatnonzero(before[at] > 127)
+        unfinished, at = unfinished[longer], at[longer]
     return values, np.diff(np.searchsorted(last_bytes, offsets))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import blocks
 from skyledger.llm.automaton import Ngrams
 from skyledger.llm.batches import offsets_of, rebatched
+from skyledger.llm.ranking import classes_of_rows, extend_hashes, rank
 from skyledger.scratch import materialize
 
 _BUNDLE = (
@@ -80,12 +81,12 @@ class Bundle:
     def __init__(self, row: pa.StructScalar):
         self._row, answers = row, row["word_answers"].values
         numbers, _ = blocks.unpack_integers(answers.field("numbers"))
-        by_number = np.argsort(numbers)
-        renumbered = np.argsort(blocks.unpack_ascending(answers.field("places"))[by_number])
+        self.word_numbers, by_number, ranks = rank(numbers)
+        renumbered = np.empty(len(numbers), np.int32)
+        renumbered[blocks.unpack_ascending(answers.field("places"))] = ranks
         self.documents = row["documents"].values
         self.tokens = renumbered[blocks.unpack_integers(pa.array([row["tokens"]]))[0]]
         self.starts = offsets_of(self.documents.field("n_tokens").to_numpy())[:-1]
-        self.word_numbers = numbers[by_number]
         self.word_totals = blocks.unpack_integers(answers.field("totals"))[0][by_number]
 
     def own_ngrams(self, order: int, shards: int) -> Iterator[tuple[Ngrams, np.ndarray]]:
@@ -95,22 +96,21 @@ class Bundle:
         """
         training = self.documents.field("training").to_numpy(zero_copy_only=False)
         counted = np.repeat(training, self.documents.field("n_tokens").to_numpy())
-        words, word_hashes = len(self.word_numbers), pd.util.hash_array(self.word_numbers)
-        ending_here, hashes = self.tokens, word_hashes
+        word_bits, hashes = len(self.word_numbers).bit_length(), extend_hashes(0, self.word_numbers)
+        ending_here = self.tokens
         for length in range(2, order + 1):
             before = np.roll(ending_here, 1)
             if length > 2:
                 before[self.starts] = -1
             fits = before >= 0
-            keys, places = np.unique((before * words + self.tokens)[fits], return_inverse=True)
-            history, word = np.divmod(keys, words)
-            suffix = np.empty(len(keys), np.int32)
-            suffix[places] = ending_here[fits]
-            ending_here = np.full(len(self.tokens), -1)
+            keys, firsts, places = rank(before[fits].astype(np.int64) << word_bits | self.tokens[fits])
+            history, word = (keys >> word_bits).astype(np.int32), (keys & ((1 << word_bits) - 1)).astype(np.int32)
+            suffix = ending_here[fits][firsts]
+            ending_here = np.full(len(self.tokens), -1, np.int32)
             ending_here[fits] = places
-            hashes = pd.util.hash_array(hashes[history] * np.uint64(3) + word_hashes[word])
+            hashes = extend_hashes(hashes[history], self.word_numbers[word])
             counts = np.bincount(places[counted[fits]], minlength=len(keys))
-            yield Ngrams(history.astype(np.int32), word.astype(np.int32), suffix, counts), _shard_of(hashes, shards)
+            yield Ngrams(history, word, suffix, counts), _shard_of(hashes, shards)
 
     def corpus_ngrams(self, order: int) -> Iterator[Ngrams]:
         """The same n-grams with their counts in the whole corpus. The shards answer in the order they were asked."""
@@ -143,13 +143,13 @@ def _bundle(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
 def _deal(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order in which entries are sent, the shards that get any, and how many each gets."""
-    addressed, sizes = np.unique(shard, return_counts=True)
-    return np.argsort(shard, kind="stable"), addressed.astype(np.int64), sizes
+    sizes = np.bincount(shard)
+    return np.argsort(shard, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]
 
 
 def _ask_for_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -193,19 +193,21 @@ def _answer_for_words(questions: pa.Table, shards: int) -> pa.Table:
 def _ask_for_ngrams(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
         bundle = Bundle(row)
-        spelt = bundle.word_numbers[:, None]
+        numbers = bundle.word_numbers.astype(np.min_scalar_type(bundle.word_numbers[-1]))
+        spelt = [numbers]
         for length, (ngrams, shard) in enumerate(bundle.own_ngrams(order, shards), 2):
             if not len(shard):
                 break
-            spelt = np.column_stack((spelt[ngrams.history], bundle.word_numbers[ngrams.word]))
+            spelt = [*(column[ngrams.history] for column in spelt), numbers[ngrams.word]]
             sent, addressed, sizes = _deal(shard)
+            heads, *tails = (column[sent] for column in spelt)
             yield pa.record_batch(
                 {
                     "bundle": pa.repeat(row["bundle"], len(sizes)),
                     "length": np.full(len(sizes), length),
                     "shard": addressed,
-                    "heads": blocks.pack_ascending(spelt[sent, 0], sizes),
-                    "tails": blocks.pack_integers(spelt[sent, 1:].ravel(), sizes * (length - 1)),
+                    "heads": blocks.pack_ascending(heads, sizes),
+                    "tails": blocks.pack_integers(np.column_stack(tails).ravel(), sizes * (length - 1)),
                     "counts": blocks.pack_integers(ngrams.count[sent], sizes),
                 }
             )
@@ -214,9 +216,7 @@ def _ask_for_ngrams(batches: Iterable[pa.RecordBatch], order: int, shards: int)
 def _answer_for_ngrams(questions: pa.Table) -> pa.Table:
     questions = pa.concat_batches(questions.to_batches())
     counts, sizes = blocks.unpack_integers(questions["counts"])
-    asked, _ = pd.factorize(blocks.unpack_ascending(questions["heads"]))
-    for numbers in blocks.unpack_integers(questions["tails"])[0].reshape(len(counts), -1).T:
-        words, distinct = pd.factorize(numbers)
-        asked, _ = pd.factorize(asked * len(distinct) + words)
+    tails = blocks.unpack_integers(questions["tails"])[0].reshape(len(counts), -1).T
+    asked = classes_of_rows([blocks.unpack_ascending(questions["heads"]), *tails])
     totals = blocks.pack_integers(np.bincount(asked, counts).astype(np.int64)[asked], sizes)
     return pa.table(questions.select(["bundle", "length", "shard"]).append_column("totals", totals))
