@@ -95,6 +95,16 @@ class Table:
         """The partitions in which these rows belong."""
         return distinct_texts(rows, self.spec.partitions[0].value())
 
+    def file_sizes(self, partitions: Collection[str]) -> dict[str, list[int]]:
+        """The bytes of each file, for those of these partitions that are stored."""
+        file_system, _ = hadoop_path(self.spark, self.location)
+        folders = {value: hadoop_path(self.spark, folder)[1] for value, folder in self._folders(partitions).items()}
+        return {
+            value: [file.getLen() for file in file_system.listStatus(path)]
+            for value, path in folders.items()
+            if file_system.exists(path)
+        }
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; given `partitions`, the files of all others are neither listed nor opened."""
         self.spark.catalog.refreshTable(self.name)

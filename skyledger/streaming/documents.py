@@ -15,6 +15,7 @@ from skyledger.schema import FLAT_ROW, READING, ddl
 from skyledger.scratch import temporary_table
 from skyledger.sources.warehouse import Table, Warehouse
 from skyledger.streaming import tables
+from skyledger.streaming.increments import add_increment
 from skyledger.streaming.runner import checkpointed
 
 _FLAT_FILE_ROW = {"file_name": "string"} | FLAT_ROW
@@ -45,13 +46,13 @@ def load_readings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
 
 def absorb_responses(warehouse: Warehouse, responses: DataFrame, epoch: int) -> None:
     """One increment of `load_readings`."""
-    readings = warehouse.table(tables.READINGS)
+    readings, rejected = map(warehouse.table, (tables.READINGS, tables.REJECTED_RESPONSES))
     flat = flatten_responses(responses).withColumn("is_sound", is_sound(field_texts()))
     # Only the bodies bound for the quarantine are needed again.
     flat = flat.withColumn("body", F.when(~F.col("is_sound"), F.col("body")))
     with temporary_table(flat) as judged:
-        rejected = judged.where(~F.col("is_sound")).withColumn("epoch", F.lit(epoch))
-        with meanwhile(warehouse.spark, warehouse.table(tables.REJECTED_RESPONSES).overwrite, rejected):
+        unsound = judged.where(~F.col("is_sound"))
+        with meanwhile(warehouse.spark, add_increment, rejected, unsound, epoch, rejected.partitions_of(unsound)):
             typed = read_fields(judged.where("is_sound"))
             sound = typed.withColumnRenamed("last_updated", "observed_at").select(*READING)
             rivals = stored_around(readings, sound).join(sound, ["city", "observed_at"], "left_semi")

@@ -12,8 +12,10 @@ from skyledger.functions.naming import day_folders
 from skyledger.operators.batches import batch_ids_in, is_of_batches
 from skyledger.operators.rules import DUPLICATE_FIELDS, RULE_NAMES, WEATHER_RULES, list_breaches, valid_rows
 from skyledger.schema import FLAT_ROW
+from skyledger.scratch import temporary_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import tables
+from skyledger.streaming.increments import add_increment
 from skyledger.streaming.runner import checkpointed
 
 
@@ -29,15 +31,17 @@ def absorb_flat_rows(warehouse: Warehouse, flat: DataFrame, epoch: int) -> None:
     """
     staging, quarantine = map(warehouse.table, (tables.STAGING, tables.QUARANTINE))
     seen, verdicts = map(warehouse.table, (tables.SEEN_ROWS, tables.VERDICTS))
-    with meanwhile(warehouse.spark, staging.overwrite, valid_rows(flat).withColumn("epoch", F.lit(epoch))):
-        batch_ids = batch_ids_in(flat)
-        days, row_hash = day_folders(batch_ids), F.xxhash64(*FLAT_ROW)
-        earlier = seen.read(days).where(is_of_batches(batch_ids) & (F.col("epoch") < epoch))
-        rivals = earlier.join(flat.select(row_hash.alias("row_hash")), "row_hash", "left_semi")
-        seen.overwrite(_flag_arrivals(flat, rivals).withColumns({"row_hash": row_hash, "epoch": F.lit(epoch)}))
-
-    arrived = seen.read(days).where(F.col("epoch") == epoch)
-    with meanwhile(warehouse.spark, quarantine.overwrite, list_breaches(arrived, [*FLAT_ROW, "epoch"])):
+    batch_ids = batch_ids_in(flat)
+    days, row_hash = day_folders(batch_ids), F.xxhash64(*FLAT_ROW)
+    earlier = seen.read(days).where(is_of_batches(batch_ids) & (F.col("epoch") < epoch))
+    rivals = earlier.join(flat.select(row_hash.alias("row_hash")), "row_hash", "left_semi")
+    flagged = _flag_arrivals(flat, rivals).withColumns({"row_hash": row_hash, "epoch": F.lit(epoch)})
+    with (
+        meanwhile(warehouse.spark, add_increment, staging, valid_rows(flat), epoch, days),
+        temporary_table(flagged) as arrived,
+        meanwhile(warehouse.spark, add_increment, seen, arrived, epoch, days),
+        meanwhile(warehouse.spark, add_increment, quarantine, list_breaches(arrived, list(FLAT_ROW)), epoch, days),
+    ):
         verdicts.overwrite(_with_counts_added(verdicts.read(days), _counts(arrived), epoch))
 
 

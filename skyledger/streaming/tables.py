@@ -11,13 +11,12 @@ CITY_SHARDS = 8
 # Changed conditions are merged into their table once in this many increments.
 CHANGE_SLOTS = 32
 
+# The increment that wrote a row, by which a second delivery is recognized.
 EPOCH = {"epoch": "bigint"}
-# An increment writes its own folder, which it simply replaces if it is delivered again.
-BY_EPOCH = (Partition("epoch", "bigint", varies_within_write=False),)
 BY_CITY_SHARD = (Partition("shard", "bigint", lambda: F.pmod(F.xxhash64("city"), F.lit(CITY_SHARDS))),)
 
-STAGING = TableSpec("staging", "live_valid_weather", schema.FLAT_ROW | EPOCH, BY_EPOCH)
-QUARANTINE = TableSpec("quarantine", "live_invalid_weather", schema.QUARANTINE_ROW | EPOCH, BY_EPOCH)
+STAGING = TableSpec("staging", "live_valid_weather", schema.FLAT_ROW | EPOCH, BY_BATCH_DAY)
+QUARANTINE = TableSpec("quarantine", "live_invalid_weather", schema.QUARANTINE_ROW | EPOCH, BY_BATCH_DAY)
 SEEN_ROWS = TableSpec(
     "live",
     "seen_rows",
@@ -25,7 +24,7 @@ SEEN_ROWS = TableSpec(
     | {"row_hash": "bigint", "copies": "bigint", "dup_count": "bigint"}
     | dict.fromkeys(("is_valid", *RULE_NAMES), "boolean")
     | EPOCH,
-    BY_BATCH_DAY + BY_EPOCH,
+    BY_BATCH_DAY,
 )
 VERDICTS = TableSpec(
     "live",
@@ -35,7 +34,7 @@ VERDICTS = TableSpec(
 )
 
 READINGS = TableSpec("live", "readings", schema.READING, BY_OBSERVATION_DATE)
-REJECTED_RESPONSES = TableSpec("quarantine", "live_rejected_responses", schema.RESPONSE | EPOCH, BY_EPOCH)
+REJECTED_RESPONSES = TableSpec("quarantine", "live_rejected_responses", schema.RESPONSE | EPOCH, BY_BATCH_DAY)
 
 CURRENT_CONDITIONS = TableSpec(
     "live",

@@ -61,6 +61,6 @@ def test_checking_rows(spark, warehouse, spoil_old_days):
         quality.absorb_flat_rows(warehouse, frame(spark, rows, FLAT_ROW), epoch)
 
     absorb(0, [*OLD_DAYS, TODAY])
-    spoil_old_days(tables.SEEN_ROWS, tables.VERDICTS)
+    spoil_old_days(tables.STAGING, tables.SEEN_ROWS, tables.VERDICTS)
     absorb(1, [TODAY])
     assert values(warehouse.table(tables.VERDICTS).read([BATCH_DAY]), "duplicate_fields") == [2]
