@@ -3,6 +3,9 @@
 A batch of changes becomes signed entries: plus a document's counts when it arrives, minus when it goes, both when it is
 revised. The new totals are the old ones plus the batch's sums. Entries and totals are written to a new folder, which
 counts only once a row in the log names it, so a batch that fails halfway leaves no trace and can be sent again.
+
+Now and then a commit also settles all entries into one balance per document, so that later commits read that and the
+few batches since, however long the history is.
 """
 
 import uuid
@@ -10,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import rebatched
@@ -20,19 +23,22 @@ from skyledger.operators.groups import greatest_per_key
 from skyledger.schema import ddl
 from skyledger.scratch import hadoop_path, temporary_table
 
+# The most batches whose entries are left unsettled.
+SETTLE_EVERY = 64
+
 _GROUP = dict.fromkeys(("source", "lang", "tokenizer_version"), "string")
 _AMOUNTS = dict.fromkeys(("n_documents", "n_tokens", "n_bytes"), "bigint")
 _TOTAL = _GROUP | _AMOUNTS
 _ENTRY = {"doc_id": "bigint", "text_hash": "bigint"} | _TOTAL
-_COMMIT = {"sequence": "bigint", "batch_id": "string", "folder": "string"}
+_COMMIT = {"sequence": "bigint", "batch_id": "string", "folder": "string", "settled": "boolean"}
 _CONTENT = ("text_hash", "source", "lang")
 
 
 class TokenLedger:
     """The ledger under `root`, which must have one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark, self._root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, settle_every: int = SETTLE_EVERY):
+        self._spark, self._root, self._settle_every = spark, root.rstrip("/"), settle_every
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, in order."""
@@ -65,30 +71,37 @@ class TokenLedger:
         without an id are all counted and cannot be changed later. A null text is a document without tokens, and a null
         source or language is a group like any other. An empty batch is committed too.
         """
-        folders = self._folders()
-        if batch_id in folders:
+        commits = self._commits()
+        if any(commit.batch_id == batch_id for commit in commits):
             return False
-        name = uuid.uuid4().hex
+        name, folders = uuid.uuid4().hex, [commit.folder for commit in commits]
+        n_settled = max((commit.sequence + 1 for commit in commits if commit.settled), default=0)
+        balances = self._read("balances", _ENTRY, folders[:n_settled][-1:])
+        earlier = balances.union(self._read("entries", _ENTRY, folders[n_settled:]))
         by_version = {tokenizer.version: tokenizer for tokenizer in tokenizers}
         with temporary_table(_counted(changes, list(by_version.values()), deleted, revision)) as counted:
-            earlier = self._read("entries", _ENTRY, list(folders.values()))
             _signed_entries(counted, list(by_version), earlier).write.parquet(self._path(name, "entries"))
-        before = self._read("totals", _TOTAL, list(folders.values())[-1:])
-        _summed(before.unionByName(self._read("entries", _TOTAL, [name]))).write.parquet(self._path(name, "totals"))
-        values = map(F.lit, (len(folders), batch_id, name))
-        commit = (value.cast(sql_type).alias(column) for value, (column, sql_type) in zip(values, _COMMIT.items()))
-        self._spark.range(1, numPartitions=1).select(*commit).write.mode("append").parquet(f"{self._root}/log")
+        before, entries = self._read("totals", _TOTAL, folders[-1:]), self._read("entries", _ENTRY, [name])
+        _summed(before.union(entries.select(*_TOTAL))).write.parquet(self._path(name, "totals"))
+        if settles := len(commits) + 1 - n_settled >= self._settle_every:
+            _balances(earlier.union(entries)).write.parquet(self._path(name, "balances"))
+        values = map(F.lit, (len(commits), batch_id, name, settles))
+        logged = (value.cast(sql_type).alias(column) for value, (column, sql_type) in zip(values, _COMMIT.items()))
+        self._spark.range(1, numPartitions=1).select(*logged).write.mode("append").parquet(f"{self._root}/log")
         return True
 
-    def _folders(self) -> dict[str, str]:
-        """One entry per batch, whatever its size."""
+    def _commits(self) -> list[Row]:
+        """The log in order, which has one row per batch whatever its size."""
         file_system, log = hadoop_path(self._spark, f"{self._root}/log")
         if not file_system.exists(log):
-            return {}
+            return []
         commits = self._spark.read.schema(ddl(_COMMIT)).parquet(f"{self._root}/log").collect()
         if len({commit.sequence for commit in commits}) < len(commits):
             raise RuntimeError(f"Two writers have committed to {self._root} at the same time")
-        return {commit.batch_id: commit.folder for commit in sorted(commits)}
+        return sorted(commits)
+
+    def _folders(self) -> dict[str, str]:
+        return {commit.batch_id: commit.folder for commit in self._commits()}
 
     def _path(self, folder: str, table: str) -> str:
         return f"{self._root}/batches/{folder}/{table}"
@@ -143,6 +156,12 @@ def _signed_entries(counted: DataFrame, versions: list[str], earlier: DataFrame)
     return _summed(added.select(*_ENTRY).union(withdrawn.select(*_ENTRY))).sortWithinPartitions("doc_id")
 
 
+def _balances(entries: DataFrame) -> DataFrame:
+    """What stands for each document that can still change, in files that each hold one range of ids."""
+    standing = _summed(entries.where(F.col("doc_id").isNotNull()).repartitionByRange("doc_id"))
+    return standing.sortWithinPartitions("doc_id")
+
+
 def _summed(rows: DataFrame) -> DataFrame:
     """The amounts added up by all other columns, without the groups in which they cancel."""
     sums = rows.groupBy(*rows.drop(*_AMOUNTS).columns).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
