@@ -81,6 +81,15 @@ class Table:
         if has_files and levels:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def check_layout(self) -> None:
+        """Refuse a folder whose files were laid out otherwise, as the table would silently leave their rows out."""
+        declared = self.spec.partitions[0].name if self.spec.partitions else ""
+        if (stored := self._stored_level()) not in (None, declared):
+            raise ValueError(
+                f"{self.location} is partitioned by {stored or 'nothing'}, but {self.name} by {declared or 'nothing'};"
+                " move the folder away and append its rows to the new table"
+            )
+
     def check_location(self) -> None:
         """Refuse a table of this name that the catalog keeps elsewhere, as writing to it would destroy other data."""
         details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect())
@@ -151,7 +160,7 @@ class Table:
         Only the partitions in which `rows` fall are rewritten. `within` may name all in which they can fall; if
         none of those is stored yet, this is a plain write.
         """
-        if not self._has_folders() or (within is not None and not self.partitions(within)):
+        if not self._stored_level() or (within is not None and not self.partitions(within)):
             self.overwrite(rows, clustered=within is not None and len(within) == 1)
             return
         key = F.struct(*keys).alias("_key")
@@ -185,14 +194,16 @@ class Table:
     def _partition_clause(self, partition: str) -> str:
         return f"PARTITION ({self.spec.partitions[0].name} = {sql_literal(partition or _EMPTY_PARTITION)})"
 
-    def _has_folders(self) -> bool:
-        """Whether any partition was ever written. The listing stops at the first."""
+    def _stored_level(self) -> str | None:
+        """The column that names the outer folders: empty for bare files, None without data. The listing stops early."""
         file_system, path = hadoop_path(self.spark, self.location)
+        if not file_system.exists(path):
+            return None
         entries = file_system.listStatusIterator(path)
         while entries.hasNext():
-            if "=" in entries.next().getPath().getName():
-                return True
-        return False
+            if named := re.match(r"(\w+)=|part-", entries.next().getPath().getName()):
+                return named[1] or ""
+        return None
 
     def _any_file_in(self, folder: str) -> JavaObject | None:
         file_system, path = hadoop_path(self.spark, folder)
@@ -239,6 +250,7 @@ class Warehouse:
         name = f"{self.prefix}{spec.namespace}.{spec.name}"
         if name not in self._opened:
             table = Table(self.spark, name, self.folder(spec.namespace, spec.name), spec)
+            table.check_layout()
             if self.spark.catalog.tableExists(name):
                 table.check_location()
             else:

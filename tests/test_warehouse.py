@@ -1,5 +1,6 @@
 """Tables and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -40,6 +41,13 @@ def test_any_text_names_exactly_its_own_partition(warehouse, rows):
     assert table.read().count() == 0
 
 
+@pytest.mark.parametrize("partitions", [(), (Partition("key", "string"),)])
+def test_files_in_another_layout_are_refused_rather_than_overlooked(spark, warehouse, rows, partitions):
+    warehouse.table(replace(SPEC, partitions=partitions)).append(rows(("a", "k", 1)))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_").table(SPEC)
+
+
 def test_a_new_catalog_finds_the_files_of_an_earlier_one(spark, warehouse, rows):
     warehouse.table(SPEC).append(rows(*((part, "k", 1) for part in BATCHES)))
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_").table(SPEC)
