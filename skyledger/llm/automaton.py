@@ -7,13 +7,13 @@ its failure arc leads to the history without its first word, at the price of the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of
-
 ROOT = 0
 _LANE_TOKENS = 128
+_NGRAMS_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,14 @@ class Ngrams:
     count: np.ndarray
 
 
+class _Level(NamedTuple):
+    """For each n-gram of one length, its count, the probability of its last word, and the state that it leads to."""
+
+    count: np.ndarray
+    probability: np.ndarray
+    reached: np.ndarray
+
+
 class BackoffAutomaton:
     """The states and arcs of some n-grams over words numbered from 0, with log10 weights.
 
@@ -61,35 +69,58 @@ class BackoffAutomaton:
         self, word_counts: np.ndarray, longer: Sequence[Ngrams], end: int, root_total: int, smoothing: Smoothing
     ):
         self._words, self._end, self._memory = len(word_counts), end, len(longer)
-        counts, probability = word_counts, (word_counts + 1) / root_total
-        words = np.arange(self._words)
-        # The state that each n-gram of the current length leads to.
-        reached = np.where(counts > 0, words + 1, ROOT) if longer else np.full(self._words, ROOT)
-        arcs = [(words, reached, probability)]
-        failures = [([ROOT], [1.0]), (np.full(self._words, ROOT), self._backoff(counts, smoothing))]
+        self._smoothing = smoothing
+        arcs = self._words + sum(np.count_nonzero(ngrams.count) for ngrams in longer)
+        states = 1 + self._words + sum(np.count_nonzero(ngrams.count) for ngrams in longer[:-1])
+        # An arc's label is made of its state and word, so labels rise. One more at the end stops every search.
+        self._labels = np.full(arcs + 1, np.iinfo(np.int64).max)
+        self._target, self._weight = np.zeros(arcs + 1, np.int32), np.zeros(arcs + 1)
+        self._failure, self._failure_weight = np.zeros(states, np.int32), np.zeros(states)
+        self._first_arc = np.full(states, arcs, np.int32)
+        self._n_arcs, self._n_states = 0, 1
+
+        words, from_root = np.arange(self._words), np.full(self._words, ROOT, np.int32)
+        probability = (word_counts + 1) / root_total
+        reached = self._add_states(word_counts > 0, word_counts, from_root) if longer else from_root
+        self._add_arcs(from_root, words, reached, probability)
+        level = _Level(word_counts, probability, reached)
         for ngrams in longer:
-            history, suffix, seen = ngrams.history.astype(np.intp), ngrams.suffix.astype(np.intp), ngrams.count > 0
-            history_count = counts[history]
-            reserve = smoothing.reserve(history_count)
-            probability = (ngrams.count + reserve * probability[suffix]) / (history_count + reserve)
-            source, counts, reached = reached[history], ngrams.count, reached[suffix]
-            if ngrams is not longer[-1]:
-                new = np.flatnonzero(seen & (ngrams.word != end))
-                first_new = sum(len(targets) for targets, _ in failures)
-                failures.append((reached[new], self._backoff(counts[new], smoothing)))
-                reached[new] = first_new + np.arange(len(new))
-            arcs.append(((source * self._words + ngrams.word)[seen], reached[seen], probability[seen]))
-        # An arc's label is made of its state and word, so labels rise. A last one stops every search in time.
-        arcs.append(([np.iinfo(np.int64).max], [ROOT], [1.0]))
-        self._labels, self._target, probabilities = map(np.concatenate, zip(*arcs))
-        self._failure, backoffs = map(np.concatenate, zip(*failures))
-        self._weight, self._failure_weight = np.log10(probabilities), np.log10(backoffs)
-        self._first_arc = offsets_of(np.bincount(self._labels[:-1] // self._words, minlength=len(self._failure)))
-
-    @staticmethod
-    def _backoff(counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-        reserve = smoothing.reserve(counts)
-        return reserve / (counts + reserve)
+            level = self._add_level(ngrams, level, are_histories=ngrams is not longer[-1])
+
+    def _add_level(self, ngrams: Ngrams, shorter: _Level, are_histories: bool) -> _Level:
+        """Add the n-grams of one length, few enough at a time for the interim arrays to stay small."""
+        level = _Level(ngrams.count, np.empty(len(ngrams.count)), np.empty(len(ngrams.count), np.int32))
+        for first in range(0, len(ngrams.count), _NGRAMS_AT_ONCE):
+            some = slice(first, first + _NGRAMS_AT_ONCE)
+            history, word, suffix = ngrams.history[some], ngrams.word[some], ngrams.suffix[some]
+            count, history_count = ngrams.count[some], shorter.count.take(history)
+            reserve, seen = self._smoothing.reserve(history_count), count > 0
+            probability = (count + reserve * shorter.probability.take(suffix)) / (history_count + reserve)
+            reached = shorter.reached.take(suffix)
+            if are_histories:
+                reached = self._add_states(seen & (word != self._end), count, reached)
+            self._add_arcs(shorter.reached.take(history[seen]), word[seen], reached[seen], probability[seen])
+            level.probability[some], level.reached[some] = probability, reached
+        return level
+
+    def _add_states(self, wanted: np.ndarray, counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+        """A new state for each wanted n-gram, whose failure arc leads to its `fallback`; for the others that one."""
+        counts, reached = counts[wanted], fallback.copy()
+        new, reserve = self._n_states + np.arange(len(counts)), self._smoothing.reserve(counts)
+        self._failure[new], self._failure_weight[new] = fallback[wanted], np.log10(reserve / (counts + reserve))
+        reached[wanted] = new
+        self._n_states += len(new)
+        return reached
+
+    def _add_arcs(self, source: np.ndarray, word: np.ndarray, target: np.ndarray, probability: np.ndarray) -> None:
+        new = slice(self._n_arcs, self._n_arcs + len(source))
+        self._labels[new] = self._label(source, word)
+        self._target[new], self._weight[new] = target, np.log10(probability)
+        np.minimum.at(self._first_arc, source, np.arange(new.start, new.stop, dtype=np.int32))
+        self._n_arcs = new.stop
+
+    def _label(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return states.astype(np.int64) * self._words + words
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state, by failure arcs as far as needed. Returns the new states and the weights."""
@@ -102,7 +133,7 @@ class BackoffAutomaton:
 
     def _find_arcs(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each state's arc for its word, or -1. The root has every arc and most states one, so few need a search."""
-        labels = states * self._words + words
+        labels = self._label(states, words)
         arcs = np.where(states == ROOT, words, self._first_arc[states])
         further = np.flatnonzero(self._labels[arcs] < labels)
         further = further[np.argsort(labels[further])]

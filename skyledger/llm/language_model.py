@@ -15,7 +15,7 @@ from skyledger.llm.automaton import BackoffAutomaton, Smoothing
 from skyledger.llm.corpus import document_id, whole_text
 from skyledger.llm.ngram_counts import Bundle, counted_bundles, each_row
 
-# The text in one bundle. A task needs about thirty times as much memory.
+# The text in one bundle. A task needs about twenty times as much memory.
 BUNDLE_BYTES = 9_000_000
 
 _SCORE = (

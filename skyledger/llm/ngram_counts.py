@@ -40,7 +40,7 @@ def counted_bundles(texts: DataFrame, order: int, bundle_bytes: int) -> DataFram
 
     Each row also has the number of `train_tokens` in the corpus and of distinct `train_words` among them.
     """
-    bundled = texts.mapInArrow(lambda batches: map(_bundle, rebatched(batches, bundle_bytes)), _BUNDLE)
+    bundled = texts.mapInArrow(partial(_bundles, bundle_bytes=bundle_bytes), _BUNDLE)
     stored = materialize(bundled.withColumn("bundle", F.monotonically_increasing_id()))
     # As many shards as bundles make a shard about as large as a bundle.
     shards, train_tokens = stored.agg(F.count("*"), F.sum("train_tokens")).first()
@@ -96,21 +96,24 @@ class Bundle:
         """
         training = self.documents.field("training").to_numpy(zero_copy_only=False)
         counted = np.repeat(training, self.documents.field("n_tokens").to_numpy())
-        word_bits, hashes = len(self.word_numbers).bit_length(), extend_hashes(0, self.word_numbers)
-        ending_here = self.tokens
+        ending_here, hashes = self.tokens, extend_hashes(0, self.word_numbers)
         for length in range(2, order + 1):
-            before = np.roll(ending_here, 1)
-            if length > 2:
-                before[self.starts] = -1
-            fits = before >= 0
-            keys, firsts, places = rank(before[fits].astype(np.int64) << word_bits | self.tokens[fits])
-            history, word = (keys >> word_bits).astype(np.int32), (keys & ((1 << word_bits) - 1)).astype(np.int32)
-            suffix = ending_here[fits][firsts]
-            ending_here = np.full(len(self.tokens), -1, np.int32)
-            ending_here[fits] = places
-            hashes = extend_hashes(hashes[history], self.word_numbers[word])
-            counts = np.bincount(places[counted[fits]], minlength=len(keys))
-            yield Ngrams(history, word, suffix, counts), _shard_of(hashes, shards)
+            ngrams, ending_here = self._one_word_longer(ending_here, length, counted)
+            hashes = extend_hashes(hashes[ngrams.history], self.word_numbers[ngrams.word])
+            yield ngrams, _shard_of(hashes, shards)
+
+    def _one_word_longer(self, shorter: np.ndarray, length: int, counted: np.ndarray) -> tuple[Ngrams, np.ndarray]:
+        """From the place of the n-gram that ends at each token, or -1, the next longer n-grams and their places."""
+        before, word_bits = np.roll(shorter, 1), len(self.word_numbers).bit_length()
+        if length > 2:
+            before[self.starts] = -1
+        fits = before >= 0
+        keys, firsts, places = rank(before[fits].astype(np.int64) << word_bits | self.tokens[fits])
+        history, word = (keys >> word_bits).astype(np.int32), (keys & ((1 << word_bits) - 1)).astype(np.int32)
+        ending_here = np.full(len(self.tokens), -1, np.int32)
+        ending_here[fits] = places
+        counts = np.bincount(places[counted[fits]], minlength=len(keys))
+        return Ngrams(history, word, shorter[fits][firsts], counts), ending_here
 
     def corpus_ngrams(self, order: int) -> Iterator[Ngrams]:
         """The same n-grams with their counts in the whole corpus. The shards answer in the order they were asked."""
@@ -122,6 +125,12 @@ class Bundle:
             yield replace(ngrams, count=totals)
 
 
+def _bundles(batches: Iterable[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
+    yield from map(_bundle, rebatched(batches, bundle_bytes))
+    # The worker's later tasks compute in NumPy, which cannot use the memory that Arrow keeps for itself.
+    pa.default_memory_pool().release_unused()
+
+
 def _bundle(batch: pa.RecordBatch) -> pa.RecordBatch:
     """A space put after each text splits off an empty word, which serves as the end token."""
     closed = pc.binary_join_element_wise(pc.ascii_lower(batch["text"].cast(pa.string())), " ", "")

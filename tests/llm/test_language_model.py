@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import blocks
-from skyledger.llm.automaton import Smoothing
+from skyledger.llm import automaton, blocks
+from skyledger.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from skyledger.llm.batches import rebatched
 from skyledger.llm.language_model import score_documents
 from tests.llm.texts import ODD_ROWS, ascii_lower, corpus, prose, split_words
@@ -62,6 +62,24 @@ def test_the_traversal_gives_the_smoothing_formula(spark, order, bundle_bytes):
     np.testing.assert_allclose(sorted(map(tuple, actual)), sorted(expected), rtol=1e-9)
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 10**6])
+def test_an_automaton_is_the_same_in_however_many_steps_it_is_built(monkeypatch, at_once):
+    monkeypatch.setattr(automaton, "_NGRAMS_AT_ONCE", at_once)
+    random, words = Random(0), [" end", *"abcde"]
+    model = PlainModel([" ".join(random.choices("abcd", k=length)) for length in range(9)], 3)
+
+    def every_ngram(length):
+        keys = np.arange(6**length)
+        spelt = [[words[int(digit)] for digit in np.base_repr(key, 6).zfill(length)] for key in keys]
+        counts = [model.counts[tuple(word.replace(" end", " start") for word in run[:-1]), run[-1]] for run in spelt]
+        return Ngrams(keys // 6, keys % 6, keys % 6 ** (length - 1), np.array(counts))
+
+    root_total, text = model.histories[()] + len(model.words) + 1, random.choices("abcde", k=400)
+    built = BackoffAutomaton(every_ngram(1).count, [every_ngram(2), every_ngram(3)], 0, root_total, SMOOTHING)
+    expected = [math.log10(model.probability(*event)) for event in model.events(" ".join(text))]
+    np.testing.assert_allclose(built.traverse(np.array([*map(words.index, text), 0])), expected)
+
+
 def test_the_formula_is_a_distribution_after_any_history():
     model = PlainModel(["a b a c", "b a b", ""], 3)
     for history in [(), (" start",), ("a", "b"), ("c", "c"), ("unknown", "a")]:
