@@ -17,6 +17,7 @@ REPORT_NAME = "invalid_records_%Y-%m-%d_%H-%M-%S.csv"
 
 _BATCH_ID_PARTS = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
 _LEADING_DATE = r"\A[12][0-9]{3}[01][0-9][0-3][0-9]"
+_REPORT_DATE = r"\Ainvalid_records_([12][0-9]{3}-[01][0-9]-[0-3][0-9])"
 _UNDATED = "undated"
 
 
@@ -68,3 +69,8 @@ def day_folders(batch_ids: Iterable[str]) -> set[str]:
 
 def report_name(written_at: datetime) -> str:
     return written_at.strftime(REPORT_NAME)
+
+
+def report_day(file_name: Column) -> Column:
+    """The daily folder of a report, by the date in its name. Names without one share a folder."""
+    return F.when(file_name.rlike(_REPORT_DATE), F.regexp_extract(file_name, _REPORT_DATE, 1)).otherwise(_UNDATED)

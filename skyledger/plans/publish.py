@@ -45,8 +45,11 @@ def recover_quarantined(warehouse: Warehouse) -> None:
 
 
 def import_reports(warehouse: Warehouse, files: DataFrame) -> None:
-    """Add the records of collectors' CSV reports to the quarantine history, skipping files that are in it already."""
+    """Add the records of collectors' CSV reports to the quarantine history, skipping files that are in it already.
+
+    The history has a folder per day on which reports were written, and only the days of these files are read.
+    """
     history = warehouse.table(tables.QUARANTINE_HISTORY)
     identity = ["collector_id", "file_name"]
-    new_files = files.join(history.read().select(*identity).distinct(), identity, "left_anti")
-    history.append(csv_reports.parse_reports(new_files))
+    imported = history.read(history.partitions_of(files)).select(*identity).distinct()
+    history.append(csv_reports.parse_reports(files.join(imported, identity, "left_anti")))

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from skyledger import schema
-from skyledger.functions.naming import day_folder
+from skyledger.functions.naming import day_folder, report_day
 from skyledger.operators.rules import RULE_NAMES
 from skyledger.sources.warehouse import Partition, TableSpec
 
@@ -55,7 +55,10 @@ COMPLETED = TableSpec("public", "completed_weather", schema.TYPED_ROW, BY_BATCH_
 UNCOMPLETED = TableSpec("quarantine", "uncompleted_weather", schema.FLAT_ROW | {"reason": "string"}, BY_BATCH_DAY)
 PURGED = TableSpec("quarantine", "purged_weather", schema.FINAL_ROW, BY_BATCH_DAY)
 QUARANTINE_HISTORY = TableSpec(
-    "quarantine", "report_history", {"collector_id": "bigint", "file_name": "string"} | schema.QUARANTINE_ROW
+    "quarantine",
+    "report_history",
+    {"collector_id": "bigint", "file_name": "string"} | schema.QUARANTINE_ROW,
+    (Partition("report_day", "string", lambda: report_day(F.col("file_name"))),),
 )
 
 # Tables derived from the final table and kept current as batches arrive.
