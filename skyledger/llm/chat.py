@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,8 +70,10 @@ def rotate_perspectives(
     participant's texts and the markers that end them. Texts are tokenized apart from the markers, so with a tokenizer
     that takes specials as text, no text can yield a marker's id.
 
-    Nearly every conversation is a single part 0. The parts of a longer one hold all its turns, in order of `part`,
-    and each is rendered for those who speak in it, so that no task holds more than a part.
+    Nearly every conversation is a single part 0. A longer one is cut into parts, so that no task holds all of it.
+    Every part is rendered for every participant of the conversation, without loss where they are silent. Joined in
+    order of `part`, a perspective's texts, ids and masks are those of the uncut conversation; spans count from the
+    start of their part.
 
     `system` keeps its role and is no participant; nor is a null speaker, who is a user without a name. Without
     participants there is no example. A null text is empty. Turns without a number come last, equal numbers are ordered
@@ -97,7 +99,11 @@ def rotate_perspectives(
 
 
 def _parts(conversations: DataFrame, speaker: str, part_bytes: int, part_turns: int) -> DataFrame:
-    """The sorted `turns` of each part. Only the few long conversations are ranked, and that across many tasks."""
+    """The sorted `turns` of each part, and the `perspectives` to render them from.
+
+    Only the few long conversations are ranked, and that across many tasks. Their parts have a row per participant,
+    so that no row grows with the number of participants.
+    """
     name = F.make_valid_utf8(F.col(speaker).cast("string")).alias("speaker")
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
@@ -106,13 +112,24 @@ def _parts(conversations: DataFrame, speaker: str, part_bytes: int, part_turns:
     )
     long = turns.groupBy("conversation").agg(F.sum("weight").alias("weight")).where(F.col("weight") > part_bytes)
     long = broadcast_if_small(materialize(long.select("conversation")))
-    in_parts = turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    uncut = _gathered(turns.join(long, "conversation", "left_anti"), F.lit(0).cast("bigint"))
+    parts = uncut.withColumn("perspectives", F.filter(F.array_distinct("turns.speaker"), _is_participant))
     if not long.isEmpty():
-        long_turns = turns.join(long, "conversation", "left_semi").distinct()
-        ranked = running_sum(long_turns, ["conversation"], ["turn"], "weight", "reached")
-        part = F.floor((F.col("reached") - F.col("weight")) / part_bytes)
-        in_parts = in_parts.unionByName(ranked.withColumn("part", part).drop("reached"))
-    return in_parts.groupBy(F.col("conversation.conv_id").alias("conv_id"), "part").agg(
+        long_turns = turns.join(long, "conversation", "left_semi")
+        speakers = long_turns.select("conversation", "turn.speaker").where(_is_participant(F.col("speaker"))).distinct()
+        participants = materialize(speakers.select("conversation", F.array("speaker").alias("perspectives")))
+        ranked = running_sum(long_turns.distinct(), ["conversation"], ["turn"], "weight", "reached")
+        cut = _gathered(ranked, F.floor((F.col("reached") - F.col("weight")) / part_bytes))
+        parts = parts.unionByName(cut.join(broadcast_if_small(participants), "conversation"))
+    return parts.select("conversation.conv_id", "part", "turns", "bytes", "perspectives")
+
+
+def _is_participant(speaker: Column) -> Column:
+    return speaker.isNotNull() & (speaker != SYSTEM)
+
+
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    return turns.groupBy("conversation", part.alias("part")).agg(
         F.sort_array(F.collect_set("turn")).alias("turns"), F.sum(F.octet_length("turn.text")).alias("bytes")
     )
 
@@ -138,8 +155,9 @@ def _examples(parts: pa.RecordBatch, tokenizer: Tokenizer, template: ChatTemplat
     start, end = _Segment(template.start, marker_ids[:1]), _Segment(template.end, marker_ids[1:])
 
     bounds = pairwise(offsets_of(parts["turns"].value_lengths().to_numpy()).tolist())
-    for part, (first, last) in zip(parts.select(["conv_id", "part"]).to_pylist(), bounds):
-        for perspective in sorted(set(speakers[first:last]) - {SYSTEM, None}):
+    keys = parts.select(["conv_id", "part"]).to_pylist()
+    for part, perspectives, (first, last) in zip(keys, parts["perspectives"].to_pylist(), bounds):
+        for perspective in sorted(perspectives):
             segments, trained = [], []
             for speaker, text in zip(speakers[first:last], texts[first:last]):
                 is_own = speaker == perspective

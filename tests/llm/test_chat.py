@@ -66,3 +66,23 @@ def test_a_huge_conversation_is_cut_into_parts_that_train_on_every_turn_once(rot
         parts = [examples[None, part, speaker] for part in range(8) if (None, part, speaker) in examples]
         own = [f"{text}<|im_end|>" for conv_id, _, who, text in rows if (conv_id, who) == (None, speaker)]
         assert [text for row in parts for text in trained(row)] == own
+
+
+@pytest.mark.parametrize("limits", [{}, {"part_bytes": 1500}])
+def test_the_parts_of_each_perspective_add_up_to_the_uncut_conversation(rotate, limits):
+    speakers = {
+        1: ["system", *["ana"] * 499, "late"],
+        2: [*["ana", "ben"] * 250, None],
+        None: ["early", *["system"] * 500],
+        3: ["system", None] * 251,
+        4: ["cy", "ana"],
+    }
+    rows = [(conv_id, n, who, f"Hé {n}") for conv_id, order in speakers.items() for n, who in enumerate(order)]
+    cut, uncut = rotate(rows, **limits), rotate(rows, part_turns=1000)
+    assert {(conv_id, 0, perspective) for conv_id, _, perspective in cut} == set(uncut)
+    for (conv_id, _, perspective), whole in uncut.items():
+        parts = [cut[key] for key in sorted(key for key in cut if key[::2] == (conv_id, perspective))]
+        assert "".join(row.text for row in parts) == whole.text
+        assert [one for row in parts for one in row.input_ids] == whole.input_ids
+        assert [one for row in parts for one in row.loss_mask] == whole.loss_mask
+        assert (len(parts) > 1) == (conv_id != 4)
