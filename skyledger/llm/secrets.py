@@ -37,7 +37,7 @@ BASE_DETECTORS = (
     Detector("access", r"(AKIA[A-Z0-9]{16,})", 20, ("AKIA",)),
     Detector("hex", r"([0-9a-f]{24,})", 24),
 )
-# Looser shapes, which are reported only if their ownership bears them out.
+# Looser shapes, which are reported only if their value looks random or is a base match somewhere.
 LOOSE_DETECTORS = (
     Detector("url_password", r"://[^\s/:@]*+:([!-.0-?A-~]++)(?=@)", 6, ("://",)),
     Detector("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 40, ("PRIVATE KEY-----",)),
@@ -71,8 +71,8 @@ def find_secrets(
     - else `live` if the value looks random,
     - else `placeholder`.
 
-    Matches of the base kinds are always returned. A loose match is returned if it is live, or if its value is a base
-    match anywhere in the corpus, unless a base match already covers it.
+    Matches of the base kinds are always returned. A loose match is returned if its value looks random, be it live or
+    copied, or is a base match anywhere in the corpus, unless a base match already covers it.
 
     Null counts as one owner, and as one repository of its owner. Repeated rows add no owners or repositories.
     """
@@ -84,7 +84,7 @@ def find_secrets(
 
     is_copied = (F.col("n_owners") >= copied_owners) & (F.col("n_repositories") >= copied_repositories)
     verdict = F.when(is_copied, COPIED).when(F.col("looks_live"), LIVE).otherwise(PLACEHOLDER)
-    is_borne_out = (F.col("verdict") == LIVE) | F.col("is_base_anywhere")
+    is_borne_out = F.col("looks_live") | F.col("is_base_anywhere")
     secrets = (
         look_up(candidates, _ownership(scanned.where("long_enough")), ["secret_hash"])
         .withColumn("verdict", verdict)

@@ -55,6 +55,7 @@ def test_ownership_tells_copied_examples_from_live_credentials(spark):
     found = scan(corpus(spark, rows)).where(F.col("doc_id").isin(0, 10, *range(60, 65)))
     assert in_any_order(found.select("doc_id", "kind", "n_owners", "n_repositories", "verdict").collect()) == [
         (0, "access", 3, 5, "copied"),
+        (0, "opaque", 3, 5, "copied"),
         (10, "access", 1, 6, "live"),
         (10, "opaque", 1, 6, "live"),
         (60, "assign", 1, 2, "live"),
@@ -65,6 +66,18 @@ def test_ownership_tells_copied_examples_from_live_credentials(spark):
     ]
 
 
+def test_copied_loose_matches_are_reported_and_redacted_if_they_look_random(spark):
+    shape = "postgres://app:{}@db.example {} -----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----"
+    shape += " ftp://app:changeme@db.example /articles/2024/some-long-title-here"
+    text = shape.format("Tr0ub4dor!x", OPAQUE, "MIIEvQIBADANBg\nkqhkiG9w0BAQEF\nAASCBKcwggSjAg")
+    documents = corpus(spark, [(n, text, f"repo{n}", f"owner{n % 3}") for n in range(5)])
+    found = scan(documents)
+    assert in_any_order(found.select("doc_id", "kind", "verdict").collect()) == in_any_order(
+        (n, kind, "copied") for n in range(5) for kind in ("url_password", "opaque", "private_key")
+    )
+    assert [row.text for row in redact(documents, found).collect()] == [shape.format(*["<EXAMPLE_SECRET>"] * 3)] * 5
+
+
 def test_redaction_replaces_exactly_the_secrets(spark):
     filler = "😀 ü " * 700
     cases = [
