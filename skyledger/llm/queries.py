@@ -37,7 +37,10 @@ def scan_for_secrets(documents: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as `kind:start:end`, with counts by kind and by verdict and a digest of the base."""
+    """List each document's secrets as `kind:start:end`, with counts by kind and by verdict and a digest of the base.
+
+    A span of a base kind is the whole match, so that of an assignment begins at its keyword.
+    """
 
     def spelt(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -45,8 +48,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(member: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one[member] == value)).cast("bigint").alias(f"n_{value}")
 
+    start = F.when(F.col("kind").isin(*secrets.BASE_KINDS), F.col("match_start")).otherwise(F.col("start"))
+    spans = scan_for_secrets(read_table(spark, data_dir, "documents")).withColumn("start", start)
     base = F.filter("secrets", lambda one: one.kind.isin(*secrets.BASE_KINDS))
-    return secrets.secrets_by_document(scan_for_secrets(read_table(spark, data_dir, "documents"))).select(
+    return secrets.secrets_by_document(spans).select(
         "doc_id",
         *(count("kind", kind) for kind in secrets.BASE_KINDS),
         F.sha2(spelt(base), 256).alias("base_sha256"),

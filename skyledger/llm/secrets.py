@@ -71,6 +71,8 @@ def find_secrets(
     - else `live` if the value looks random,
     - else `placeholder`.
 
+    Its `match_start` is where the whole match begins, with what leads up to the value, such as `token = "`.
+
     Matches of the base kinds are always returned. A loose match is returned if its value looks random, be it live or
     copied, or is a base match anywhere in the corpus, unless a base match already covers it.
 
@@ -89,7 +91,9 @@ def find_secrets(
         look_up(candidates, _ownership(scanned.where("long_enough")), ["secret_hash"])
         .withColumn("verdict", verdict)
         .where(_is_base() | is_borne_out)
-        .select("document", "kind", "start", "end", "secret_hash", "n_owners", "n_repositories", "verdict")
+        .select(
+            "document", "kind", "start", "end", "secret_hash", "n_owners", "n_repositories", "verdict", "match_start"
+        )
     )
     return scanned.where("is_first").select("document", "doc_id", "text_hash").join(secrets, "document", "left")
 
@@ -99,20 +103,23 @@ def _is_base() -> Column:
 
 
 def _matches(detector: Detector) -> Column:
-    """Each match with its `value` and its `advance`, the distance from the end of the one before to its own end."""
+    """Each match with its `value`, its `match_length` and its `advance` from the end of the one before to its own."""
     text, pattern = F.col("text"), F.lit(detector.pattern)
-    advances = F.zip_with(
+    lengths = F.zip_with(
         F.regexp_extract_all(text, pattern, 0),
         F.split(text, pattern),
-        lambda match, gap: F.length(gap) + F.length(match),
+        lambda match, gap: F.when(
+            match.isNotNull(), F.struct(F.length(gap).alias("gap"), F.length(match).alias("match"))
+        ),
     )
     matches = F.zip_with(
         F.regexp_extract_all(text, pattern, 1),
-        F.array_compact(advances),
-        lambda value, advance: F.struct(
+        F.array_compact(lengths),
+        lambda value, length: F.struct(
             F.lit(detector.kind).alias("kind"),
             value.alias("value"),
-            advance.alias("advance"),
+            length.match.alias("match_length"),
+            (length.gap + length.match).alias("advance"),
             (F.length(value) >= detector.min_length).alias("long_enough"),
         ),
     )
@@ -128,6 +135,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         (F.zeroifnull("place") == 0).alias("is_first"),
         "place",
         "match.kind",
+        "match.match_length",
         "match.advance",
         "match.long_enough",
         F.length(value).alias("length"),
@@ -149,13 +157,14 @@ def _looks_live(value: Column, kind: Column) -> Column:
 
 
 def _with_positions(matches: DataFrame) -> DataFrame:
-    """The matches that are long enough with their `start` and `end`, but no loose ones inside a base match."""
+    """The matches that are long enough with their positions, but no loose ones inside a base match."""
     end = F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("place"))
     covered_to = F.max(F.when(_is_base(), F.col("end"))).over(Window.partitionBy("document").orderBy("start"))
     return (
         matches.repartition("document")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where("long_enough")
         .withColumn("covered_to", F.zeroifnull(covered_to))
         .where(_is_base() | (F.col("end") > F.col("covered_to")))

@@ -1,8 +1,10 @@
 import re
+from hashlib import sha256
 from random import Random
 
 from pyspark.sql import functions as F
 
+from skyledger.llm.queries import secret_scan
 from skyledger.llm.secrets import BASE_KINDS, find_secrets, redact, secrets_by_document
 from tests.llm.texts import ODD_ROWS, corpus, in_any_order
 
@@ -27,6 +29,10 @@ def base_spans(text):
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
+def digest_of_base(spans):
+    return sha256(",".join(span for span in spans.split(",") if span.startswith(BASE_KINDS)).encode()).hexdigest()
+
+
 def scan(documents):
     return find_secrets(documents, owner=F.col("source"), repository=F.col("lang"))
 
@@ -42,6 +48,23 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
     assert in_any_order(actual) == in_any_order((doc_id, base_spans(text)) for doc_id, text in rows)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        (f'token = "{HEX}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"😀 API_Key': {ACCESS_KEY} é passwd=abcdef", (2, 1, 0), "assign:2:32,access:12:32,assign:35:48"),
+        ("token=short my_secret:  abcdef", (1, 0, 0), "assign:15:30"),
+        (f"{HEX}apikey=abcdef", (1, 0, 1), "hex:0:25,opaque:0:31,assign:24:37"),
+        ("token=abcdef ftp://app:Tr0ub4dor!x@db.example", (1, 0, 0), "assign:0:12,url_password:23:34"),
+        ("password = short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    corpus(spark, [(n, case[0]) for n, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = secret_scan(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    assert in_any_order(report.collect()) == [
+        (n, *counts, spans, digest_of_base(spans)) for n, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_ownership_tells_copied_examples_from_live_credentials(spark):
     rows = [(n, f"{ACCESS_KEY} and {OPAQUE[::-1]}", f"repo{n}", ["ana", "ben", None][n % 3]) for n in range(5)]
     rows += [(10 + n, f"{OWN_KEY} and {OPAQUE}", f"repo{n % 6}", "ana") for n in range(40)]
