@@ -1,6 +1,7 @@
 """Per-group operations that stay spread over the cluster when one group holds much of the data."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +11,43 @@ from skyledger.functions.logic import all_of, labels
 # The longest range that one input row is expanded to in place.
 RANGE_PIECE = 10_000
 
+# The groups that `spread_groups` gives a task, by choice and at most.
+GROUPS_PER_TASK, MOST_GROUPS_PER_TASK = 250_000, 1_000_000
+# For more tasks than this Spark buffers a shuffle before writing it, so these fill up before others are added.
+_UNBUFFERED_TASKS = 200
+
 
 def distinct_texts(rows: DataFrame, value: Column) -> list[str]:
     """The sorted values of a partition column, such as batch ids or days, which grow with time and not with rows."""
     return sorted(row[0] for row in rows.select(value.cast("string")).distinct().collect())
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """A hash of all columns of these flat rows, which copies share."""
+    # Adding zero turns -0.0 into 0.0, as removing copies does.
+    return F.xxhash64(*(F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes))
+
+
+def spread_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """Shuffle by `key` to enough tasks for so many `groups`, ahead of a grouping by `key` and any other columns.
+
+    Left to itself Spark groups each input split first. Where most rows are groups of their own, that saves little
+    and holds the whole split in memory, at some twenty times its size as Parquet.
+    """
+    chosen = min(ceil(groups / GROUPS_PER_TASK), _UNBUFFERED_TASKS)
+    needed = ceil(groups / MOST_GROUPS_PER_TASK)
+    return rows.repartition(max(chosen, needed, rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """`distinct` in bounded memory for a stored table with few copies. The table is counted first.
+
+    The fingerprint only brings copies together; rows are still compared in every column.
+    """
+    marked = rows.withColumn("_fingerprint", fingerprint(rows))
+    return spread_groups(marked, "_fingerprint", rows.count()).distinct().drop("_fingerprint")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `ranking`.
 

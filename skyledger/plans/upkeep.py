@@ -9,6 +9,7 @@ from skyledger.functions.clock import hours
 from skyledger.functions.naming import batch_day
 from skyledger.operators.attempts import RUN, is_successful_load
 from skyledger.operators.documents import triage, with_batch_id
+from skyledger.operators.groups import fingerprint, spread_groups, without_copies
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW
 from skyledger.scratch import materialize
 from skyledger.sources import tables
@@ -29,7 +30,7 @@ def compact(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """
     number = _last_generation(warehouse) + 1
     generation = _generation(warehouse, number)
-    generation.replace(history.distinct(), generation.partitions())
+    generation.replace(without_copies(history), generation.partitions())
     balance = materialize(compaction_balance(history, generation.read()))
     if not balance.where("rows_lost > 0").isEmpty():
         raise VerificationError(f"{generation.name} lacks rows of the table that it was to replace")
@@ -61,13 +62,12 @@ def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:
     """
 
     def fingerprints(rows: DataFrame, is_after: bool) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, as removing copies does.
-        values = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in FINAL_ROW.items())
-        return rows.select("batch_id", F.xxhash64(*values).alias("fingerprint"), F.lit(is_after).alias("is_after"))
+        hashed = fingerprint(rows.select(*FINAL_ROW)).alias("fingerprint")
+        return rows.select("batch_id", hashed, F.lit(is_after).alias("is_after"))
 
+    both = fingerprints(before, False).unionByName(fingerprints(after, True))
     matched = (
-        fingerprints(before, False)
-        .unionByName(fingerprints(after, True))
+        spread_groups(both, "fingerprint", before.count())
         .groupBy("batch_id", "fingerprint")
         .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
     )
