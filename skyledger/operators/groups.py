@@ -11,10 +11,12 @@ from skyledger.functions.logic import all_of, labels
 # The longest range that one input row is expanded to in place.
 RANGE_PIECE = 10_000
 
-# The groups that `spread_groups` gives a task, by choice and at most.
+# The groups that `aggregate_many_groups` gives a task, by choice and at most.
 GROUPS_PER_TASK, MOST_GROUPS_PER_TASK = 250_000, 1_000_000
 # For more tasks than this Spark buffers a shuffle before writing it, so these fill up before others are added.
 _UNBUFFERED_TASKS = 200
+# Buckets go to tasks by their hash, which comes out even only if there are many.
+_BUCKETS_PER_TASK = 256
 
 
 def distinct_texts(rows: DataFrame, value: Column) -> list[str]:
@@ -28,24 +30,32 @@ def fingerprint(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes))
 
 
-def spread_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
-    """Shuffle by `key` to enough tasks for so many `groups`, ahead of a grouping by `key` and any other columns.
+def aggregate_many_groups(
+    rows: DataFrame, keys: Sequence[str], *figures: Column, most_groups: int | None = None
+) -> DataFrame:
+    """`groupBy(keys).agg(figures)` in bounded memory, for stored rows that have nearly as many groups as rows.
 
-    Left to itself Spark groups each input split first. Where most rows are groups of their own, that saves little
-    and holds the whole split in memory, at some twenty times its size as Parquet.
+    Left to itself Spark groups each input split first, which here saves little and holds the whole split in memory,
+    at some twenty times its size as Parquet. So rows are dealt to enough tasks first, by a bucket of their keys' hash.
+    Only buckets that a large group crowds are still combined before the shuffle, so that no task gets all of one.
+
+    The rows are counted at once, unless `most_groups` is given, and a large table is read once more for its buckets.
     """
+    groups = rows.count() if most_groups is None else most_groups
+    if groups <= MOST_GROUPS_PER_TASK:
+        return rows.groupBy(*keys).agg(*figures)
     chosen = min(ceil(groups / GROUPS_PER_TASK), _UNBUFFERED_TASKS)
-    needed = ceil(groups / MOST_GROUPS_PER_TASK)
-    return rows.repartition(max(chosen, needed, rows.sparkSession.sparkContext.defaultParallelism), key)
+    tasks = max(chosen, ceil(groups / MOST_GROUPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    marked = rows.withColumn("_bucket", F.pmod(fingerprint(rows.select(*keys)), tasks * _BUCKETS_PER_TASK))
+    crowded = marked.groupBy("_bucket").count().where(F.col("count") > GROUPS_PER_TASK)
+    is_crowded = F.col("_bucket").isin([row[0] for row in crowded.collect()])
+    spread = marked.where(~is_crowded).repartition(tasks, "_bucket").groupBy("_bucket", *keys).agg(*figures)
+    return spread.drop("_bucket").unionByName(marked.where(is_crowded).groupBy(*keys).agg(*figures))
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """`distinct` in bounded memory for a stored table with few copies. The table is counted first.
-
-    The fingerprint only brings copies together; rows are still compared in every column.
-    """
-    marked = rows.withColumn("_fingerprint", fingerprint(rows))
-    return spread_groups(marked, "_fingerprint", rows.count()).distinct().drop("_fingerprint")
+    """`distinct` in bounded memory for stored rows. A hash only brings copies together; every column is compared."""
+    return aggregate_many_groups(rows, rows.columns, F.count("*").alias("_copies")).drop("_copies")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import hour_number, hour_start, time_literal
 from skyledger.functions.readable import read_time
+from skyledger.operators.groups import without_copies
 from skyledger.schema import EARLIEST_TIME, WEATHER_FIELDS
 
 # Rows that agree in these columns are one reading, whenever and by whichever batch it was fetched.
@@ -67,7 +68,7 @@ def timed_rows(rows: DataFrame) -> DataFrame:
 
 def distinct_readings(rows: DataFrame) -> DataFrame:
     """One row per reading: `city`, `observed_at` and the weather fields."""
-    return timed_rows(rows.select(*READING_IDENTITY).distinct()).select("city", "observed_at", *WEATHER_FIELDS)
+    return timed_rows(without_copies(rows.select(*READING_IDENTITY))).select("city", "observed_at", *WEATHER_FIELDS)
 
 
 def by_city_hour(rows: DataFrame, *figures: Column) -> DataFrame:

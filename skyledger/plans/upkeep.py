@@ -9,7 +9,7 @@ from skyledger.functions.clock import hours
 from skyledger.functions.naming import batch_day
 from skyledger.operators.attempts import RUN, is_successful_load
 from skyledger.operators.documents import triage, with_batch_id
-from skyledger.operators.groups import fingerprint, spread_groups, without_copies
+from skyledger.operators.groups import aggregate_many_groups, fingerprint, without_copies
 from skyledger.schema import COLLECTOR_AUDIT_ROW, FINAL_ROW
 from skyledger.scratch import materialize
 from skyledger.sources import tables
@@ -65,11 +65,12 @@ def compaction_balance(before: DataFrame, after: DataFrame) -> DataFrame:
         hashed = fingerprint(rows.select(*FINAL_ROW)).alias("fingerprint")
         return rows.select("batch_id", hashed, F.lit(is_after).alias("is_after"))
 
-    both = fingerprints(before, False).unionByName(fingerprints(after, True))
-    matched = (
-        spread_groups(both, "fingerprint", before.count())
-        .groupBy("batch_id", "fingerprint")
-        .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
+    matched = aggregate_many_groups(
+        fingerprints(before, False).unionByName(fingerprints(after, True)),
+        ["batch_id", "fingerprint"],
+        F.count_if(~F.col("is_after")).alias("before"),
+        F.count_if("is_after").alias("after"),
+        most_groups=before.count(),
     )
     return matched.groupBy(batch_day(F.col("batch_id")).alias("batch_day")).agg(
         F.count_distinct("batch_id").alias("batches"),

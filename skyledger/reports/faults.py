@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import MICROS_PER_MINUTE, hour_start, hours, micros_between, time_literal
 from skyledger.functions.logic import any_of
 from skyledger.functions.readable import read_time
-from skyledger.operators.groups import most_frequent, one_row_per_label, with_group_figures
+from skyledger.operators.groups import (
+    aggregate_many_groups,
+    most_frequent,
+    one_row_per_label,
+    with_group_figures,
+    without_copies,
+)
 from skyledger.operators.ordered import MIDDLE_POSITIONS, order_statistics
 from skyledger.operators.readings import (
     COMPARISON_DECIMALS,
@@ -60,7 +66,7 @@ def stale_feeds(history: DataFrame, stale_after_minutes: int = 60) -> DataFrame:
     keys = ["city", "fetch_date"]
     fetched_at, age, frequency = F.col("fetched_at"), F.col("value"), F.col("frequency")
     histogram = (
-        timed_rows(history.distinct())
+        timed_rows(without_copies(history))
         .withColumn("fetched_at", read_time(F.col("local_time")))
         .where(fetched_at >= time_literal(EARLIEST_TIME))
         .withColumn("value", micros_between(F.col("observed_at"), fetched_at) / MICROS_PER_MINUTE)
@@ -80,18 +86,15 @@ def stale_feeds(history: DataFrame, stale_after_minutes: int = 60) -> DataFrame:
 
 def repeats_across_batches(history: DataFrame) -> DataFrame:
     """The readings that more than one batch stored."""
-    return (
-        history.groupBy(*READING_IDENTITY, "batch_id")
-        .count()
-        .groupBy(*READING_IDENTITY)
-        .agg(
-            F.count("*").alias("batches"),
-            F.sum("count").alias("row_count"),
-            F.min("batch_id").alias("first_batch_id"),
-            F.max("batch_id").alias("last_batch_id"),
-        )
-        .where(F.col("batches") > 1)
-    )
+    return aggregate_many_groups(
+        history,
+        READING_IDENTITY,
+        # Inside a struct, a missing id counts as a batch too.
+        F.count_distinct(F.struct("batch_id")).alias("batches"),
+        F.count("*").alias("row_count"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+    ).where(F.col("batches") > 1)
 
 
 def impossible_rows(history: DataFrame) -> DataFrame:
