@@ -31,21 +31,29 @@ def load_batches(
     batch_ids: Collection[str],
     mode: LoadMode = LoadMode.REPLACE,
     gated: bool = False,
+    *,
+    just_checked: bool = False,
 ) -> None:
     """Load these batches and audit their counts.
 
     A batch that has been checked is loaded only if as many rows are staged as the check found valid, and if it found
     none, a replacing load empties it. One that has never been checked and has no staged rows succeeds untouched. With
     `gated`, a batch without a pass flag is held back whole. What is not loaded is audited as a failed load.
+
+    With `just_checked`, `staged` must be the staging table as the check of all these batches left it. That check has
+    counted it, so it is not counted again.
     """
     with audited(warehouse, "load", batch_ids) as attempt:
         verdicts = stored_verdicts(warehouse, batch_ids).select(
             "batch_id", "valid_rows", F.lit(1).alias("checked"), F.col("dq_passed").cast("int").alias("passed")
         )
-        ones = of_batches(staged, batch_ids).select("batch_id", F.lit(1).alias("staged"))
+        if just_checked:
+            counts = [verdicts.withColumn("staged", F.col("valid_rows"))]
+        else:
+            counts = [verdicts, of_batches(staged, batch_ids).select("batch_id", F.lit(1).alias("staged"))]
         is_incomplete = (F.col("checked") > 0) & (F.col("staged") != F.col("valid_rows"))
         refusal = F.when(F.lit(gated) & (F.col("passed") == 0), HELD_BACK).when(is_incomplete, NOT_STAGED)
-        batches = sum_by_batch([verdicts, ones], batch_ids).withColumn("refusal", refusal).toArrow()
+        batches = sum_by_batch(counts, batch_ids).withColumn("refusal", refusal).toArrow()
         admitted = [batch for batch in batches.to_pylist() if not batch["refusal"]]
         emptied = [batch["batch_id"] for batch in admitted if batch["checked"] and not batch["staged"]]
         write_batches(warehouse, staged, [batch["batch_id"] for batch in admitted], mode, emptied)

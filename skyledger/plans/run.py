@@ -62,12 +62,15 @@ def resume_batches(
     if pending := unfinished["process"]:
         process_batches(warehouse, pending)
     with_rows = processed.partitions()
-    if pending := unfinished["dq"] & with_rows:
-        check_batches(warehouse, processed.read(pending), pending, rules, quarantine_spec)
+    if checked := unfinished["dq"] & with_rows:
+        check_batches(warehouse, processed.read(checked), checked, rules, quarantine_spec)
     unloaded = unfinished["load"] & with_rows
     behind_gate = unloaded if gated else set() if release else unloaded & unfinished["held"]
     for pending, is_gated in ((unloaded - behind_gate, False), (behind_gate, True)):
-        if pending:
+        if pending and pending <= checked:
+            staged = warehouse.table(tables.STAGING).read()
+            load_batches(warehouse, staged, pending, LoadMode.REPLACE, is_gated, just_checked=True)
+        elif pending:
             # Staging holds only the latest check, so the valid rows are taken from the flat rows again.
             load_batches(warehouse, valid_rows(processed.read(pending), rules), pending, LoadMode.REPLACE, is_gated)
 

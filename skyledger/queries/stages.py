@@ -132,21 +132,24 @@ def reprocess_changed_batches(spark: SparkSession, data_dir: str, cutoff: dateti
     """Load the files from before a cut-off, land the rest and redo only their batches; return each batch's counts."""
     warehouse, files = Warehouse.scratch(spark), batch_files(read_dataset(spark, data_dir, "raw_files"))
     is_early, final = F.col("modified_at") < time_literal(cutoff), warehouse.table(tables.FINAL)
+    sides = (is_early.cast("int").alias("early_files"), (~is_early).cast("int").alias("added_files"))
+    # One row per batch, so one task. It names the batches of both runs and counts their files.
+    arrivals = materialize(sum_by_batch([files.where(is_early.isNotNull()).select("batch_id", *sides)])).coalesce(1)
 
-    def take_in(arrived: DataFrame) -> None:
-        ingest_files(warehouse, arrived, batch_ids_in(arrived))
+    def take_in(arrived: DataFrame, side: str) -> None:
+        ingest_files(warehouse, arrived, batch_ids_in(arrivals.where(F.col(side) > 0)))
         run.resume_batches(warehouse, quarantine_spec=tables.QUARANTINE_BY_BATCH)
 
-    take_in(files.where(is_early))
-    before = materialize(count_by_batch({"early_files": files.where(is_early), "loaded_before": final.read()}))
-    take_in(files.where(~is_early))
+    take_in(files.where(is_early), "early_files")
+    before = materialize(count_by_batch({"loaded_before": final.read()}))
+    take_in(files.where(~is_early), "added_files")
     stored = {
         "flat_rows": warehouse.table(tables.PROCESSED).read(),
         "quarantine_rows": warehouse.table(tables.QUARANTINE_BY_BATCH).read(),
         "loaded_rows": final.read(),
     }
     action = F.when(F.col("early_files") == 0, "new").when(F.col("added_files") == 0, "kept").otherwise("redone")
-    counts = sum_by_batch([before, count_by_batch({"added_files": files.where(~is_early)} | stored)])
+    counts = sum_by_batch([arrivals, before, count_by_batch(stored)])
     return counts.select("batch_id", "early_files", "added_files", action.alias("action"), "loaded_before", *stored)
 
 
