merge_readings_upsert: shuffle readings once per write

Symptom: Building and merging the keyed readings shuffled 529 MB for 0.04 GB of input.
Evidence: Whole rows were shuffled by city and time to find the winners, then again by date for the write: 163 and 162 MB in the build, 104 and 99 MB in the merge.
Fix: Give each day as many tasks as its rows need, pick the winners there and write them directly; very frequent keys are still combined before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 861 -> 776 s, shuffle 5.56 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.70 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 638 -> 117 MB; at 6 GB of input CPU 3552 -> 3307 s, shuffle 33.75 -> 17.70 GB, spill 10.12 -> 0.00 GB, read 9.51 -> 13.65 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 1275 -> 470 MB; with hot keys, at 1 GB of input CPU 731 -> 840 s, shuffle 4.64 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.82 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 113 MB.

@@ -1,6 +1,7 @@
 """Per-group operations that stay spread over the cluster when one group holds much of the data."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,10 @@ GROUPS_PER_TASK, MOST_GROUPS_PER_TASK = 250_000, 1_000_000
 _UNBUFFERED_TASKS = 200
 # Buckets go to tasks by their hash, which comes out even only if there are many.
 _BUCKETS_PER_TASK = 256
+# `aggregate_by_day` looks for large groups in this many buckets of each day.
+_BUCKETS_PER_DAY = 2048
+# Where a task takes its rows through several steps, a bucket with this share of `GROUPS_PER_TASK` is crowded.
+_CROWDED_SHARE = 1 / 8
 
 
 def distinct_texts(rows: DataFrame, value: Column) -> list[str]:
@@ -58,6 +63,46 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return aggregate_many_groups(rows, rows.columns, F.count("*").alias("_copies")).drop("_copies")
 
 
+def aggregate_by_day(rows: DataFrame, date: Column, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """`groupBy(keys).agg(figures)` in one shuffle, which also clusters the result for a table with a folder per day.
+
+    The keys must determine the `date`, which must not be null. They are read once beforehand, to give each day as many
+    tasks as its rows need. Buckets that a large group crowds are combined before a shuffle of their own and clustered
+    after it, so that no task gets all of one.
+    """
+    day, key_hash = F.unix_date(date), fingerprint(rows.select(*keys))
+    bucket = day.cast("bigint") * _BUCKETS_PER_DAY + F.pmod(key_hash, _BUCKETS_PER_DAY)
+    is_large = F.col("count") > GROUPS_PER_TASK * _CROWDED_SHARE
+    size = F.sum(F.when(is_large, 0).otherwise(F.col("count"))).alias("size")
+    crowded = F.collect_list(F.when(is_large, F.col("bucket"))).alias("crowded")
+    days = rows.groupBy(day.alias("day"), bucket.alias("bucket")).count().groupBy("day").agg(size, crowded).collect()
+    if not days:
+        return rows.groupBy(*keys).agg(*figures)
+
+    is_crowded = bucket.isin([number for row in days for number in row.crowded])
+    tasks, task = _tasks_by_day({row.day: row.size for row in days}, day, key_hash)
+    dealt = rows.where(~is_crowded).withColumn("_task", task).repartitionById(tasks, "_task")
+    spread = dealt.groupBy(*keys, "_task").agg(*figures).drop("_task")
+    combined = rows.where(is_crowded).groupBy(*keys).agg(*figures)
+    return spread.unionByName(combined.withColumn("_day", day).hint("rebalance", "_day").drop("_day"))
+
+
+def _tasks_by_day(sizes: Mapping[int, int], day: Column, key_hash: Column) -> tuple[int, Column]:
+    """The number of tasks that days of these sizes need, and a row's task, which is one of its day's own."""
+    # Rounding up adds a task to each day, which should not be what makes the shuffle a buffered one.
+    full_tasks = max(_UNBUFFERED_TASKS - len(sizes), _UNBUFFERED_TASKS // 2)
+    # Half the usual rows, as a task sorts them once to group them and once to write them.
+    per_task = min(max(GROUPS_PER_TASK / 2, sum(sizes.values()) / full_tasks), MOST_GROUPS_PER_TASK)
+    shares = [max(ceil(size / per_task), 1) for size in sizes.values()]
+    *first_tasks, tasks = accumulate(shares, initial=0)
+
+    def of_day(numbers: Sequence[int]) -> Column:
+        entries = ", ".join(f"{key}, {number}" for key, number in zip(sizes, numbers))
+        return F.expr(f"map({entries})")[day]
+
+    return tasks, (of_day(first_tasks) + F.pmod(key_hash, of_day(shares))).cast("int")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `ranking`.
 

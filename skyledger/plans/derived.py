@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.concurrency import meanwhile
 from skyledger.operators.batches import batch_ids_in, of_batches
-from skyledger.operators.groups import distinct_texts
+from skyledger.operators.groups import aggregate_by_day, distinct_texts
 from skyledger.operators.readings import distinct_readings, has_usable_time, observation_date, timed_rows
 from skyledger.schema import FINAL_ROW, WEATHER_FIELDS
 from skyledger.sources import tables
@@ -19,7 +19,7 @@ def build_readings(warehouse: Warehouse, history: DataFrame) -> None:
     """Fill the table that holds one reading per city and measuring time from the final table's rows."""
     with _setting_aside_untimed(warehouse, history):
         candidates = _as_candidates(timed_rows(history).withColumn("change", F.lit("kept")), arriving=False)
-        warehouse.table(tables.KEYED_READINGS).overwrite(_winners(candidates))
+        warehouse.table(tables.KEYED_READINGS).overwrite(_winners(candidates), clustered=True)
 
 
 def merge_readings(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -33,7 +33,7 @@ def merge_readings(warehouse: Warehouse, staged: DataFrame) -> None:
         arriving = timed_rows(staged).withColumn("change", F.lit(None).cast("string"))
         stored = readings.read(readings.partitions_of(arriving))
         candidates = _as_candidates(stored, arriving=False).unionByName(_as_candidates(arriving, arriving=True))
-        readings.overwrite(_winners(candidates))
+        readings.overwrite(_winners(candidates), clustered=True)
 
 
 def _setting_aside_untimed(warehouse: Warehouse, rows: DataFrame) -> AbstractContextManager[None]:
@@ -48,9 +48,9 @@ def _as_candidates(rows: DataFrame, arriving: bool) -> DataFrame:
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    contests = candidates.groupBy("city", "observed_at").agg(
-        F.max("candidate").alias("winner"), F.bool_and("candidate.arriving").alias("is_new")
-    )
+    """The winning row of each city and time, clustered by date."""
+    figures = (F.max("candidate").alias("winner"), F.bool_and("candidate.arriving").alias("is_new"))
+    contests = aggregate_by_day(candidates, observation_date(), ["city", "observed_at"], *figures)
     change = F.when(F.col("is_new"), "inserted").when(F.col("arriving"), "updated").otherwise(F.col("change"))
     return contests.select("city", "observed_at", "winner.*", "is_new").withColumn("change", change)
 
