neighbour_temperature_check: stop reshuffling a city's day

Symptom: The neighbour report shuffled 447 MB for 0.04 GB of input.
Evidence: Every step regrouped the same temperatures: 195 MB to remove copies, 56 MB by hour, 54 MB by day, and 132 MB to hand each day to every neighbour separately.
Fix: Partition by keys that consecutive steps share: city and day for copies, hourly means and days, then area and day for the comparison, so that a day travels once to an area; very large cities and dense areas are still spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 981 -> 806 s, shuffle 4.72 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.94 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 489 -> 489 MB; at 6 GB of input CPU 3802 -> 2727 s, shuffle 31.44 -> 17.28 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.56 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 759 -> 722 s, shuffle 4.36 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 489 -> 489 MB.

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.logic import all_of, labels
@@ -18,8 +18,8 @@ GROUPS_PER_TASK, MOST_GROUPS_PER_TASK = 250_000, 1_000_000
 _UNBUFFERED_TASKS = 200
 # Buckets go to tasks by their hash, which comes out even only if there are many.
 _BUCKETS_PER_TASK = 256
-# `aggregate_by_day` looks for large groups in this many buckets of each day.
-_BUCKETS_PER_DAY = 2048
+# `deal_out` looks for large groups in this many buckets of a table, and `aggregate_by_day` in this many of each day.
+_BUCKETS_PER_TABLE, _BUCKETS_PER_DAY = 16_384, 2048
 # Where a task takes its rows through several steps, a bucket with this share of `GROUPS_PER_TASK` is crowded.
 _CROWDED_SHARE = 1 / 8
 
@@ -35,8 +35,14 @@ def fingerprint(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes))
 
 
+def tasks_for(spark: SparkSession, count: int, per_task: float) -> int:
+    """The number of tasks for `count` rows, of which a task should get `per_task` while the shuffle is unbuffered."""
+    chosen = min(ceil(count / per_task), _UNBUFFERED_TASKS)
+    return max(chosen, ceil(count / MOST_GROUPS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def aggregate_many_groups(
-    rows: DataFrame, keys: Sequence[str], *figures: Column, most_groups: int | None = None
+    rows: DataFrame, keys: Sequence[str], *figures: Column, most_groups: int | None = None, dealt: bool = False
 ) -> DataFrame:
     """`groupBy(keys).agg(figures)` in bounded memory, for stored rows that have nearly as many groups as rows.
 
@@ -45,12 +51,15 @@ def aggregate_many_groups(
     Only buckets that a large group crowds are still combined before the shuffle, so that no task gets all of one.
 
     The rows are counted at once, unless `most_groups` is given, and a large table is read once more for its buckets.
+    Rows that `deal_out` has `dealt` by some of the keys fit their tasks already, and are grouped where they are.
     """
+    if dealt:
+        # Without figures a sort will do, which holds the rows once where the halves of an aggregate hold them twice.
+        return rows.groupBy(*keys).agg(*figures) if figures else greatest_per_key(rows.select(*keys), keys, keys[:1])
     groups = rows.count() if most_groups is None else most_groups
     if groups <= MOST_GROUPS_PER_TASK:
         return rows.groupBy(*keys).agg(*figures)
-    chosen = min(ceil(groups / GROUPS_PER_TASK), _UNBUFFERED_TASKS)
-    tasks = max(chosen, ceil(groups / MOST_GROUPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = tasks_for(rows.sparkSession, groups, GROUPS_PER_TASK)
     marked = rows.withColumn("_bucket", F.pmod(fingerprint(rows.select(*keys)), tasks * _BUCKETS_PER_TASK))
     crowded = marked.groupBy("_bucket").count().where(F.col("count") > GROUPS_PER_TASK)
     is_crowded = F.col("_bucket").isin([row[0] for row in crowded.collect()])
@@ -58,8 +67,27 @@ def aggregate_many_groups(
     return spread.drop("_bucket").unionByName(marked.where(is_crowded).groupBy(*keys).agg(*figures))
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
+def deal_out(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Stored rows dealt to enough tasks by `keys`, so that no grouping that includes the keys shuffles them again.
+
+    The keys are read once beforehand. Buckets that a large group crowds would overfill a task, so their rows are not
+    dealt but returned second, if there are any.
+    """
+    bucket = F.pmod(fingerprint(rows.select(*keys)), _BUCKETS_PER_TABLE)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    count = sum(sizes.values())
+    limit = count / _BUCKETS_PER_TABLE + GROUPS_PER_TASK * _CROWDED_SHARE
+    crowded = [number for number, size in sizes.items() if size > limit]
+    # Half the usual rows, as a task takes them through several groupings.
+    tasks = tasks_for(rows.sparkSession, count, GROUPS_PER_TASK / 2)
+    is_crowded = bucket.isin(crowded)
+    return rows.where(~is_crowded).repartition(tasks, *keys), rows.where(is_crowded) if crowded else None
+
+
+def without_copies(rows: DataFrame, *, dealt: bool = False) -> DataFrame:
     """`distinct` in bounded memory for stored rows. A hash only brings copies together; every column is compared."""
+    if dealt:
+        return aggregate_many_groups(rows, rows.columns, dealt=True)
     return aggregate_many_groups(rows, rows.columns, F.count("*").alias("_copies")).drop("_copies")
 
 

@@ -4,6 +4,8 @@ Any number of locations may report under one city's name, so a city's rows are u
 city's series in order first aggregates it by clock hour, which bounds a window at 8,784 rows a year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -66,19 +68,23 @@ def timed_rows(rows: DataFrame) -> DataFrame:
     return rows.where(has_usable_time()).withColumn("observed_at", F.col("last_updated").try_cast("timestamp_ntz"))
 
 
-def distinct_readings(rows: DataFrame) -> DataFrame:
-    """One row per reading: `city`, `observed_at` and the weather fields."""
-    return timed_rows(without_copies(rows.select(*READING_IDENTITY))).select("city", "observed_at", *WEATHER_FIELDS)
+def distinct_readings(rows: DataFrame, keep: Sequence[str] = (), *, dealt: bool = False) -> DataFrame:
+    """One row per reading: `city`, `observed_at`, the weather fields, and columns to `keep` that follow from these.
+
+    Rows that are `dealt` out by such columns already are not shuffled again.
+    """
+    distinct = without_copies(rows.select(*READING_IDENTITY, *keep), dealt=dealt)
+    return timed_rows(distinct).select("city", "observed_at", *WEATHER_FIELDS, *keep)
 
 
-def by_city_hour(rows: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate timed rows to one row per `city` and `hour` number."""
-    return rows.groupBy("city", observation_hour()).agg(*figures)
+def by_city_hour(rows: DataFrame, *figures: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Aggregate timed rows to one row per `city` and `hour` number, with columns to `keep` that follow from these."""
+    return rows.groupBy("city", observation_hour(), *keep).agg(*figures)
 
 
-def hourly_temperatures(readings: DataFrame) -> DataFrame:
+def hourly_temperatures(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each city's mean temperature per clock hour, as `temp_c`, and the number of `readings` behind it."""
-    return by_city_hour(readings, F.avg("temperature_c").alias("temp_c"), F.count("*").alias("readings"))
+    return by_city_hour(readings, F.avg("temperature_c").alias("temp_c"), F.count("*").alias("readings"), keep=keep)
 
 
 def city_hours() -> WindowSpec:

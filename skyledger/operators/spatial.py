@@ -18,6 +18,9 @@ from skyledger.scratch import materialize
 # A box is compared with another point by point when neither holds more than this many; otherwise both are split.
 POINTS_COMPARED_DIRECTLY = 16
 
+# A cube that holds more places than this is shared out among several areas.
+PLACES_PER_AREA = 1_000
+
 # Distances are rounded, so two that count as equal differ by up to a metre.
 _ROUNDING_M = 1.001
 
@@ -62,6 +65,14 @@ def nearest_places(places: DataFrame, count: int, within_m: int) -> DataFrame:
     return first_per_key(pairs, ["city"], [F.col("distance_m"), F.col("neighbour")], count)
 
 
+def areas(places: DataFrame, within_m: int) -> DataFrame:
+    """One `area` number for each `city`, which most places `within_m` of it share unless they are very many."""
+    # Cubes ten times as wide as the distance leave few such pairs on different sides of a face.
+    in_cubes = _points(places).select("city", geo.cube_of(F.col("point"), 10 * (within_m + _ROUNDING_M)).alias("cube"))
+    sized = with_group_figures(in_cubes, ["cube"], F.ceil(F.count("*") / PLACES_PER_AREA).alias("shares"))
+    return sized.groupBy("city").agg(F.min(F.xxhash64("cube", F.pmod(F.xxhash64("city"), "shares"))).alias("area"))
+
+
 def chained_groups(places: DataFrame, link_m: int, direct: int = POINTS_COMPARED_DIRECTLY) -> DataFrame:
     """Group places joined by chains of links of at most `link_m`: `city` and its group's smallest, `group_city`.
 

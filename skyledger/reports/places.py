@@ -3,40 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOURS_PER_DAY, hour_start
+from skyledger.functions.clock import hour_start
 from skyledger.functions.logic import computed_once
-from skyledger.operators.groups import with_group_figures
-from skyledger.operators.readings import COMPARISON_DECIMALS, distinct_readings, hourly_temperatures
-from skyledger.operators.spatial import chained_groups, nearest_places
+from skyledger.operators.groups import deal_out, tasks_for, with_group_figures
+from skyledger.operators.readings import COMPARISON_DECIMALS, READING_IDENTITY, distinct_readings, hourly_temperatures
+from skyledger.operators.spatial import areas, chained_groups, nearest_places
 from skyledger.scratch import materialize
 
+# The days of hourly temperatures, a city's own or a neighbour's, that one task should compare.
+SERIES_PER_TASK = 50_000
+
 
 def neighbour_disagreements(
     history: DataFrame, places: DataFrame, neighbours: int = 5, within_m: int = 50_000, max_difference_c: float = 8
 ) -> DataFrame:
     """City hours whose temperature is far from the median of at least two nearby places in the same hour.
 
-    A city's temperatures travel to its neighbours a day at a time, which takes 24 times fewer rows than by the
-    hour and still spreads a place that is the neighbour of very many.
+    A city's temperatures travel a day at a time, which takes 24 times fewer rows than by the hour, and once to each
+    area that needs them rather than once to each place.
     """
-    city_days = materialize(
-        hourly_temperatures(distinct_readings(history))
-        .groupBy("city", F.floor(F.col("hour") / HOURS_PER_DAY).alias("day"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "temp_c"))).alias("temps"))
-    )
+    city_days = materialize(_city_days(history))
     observed = materialize(places.join(city_days.select("city").distinct(), "city", "left_semi"))
-    nearby = materialize(nearest_places(observed, neighbours, within_m).select("city", "neighbour"))
-    days_around = (
-        city_days.select("city", "day")
-        .join(nearby, "city")
-        .join(city_days.withColumnRenamed("city", "neighbour"), ["neighbour", "day"])
-        .groupBy("city", "day")
-        .agg(F.collect_list("temps").alias("around"))
-    )
+    nearest = nearest_places(observed, neighbours, within_m).select("city", "neighbour")
+    nearby = materialize(nearest.join(areas(observed, within_m), "city"))
     at_this_hour = [F.get("around", index)[F.col("hour")] for index in range(neighbours)]
     difference = F.round(F.abs(F.col("temp_c") - F.col("neighbour_c")), COMPARISON_DECIMALS)
     return (
-        city_days.join(days_around, ["city", "day"])
+        _with_days_around(city_days, nearby, neighbours)
         .select("city", "around", F.explode("temps").alias("hour", "temp_c"))
         .withColumn("values", computed_once(F.sort_array(F.array(*at_this_hour), asc=False)))
         .withColumn("neighbours", sum(F.get("values", index).isNotNull().cast("int") for index in range(neighbours)))
@@ -47,6 +40,41 @@ def neighbour_disagreements(
     )
 
 
+def _city_days(history: DataFrame) -> DataFrame:
+    """Per `city` and `day`, the map `temps` of its hourly temperatures. One shuffle serves all three groupings."""
+
+    def series(readings: DataFrame) -> DataFrame:
+        temps = F.map_from_entries(F.collect_list(F.struct("hour", "temp_c"))).alias("temps")
+        return hourly_temperatures(readings, ["day"]).groupBy("city", "day").agg(temps)
+
+    day = F.col("last_updated").try_cast("timestamp_ntz").cast("date").alias("day")
+    dealt, crowded = deal_out(history.select(*READING_IDENTITY, day), ["city", "day"])
+    city_days = series(distinct_readings(dealt, ["day"], dealt=True))
+    if crowded is None:
+        return city_days
+    # Removing copies takes several passes, which should not each read the whole history for these rows.
+    return city_days.unionByName(series(distinct_readings(materialize(crowded), ["day"])))
+
+
+def _with_days_around(city_days: DataFrame, nearby: DataFrame, neighbours: int) -> DataFrame:
+    """Per `city` and `day`, its own `temps`, null if it has none, and those of its neighbours in `around`."""
+    itself = nearby.withColumn("neighbour", F.col("city")).distinct()
+    wanted = nearby.unionByName(itself).groupBy("neighbour", "area").agg(F.collect_list("city").alias("cities"))
+    tasks = tasks_for(city_days.sparkSession, city_days.count() * (neighbours + 1), SERIES_PER_TASK)
+    is_own = F.col("city") == F.col("neighbour")
+    return (
+        city_days.withColumnRenamed("city", "neighbour")
+        .join(wanted, "neighbour")
+        .repartition(tasks, "area", "day")
+        .select("area", "day", "neighbour", "temps", F.explode("cities").alias("city"))
+        .groupBy("city", "day", "area")
+        .agg(
+            F.first(F.when(is_own, F.col("temps")), ignorenulls=True).alias("temps"),
+            F.collect_list(F.when(~is_own, F.col("temps"))).alias("around"),
+        )
+    )
+
+
 def _median_of_first(ordered: Column, count: Column) -> Column:
     return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
 
